@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 PRICE = "decimal(18,6)"
 MONEY = "decimal(28,9)"
+# Spark drops decimals from a product wider than 38 digits, so sums are narrowed to this first.
+PRICE_SUM = "decimal(28,6)"
 
 
 def _column(value: Column | str) -> Column:
@@ -29,8 +31,8 @@ def money_sum(amount: Column | str, condition: Column | None = None) -> Column:
 
 
 def cpm_to_revenue(cpm: Column | str) -> Column:
-    """What one impression earns at a price per thousand."""
-    return (_column(cpm) * F.expr("0.001BD")).cast(MONEY)
+    """What impressions earn, given their price per thousand or a sum of such prices."""
+    return (_column(cpm).cast(PRICE_SUM) * F.expr("0.001BD")).cast(MONEY)
 
 
 def revenue_at(cpm: Column | str, condition: Column | None = None) -> Column:

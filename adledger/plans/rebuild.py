@@ -61,7 +61,7 @@ def backfill(sources: Warehouse, target: Warehouse, first: date, last: date, pri
     """
     dates = date_range(first, last)
     require_valid_sources(sources, dict.fromkeys(SOURCE_TABLES, dates))
-    target.open(LEDGER).replace_dates(build_dates(sources, dates, pricing=pricing), dates)
+    target.store(LEDGER, build_dates(sources, dates, pricing=pricing), dates)
 
 
 def close_day(sources: Warehouse, target: Warehouse, deadline: datetime) -> DataFrame:
@@ -71,6 +71,5 @@ def close_day(sources: Warehouse, target: Warehouse, deadline: datetime) -> Data
     """
     day, open_dates = deadline.date() - DAY, lookback(deadline.date())
     require_valid_sources(sources, {**dict.fromkeys(SOURCE_TABLES, [day]), GAM_TRANSFER: open_dates})
-    published = target.open(PUBLISHED_LEDGER)
-    published.replace_dates(build_dates(sources.as_of(deadline), [day], open_dates), [day])
-    return published.read([day])
+    rows = build_dates(sources.as_of(deadline), [day], open_dates)
+    return target.store(PUBLISHED_LEDGER, rows, [day]).read([day])

@@ -99,10 +99,6 @@ class Table:
         if not self.exists():
             self._writer(empty_frame(self.spark, self.spec)).mode("ignore").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Create or empty the table, then load `rows`, which must not be read from it."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
         # Under an attempt number of its own, the commit cannot adopt tasks that a stopped append left.
@@ -113,11 +109,14 @@ class Table:
         """Store a stream batch in a `by_batch` table. Storing it again replaces the first copy."""
         self._overwrite_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make `rows` the whole content of `dates`; a date without new rows ends up empty.
+    def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        """Make `rows` the content of the whole table or of `dates`. A date without new rows ends up empty.
 
         `rows` must all fall on those dates and must not be read from this table: `rewrite` is for that.
         """
+        if dates is None:
+            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+            return
         old_files = {day: self._first_file(day) for day in dates}
         self._overwrite_partitions(rows)
         # A dynamic overwrite passes over dates without new rows, whose old files are then still there.
@@ -178,10 +177,7 @@ class Table:
     def _publish(
         self, folder: str, staged: DataFrame, dates: list[str] | None, keep: str, label: str | None
     ) -> None:
-        if dates is None:
-            self.overwrite(staged.where(keep))
-        else:
-            self.replace_dates(staged.where(keep), [date.fromisoformat(day) for day in dates])
+        self.replace(staged.where(keep), None if dates is None else list(map(date.fromisoformat, dates)))
         if label is not None:
             self._files.touch(self._marker(label))
         self._files.rename(f"{folder}/{APPROVED}", f"{folder}/{PUBLISHED}")

@@ -58,11 +58,11 @@ class Warehouse:
             return rows
         return rows.where(F.col("received_at") < moment(self.received_before))
 
-    def store(self, spec: TableSpec, rows: DataFrame) -> Table:
-        """Make `rows` the whole content of a table, whatever it held."""
+    def store(self, spec: TableSpec, rows: DataFrame, dates: Collection[date] | None = None) -> Table:
+        """Make `rows` the whole content of a table, or of the given dates, whatever was there."""
         table = self.table(spec)
         table.recover()
-        table.overwrite(rows)
+        table.replace(rows, dates)
         return table
 
     def empty(self, spec: TableSpec) -> Table:

@@ -21,7 +21,7 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
             if path.exists():
                 files = f"{path}/**/*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _rows(table: pa.Table) -> list[tuple]:
