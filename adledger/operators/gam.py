@@ -17,6 +17,7 @@ from adledger.operators.joins import lookup
 from adledger.operators.rollup import hourly_rollup
 
 MATCH_KEY = ("session_key", "line_item")
+EVENT_MATCH_KEY = {"session_key": "lower(sessionid)", "line_item": "line_item"}
 
 # What an event pays when its key has several transfer rows: all of them, or their mean.
 Pricing = Literal["sum", "mean"]
@@ -43,8 +44,8 @@ def actual_prices(transfer: DataFrame, pricing: Pricing) -> DataFrame:
 
 def price_gam_events(events: DataFrame, transfer: DataFrame, pricing: Pricing) -> DataFrame:
     """Every GAM event once, with its `actual_cpm`, or null if no transfer row matches."""
-    keys = {"session_key": "lower(sessionid)", "line_item": "line_item"}
-    return lookup(events.where(is_gam()), actual_prices(transfer, pricing), keys, scatter=("event_ts",))
+    prices = actual_prices(transfer, pricing)
+    return lookup(events.where(is_gam()), prices, EVENT_MATCH_KEY, scatter=("event_ts",))
 
 
 def gam_groups(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -33,6 +34,11 @@ def lookback(run_date: date, days: int = LOOKBACK_DAYS) -> list[date]:
     return date_range(run_date - days * DAY, run_date)
 
 
+def dates_around(dates: Iterable[date], days: int) -> list[date]:
+    """The dates themselves and all within `days` of one of them."""
+    return sorted({day + offset * DAY for day in dates for offset in range(-days, days + 1)})
+
+
 def first_retained_date(run_date: date, days: int = RETENTION_DAYS) -> date:
     """The oldest of the `days` dates that end on the run date."""
     if days < 1:

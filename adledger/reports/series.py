@@ -28,11 +28,19 @@ def daily_revenue(ledger: DataFrame) -> DataFrame:
 
 
 def fill_gaps(daily: DataFrame, through: date | None = None) -> DataFrame:
-    """Add rows of 0 for missing dates, from an organization's first date to its last, or else `through`."""
+    """A row for every date from an organization's first to its last, or else to `through`.
+
+    Added dates have a revenue of 0 and are not `observed`.
+    """
     last = F.col("event_date") if through is None else date_literal(through)
     until = F.coalesce(F.date_sub(F.lead("event_date").over(_by_date()), 1), last)
     days = daily.withColumn("until", until).withColumn("day", F.explode(F.sequence("event_date", "until")))
-    return days.selectExpr("organization_id", "day AS event_date", "if(day = event_date, revenue, 0) AS revenue")
+    return days.selectExpr(
+        "organization_id",
+        "day AS event_date",
+        "if(day = event_date, revenue, 0) AS revenue",
+        "day = event_date AS observed",
+    )
 
 
 def trend(ledger: DataFrame) -> DataFrame:
@@ -49,6 +57,7 @@ def trend(ledger: DataFrame) -> DataFrame:
             }
         )
         .withColumn("week_ratio", ratio("revenue", "week_ago_revenue"))
+        .drop("observed")
     )
 
 

@@ -35,6 +35,10 @@ class Files:
     def first_match(self, pattern: str) -> str | None:
         return next(self.matches(pattern), None)
 
+    def make_folder(self, path: str) -> None:
+        if not self.exists(path):
+            self._system.mkdirs(self._path(path))
+
     def touch(self, path: str) -> None:
         """Create an empty marker file, and its folders."""
         self._system.create(self._path(path), True).close()
@@ -66,6 +70,6 @@ class Files:
     def own_folder(self, parent: str) -> Iterator[str]:
         """A new folder, removed when the block ends well. After a failure it stays, for recovery."""
         folder = f"{parent}/{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         yield folder
         self._system.delete(self._path(folder), True)

@@ -41,6 +41,10 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     return sorted(day for (day,) in rows.select(F.to_date(column)).dropna().distinct().collect())
 
 
+def _date_of(partition_folder: str) -> date:
+    return date.fromisoformat(partition_folder.rsplit("=", 1)[1])
+
+
 class Table:
     """The table that `spec` describes, at `path`.
 
@@ -91,13 +95,11 @@ class Table:
 
     def partition_dates(self) -> list[date]:
         """The dates that have a partition, found without reading any rows."""
-        folders = self._files.matches(self._partition("*"))
-        return sorted(date.fromisoformat(folder.rsplit("=", 1)[1]) for folder in folders)
+        return sorted(map(_date_of, self._files.matches(self._partition("*"))))
 
     def create(self) -> None:
-        """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self._writer(empty_frame(self.spark, self.spec)).mode("ignore").parquet(self.path)
+        """Create the table unless it exists. An empty folder reads as no rows of the declared types."""
+        self._files.make_folder(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
@@ -105,9 +107,11 @@ class Table:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
         writer.mode("append").parquet(self.path)
 
-    def put_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a stream batch in a `by_batch` table. Storing it again replaces the first copy."""
+    def put_batch(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Store a stream batch in a `by_batch` table and return its dates. A replay replaces the first copy."""
         self._overwrite_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        folders = self._files.matches(f"{self._partition('*')}/{BATCH_ID}={batch_id}")
+        return sorted(_date_of(folder.rsplit("/", 1)[0]) for folder in folders)
 
     def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Make `rows` the content of the whole table or of `dates`. A date without new rows ends up empty.
