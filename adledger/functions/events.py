@@ -37,6 +37,11 @@ def is_partner_impression() -> Column:
     return F.expr(f"event = '{SERVED}' AND network NOT IN ('', '{GAM}', '{HOUSE_SSP}')")
 
 
+def is_never_repriced() -> Column:
+    """All that is neither GAM traffic nor a partner impression, and so keeps the price it came with."""
+    return is_not_true(is_gam() | is_partner_impression())
+
+
 def is_late(open_hours: int = OPEN_HOURS) -> Column:
     """An event received when its hour was no longer being refreshed."""
     return F.col("received_at") >= hour_start("event_ts") + interval(open_hours * HOUR)

@@ -21,16 +21,19 @@ from adledger.sources.scratch import checkpointed
 # The most frequent traits get a coefficient each.
 MAX_TRAITS = 1000
 
+# The columns that each model reads.
+PRICE_INPUTS = ("cpm", "media_type", "ad_deal_type", "country")
+MISS_INPUTS = ("media_type", "ad_deal_type", "session_events", "session_seconds")
+
+FORMAT = "lower(concat_ws('/', trim(media_type), trim(ad_deal_type)))"
+COUNTRY = "lower(trim(country))"
+
 
 def _traits(**expressions: str) -> Column:
     listed = ", ".join(f"concat('{name}=', coalesce(string({value}), ''))" for name, value in expressions.items())
     return F.expr(f"array({listed}) AS traits")
 
 
-FORMAT = "lower(concat_ws('/', trim(media_type), trim(ad_deal_type)))"
-COUNTRY = "lower(trim(country))"
-
-
 def _fit(cells: DataFrame, neutral_label: float, regression: Estimator) -> PipelineModel:
     """Fit on `traits`, `label` and `weight`. One light neutral row keeps that possible without any data."""
     prior = cells.sparkSession.sql(f"SELECT array('prior') AS traits, {neutral_label}D AS label, 0.01D AS weight")

@@ -31,6 +31,7 @@ def actual_cpm_model(
 ) -> DataFrame:
     """The later GAM impressions with a predicted price, beside their actual price where there is one."""
     priced = price_gam_events(*read_tables(spark, folder, AD_EVENTS, GAM_TRANSFER), "mean")
+    priced = checkpointed(priced.select(*IMPRESSION, *impressions.PRICE_INPUTS, "actual_cpm"))
     is_past = F.col("event_ts") < moment(trained_until)
     model = impressions.fit_price_model(priced.where(is_past))
     model.write().overwrite().save(Warehouse.for_output(spark, output).path(PRICE_MODEL))
@@ -44,7 +45,8 @@ def missing_actual_model(
     """The later GAM impressions with the chance that they never get an actual price, and whether they did."""
     events, transfer = read_tables(spark, folder, AD_EVENTS, GAM_TRANSFER)
     priced = price_gam_events(impressions.with_session_activity(events), transfer, "sum")
-    labelled = priced.withColumn("unmatched", F.isnull("actual_cpm"))
+    unmatched = F.isnull("actual_cpm").alias("unmatched")
+    labelled = checkpointed(priced.select(*IMPRESSION, *impressions.MISS_INPUTS, unmatched))
     is_past = F.col("event_ts") < moment(trained_until)
     model = impressions.fit_miss_model(labelled.where(is_past))
     model.write().overwrite().save(Warehouse.for_output(spark, output).path(MISS_MODEL))

@@ -21,8 +21,9 @@ def lookup(
 
     Nothing is forced to be broadcast: Spark does that when it measures a side to be small, and shuffles
     otherwise. Adaptive execution splits a hot key of a shuffled join over many tasks, but only if both
-    sides come straight from a shuffle, which a side grouped by the join keys does not. Joining on a hash
-    of the keys as well gives that side a shuffle of its own, and gives the sort a cheap prefix.
+    sides come straight from a shuffle, which a side grouped by the join keys does not. So rows are routed
+    by a hash of the keys, which gives each side a shuffle of its own and is also far cheaper to sort than
+    a dozen strings. The keys themselves are then compared, so a hash collision cannot cause a match.
 
     Args:
         keys: the table's key columns, or a mapping from each to a SQL expression over `rows`.
@@ -31,8 +32,7 @@ def lookup(
         scatter: columns of `rows` by which those with a null key, which cannot match, are spread out.
     """
     probes = dict(keys) if isinstance(keys, Mapping) else {name: name for name in keys}
-    probe = "struct(" + ", ".join(f"{value} AS {name}" for name, value in probes.items()) + ")"
-    route = f"xxhash64({probe})"
+    route = f"xxhash64({', '.join(probes.values())})"
     if not nulls_match:
         table = table.where(" AND ".join(f"{name} IS NOT NULL" for name in probes))
         keyed = " AND ".join(f"{value} IS NOT NULL" for value in probes.values())
@@ -40,6 +40,10 @@ def lookup(
             rows = rows.where(keyed)
         elif scatter:
             route = f"if({keyed}, {route}, xxhash64({', '.join(scatter)}))"
-    values = [name for name in table.columns if name not in probes]
-    packed = table.selectExpr(f"struct({', '.join(probes)}) AS _key", *values)
-    return rows.join(packed, F.expr(f"{route} = xxhash64(_key) AND {probe} = _key"), how).drop("_key")
+
+    names, values = ", ".join(probes), [name for name in table.columns if name not in probes]
+    packed = table.selectExpr(f"xxhash64({names}) AS _target", f"struct({names}) AS _key", *values)
+    probe = "struct(" + ", ".join(f"{value} AS {name}" for name, value in probes.items()) + ")"
+    # Written as an equality, the comparison would become a second key to shuffle and sort by.
+    condition = F.expr(f"_route = _target AND {probe} BETWEEN _key AND _key")
+    return rows.selectExpr("*", f"{route} AS _route").join(packed, condition, how).drop("_route", "_target", "_key")

@@ -9,8 +9,8 @@ from adledger.functions.events import event_date, is_served
 from adledger.functions.money import revenue_at
 from adledger.operators.joins import lookup
 from adledger.operators.ordered import Fold, running
-from adledger.operators.rollup import with_advertiser
 from adledger.sources.frames import union_all
+from adledger.sources.scratch import checkpointed
 
 
 def _last_edit(edits: DataFrame, *keys: str) -> DataFrame:
@@ -46,14 +46,13 @@ def validity_periods(mapping: DataFrame, edits: DataFrame) -> DataFrame:
     """
     item, time = ["line_item_id"], ["changed_at"]
     states = union_all([_last_edit(edits, *item, *time), mapping])
-    changes = running(states, item, time, {"previous": Fold("max", "struct(changed_at, advertiser)")}).where(
-        "NOT advertiser <=> previous.advertiser"
-    )
+    compared = running(states, item, time, {"previous": Fold("max", "struct(changed_at, advertiser)")})
+    changes = checkpointed(compared.where("NOT advertiser <=> previous.advertiser").drop("previous"))
     folds = {
         "earlier_periods": Fold("sum", "if(advertiser IS NULL, 0, 1)"),
         "valid_to": Fold("min", "changed_at", "after"),
     }
-    periods = running(changes.drop("previous"), item, time, folds).where("advertiser IS NOT NULL")
+    periods = running(changes, item, time, folds).where("advertiser IS NOT NULL")
     return periods.selectExpr(
         "line_item_id",
         "CAST(earlier_periods + 1 AS INT) AS version_no",
@@ -77,15 +76,19 @@ def revenue_by_advertiser_of_the_time(events: DataFrame, mapping: DataFrame, edi
         .groupBy("line_item", "event_date", F.expr("if(edited, event_ts, to_timestamp_ntz(event_date)) AS at"))
         .agg(F.count("*").alias("impressions"), F.sum("cpm").alias("cpm"))
     )
-    timeline = edits.selectExpr(
-        "line_item_id AS line_item", "changed_at AS at", "struct(changed_at, update_id, advertiser) AS edit"
-    )
-    as_of = running(
-        union_all([moments, timeline]), ["line_item"], ["at", "edit IS NULL"], {"in_force": Fold("max", "edit")}
-    )
-    mapped = with_advertiser(as_of.where("edit IS NULL"), mapping).withColumnRenamed("advertiser", "mapped")
+    # One timeline per item: its mapping first, then edits and impressions by time, edits winning a tie.
+    timeline = [
+        mapping.selectExpr("line_item_id AS line_item", "advertiser"),
+        edits.selectExpr(
+            "line_item_id AS line_item", "changed_at AS at", "struct(changed_at, update_id, advertiser) AS edit"
+        ),
+        checkpointed(moments),
+    ]
+    folds = {"mapped": Fold("max", "advertiser"), "in_force": Fold("max", "edit")}
     return (
-        mapped.withColumn("advertiser", F.expr("if(in_force IS NULL, mapped, in_force.advertiser)"))
+        running(union_all(timeline), ["line_item"], ["at", "impressions"], folds)
+        .where("impressions IS NOT NULL")
+        .withColumn("advertiser", F.expr("if(in_force IS NULL, mapped, in_force.advertiser)"))
         .groupBy("event_date", "advertiser")
         .agg(
             F.sum("impressions").alias("impressions"),

@@ -1,8 +1,8 @@
 """Running totals and neighbours in ordered groups of any size.
 
-A window function sends a whole group to one task. Here the rows are first cut into ranges of equal
-size, so a large group spans many slices. Windows then run inside each slice, and a small table carries
-what the other slices of the same group contribute.
+A window function sends a whole group to one task, which is right for all but the largest groups. Those are
+found first and cut into ranges of equal size. Windows then run inside each range, and a small table carries
+what the other ranges of the same group contribute.
 """
 
 from __future__ import annotations
@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 
 from adledger.sources.scratch import checkpointed
 
+# A group is cut up if it has this many rows and is among this many largest, which leaves no group whole
+# that holds more than a thousandth of a large input.
+HOT_GROUP_ROWS = 200_000
+MAX_HOT_GROUPS = 1000
+SAMPLED_ROWS_PER_HOT_GROUP = 100
+
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
@@ -39,60 +45,68 @@ class Fold:
             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         )
 
+    def combine(self, left: str, right: str) -> str:
+        return _COMBINE[self.function].format(left, right)
+
+
+Folds = Mapping[str, Fold]
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """Add a column for each fold.
+
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Folds) -> DataFrame:
+    """Add a column for each fold. This reads `rows` more than once; checkpoint them if they are costly.
 
     Args:
         keys: the columns that form a group, nulls together. With none, all rows are one group.
         order: SQL expressions to sort by, ascending with nulls first. Ties may come in any order.
     """
-    sort = [f"_sort{index}" for index in range(len(order))]
-    sliced = _slice(rows, keys, dict(zip(sort, order)))
-    carried = _carried_between_slices(sliced, keys, folds)
-    same_piece = " AND ".join(f"{name} <=> _piece.{name}" for name in ["_slice", *keys])
-    inside = [
-        f"{fold.over(fold.value, ['_group', '_slice', *keys], sort)} AS _inside_{name}"
+    grouped = rows.selectExpr("*", f"xxhash64({', '.join(keys) or 0}) AS _group")
+    hot = _hot_groups(grouped)
+    is_hot = F.expr(f"_group IN ({', '.join(map(str, hot))})" if hot else "false")
+    windows = [
+        f"{fold.combine(fold.over(fold.value, ['_group', *keys], order), 'NULL')} AS {name}"
         for name, fold in folds.items()
     ]
-    combined = [
-        f"{_COMBINE[fold.function].format(f'_inside_{name}', f'_carried_{name}')} AS {name}"
+    whole = grouped.where(~is_hot).selectExpr(*rows.columns, *windows)
+    if not hot:
+        return whole
+    return whole.unionByName(_in_slices(grouped.where(is_hot), keys, order, folds).select(whole.columns))
+
+
+def _hot_groups(grouped: DataFrame) -> list[int]:
+    """The hashes of the largest groups. The sample only decides how a group is computed, not its result."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / HOT_GROUP_ROWS)
+    sizes = grouped.select("_group").sample(fraction, seed=0).groupBy("_group").count()
+    largest = sizes.where(f"count >= {fraction * HOT_GROUP_ROWS}").orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
+    return [group for group, _ in largest.collect()]
+
+
+def _in_slices(grouped: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Folds) -> DataFrame:
+    # The input partition breaks ties, which lets even a mass of identical rows be cut. The checkpoint makes
+    # every reader and every retry see the same ranges.
+    ranges = grouped.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+        "_group", *keys, *map(F.expr, order), "_origin"
+    )
+    sliced = checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
+    inside = [
+        f"{fold.over(fold.value, ['_slice', '_group', *keys], order)} AS _inside_{name}"
         for name, fold in folds.items()
     ]
+    same_piece = " AND ".join(f"{name} <=> _piece.{name}" for name in ["_slice", *keys])
+    combined = [f"{fold.combine(f'_inside_{name}', f'_carried_{name}')} AS {name}" for name, fold in folds.items()]
     return (
         sliced.selectExpr("*", *inside)
-        .join(F.broadcast(carried), F.expr(same_piece), "left")
-        .selectExpr(*rows.columns, *combined)
-    )
-
-
-def _slice(rows: DataFrame, keys: Sequence[str], sort: Mapping[str, str]) -> DataFrame:
-    """Number the ranges, and checkpoint so that every reader and every retry sees the same ones.
-
-    The input partition breaks ties, which lets even a mass of identical rows be cut.
-    """
-    group = f"xxhash64({', '.join(keys)})" if keys else "0L"
-    marked = rows.selectExpr(
-        "*",
-        f"{group} AS _group",
-        *(f"{value} AS {name}" for name, value in sort.items()),
-        "spark_partition_id() AS _origin",
+        .join(F.broadcast(_carried_between_slices(sliced, keys, folds)), F.expr(same_piece), "left")
+        .selectExpr("*", *combined)
     )
-    ranges = marked.repartitionByRange("_group", *keys, *sort, "_origin")
-    return checkpointed(ranges.withColumn("_slice", F.spark_partition_id()).drop("_origin"))
 
 
-def _carried_between_slices(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """For each piece of a group that spans slices, the folds over its other pieces.
+def _carried_between_slices(sliced: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
+    """For the piece of a group in a slice, the folds over the group's other pieces.
 
-    A group can only span slices by being the first of one. That leaves about two pieces per slice,
-    however many rows there are, so this table and the list of first groups are safe to broadcast.
+    There are no more pieces than slices plus hot groups, however many rows, so this is safe to broadcast.
     """
-    first_groups = sliced.groupBy("_slice").agg(F.min("_group").alias("_group")).select("_group")
-    pieces = (
-        sliced.join(F.broadcast(first_groups), "_group", "left_semi")
-        .groupBy("_group", "_slice", *keys)
-        .agg(*(F.expr(f"{fold.function}({fold.value}) AS _whole_{name}") for name, fold in folds.items()))
+    pieces = sliced.groupBy("_group", "_slice", *keys).agg(
+        *(F.expr(f"{fold.function}({fold.value}) AS _whole_{name}") for name, fold in folds.items())
     )
     carried = [
         f"{fold.over(f'_whole_{name}', ['_group', *keys], ['_slice'])} AS _carried_{name}"

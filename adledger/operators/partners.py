@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.events import is_partner_impression
@@ -45,18 +45,21 @@ def impressions_in_cells(events: DataFrame) -> DataFrame:
     return with_cell(named, "to_date(event_ts)", "paying_entity")
 
 
-def payer_groups(events: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The hourly rollup of partner impressions, with one `payer` per row.
+def payer_groups(events: DataFrame, mapping: DataFrame, **extra: Column) -> DataFrame:
+    """The hourly rollup of partner impressions, with one `payer` per row and any `extra` aggregates.
 
     The payer is not part of the grain. Where a row's events name several, the greatest name is credited.
     """
-    return hourly_rollup(events.where(is_partner_impression()), mapping, payer=F.max("paying_entity"))
+    impressions = events.where(is_partner_impression())
+    return hourly_rollup(impressions, mapping, payer=F.max("paying_entity"), **extra)
 
 
-def share_reports(candidates: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add to ledger rows with a `payer` their `share` of its report, by `event_count`; null without one.
+def share_reports(
+    candidates: DataFrame, reports: DataFrame, payer: str = "payer", weight: str = "event_count"
+) -> DataFrame:
+    """Add to ledger rows their `share` of their payer's report for their cell; null if there is none.
 
     The ledger's own counts are the weights, not the partner's, so the rows present take the whole amount.
     """
-    in_cells = with_cell(checkpointed(candidates), "event_date", "payer")
-    return allocate(in_cells, report_totals(reports), CELL, "event_count").drop(*CELL)
+    in_cells = with_cell(checkpointed(candidates), "event_date", payer)
+    return allocate(in_cells, report_totals(reports), CELL, weight).drop(*CELL)

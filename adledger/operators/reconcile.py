@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adledger.functions.events import is_gam, is_not_true, is_partner_impression
+from adledger.functions.events import is_gam, is_never_repriced, is_not_true, is_partner_impression
 from adledger.operators import edits
 from adledger.operators.gam import Pricing, gam_groups
 from adledger.operators.partners import payer_groups, share_reports
@@ -27,41 +27,23 @@ def reconciled_rollup(
 ) -> DataFrame:
     """Hourly ledger rows built from events at the best known revenue.
 
-    Besides the ledger's columns, each row has:
-        estimated_revenue: its revenue before reconciliation.
-        priced_by: the step that decides its revenue: `gam`, `partner` or `events`.
-        revenue_status: `actual`, `estimate`, or `partial` when only some of its events have a price.
+    Each has a `revenue_status`: `actual`, `estimate`, or `partial` if only some of its events have a price.
     """
 
-    def priced(groups: DataFrame, step: str, revenue: str, status: str) -> DataFrame:
-        return groups.selectExpr(
-            *GRAIN,
-            f"{revenue} AS revenue",
-            "event_count",
-            "revenue AS estimated_revenue",
-            f"'{step}' AS priced_by",
-            f"CASE {status} ELSE 'estimate' END AS revenue_status",
-        )
-
-    gam = priced(
-        gam_groups(events, transfer, mapping, pricing),
-        "gam",
-        "actual_revenue",
-        "WHEN matched_events = event_count THEN 'actual' WHEN matched_events > 0 THEN 'partial'",
+    def priced(groups: DataFrame, revenue: str, actual: str, partial: str = "false") -> DataFrame:
+        status = f"CASE WHEN {actual} THEN 'actual' WHEN {partial} THEN 'partial' ELSE 'estimate' END"
+        return groups.selectExpr(*GRAIN, f"{revenue} AS revenue", "event_count", f"{status} AS revenue_status")
+
+    gam = gam_groups(events, transfer, mapping, pricing)
+    partner = share_reports(payer_groups(events, mapping), reports)
+    other = hourly_rollup(events.where(is_never_repriced()), mapping)
+    return union_all(
+        [
+            priced(gam, "actual_revenue", actual="matched_events = event_count", partial="matched_events > 0"),
+            priced(partner, "coalesce(share, revenue)", actual="share IS NOT NULL"),
+            priced(other, "revenue", actual=f"network = '{HOUSE_SSP}'"),
+        ]
     )
-    partner = priced(
-        share_reports(payer_groups(events, mapping), reports),
-        "partner",
-        "coalesce(share, revenue)",
-        "WHEN share IS NOT NULL THEN 'actual'",
-    )
-    other = priced(
-        hourly_rollup(events.where(is_not_true(is_gam() | is_partner_impression())), mapping),
-        "events",
-        "revenue",
-        f"WHEN network = '{HOUSE_SSP}' THEN 'actual'",
-    )
-    return union_all([gam, partner, other])
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ def build_dates(
     transfer_dates: Collection[date] | None = None,
     pricing: Pricing = "sum",
 ) -> DataFrame:
-    """All ledger rows of these dates, reconciled, with the extra columns of `reconciled_rollup`.
+    """All ledger rows of these dates, reconciled, each with its `revenue_status`.
 
     Events match transfer rows of `transfer_dates`, by default the same dates.
     """
@@ -45,13 +45,8 @@ def build_dates(
         sources.read(PARTNER_REPORTS, dates),
         pricing,
     )
-    daily = [
-        feed.ledger_rows(sources.read(feed.source, dates)).withColumns(
-            {"priced_by": F.lit(feed.step), "revenue_status": F.lit("actual")}
-        )
-        for feed in DAILY_FEEDS
-    ]
-    return union_all([hourly, *daily])
+    daily = union_all(feed.ledger_rows(sources.read(feed.source, dates)) for feed in DAILY_FEEDS)
+    return hourly.unionByName(daily.withColumn("revenue_status", F.lit("actual")))
 
 
 def backfill(sources: Warehouse, target: Warehouse, first: date, last: date, pricing: Pricing = "sum") -> None:

@@ -30,6 +30,7 @@ from adledger.sources.schemas import (
     TableSpec,
     required,
 )
+from adledger.sources.scratch import checkpointed
 from adledger.sources.warehouse import Warehouse
 from adledger.vocabulary import EVENT_TYPES, SERVED
 
@@ -156,6 +157,6 @@ def unmapped_line_items(events: DataFrame, mapping: DataFrame) -> DataFrame:
             F.max("event_ts").alias("last_seen"),
         )
     )
-    unmapped = with_advertiser(items, mapping).where("advertiser IS NULL").drop("advertiser")
+    unmapped = checkpointed(with_advertiser(items, mapping).where("advertiser IS NULL").drop("advertiser"))
     ranked = running(unmapped, [], ["-revenue", "line_item"], {"ahead": Fold("sum", "1")})
     return ranked.selectExpr(*unmapped.columns, "ahead + 1 AS priority")

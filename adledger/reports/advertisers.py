@@ -9,8 +9,8 @@ from adledger.functions.events import is_served
 from adledger.functions.money import money_sum, ratio
 from adledger.functions.text import is_filled
 from adledger.functions.times import month_start
-from adledger.operators.joins import lookup
 from adledger.operators.ordered import Fold, running
+from adledger.sources.scratch import checkpointed
 
 # An advertiser is in the first tier whose percentage of revenue those ranked before it have not reached.
 TIER_PERCENT = {"A": 80, "B": 95}
@@ -42,7 +42,7 @@ def concentration(ledger: DataFrame) -> DataFrame:
     spend = _advertised(ledger).groupBy("advertiser").agg(money_sum("revenue").alias("revenue"))
     nanos = "CAST(revenue * 1000000000 AS DECIMAL(28,0))"
     folds = {"ahead": Fold("sum", "1"), "above": Fold("sum", nanos), "below": Fold("sum", nanos, "after")}
-    ranked = running(spend.where("revenue > 0"), [], ["-revenue", "advertiser"], folds)
+    ranked = running(checkpointed(spend.where("revenue > 0")), [], ["-revenue", "advertiser"], folds)
     tiers = " ".join(f"WHEN above * 100 < total * {limit} THEN '{tier}'" for tier, limit in TIER_PERCENT.items())
     return ranked.withColumn("total", F.expr(f"above + {nanos} + below")).select(
         "advertiser",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adledger.functions.events import event_date, is_served
 from adledger.functions.text import without_blanks
 from adledger.operators.ordered import Fold, running
+from adledger.sources.scratch import checkpointed
 
 # An approximate quantile is off by at most one part in this many of the group's impressions.
 QUANTILE_ACCURACY = 2000
@@ -27,7 +28,7 @@ def exact_percentiles(events: DataFrame, percents: Sequence[int] = (10, 50, 90,
         F.expr(f"min(cpm) FILTER (WHERE 100 * (cheaper + count) >= {p} * (cheaper + count + dearer)) AS p{p}")
         for p in percents
     ]
-    counted = running(histogram, group, ["cpm"], folds)
+    counted = running(checkpointed(histogram), group, ["cpm"], folds)
     return counted.groupBy(*group).agg(F.sum("count").alias("impressions"), *percentiles)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from adledger.operators import mapping, matching, spreading
 from adledger.periods import DAY, date_range
 from adledger.plans.queries import FIRST_OPEN_DATE, LAST_OPEN_DATE, MORNING_DEADLINE
-from adledger.plans.rebuild import build_dates
 from adledger.reports import advertisers, audience, prices, reach, restatements, revenue, root_cause, series
 from adledger.sources.schemas import (
     AD_EVENTS,
@@ -30,16 +29,15 @@ def revenue_bridge(
     spark: SparkSession, folder: str, *, first: date = FIRST_OPEN_DATE, last: date = LAST_OPEN_DATE
 ) -> DataFrame:
     """Each organization's daily revenue as the estimate plus each reconciliation and daily feed."""
-    return restatements.bridge(build_dates(Warehouse(spark, folder), date_range(first, last)))
+    return restatements.bridge(Warehouse(spark, folder), date_range(first, last))
 
 
 def ledger_restatement_diff(
     spark: SparkSession, folder: str, *, first: date = FIRST_OPEN_DATE, deadline: datetime = MORNING_DEADLINE
 ) -> DataFrame:
     """The figures, of dates already published at the previous day's deadline, that late data has changed."""
-    sources, dates = Warehouse(spark, folder), date_range(first, deadline.date() - 2 * DAY)
-    old, new = (build_dates(sources.as_of(moment), dates) for moment in (deadline - DAY, deadline))
-    return restatements.differences(old, new)
+    dates = date_range(first, deadline.date() - 2 * DAY)
+    return restatements.late_changes(Warehouse(spark, folder), dates, deadline - DAY, deadline)
 
 
 def gam_mean_price_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,41 +1,111 @@
-"""Why the ledger's figures differ from the first estimate, and from what was published yesterday."""
+"""Why the ledger's figures differ from the first estimate, and from what was published earlier."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adledger.functions.money import MONEY, money_sum
+from adledger.functions.events import event_date, is_gam, is_never_repriced
+from adledger.functions.money import MONEY, money_sum, revenue_at
+from adledger.functions.times import moment
+from adledger.operators.feeds import DAILY_FEEDS
+from adledger.operators.gam import EVENT_MATCH_KEY, MATCH_KEY, keyed_transfer, price_gam_events
+from adledger.operators.joins import lookup
+from adledger.operators.partners import payer_groups, share_reports
+from adledger.operators.rollup import hourly_rollup
 from adledger.sources.frames import union_all
-from adledger.sources.schemas import GRAIN
-
-
-def bridge(built: DataFrame) -> DataFrame:
-    """Daily revenue per organization as the estimate plus each step's effect, from `build_dates` rows."""
-    step, change = F.col("priced_by"), F.expr("revenue - estimated_revenue")
-    return built.groupBy("event_date", "organization_id").agg(
-        money_sum("estimated_revenue").alias("estimated_revenue"),
-        money_sum(change, step == "gam").alias("gam_adjustment"),
-        money_sum(change, step == "partner").alias("partner_adjustment"),
-        money_sum("revenue", step == "ssp").alias("ssp_revenue"),
-        money_sum("revenue", step == "syndication").alias("syndication_revenue"),
-        money_sum("revenue").alias("final_revenue"),
+from adledger.sources.schemas import AD_EVENTS, GAM_TRANSFER, GRAIN, MAPPING, PARTNER_REPORTS
+from adledger.sources.warehouse import Warehouse
+
+VERSIONS = ("old_revenue", "new_revenue", "old_count", "new_count")
+
+
+def bridge(sources: Warehouse, dates: Collection[date]) -> DataFrame:
+    """Daily revenue per organization as the estimate plus each step's effect. It adds up to a backfill's.
+
+    Only partner shares are rounded per ledger row, so only partner impressions are rolled up to the grain.
+    """
+    events, transfer, reports = (sources.read(spec, dates) for spec in (AD_EVENTS, GAM_TRANSFER, PARTNER_REPORTS))
+    day = ["event_date", "organization_id"]
+    estimates = events.select(event_date(), "organization_id", "cpm")
+    repriced = price_gam_events(events, transfer, "sum").select(
+        event_date(), "organization_id", F.expr("actual_cpm - cpm AS cpm_change")
+    )
+    shared = share_reports(payer_groups(events, sources.read(MAPPING)), reports)
+    daily = [
+        feed.ledger_rows(sources.read(feed.source, dates)).selectExpr(*day, f"revenue AS {feed.step}")
+        for feed in DAILY_FEEDS
+    ]
+    parts = {
+        "estimated_revenue": revenue_at("cpm"),
+        "gam_adjustment": revenue_at("cpm_change"),
+        "partner_adjustment": money_sum("change"),
+        **{f"{feed.step}_revenue": money_sum(feed.step) for feed in DAILY_FEEDS},
+    }
+    return (
+        union_all([estimates, repriced, shared.selectExpr(*day, "share - revenue AS change"), *daily])
+        .groupBy(*day)
+        .agg(*(total.alias(name) for name, total in parts.items()))
+        .withColumn("final_revenue", F.expr(" + ".join(parts)).cast(MONEY))
     )
 
 
-def differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The grains whose figures were `added`, `changed` or `removed` between two versions of a ledger."""
-    both = union_all(
-        [
-            old.selectExpr(*GRAIN, "revenue AS old_revenue", "event_count AS old_count"),
-            new.selectExpr(*GRAIN, "revenue AS new_revenue", "event_count AS new_count"),
-        ]
+def late_changes(sources: Warehouse, dates: Collection[date], earlier: datetime, later: datetime) -> DataFrame:
+    """The grains that rows received between two deadlines `added` to these dates or `changed` in them.
+
+    This equals building the dates twice and comparing, but carries both versions through a single build.
+    """
+    sources, known = sources.as_of(later), F.col("received_at") < moment(earlier)
+    both = _hourly_versions(sources, dates, known).unionByName(_daily_versions(sources, dates, known))
+    changed = both.where("NOT (old_revenue <=> new_revenue AND old_count <=> new_count)")
+    return changed.selectExpr(*GRAIN, "if(old_count IS NULL, 'added', 'changed') AS change_kind", *VERSIONS)
+
+
+def _hourly_versions(sources: Warehouse, dates: Collection[date], known: Column) -> DataFrame:
+    events, transfer, reports = (sources.read(spec, dates) for spec in (AD_EVENTS, GAM_TRANSFER, PARTNER_REPORTS))
+    mapping = sources.read(MAPPING)
+    old = {"old_count": F.count_if(known), "old_estimate": revenue_at("cpm", known)}
+
+    prices = keyed_transfer(transfer).groupBy(*MATCH_KEY)
+    prices = prices.agg(F.sum("cpm_usd").alias("new_cpm"), F.sum(F.when(known, F.col("cpm_usd"))).alias("old_cpm"))
+    gam = hourly_rollup(
+        lookup(events.where(is_gam()), prices, EVENT_MATCH_KEY, scatter=("event_ts",)),
+        mapping,
+        new_actual=revenue_at(F.coalesce("new_cpm", "cpm")),
+        old_actual=revenue_at(F.coalesce("old_cpm", "cpm"), known),
+        **old,
     )
-    totals = both.groupBy(*GRAIN).agg(
-        *(F.sum(name).cast(MONEY).alias(name) for name in ("old_revenue", "new_revenue")),
-        *(F.sum(name).alias(name) for name in ("old_count", "new_count")),
+
+    partner = payer_groups(events, mapping, old_payer=F.max(F.when(known, F.col("paying_entity"))), **old)
+    partner = share_reports(partner, reports).withColumnRenamed("share", "new_actual")
+    partner = share_reports(partner, reports.where(known), payer="old_payer", weight="old_count")
+
+    other = hourly_rollup(events.where(is_never_repriced()), mapping, **old)
+    return union_all([gam, partner.withColumnRenamed("share", "old_actual"), other]).selectExpr(
+        *GRAIN,
+        "if(old_count > 0, coalesce(old_actual, old_estimate), NULL) AS old_revenue",
+        "coalesce(new_actual, revenue) AS new_revenue",
+        "nullif(old_count, 0) AS old_count",
+        "event_count AS new_count",
     )
-    kind = "CASE WHEN old_count IS NULL THEN 'added' WHEN new_count IS NULL THEN 'removed' ELSE 'changed' END"
-    return totals.where("NOT (old_revenue <=> new_revenue AND old_count <=> new_count)").selectExpr(
-        *GRAIN, f"{kind} AS change_kind", "old_revenue", "new_revenue", "old_count", "new_count"
+
+
+def _daily_versions(sources: Warehouse, dates: Collection[date], known: Column) -> DataFrame:
+    versions = [
+        feed.ledger_rows(sources.read(feed.source, dates).where(received)).selectExpr(
+            *GRAIN, f"revenue AS {version}_revenue", f"event_count AS {version}_count"
+        )
+        for feed in DAILY_FEEDS
+        for version, received in (("old", known), ("new", F.lit(True)))
+    ]
+    return (
+        union_all(versions)
+        .groupBy(*GRAIN)
+        .agg(
+            *(F.sum(name).cast(MONEY).alias(name) for name in ("old_revenue", "new_revenue")),
+            *(F.sum(name).alias(name) for name in ("old_count", "new_count")),
+        )
     )

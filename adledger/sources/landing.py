@@ -16,17 +16,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql.types import DataType, StructField
 
 from adledger.operators.joins import lookup
 from adledger.sources.frames import defaults_to_zero
-from adledger.sources.schemas import COUNT, DATE, TEXT, TIME, TableSpec
+from adledger.sources.schemas import COUNT, CPM, DATE, TEXT, TIME, USD, TableSpec
 
 # The accepted forms: YYYY-MM-DD, YYYY-MM-DD HH:MM:SS, and decimal numbers with an optional exponent.
 DATE_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_FORM = DATE_FORM + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
 NUMBER_FORM = "[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]{1,3})?"
 
+FAULT_BY_TYPE = {DATE: "bad_time", TIME: "bad_time", COUNT: "bad_number", CPM: "bad_number", USD: "bad_number"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "end_of_record"
+
 
 def payload_fields(spec: TableSpec) -> list[StructField]:
     """The columns that a payload carries. The arrival time comes from the record instead."""
@@ -38,55 +42,56 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"])
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add `fields`, the payload's top-level values as text, or null unless it is exactly one JSON object.
+def parse_payloads(records: DataFrame, shape: str) -> DataFrame:
+    """Add `fields`: the payload as the SQL type `shape`, or null unless it is exactly one JSON object.
 
-    Going through a variant keeps every digit of a number, which `from_json` would round to a double. The
-    parser stops after one value, so the payload is wrapped in an array whose end shows that nothing followed.
+    `shape` is a map of strings, or a struct with a string `END_MARK`. Spark's parser stops after one value,
+    so the payload is put in an array, whose last element then shows that nothing else followed it.
     """
-    wrapped = "try_parse_json(concat('[', payload, ',{\"end\":\"', record_id, '\"}]'))"
-    parsed = records.selectExpr("*", f"try_variant_get({wrapped}, '$', 'array<map<string,string>>') AS parts")
-    whole = "size(parts) = 2 AND get(parts, 1)['end'] = string(record_id)"
+    wrapped = F.expr(f"""concat('[', payload, ',{{"{END_MARK}":', record_id, '}}]')""")
+    parsed = records.withColumn("parts", F.from_json(wrapped, f"array<{shape}>", STRICT_JSON))
+    whole = f"size(parts) = 2 AND get(parts, 1).{END_MARK} = string(record_id)"
     return parsed.selectExpr(*records.columns, f"if({whole}, get(parts, 0), NULL) AS fields")
 
 
-def _text(field: StructField) -> str:
-    return f"fields['{field.name}']"
-
-
-def _present(field: StructField) -> str:
-    return f"map_contains_key(fields, '{field.name}')"
+def _with_declared_fields(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Parse numbers as variants, which keep every digit and tell a JSON null from an absent field."""
+    kinds = {
+        field.name: "variant" if defaults_to_zero(field) else "string"
+        for spec in specs
+        for field in payload_fields(spec)
+    }
+    members = ", ".join(f"{name}: {kind}" for name, kind in {**kinds, END_MARK: "string"}.items())
+    as_text = {
+        "string": "fields.{0} AS {0}",
+        "variant": "if(fields.{0} IS NULL, '0', try_variant_get(fields.{0}, '$', 'string')) AS {0}",
+    }
+    texts = ", ".join(as_text[kind].format(name) for name, kind in kinds.items())
+    parsed = parse_payloads(records, f"struct<{members}>")
+    return parsed.withColumn("fields", F.expr(f"if(fields IS NULL, NULL, struct({texts}))"))
 
 
-def _typed(field: StructField) -> str:
-    """SQL for a field's value in its declared type; null if the text is no such value."""
-    text, kind = _text(field), field.dataType
+def _typed(text: str, kind: DataType) -> str:
+    """SQL for a text as a value of the type; null if it is no such value."""
     if kind == TEXT:
         return text
     form = {DATE: DATE_FORM, TIME: TIME_FORM}.get(kind, NUMBER_FORM)
     value = f"try_cast({text} AS {kind.simpleString()})"
     if kind == COUNT:
-        number = f"try_cast({text} AS {DecimalType(38, 18).simpleString()})"
+        number = f"try_cast({text} AS DECIMAL(38,18))"
         value = f"if({number} % 1 = 0, try_cast({number} AS BIGINT), NULL)"
     return f"if({text} RLIKE r'^{form}\\z', {value}, NULL)"
 
 
 def _fault(spec: TableSpec) -> str:
     """SQL for the first way in which well-formed `fields` break the table's schema."""
-    fields = payload_fields(spec)
-    faults = {
-        "missing_required": [
-            f"{_text(field)} IS NULL" + (f" AND {_present(field)}" if defaults_to_zero(field) else "")
-            for field in fields
-            if not field.nullable
-        ],
-        "bad_time": [f"{_typed(field)} IS NULL" for field in fields if field.dataType in (DATE, TIME)],
-        "bad_number": [
-            f"{_present(field)} AND {_typed(field)} IS NULL" for field in fields if defaults_to_zero(field)
-        ],
-    }
-    cases = " ".join(f"WHEN {' OR '.join(tests)} THEN '{fault}'" for fault, tests in faults.items() if tests)
-    return f"CASE {cases} END"
+    required = [field for field in payload_fields(spec) if not field.nullable]
+    cases = [f"WHEN {' OR '.join(f'fields.{field.name} IS NULL' for field in required)} THEN 'missing_required'"]
+    for kind, fault in FAULT_BY_TYPE.items():
+        texts = ", ".join(f"fields.{field.name}" for field in required if field.dataType == kind)
+        if texts:
+            cases.append(f"WHEN exists(array({texts}), text -> {_typed('text', kind)} IS NULL) THEN '{fault}'")
+    return f"CASE {' '.join(cases)} END"
 
 
 def is_feed_of(specs: Sequence[TableSpec]) -> Column:
@@ -94,18 +99,16 @@ def is_feed_of(specs: Sequence[TableSpec]) -> Column:
 
 
 def check_records(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Each record once, with its parsed `fields` and a `reason` that is null if it fits its schema."""
-    reason = F.when(~is_feed_of(specs) | F.col("feed").isNull(), "unknown_feed")
-    reason = reason.when(F.col("fields").isNull(), "malformed")
-    for spec in specs:
-        reason = reason.when(is_feed_of([spec]), F.expr(_fault(spec)))
-    return with_fields(first_deliveries(records)).withColumn("reason", reason)
+    """Each record once, with its `fields` as text and a `reason` that is null if it fits its schema."""
+    cases = " ".join(f"WHEN '{spec.name}' THEN if(fields IS NULL, 'malformed', {_fault(spec)})" for spec in specs)
+    parsed = _with_declared_fields(first_deliveries(records), specs)
+    return parsed.withColumn("reason", F.expr(f"CASE feed {cases} ELSE 'unknown_feed' END"))
 
 
 def reject_repeated_keys(checked: DataFrame, spec: TableSpec) -> DataFrame:
     """Of the valid records of a table that share a key, reject all but the one with the lowest id."""
     contends = f"feed <=> '{spec.name}' AND reason IS NULL"
-    key = {name: _text(spec.schema[name]) for name in spec.key}
+    key = {name: f"fields.{name}" for name in spec.key}
     contenders = checked.where(contends)
     firsts = contenders.groupBy(*(F.expr(f"{value} AS {name}") for name, value in key.items())).agg(
         F.min("record_id").alias("first_id")
@@ -118,10 +121,7 @@ def reject_repeated_keys(checked: DataFrame, spec: TableSpec) -> DataFrame:
 
 def accepted_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:
     """The valid records of one table as typed rows, with `record_id` and `received_at`."""
-    columns = [
-        f"coalesce({_typed(field)}, {0 if defaults_to_zero(field) else 'NULL'}) AS {field.name}"
-        for field in payload_fields(spec)
-    ]
+    columns = [f"{_typed(f'fields.{field.name}', field.dataType)} AS {field.name}" for field in payload_fields(spec)]
     valid = checked.where(f"feed = '{spec.name}' AND reason IS NULL")
     return valid.selectExpr("record_id", *columns, "received_at")
 
