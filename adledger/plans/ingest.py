@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.functions.events import is_not_true
 from adledger.functions.money import MONEY, money_sum
 from adledger.plans.hourly import FINISHED_RUNS, Run, RunReport, hourly_run
 from adledger.session import concurrently
@@ -49,6 +50,11 @@ def reload_sources(records: DataFrame, target: Warehouse) -> None:
     concurrently(target.spark, [partial(target.store, spec, rows) for spec, rows in loads])
 
 
+def fact_records(records: DataFrame) -> DataFrame:
+    """All but the mapping's records. Which of two for one line item wins needs the whole delivery."""
+    return records.where(is_not_true(landing.is_feed_of([MAPPING])))
+
+
 def append_records(records: DataFrame, target: Warehouse, specs: Sequence[TableSpec] = FACT_TABLES) -> None:
     """Add a delivery to the fact tables and the quarantine. Records that are already stored are skipped.
 

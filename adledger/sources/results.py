@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from adledger.sources.table import Table
 from adledger.sources.warehouse import Warehouse
 
 WriteMode = Literal["append", "replace", "fail"]
+WRITE_MODES = get_args(WriteMode)
 
 # Standard CSV, in which a quote is doubled, with nothing trimmed and line breaks in values left as they are.
 CSV_DIALECT = {
@@ -34,8 +35,8 @@ def write_result(warehouse: Warehouse, name: str, rows: DataFrame, mode: WriteMo
 
     On an existing table `append` adds the rows, `replace` leaves only them and `fail` raises an error.
     """
-    if mode not in ("append", "replace", "fail"):
-        raise ValueError(f"mode must be 'append', 'replace' or 'fail', not {mode!r}")
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not a table name")
     table = warehouse.table(TableSpec(name, tuple(rows.schema.toNullable().fields)))

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from adledger.functions.events import is_not_true
 from adledger.operators.copies import first_arrivals, identity_columns
 from adledger.operators.joins import lookup
-from adledger.plans.ingest import QUARANTINE, append_records, with_record_id
-from adledger.sources.landing import is_feed_of
-from adledger.sources.schemas import AD_EVENTS, FACT_TABLES, LANDING_RECORDS, MAPPING
+from adledger.plans.ingest import QUARANTINE, append_records, fact_records, with_record_id
+from adledger.sources.schemas import AD_EVENTS, FACT_TABLES, LANDING_RECORDS
 from adledger.sources.table import distinct_dates
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming.runner import DRAIN, Pace, start
@@ -19,13 +17,10 @@ CLEAN_EVENTS = AD_EVENTS.extended("ad_events_clean")
 
 
 def ingest_records(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
-    """Route raw records to the five fact tables or the quarantine, each record once.
-
-    Mapping records are left to the batch load, because which of two repeats wins must not depend on timing.
-    """
+    """Route raw records to the five fact tables or the quarantine, each record once."""
     for spec in (*map(with_record_id, FACT_TABLES), QUARANTINE):
         target.open(spec)
-    records = pace.read(sources, LANDING_RECORDS).where(is_not_true(is_feed_of([MAPPING])))
+    records = fact_records(pace.read(sources, LANDING_RECORDS))
     return start("source_ingest", records, lambda batch, _: append_records(batch, target), target, pace)
 
 

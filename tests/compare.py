@@ -10,7 +10,19 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from adledger.plans import duckdb_sql as plans_sql
+from adledger.quality import duckdb_sql as quality_sql
+from adledger.registry import all_queries
+from adledger.reports import duckdb_sql as reports_sql
 from adledger.sources.schemas import ALL_TABLES
+from adledger.streaming import duckdb_sql as streaming_sql
+
+SQL_OF = {
+    name: getattr(module, name.upper())
+    for name in all_queries()
+    for module in (plans_sql, quality_sql, reports_sql, streaming_sql)
+    if hasattr(module, name.upper())
+}
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
