@@ -41,10 +41,11 @@ def monetization_shares(ledger: DataFrame) -> DataFrame:
 
 def fit_centers(shares: DataFrame, segments: int = 4, starts: int = 3) -> list[Center]:
     """The centers of the tightest of several k-means runs, in ascending order. Checkpoint `shares` first."""
+    kinds = shares.select(*SHARES).distinct().take(segments + 1)
+    if len(kinds) <= segments:
+        return sorted(map(tuple, kinds))
     points = shares.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    if points.isEmpty():
-        return []
-    runs = [partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(starts)]
+    runs = [partial(KMeans(k=segments, initSteps=segments, seed=seed).fit, points) for seed in range(starts)]
     best = min(concurrently(shares.sparkSession, runs), key=lambda model: model.summary.trainingCost)
     return sorted(tuple(map(float, center)) for center in best.clusterCenters())
 

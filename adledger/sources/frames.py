@@ -44,12 +44,8 @@ def defaults_to_zero(field: StructField) -> bool:
     return not field.nullable and isinstance(field.dataType, NumericType)
 
 
-def conform(rows: DataFrame, spec: TableSpec, *, refuse_nulls: bool = False) -> DataFrame:
-    """Exactly the table's columns, in its order and types, with defaults for those that `rows` lacks.
-
-    With `refuse_nulls`, a null in a required column fails the action that meets it. This guards a write
-    without another pass over the data.
-    """
+def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Exactly the table's columns, in its order and types, with defaults for those that `rows` lacks."""
     present = {field.name: field.dataType for field in rows.schema}
 
     def column(field: StructField) -> str:
@@ -57,13 +53,24 @@ def conform(rows: DataFrame, spec: TableSpec, *, refuse_nulls: bool = False) ->
         value = name if field.name in present else default
         if present.get(field.name) != field.dataType:
             value = f"CAST({value} AS {field.dataType.simpleString()})"
-        if refuse_nulls and not field.nullable:
-            value = f"coalesce({value}, raise_error('{spec.name}.{field.name} must not be null'))"
         return f"{value} AS {name}"
 
     return rows.selectExpr(*map(column, spec.fields))
 
 
+def refusing_nulls(rows: DataFrame, spec: TableSpec, where: str = "true") -> DataFrame:
+    """The same rows, but a null in a required column fails the action that meets it.
+
+    This guards a write without another pass over the data.
+    """
+
+    def guarded(name: str) -> str:
+        refusal = f"raise_error('{spec.name}.{name} must not be null')"
+        return f"if({name} IS NULL AND {where}, {refusal}, {name}) AS {name}"
+
+    return rows.selectExpr(*(guarded(name) if name in spec.required_columns else quoted(name) for name in rows.columns))
+
+
 def null_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row for every null in a required column. File statistics let the scan skip all clean data."""
     names = spec.required_columns

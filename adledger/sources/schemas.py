@@ -77,6 +77,13 @@ class TableSpec:
         by_date = [self.date_partition] if self.dated_by else []
         return by_date + ([BATCH_ID] if BATCH_ID in self.columns else [])
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The schema as Spark finds it on disk, partition columns last. A stream must be told it up front."""
+        by_name = {field.name: field for field in self.fields}
+        in_files = [field for field in self.fields if field.name not in self.partitions]
+        return StructType(in_files + [by_name.get(name, optional(name, DATE)) for name in self.partitions])
+
     def type_of(self, column: str) -> DataType:
         return self.schema[column].dataType
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from adledger.functions.times import on_dates
 from adledger.session import concurrently
 from adledger.sources.files import Files
-from adledger.sources.frames import conform, empty_frame, quoted
+from adledger.sources.frames import conform, empty_frame, quoted, refusing_nulls
 from adledger.sources.schemas import BATCH_ID, TableSpec
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ class Table:
         folder, name = self.path.rsplit("/", 1)
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{folder}/{{{name}}}" if self._files.is_file(self.path) else self.path
-        reader = self.spark.readStream.schema(self.spec.schema).options(**options)
+        reader = self.spark.readStream.schema(self.spec.stored_schema).options(**options)
         return self._declared_columns(reader.parquet(path))
 
     def on_dates(self, dates: Collection[date], *, undated: bool = False) -> Column:
@@ -154,7 +154,7 @@ class Table:
         should publishing stop, `recover` completes it.
         """
         with self._files.own_folder(self._staging) as folder:
-            rows.write.parquet(f"{folder}/rows")
+            refusing_nulls(rows, self.spec, keep).write.parquet(f"{folder}/rows")
             staged = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
             yield staged
             change = {"dates": None if dates is None else list(map(str, dates)), "keep": keep, "label": label}
@@ -192,7 +192,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gathers a small date into one file and spreads a large one over many tasks."""
         spec = self.spec
-        rows = conform(rows, spec, refuse_nulls=True)
+        rows = refusing_nulls(conform(rows, spec), spec)
         if spec.dated_by is None:
             return rows.write
         if spec.date_partition != spec.dated_by:

@@ -53,3 +53,21 @@ def sources_of(spark: SparkSession, tmp_path: Path) -> Callable[..., Warehouse]:
 @pytest.fixture
 def target(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings for one test."""
+    before: dict[str, str | None] = {}
+
+    def change(new: dict[str, str]) -> None:
+        for key, value in new.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
