@@ -17,8 +17,9 @@ from adledger.quality.events import run_gate
 from adledger.registry import all_queries
 from adledger.session import build_session
 from adledger.sources import statements
+from adledger.sources.frames import require_valid
 from adledger.sources.results import WRITE_MODES, write_result
-from adledger.sources.schemas import LANDING_RECORDS, MAPPING_EDITS
+from adledger.sources.schemas import ALL_TABLES, LANDING_RECORDS, MAPPING_EDITS
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming import ingest as stream_ingest
 from adledger.streaming import matches, monitor, restatement, rollup, visits
@@ -50,9 +51,17 @@ def _ingest(sources: Warehouse, target: Warehouse, _: Namespace) -> None:
     ingest.append_records(ingest.fact_records(sources.read(LANDING_RECORDS)), target)
 
 
+def _load(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
+    """Copy typed Parquet tables from --sources into the warehouse, where they are stored by date."""
+    chosen = [spec for spec in ALL_TABLES if spec.name in args.tables]
+    require_valid([(spec, sources.read(spec)) for spec in chosen])
+    for spec in chosen:
+        write_result(target, spec.name, sources.read(spec), args.mode)
+
+
 def _run(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Make the hourly run."""
-    steps = catch_up.steps_due(args.hour) if args.due else args.steps
+    steps = hourly.steps_due(args.hour) if args.due else args.steps
     options = {"cross_midnight": args.cross_midnight, "lookback_days": args.lookback_days, "pricing": args.pricing}
     report = hourly.hourly_run(sources, target, hourly.Run(args.date, args.hour, steps, **options))
     hourly.store_audit(target, report)
@@ -187,6 +196,9 @@ def build_parser() -> ArgumentParser:
     add("ingest", _ingest)
     add("apply-edits", _apply_edits)
 
+    load = add("load", _load)
+    load.add_argument("tables", nargs="+", choices=[spec.name for spec in ALL_TABLES], metavar="TABLE")
+
     correct = add("correct", _correct)
     correct.add_argument("--where", required=True, metavar="CONDITION")
     action = correct.add_mutually_exclusive_group(required=True)
@@ -205,8 +217,9 @@ def build_parser() -> ArgumentParser:
     for sub in (sql, query):
         sub.add_argument("--value", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
         sub.add_argument("--save-as", metavar="TABLE", help="store the result in the warehouse")
-        sub.add_argument("--mode", choices=WRITE_MODES, default="fail", help="if that table exists")
         sub.add_argument("--rows", type=int, default=20, help="rows to show when the result is not stored")
+    for sub in (load, sql, query):
+        sub.add_argument("--mode", choices=WRITE_MODES, default="fail", help="what to do if the table exists")
     return parser
 
 

@@ -1,4 +1,4 @@
-"""An equi-join that stays parallel when one key holds a large part of the rows."""
+"""Joins that stay parallel when one key holds a large part of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.sources.scratch import checkpointed
+
+# Hashes are eight bytes each, so this bounds a broadcast of them at 40 MB.
+MAX_BROADCAST_HASHES = 5_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -46,4 +51,19 @@ def lookup(
     probe = "struct(" + ", ".join(f"{value} AS {name}" for name, value in probes.items()) + ")"
     # Written as an equality, the comparison would become a second key to shuffle and sort by.
     condition = F.expr(f"_route = _target AND {probe} BETWEEN _key AND _key")
-    return rows.selectExpr("*", f"{route} AS _route").join(packed, condition, how).drop("_route", "_target", "_key")
+    routed = rows.selectExpr("*", f"{route} AS _route")
+    return routed.join(packed, condition, how).drop("_route", "_target", "_key")
+
+
+def split_by_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share their keys with a row of the batch, and those that certainly do not.
+
+    The split needs no shuffle, so merging a small batch into a large table shuffles only about as much as the
+    batch. That takes a broadcast of the batch's key hashes; if there are too many, all rows count as possible.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashes = checkpointed(batch.selectExpr(f"{key_hash} AS _hash").distinct())
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return stored, stored.where("false")
+    listed, is_listed = F.broadcast(hashes), F.expr(f"{key_hash} = _hash")
+    return stored.join(listed, is_listed, "left_semi"), stored.join(listed, is_listed, "left_anti")

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.money import sum_where
 from adledger.operators import edits
-from adledger.operators.joins import lookup
+from adledger.operators.joins import lookup, split_by_batch
 from adledger.operators.mapping import deciding_edits
-from adledger.operators.rollup import hourly_rollup, sum_by_grain
+from adledger.operators.rollup import sum_by_grain
 from adledger.plans.commit import StepReport, commit, remember_revenue
 from adledger.sources.frames import union_all
-from adledger.sources.schemas import LEDGER
+from adledger.sources.schemas import GRAIN, LEDGER
 from adledger.sources.scratch import checkpointed
 from adledger.sources.table import distinct_dates
 from adledger.sources.warehouse import Warehouse
@@ -69,30 +68,30 @@ def correct_rows(target: Warehouse, corrections: Sequence[Delete | Update]) -> S
     return commit(ledger, corrected(ledger.read(dates)), dates, ["corrections"])[0]
 
 
-def merge_events(
-    target: Warehouse, events: DataFrame, mapping: DataFrame, batch: str, dates: Collection[date] | None = None
-) -> StepReport:
-    """Add a batch of events to the ledger: existing grains grow and new ones are inserted.
+def merge_rollup(target: Warehouse, additions: DataFrame, batch: str) -> StepReport:
+    """Add the hourly rollup of a batch of events to the ledger: existing grains grow and new ones are inserted.
 
-    `batch` names the batch, and a name that has been merged before is skipped. On the dates touched, stored
-    hourly rows that repeat a grain become one. Pass the events' `dates` if they are already known.
+    `batch` names the batch, and a name that has been merged before is skipped. Stored rows that repeat a grain
+    may become one. This reads `additions` more than once, so checkpoint them.
     """
     ledger, step = target.open(LEDGER), "merge"
-    if ledger.has_applied(batch):
-        log.info("batch %s is already in the ledger", batch)
-        return StepReport(step)
-    dates = distinct_dates(events, "event_ts") if dates is None else dates
+    dates = [] if ledger.has_applied(batch) else distinct_dates(additions, "event_date")
     if not dates:
+        log.info("batch %s is empty or already in the ledger", batch)
         return StepReport(step)
 
-    stored = remember_revenue(ledger.read(dates))
-    merged = sum_by_grain(
-        union_all([stored.where("rounded_hour IS NOT NULL"), hourly_rollup(events, mapping)]),
-        prior_revenue=F.expr("coalesce(sum(prior_revenue), sum(revenue))"),
-        inserted_by=F.expr(f"if(count(prior_revenue) = 0, '{step}', NULL)"),
-        updated_by=F.expr(f"if(count(prior_revenue) BETWEEN 1 AND count(*) - 1, '{step}', NULL)"),
-    )
-    draft = union_all([edits.draft_of(stored.where("rounded_hour IS NULL")), merged])
+    stored = edits.draft_of(ledger.read(dates))
+    if ledger.is_new():
+        draft = remember_revenue(edits.insert(stored, step, ledger.gathered(additions, dates)))
+    else:
+        touched, untouched = split_by_batch(remember_revenue(stored), additions, GRAIN)
+        merged = sum_by_grain(
+            union_all([touched.where("rounded_hour IS NOT NULL"), additions]),
+            prior_revenue=F.expr("coalesce(sum(prior_revenue), sum(revenue))"),
+            inserted_by=F.expr(f"if(count(prior_revenue) = 0, '{step}', NULL)"),
+            updated_by=F.expr(f"if(count(prior_revenue) BETWEEN 1 AND count(*) - 1, '{step}', NULL)"),
+        )
+        draft = union_all([untouched, touched.where("rounded_hour IS NULL"), ledger.gathered(merged, dates)])
     return commit(ledger, draft, dates, [step], label=batch)[0]
 
 
@@ -122,6 +121,7 @@ def restate_advertisers(target: Warehouse, mapping_edits: DataFrame) -> RenameRe
     )
     if dates:
         others = lookup(ledger.read(dates), decided, item, "left_anti", scatter=LEDGER.columns)
-        ledger.rewrite(union_all([others, restated.where(ledger.on_dates(dates))]), dates)
+        rows = union_all([others, restated.where(ledger.on_dates(dates))])
+        ledger.rewrite(ledger.gathered(rows, dates), dates)
     log.info("advertisers: %d rows renamed, %d merged", *counts)
     return RenameReport(*counts)

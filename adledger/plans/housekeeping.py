@@ -67,7 +67,8 @@ def compact_ledger(target: Warehouse, run_date: date, days: int = RETENTION_DAYS
     if dates:
         stored = old.where(ledger.on_dates(dates))
         hourless = normalize_grain(stored.where(is_hourly)).withColumn("rounded_hour", F.lit(None).cast(INT))
-        ledger.rewrite(stored.where(~is_hourly).unionByName(sum_by_grain(hourless)), dates)
+        rows = stored.where(~is_hourly).unionByName(sum_by_grain(hourless))
+        ledger.rewrite(ledger.gathered(rows, dates), dates)
     log.info("compacted %d dates", len(dates))
     return dates
 

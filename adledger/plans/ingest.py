@@ -63,12 +63,12 @@ def append_records(records: DataFrame, target: Warehouse, specs: Sequence[TableS
     checked = checkpointed(landing.check_records(records, specs))
     loads = [(with_record_id(spec), landing.accepted_rows(checked, spec)) for spec in specs]
     loads.append((QUARANTINE, landing.rejected_records(checked)))
-    concurrently(target.spark, [partial(_append_unseen, target.table(spec), rows) for spec, rows in loads])
+    concurrently(target.spark, [partial(_append_unseen, target.open(spec), rows) for spec, rows in loads])
 
 
 def _append_unseen(table: Table, rows: DataFrame) -> None:
     """A copy of a record falls on the same date as the record, so only those dates and ids are read."""
-    if table.exists():
+    if not table.is_new():
         dates, lowest, highest = rows.agg(
             F.collect_set(F.to_date(table.spec.dated_by)), F.min("record_id"), F.max("record_id")
         ).first()

@@ -37,6 +37,7 @@ from adledger.sources.schemas import (
     SSP_REPORT,
     TableSpec,
 )
+from adledger.sources.scratch import checkpointed
 from adledger.sources.warehouse import Warehouse, read_tables
 
 SAVED_SQL = Path(__file__).parent / "saved"
@@ -254,11 +255,11 @@ def ledger_row_corrections(
 def late_event_merge(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """The ledger of on-time events after the late ones are merged in, with what the merge did to each row."""
     events, mapping = read_tables(spark, folder, AD_EVENTS, MAPPING)
-    late = events.where(is_late())
     target = _holding(LEDGER, hourly_rollup(events.where(~is_late()), mapping), output)
-    corrections.merge_events(target, late, mapping, batch="late-events")
+    late = checkpointed(hourly_rollup(events.where(is_late()), mapping))
+    corrections.merge_rollup(target, late, batch="late-events")
 
-    additions = hourly_rollup(late, mapping).withColumnRenamed("event_count", "late_events")
+    additions = late.withColumnRenamed("event_count", "late_events")
     action = "CASE late_events WHEN 0 THEN 'unchanged' WHEN event_count THEN 'inserted' ELSE 'updated' END"
     merged = with_event_group(target.read(LEDGER), additions, "late_events")
     return merged.fillna(0, "late_events").withColumn("merge_action", F.expr(action))

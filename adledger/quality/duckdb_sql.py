@@ -8,14 +8,18 @@ from adledger.plans.duckdb_sql import (
     EXTERNAL,
     GRAIN,
     KNOWN_FEED,
+    OPEN_DATES,
     PARTNER_IMPRESSION,
     PAYLOADS,
     TOTALS,
     earned,
     grained_events,
+    ledger_after,
     money,
     nanos,
     payload_columns,
+    rollup,
+    share,
 )
 
 _TOTAL = nanos("sum(cpm_usd)")
@@ -266,3 +270,77 @@ LEDGER_REPEATED_GRAIN = f"""
     FROM (SELECT * REPLACE ({BLANKS_AS_NULL})
           FROM (SELECT *, row({GRAIN}) AS stored_form FROM ledger_history WHERE rounded_hour IS NOT NULL))
     GROUP BY {GRAIN} HAVING count(*) > 1"""
+
+LEDGER_SOURCE_TIE_OUT = f"""
+    SELECT event_date,
+           CASE WHEN event = 'ssp_external' THEN 'ssp' WHEN event = 'syndication' THEN event
+                WHEN network = 'GAM' THEN 'gam' WHEN {PARTNER_IMPRESSION} THEN 'partner' ELSE 'events' END AS step,
+           CAST(sum(if(kept, event_count, 0)) AS BIGINT) AS stored_count,
+           CAST(sum(if(kept, 0, event_count)) AS BIGINT) AS rebuilt_count,
+           {money("sum(if(kept, revenue, 0))")} AS stored_revenue,
+           {money("sum(if(kept, 0, revenue))")} AS rebuilt_revenue,
+           {money("rebuilt_revenue - stored_revenue")} AS missing_revenue,
+           stored_count = rebuilt_count AND stored_revenue = rebuilt_revenue AS ties_out
+    FROM (SELECT *, true AS kept FROM ledger_history WHERE event_date {OPEN_DATES.dates}
+          UNION ALL SELECT *, false FROM ({ledger_after(rollup(OPEN_DATES.timed), *OPEN_DATES.steps)}))
+    GROUP BY 1, 2"""
+
+CELL = "report_date, partner_name, property_code, geo"
+PARTNER_ALLOCATION_AUDIT = f"""
+    SELECT {CELL}, count(*) AS ledger_rows, CAST(sum(events) AS BIGINT) AS impressions,
+           {money("sum(estimate)")} AS estimated_revenue, {money("sum(due)")} AS allocated_revenue,
+           {money("max(amount)")} AS reported_revenue,
+           {money("reported_revenue - allocated_revenue")} AS rounding_loss,
+           1000 * CAST(reported_revenue AS DOUBLE) / impressions AS effective_cpm
+    FROM (SELECT *, {share("amount", "events", f"sum(events) OVER (PARTITION BY {CELL})")} AS due
+          FROM (SELECT event_date AS report_date, max(paying_entity) AS partner_name,
+                       organization_id AS property_code, lower(country) AS geo, count(*) AS events,
+                       {earned("cpm")} AS estimate
+                FROM ({grained_events(PARTNER_IMPRESSION)}) GROUP BY {GRAIN})
+          JOIN (SELECT report_date, partner_name, property_code, lower(geo) AS geo, sum(revenue_usd) AS amount
+                FROM demand_partner_reports GROUP BY ALL) USING ({CELL}))
+    GROUP BY {CELL}"""
+
+FEED_LOOKBACK_LOSS = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, lookback_days, count(*) AS total_rows, count(*) FILTER (WHERE missed) AS missed_rows,
+           {money(f"sum({amount})")} AS total_revenue,
+           {money(f"sum({amount}) FILTER (WHERE missed)")} AS missed_revenue
+    FROM (SELECT *, received_at >= {day} + lookback_days + 1 AS missed
+          FROM (SELECT *, unnest([1, 2, 3, 5, 7]) AS lookback_days FROM {feed}))
+    GROUP BY 2"""
+    for feed, (day, amount, due) in _FEEDS.items()
+    if due
+)
+
+_REQUIRED = [(feed, name) for feed in PAYLOADS for name, _, needed in payload_columns(feed) if needed]
+_REQUIRED += [(feed, "received_at") for feed in _FEEDS]
+_REQUIRED += [("ledger_history", name) for name in ("event_date", "event", "organization_id", "revenue", "event_count")]
+_REPEATED_ITEMS = "(SELECT count(*) FROM (SELECT 1 FROM line_items_mapping GROUP BY line_item_id HAVING count(*) > 1))"
+_CONSTRAINTS = [(table, "not_null", name, f"count(*) - count({name})") for table, name in _REQUIRED]
+_CONSTRAINTS += [("line_items_mapping", "unique", "line_item_id", _REPEATED_ITEMS)]
+SOURCE_CONSTRAINT_CHECK = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{rule}' AS rule_name, '{name}' AS column_name, count(*) AS checked_rows,
+           {broken} AS violations, {broken} = 0 AS passed FROM {table}"""
+    for table, rule, name, broken in _CONSTRAINTS
+)
+
+_PLAIN = r"nullif(regexp_replace(lower({}), '[^\pL\pN]', '', 'g'), '')"
+FEED_NAME_ALIASES = f"""
+    WITH known(kind, name, events) AS (
+        SELECT 'payer', paying_entity, count(*) FROM ad_events GROUP BY 2
+        UNION ALL SELECT 'owner', organization_id, count(*) FROM ad_events GROUP BY 2),
+    sent(feed, column_name, kind, name, amount) AS (
+        SELECT 'demand_partner_reports', 'partner_name', 'payer', partner_name, revenue_usd
+        FROM demand_partner_reports
+        UNION ALL SELECT 'demand_partner_reports', 'property_code', 'owner', property_code, revenue_usd
+        FROM demand_partner_reports
+        UNION ALL SELECT 'syndication_revenue', 'content_property', 'owner', content_property, total_revenue
+        FROM syndication_revenue)
+    SELECT feed, column_name, name, count(*) AS feed_rows, {money("sum(amount)")} AS revenue, suggested_name
+    FROM (SELECT *, (SELECT first(k.name ORDER BY events DESC, k.name) FROM known k
+                     WHERE k.kind = sent.kind AND {_PLAIN.format("k.name")} = {_PLAIN.format("sent.name")})
+                 AS suggested_name
+          FROM sent ANTI JOIN known USING (kind, name))
+    GROUP BY ALL"""

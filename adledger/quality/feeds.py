@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adledger.functions.money import MONEY, cpm_to_revenue, money_sum
+from adledger.functions.money import MONEY, cpm_to_revenue, money_sum, sum_where
 from adledger.functions.times import at_hour, interval
 from adledger.operators.copies import identity_columns
 from adledger.periods import HOUR, LOOKBACK_DAYS
 from adledger.sources import landing
-from adledger.sources.frames import union_all
+from adledger.sources.frames import union_all, violations
 from adledger.sources.schemas import (
     CPM,
     GAM_TRANSFER,
@@ -30,6 +30,8 @@ Feeds = Mapping[TableSpec, DataFrame]
 # A transfer row is due this long after its impression, and a daily report at this hour of the next day.
 TRANSFER_DELAY = 8 * HOUR
 DUE_NEXT_DAY_AT = {SSP_REPORT: 8, SYNDICATION_REVENUE: 8, PARTNER_REPORTS: 9}
+OUTSIDE_FEEDS = (GAM_TRANSFER, *DUE_NEXT_DAY_AT)
+CANDIDATE_LOOKBACKS = (1, 2, 3, 5, 7)
 
 # Who sends each daily report and what it is about, as SQL expressions.
 SENDER_AND_PROPERTY = {
@@ -102,6 +104,45 @@ def arrival_deadlines(feeds: Feeds, lookback_days: int = LOOKBACK_DAYS) -> DataF
     )
 
 
+def lookback_loss(feeds: Feeds, lookbacks: Sequence[int] = CANDIDATE_LOOKBACKS) -> DataFrame:
+    """For lookbacks of several lengths, each feed's rows and revenue that arrive after their date has closed."""
+
+    def by_delay(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        delay = F.datediff(F.to_date("received_at"), F.to_date(spec.dated_by))
+        return rows.groupBy(F.lit(spec.name).alias("feed"), delay.alias("delay")).agg(
+            F.count("*").alias("rows"), _dollars(spec, F.sum(spec.amount)).alias("amount")
+        )
+
+    missed = F.expr("delay > lookback_days")
+    return (
+        union_all(by_delay(spec, rows) for spec, rows in feeds.items())
+        .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
+        .groupBy("feed", "lookback_days")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            sum_where("rows", missed).alias("missed_rows"),
+            money_sum("amount").alias("total_revenue"),
+            money_sum("amount", missed).alias("missed_revenue"),
+        )
+    )
+
+
+def constraint_results(tables: Feeds) -> DataFrame:
+    """Every declared constraint of the tables, with its violations. A run refuses to start on any."""
+
+    def rules_of(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        rules = [("not_null", name) for name in spec.required_columns]
+        rules += [("unique", ", ".join(spec.key))] if spec.key else []
+        listed = ", ".join(f"struct('{spec.name}', '{rule}', '{name}')" for rule, name in rules)
+        counted = rows.selectExpr("count(*) AS checked_rows")
+        return counted.selectExpr(f"inline(array({listed})) AS ({', '.join(rule_key)})", "checked_rows")
+
+    rule_key = ["table_name", "rule_name", "column_name"]
+    declared = union_all(rules_of(spec, rows) for spec, rows in tables.items())
+    results = declared.join(violations(list(tables.items())), rule_key, "left").fillna(0, "violations")
+    return results.withColumn("passed", F.col("violations") == 0)
+
+
 def missing_days(feeds: Feeds) -> DataFrame:
     """Runs of dates without a report, from each sender's first report to the latest date in its feed."""
 

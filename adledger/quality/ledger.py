@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adledger.functions.events import is_gam, is_partner_impression
+from adledger.functions.money import MONEY, money_sum, sum_where
+from adledger.operators.feeds import DAILY_FEEDS
 from adledger.operators.rollup import normalize_grain, sum_by_grain
+from adledger.sources.frames import union_all
 from adledger.sources.schemas import GRAIN, MEASURES
 
 
@@ -17,3 +21,31 @@ def repeated_grains(ledger: DataFrame) -> DataFrame:
     as_stored = sum_by_grain(ledger.where("rounded_hour IS NOT NULL"), rows=F.count("*"))
     groups = sum_by_grain(normalize_grain(as_stored), ledger_rows=F.sum("rows"), spellings=F.count("*"))
     return groups.where("ledger_rows > 1").select(*GRAIN, "ledger_rows", "spellings", *MEASURES)
+
+
+def _deciding_step() -> Column:
+    """The step of a run that has the last word on a ledger row's revenue."""
+    step = F.when(is_gam(), "gam").when(is_partner_impression(), "partner").otherwise("events")
+    for feed in DAILY_FEEDS:
+        step = F.when(F.col("event") == feed.event, feed.step).otherwise(step)
+    return step.alias("step")
+
+
+def tie_out(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per date and step, the stored totals against those of a fresh build. Where they differ, backfill."""
+
+    def figures(ledger: DataFrame, side: str) -> DataFrame:
+        measures = (F.col(name).alias(f"{side}_{name}") for name in MEASURES)
+        return ledger.select("event_date", _deciding_step(), *measures)
+
+    sides = ("stored", "rebuilt")
+    return (
+        union_all(map(figures, (stored, rebuilt), sides))
+        .groupBy("event_date", "step")
+        .agg(
+            *(sum_where(f"{side}_event_count").alias(f"{side}_count") for side in sides),
+            *(money_sum(f"{side}_revenue").alias(f"{side}_revenue") for side in sides),
+        )
+        .withColumn("missing_revenue", F.expr("rebuilt_revenue - stored_revenue").cast(MONEY))
+        .withColumn("ties_out", F.expr("missing_revenue = 0 AND stored_count = rebuilt_count"))
+    )

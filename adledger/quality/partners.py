@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.events import is_partner_impression
-from adledger.functions.money import cpm_to_revenue, money_sum, revenue_at, sum_where
+from adledger.functions.money import MONEY, cpm_to_revenue, money_sum, ratio, revenue_at, sum_where
 from adledger.operators.joins import lookup
-from adledger.operators.partners import CELL, report_totals, with_cell
+from adledger.operators.partners import CELL, payer_groups, report_totals, share_reports, with_cell
 from adledger.operators.rollup import EVENT_GRAIN, with_grain
 from adledger.sources.frames import union_all
 
@@ -66,6 +66,27 @@ def unallocated_revenue(events: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def allocation_audit(events: DataFrame, mapping: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each report total that is shared out: over what, at which rate, and what rounding left behind."""
+    shared = share_reports(payer_groups(events, mapping), reports).where("share IS NOT NULL")
+    cells = (
+        with_cell(shared, "event_date", "payer")
+        .groupBy(*CELL)
+        .agg(
+            F.count("*").alias("ledger_rows"),
+            F.sum("event_count").alias("impressions"),
+            money_sum("revenue").alias("estimated_revenue"),
+            money_sum("share").alias("allocated_revenue"),
+        )
+    )
+    return cells.join(report_totals(reports), list(CELL)).select(
+        *cells.columns,
+        F.expr("amount AS reported_revenue"),
+        F.expr("amount - allocated_revenue").cast(MONEY).alias("rounding_loss"),
+        (ratio("amount", "impressions") * 1000).alias("effective_cpm"),
+    )
+
+
 def mixed_payers(events: DataFrame) -> DataFrame:
     """Ledger rows whose events name several payers, and the impressions credited to the wrong one."""
     by_payer = (

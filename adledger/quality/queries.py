@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.quality import events, feeds, gam, ledger, partners, ssp
+from adledger.periods import date_range
+from adledger.plans.queries import FIRST_OPEN_DATE, LAST_OPEN_DATE
+from adledger.plans.rebuild import build_dates
+from adledger.quality import events, feeds, gam, ledger, names, partners, ssp
 from adledger.sources.schemas import (
     AD_EVENTS,
     COUNTRY_SPELLINGS,
@@ -14,6 +19,7 @@ from adledger.sources.schemas import (
     LEDGER,
     MAPPING,
     PARTNER_REPORTS,
+    SOURCE_TABLES,
     SSP_REPORT,
     SYNDICATION_REVENUE,
     TableSpec,
@@ -55,6 +61,11 @@ def partner_unallocated_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return partners.unallocated_revenue(*read_tables(spark, folder, AD_EVENTS, PARTNER_REPORTS))
 
 
+def partner_allocation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How each partner total is shared out: its ledger rows, impressions, effective CPM and rounding loss."""
+    return partners.allocation_audit(*read_tables(spark, folder, AD_EVENTS, MAPPING, PARTNER_REPORTS))
+
+
 def mixed_payer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows with more than one payer, and the impressions credited to the wrong one."""
     return partners.mixed_payers(*read_tables(spark, folder, AD_EVENTS))
@@ -82,7 +93,22 @@ def repeated_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_arrival_deadlines(spark: SparkSession, folder: str) -> DataFrame:
     """The four outside feeds against their agreed arrival times."""
-    return feeds.arrival_deadlines(_feeds(spark, folder, GAM_TRANSFER, *feeds.DUE_NEXT_DAY_AT))
+    return feeds.arrival_deadlines(_feeds(spark, folder, *feeds.OUTSIDE_FEEDS))
+
+
+def feed_lookback_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """The reported revenue that lookbacks of different lengths would miss, to choose the lookback."""
+    return feeds.lookback_loss(_feeds(spark, folder, *feeds.OUTSIDE_FEEDS))
+
+
+def feed_name_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner and property names in the feeds that no event has, each with the name it probably means."""
+    return names.unknown_names(_feeds(spark, folder, *names.NAMED_AFTER), *read_tables(spark, folder, AD_EVENTS))
+
+
+def source_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each required column and key of the source tables and the ledger, and how often it is violated."""
+    return feeds.constraint_results(_feeds(spark, folder, *SOURCE_TABLES, LEDGER))
 
 
 def missing_report_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +144,11 @@ def unmapped_line_items(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_repeated_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly ledger rows that one keyed update would hit together."""
     return ledger.repeated_grains(*read_tables(spark, folder, LEDGER))
+
+
+def ledger_source_tie_out(
+    spark: SparkSession, folder: str, *, first: date = FIRST_OPEN_DATE, last: date = LAST_OPEN_DATE
+) -> DataFrame:
+    """The stored ledger's totals against what the sources give now, showing which dates need a backfill."""
+    tables, dates = Warehouse(spark, folder), date_range(first, last)
+    return ledger.tie_out(tables.read(LEDGER, dates), build_dates(tables, dates))

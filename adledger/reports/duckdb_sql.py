@@ -19,7 +19,7 @@ from adledger.plans.duckdb_sql import (
     share,
     stages,
 )
-from adledger.quality.duckdb_sql import AD_FORMAT, PRICED_EVENTS, standard_country
+from adledger.quality.duckdb_sql import AD_FORMAT, CELL, PRICED_EVENTS, standard_country
 
 MONTH = "CAST(date_trunc('month', event_date) AS DATE)"
 HOST = r"""nullif(regexp_replace(regexp_split_to_array(regexp_replace(lower(url), '^https?://', ''),
@@ -83,7 +83,6 @@ GAM_ONE_TO_ONE_MATCHING = f"""
       ON lower(session_id) = lower(sessionid) AND line_item_id = line_item AND t.place = e.place
     GROUP BY 1, 2"""
 
-CELL = "report_date, partner_name, property_code, geo"
 CELL_EVENTS = f"""
     SELECT *, CAST(event_ts AS DATE) AS report_date, paying_entity AS partner_name,
            organization_id AS property_code, lower(country) AS geo

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from adledger.functions.money import MONEY, money_sum, ratio
-from adledger.functions.text import ad_format, blank_to_null
+from adledger.functions.text import ad_format, without_blanks
 from adledger.functions.times import date_literal
 from adledger.periods import DAY
 from adledger.sources.frames import small_frame
 from adledger.sources.scratch import checkpointed
+from adledger.vocabulary import SYNDICATION
 
 DIMENSIONS = ("organization_id", "network", "ad_format", "country", "advertiser")
-NO_VALUE = "(none)"
 THE_REST = "(everything else)"
 
 
@@ -38,7 +38,7 @@ def explain_change(ledger: DataFrame, week_end: date, share: float = 0.8, most_s
         label = ", ".join(f"{name}={value}" for name, value in fixed.items())
         rows.append((len(rows) + 1, label, *(best[name] for name in DIMENSIONS), best.before, best.after))
         before, after = before - best.before, after - best.after
-        remaining = remaining.where(~reduce(operator.and_, (F.col(name) == fixed[name] for name in fixed)))
+        remaining = remaining.where(~reduce(operator.and_, (F.col(name).eqNullSafe(fixed[name]) for name in fixed)))
     rows.append((len(rows) + 1, THE_REST, *[None] * len(DIMENSIONS), before, after))
 
     names = ", ".join(f"{name} string" for name in ("segment", *DIMENSIONS))
@@ -51,14 +51,14 @@ def explain_change(ledger: DataFrame, week_end: date, share: float = 0.8, most_s
 
 
 def _two_weeks(ledger: DataFrame, week_end: date) -> DataFrame:
-    """Revenue `before` and `after` for each combination of the dimensions."""
+    """Revenue `before` and `after` for each combination of the dimensions. Syndication counts as a network."""
     day = F.col("event_date")
     in_last_week = day > date_literal(week_end - 7 * DAY)
     weeks = ledger.where(day.between(date_literal(week_end - 13 * DAY), date_literal(week_end)))
-    labelled = [F.coalesce(blank_to_null(name), F.lit(NO_VALUE)).alias(name) for name in DIMENSIONS]
+    network = F.expr(f"if(event = '{SYNDICATION}', '({SYNDICATION})', network)")
     return (
-        weeks.withColumn("ad_format", ad_format())
-        .groupBy(*labelled)
+        weeks.withColumns({"ad_format": ad_format(), "network": network})
+        .groupBy(DIMENSIONS[0], *without_blanks(*DIMENSIONS[1:]))
         .agg(money_sum("revenue", ~in_last_week).alias("before"), money_sum("revenue", in_last_week).alias("after"))
     )
 
@@ -67,14 +67,15 @@ def _most_telling(combinations: DataFrame, rising: bool) -> Row:
     """Of all segments that moved the way the total did, the one with most squared change for its size.
 
     That score narrows down on a local spike, and widens to a whole network or country for a general drift.
-    Between equal segments, the one that fixes fewer dimensions wins.
+    A missing value explains nothing, so no segment fixes one. Of equal segments, the simpler wins.
     """
     segments = combinations.cube(*DIMENSIONS).agg(
         money_sum("before").alias("before"),
         money_sum("after").alias("after"),
         F.expr("sum(abs(before) + abs(after)) AS size"),
-        F.bit_count(F.grouping_id()).alias("free"),
+        (len(DIMENSIONS) - F.bit_count(F.grouping_id())).alias("fixed"),
     )
-    moved = segments.where(f"free < {len(DIMENSIONS)} AND after {'>' if rising else '<'} before")
+    named = f"fixed > 0 AND fixed = size(array_compact(array({', '.join(DIMENSIONS)})))"
+    moved = segments.where(named).where("after > before" if rising else "after < before")
     score = F.expr("pow(after - before, 2) / size")
-    return moved.orderBy(score.desc(), F.desc("free"), *map(F.asc_nulls_last, DIMENSIONS)).first()
+    return moved.orderBy(score.desc(), "fixed", *map(F.asc_nulls_last, DIMENSIONS)).first()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from adledger.sources.schemas import TableSpec
+from adledger.sources.schemas import ALL_TABLES, TableSpec
 from adledger.sources.table import Table
 from adledger.sources.warehouse import Warehouse
 
@@ -31,27 +31,30 @@ class TableExistsError(FileExistsError):
 
 
 def write_result(warehouse: Warehouse, name: str, rows: DataFrame, mode: WriteMode = "append") -> Table:
-    """Write any frame to a named table, which takes the frame's schema if it is missing.
+    """Write any frame to a named table, creating it if it is missing.
 
+    A source table or the ledger keeps its declared schema and layout; any other table takes the frame's.
     On an existing table `append` adds the rows, `replace` leaves only them and `fail` raises an error.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not a table name")
-    table = warehouse.table(TableSpec(name, tuple(rows.schema.toNullable().fields)))
-    table.recover()
-    if not table.exists():
-        table.append(rows)
-    elif mode == "fail":
+    declared = {spec.name: spec for spec in ALL_TABLES}
+    spec = declared.get(name, TableSpec(name, tuple(rows.schema.toNullable().fields)))
+    existed = warehouse.table(spec).exists()
+    if existed and mode == "fail":
         raise TableExistsError(f"table {name} exists")
-    elif mode == "replace":
-        table.rewrite(rows, dates=None)
-    else:
-        stored = warehouse.spark.read.parquet(table.path)
+
+    table = warehouse.open(spec)
+    if existed and mode == "replace":
+        table.rewrite(table.gathered(rows), dates=None)
+        return table
+    if not (name in declared or table.is_new()):
+        stored = warehouse.spark.read.option("recursiveFileLookup", True).parquet(table.path)
         if dict(stored.dtypes) != dict(rows.dtypes):
             raise ValueError(f"table {name} has the columns {stored.dtypes}, not {rows.dtypes}")
-        table.append(rows)
+    table.append(rows)
     return table
 
 

@@ -28,13 +28,17 @@ from adledger.sources.schemas import BATCH_ID, TableSpec
 
 log = logging.getLogger(__name__)
 
-# Spark's readers pass over folders whose names start with an underscore.
+# Spark's readers pass over names that start with an underscore or a dot.
+VISIBLE = "[^_.]*"
 STAGED = "_staged"
 APPLIED = "_applied"
 APPROVED = "approved.json"
 PUBLISHED = "published.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Each task writes a file for each date it holds. Up to this many dates, those files are still large enough.
+FEW_DATES = 4
+
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates in a date or time column. The calendar bounds their number, whatever the row count."""
@@ -57,18 +61,25 @@ class Table:
         self.path = path
         self._files = Files(spark, path)
 
+    # Reading
+
     def exists(self) -> bool:
         return self._files.exists(self.path)
 
+    def is_new(self) -> bool:
+        """Whether no row has been stored since the table was created or emptied."""
+        return not self._files.first_match(f"{self.path}/{VISIBLE}")
+
     def read(self, dates: Collection[date] | None = None, *, undated: bool = False) -> DataFrame:
         """The rows of the given dates, or all rows. Partitions of other dates are not even listed.
 
-        With `undated`, rows that lack a date come too, so that a check can find them.
+        With `undated`, rows that lack a date come too, so that a check can find them. A table that is not
+        kept by date is always read whole.
         """
         reader = self.spark.read.schema(self.spec.schema)
-        if dates is None:
+        if dates is None or self.spec.dated_by is None:
             return self._declared_columns(reader.parquet(self.path))
-        if not self._files.first_match(self._partition("*")):
+        if not self._is_partitioned():
             return self.read().where(self.on_dates(dates, undated=undated))
         names = [*map(str, sorted(set(dates))), *([NULL_PARTITION] if undated else [])]
         wanted = self._partition("{" + ",".join(names) + "}")
@@ -95,34 +106,39 @@ class Table:
 
     def partition_dates(self) -> list[date]:
         """The dates that have a partition, found without reading any rows."""
-        return sorted(map(_date_of, self._files.matches(self._partition("*"))))
+        return sorted(map(_date_of, self._files.matches(self._partition("[0-9]*"))))
+
+    # Writing rows that do not come from this table
 
     def create(self) -> None:
         """Create the table unless it exists. An empty folder reads as no rows of the declared types."""
         self._files.make_folder(self.path)
+        is_flat = self._files.is_file(self.path) or not (self.is_new() or self._is_partitioned())
+        if self.spec.dated_by and is_flat:
+            raise ValueError(f"{self.path} is not stored by date; load it into a warehouse to change it")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
         # Under an attempt number of its own, the commit cannot adopt tasks that a stopped append left.
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
-        writer.mode("append").parquet(self.path)
+        attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
+        self._writer(self.gathered(rows)).options(**attempt).mode("append").parquet(self.path)
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store a stream batch in a `by_batch` table and return its dates. A replay replaces the first copy."""
-        self._overwrite_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        self._overwrite(self.gathered(rows).withColumn(BATCH_ID, F.lit(batch_id)), "dynamic")
         folders = self._files.matches(f"{self._partition('*')}/{BATCH_ID}={batch_id}")
         return sorted(_date_of(folder.rsplit("/", 1)[0]) for folder in folders)
 
     def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Make `rows` the content of the whole table or of `dates`. A date without new rows ends up empty.
 
-        `rows` must all fall on those dates and must not be read from this table: `rewrite` is for that.
+        `rows` must all fall on those dates. They are written without a shuffle; see `gathered`.
         """
         if dates is None:
-            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+            self._overwrite(rows, "static")
             return
         old_files = {day: self._first_file(day) for day in dates}
-        self._overwrite_partitions(rows)
+        self._overwrite(rows, "dynamic")
         # A dynamic overwrite passes over dates without new rows, whose old files are then still there.
         self.clear_dates([day for day, file in old_files.items() if file and self._files.exists(file)])
 
@@ -138,15 +154,26 @@ class Table:
             nothing = self.spark.sql("SELECT 0 AS value, 0 AS unused WHERE false")
             concurrently(self.spark, [partial(clear, day) for day in dates if self._first_file(day)])
 
+    def gathered(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
+        """Rows laid out for writing: a small date in one task, and a large one spread over many.
+
+        Rows straight from a scan of the table are laid out well already, and so are those of only a few dates.
+        """
+        if self.spec.dated_by is None or (dates is not None and len(dates) <= FEW_DATES):
+            return rows
+        return rows.withColumn("_date", F.to_date(self.spec.dated_by)).hint("rebalance", "_date").drop("_date")
+
+    # Writing rows that do come from this table
+
     @contextmanager
     def rewriting(
         self, rows: DataFrame, dates: Collection[date] | None, *, keep: str = "true", label: str | None = None
     ) -> Iterator[DataFrame]:
-        """Stage `rows`, hand the staged copy to the block to audit, and then publish it.
+        """Stage `rows`, hand the staged copy to the block to audit, and then `replace` with it.
 
         Args:
-            rows: the new content, which may be read from this table and may have extra columns.
-            dates: the dates to replace, or None for the whole of a table without dates.
+            rows: the new content, which may have extra columns.
+            dates: the dates to replace, or None for the whole table.
             keep: a SQL condition that picks the staged rows to publish.
             label: names a change that must happen only once; see `has_applied`.
 
@@ -178,26 +205,22 @@ class Table:
             change = json.loads(self._files.read_text(approval))
             self._publish(folder, self.spark.read.parquet(f"{folder}/rows"), **change)
 
-    def _publish(
-        self, folder: str, staged: DataFrame, dates: list[str] | None, keep: str, label: str | None
-    ) -> None:
+    def _publish(self, folder: str, staged: DataFrame, dates: list[str] | None, keep: str, label: str | None) -> None:
         self.replace(staged.where(keep), None if dates is None else list(map(date.fromisoformat, dates)))
         if label is not None:
             self._files.touch(self._marker(label))
         self._files.rename(f"{folder}/{APPROVED}", f"{folder}/{PUBLISHED}")
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gathers a small date into one file and spreads a large one over many tasks."""
         spec = self.spec
         rows = refusing_nulls(conform(rows, spec), spec)
         if spec.dated_by is None:
             return rows.write
         if spec.date_partition != spec.dated_by:
             rows = rows.withColumn(spec.date_partition, F.to_date(spec.dated_by))
-        rows = rows.hint("rebalance", spec.date_partition)
         return rows.sortWithinPartitions(*spec.partitions, *spec.sorted_by).write.partitionBy(spec.partitions)
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
@@ -206,8 +229,11 @@ class Table:
     def _partition(self, day: date | str) -> str:
         return f"{self.path}/{self.spec.date_partition}={day}"
 
+    def _is_partitioned(self) -> bool:
+        return bool(self._files.first_match(self._partition("*")))
+
     def _first_file(self, day: date) -> str | None:
-        return self._files.first_match(f"{self._partition(day)}/[^_.]*")
+        return self._files.first_match(f"{self._partition(day)}/{VISIBLE}")
 
     @property
     def _staging(self) -> str:

@@ -60,9 +60,8 @@ class Warehouse:
 
     def store(self, spec: TableSpec, rows: DataFrame, dates: Collection[date] | None = None) -> Table:
         """Make `rows` the whole content of a table, or of the given dates, whatever was there."""
-        table = self.table(spec)
-        table.recover()
-        table.replace(rows, dates)
+        table = self.open(spec)
+        table.replace(table.gathered(rows, dates), dates)
         return table
 
     def empty(self, spec: TableSpec) -> Table:

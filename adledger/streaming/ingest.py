@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.operators.copies import first_arrivals, identity_columns
-from adledger.operators.joins import lookup
+from adledger.operators.joins import lookup, split_by_batch
 from adledger.plans.ingest import QUARANTINE, append_records, fact_records, with_record_id
 from adledger.sources.schemas import AD_EVENTS, FACT_TABLES, LANDING_RECORDS
 from adledger.sources.table import distinct_dates
@@ -30,10 +30,12 @@ def drop_resent_events(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN
     Copies share their event time, so a batch is compared with the stored events of its own dates only.
     """
 
-    def on_batch(events: DataFrame, _: int) -> None:
-        identity = identity_columns(events)
-        seen = clean.read(distinct_dates(events, "event_ts")).select(identity)
-        clean.append(lookup(first_arrivals(events), seen, identity, "left_anti", nulls_match=True))
+    def on_batch(events: DataFrame, _batch_id: int) -> None:
+        identity, unseen = identity_columns(events), first_arrivals(events)
+        if not clean.is_new():
+            seen, _ = split_by_batch(clean.read(distinct_dates(events, "event_ts")), events, identity)
+            unseen = lookup(unseen, seen.select(identity), identity, "left_anti", nulls_match=True)
+        clean.append(unseen)
 
     clean = target.open(CLEAN_EVENTS)
     return start("event_dedup", pace.read(sources, AD_EVENTS), on_batch, target, pace)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adledger.functions.events import is_gam, session_key
 from adledger.operators.gam import MATCH_KEY, keyed_transfer
+from adledger.operators.joins import split_by_batch
 from adledger.operators.matching import pairs_within
 from adledger.periods import DAY, dates_around
 from adledger.sources.frames import union_all
@@ -57,15 +58,18 @@ def match_actuals(
     A pair is written by the batch that brings its later half, so it appears once whichever side was first.
     """
 
+    def pair(impressions_of: DataFrame, actuals_of: DataFrame) -> DataFrame:
+        is_actual = F.isnull("organization_id")
+        return pairs_within(impressions_of.where(~is_actual), actuals_of.where(is_actual), tolerance)
+
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         dates = inputs.put_batch(rows, batch_id)
         nearby = inputs.read(dates_around(dates, math.ceil(tolerance / DAY)))
-        impressions, actuals = nearby.where("organization_id IS NOT NULL"), nearby.where("organization_id IS NULL")
-        is_new = F.col(BATCH_ID) == batch_id
-        pairs = [
-            pairs_within(impressions.where(is_new), actuals, tolerance),
-            pairs_within(impressions.where(~is_new), actuals.where(is_new), tolerance),
-        ]
+        new = nearby.where(f"{BATCH_ID} = {batch_id}")
+        pairs = [pair(new, new)]
+        if batch_id > 0:
+            old, _ = split_by_batch(nearby.where(f"{BATCH_ID} < {batch_id}"), new, MATCH_KEY)
+            pairs += [pair(new, old), pair(old, new)]
         matches.put_batch(union_all(pairs), batch_id)
 
     inputs, matches = target.open(MATCH_INPUTS), target.open(MATCHES)

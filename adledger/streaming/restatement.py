@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adledger.functions.events import is_gam
+from adledger.functions.events import is_gam, session_key
 from adledger.operators import edits
 from adledger.operators.feeds import DAILY_FEEDS
-from adledger.operators.gam import EVENT_MATCH_KEY, MATCH_KEY, keyed_transfer
-from adledger.operators.joins import lookup
+from adledger.operators.gam import MATCH_KEY, keyed_transfer
+from adledger.operators.joins import lookup, split_by_batch
 from adledger.operators.reconcile import Restatement, gam_restatement, partner_restatement, restate
 from adledger.periods import dates_around
 from adledger.plans.commit import commit, remember_revenue
@@ -36,7 +36,7 @@ def arrivals_of(spec: TableSpec) -> TableSpec:
 def _restate_dates(target: Warehouse, restatement: Restatement, dates: Collection[date]) -> None:
     ledger = target.open(LEDGER)
     draft = restate(remember_revenue(edits.draft_of(ledger.read(dates))), [restatement])
-    commit(ledger, draft, dates, [restatement.step])
+    commit(ledger, ledger.gathered(draft, dates), dates, [restatement.step])
 
 
 def restate_gam_revenue(
@@ -53,9 +53,10 @@ def restate_gam_revenue(
 
     def on_batch(transfer: DataFrame, batch_id: int) -> None:
         delivered = arrived.put_batch(transfer, batch_id)
-        impressions = sources.read(AD_EVENTS, near(delivered)).where(is_gam())
+        impressions = sources.read(AD_EVENTS, near(delivered)).where(is_gam()).select("*", session_key())
         keys = keyed_transfer(transfer).select(*MATCH_KEY).distinct()
-        dates = distinct_dates(lookup(impressions, keys, EVENT_MATCH_KEY, "left_semi"), "event_ts")
+        possible, _ = split_by_batch(impressions, keys, MATCH_KEY)
+        dates = distinct_dates(lookup(possible, keys, MATCH_KEY, "left_semi"), "event_ts")
         if dates:
             events, mapping = sources.read(AD_EVENTS, dates), sources.read(MAPPING)
             _restate_dates(target, gam_restatement(events, mapping, arrived.read(near(dates))), dates)

@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.functions.events import is_late
+from adledger.operators.rollup import hourly_rollup
 from adledger.periods import OPEN_HOURS
-from adledger.plans.corrections import merge_events
+from adledger.plans.corrections import merge_rollup
 from adledger.sources.schemas import AD_EVENTS, LEDGER, MAPPING
+from adledger.sources.scratch import checkpointed
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming.runner import DRAIN, Pace, start
 
 LATE_EVENTS = AD_EVENTS.by_batch("late_events")
 
 
+def _merge(events: DataFrame, sources: Warehouse, target: Warehouse, batch: str) -> None:
+    merge_rollup(target, checkpointed(hourly_rollup(events, sources.read(MAPPING))), batch)
+
+
 def roll_up_events(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     """Merge every event into the ledger, however late. Each batch uses the mapping as it is then."""
 
     def on_batch(events: DataFrame, batch_id: int) -> None:
-        merge_events(target, events, sources.read(MAPPING), batch=f"hourly_rollup-{batch_id}")
+        _merge(events, sources, target, f"hourly_rollup-{batch_id}")
 
     target.open(LEDGER)
     events = pace.read(sources, AD_EVENTS).drop("sessionid", "paying_entity", "received_at")
@@ -36,7 +42,7 @@ def roll_up_open_hours(
 
     def on_batch(events: DataFrame, batch_id: int) -> None:
         set_aside.put_batch(events.where(late), batch_id)
-        merge_events(target, events.where(~late), sources.read(MAPPING), batch=f"open_hours-{batch_id}")
+        _merge(events.where(~late), sources, target, f"open_hours-{batch_id}")
 
     target.open(LEDGER)
     set_aside, late = target.open(LATE_EVENTS), is_late(open_hours)

@@ -12,6 +12,8 @@ from adledger.sources.schemas import TableSpec
 from adledger.sources.warehouse import Warehouse
 
 CHECKPOINTS = "_checkpoints"
+# Left to itself, Spark skips a new file that is stamped a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class Pace:
     def read(self, sources: Warehouse, spec: TableSpec) -> DataFrame:
         """A table as a stream under its declared schema."""
         limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
-        return sources.table(spec).read_stream(**limit)
+        return sources.table(spec).read_stream(maxFileAge=ANY_FILE_AGE, **limit)
 
 
 DRAIN = Pace()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adledger.functions.times import interval
+from adledger.operators.joins import split_by_batch
 from adledger.operators.visits import LONGEST_PAUSE, SESSION, merge_visits, visit_fragments
 from adledger.sources.schemas import AD_EVENTS, COUNT, TIME, USD, TableSpec, required
 from adledger.sources.scratch import checkpointed
@@ -41,26 +41,29 @@ def track_visits(
         if visits.has_applied(label):
             return
         fragments = checkpointed(visit_fragments(events, pause))
-        dates = _affected_dates(visits, fragments, pause)
-        if dates:
-            visits.rewrite(merge_visits(visits.read(dates).unionByName(fragments), pause), dates, label=label)
+        dates, earliest = fragments.agg(F.collect_set(F.to_date("visit_end")), F.min("visit_start")).first()
+        if not dates:
+            return
+        # A merged visit ends when one of its parts does, so it falls on a date that is being rewritten.
+        dates = sorted({*dates, *_dates_of_open_visits(visits, fragments, earliest - pause)})
+        touched, untouched = _split_by_session(visits, dates, fragments)
+        merged = visits.gathered(merge_visits(touched.unionByName(fragments), pause), dates)
+        visits.rewrite(untouched.unionByName(merged), dates, label=label)
 
     target.open(VISITS)
     events = pace.read(sources, AD_EVENTS).select("organization_id", "sessionid", "event_ts", "event", "cpm")
     return start("visits", events, on_batch, target, pace)
 
 
-def _affected_dates(visits: Table, fragments: DataFrame, pause: timedelta) -> list[date]:
-    """The end dates of the fragments and of the stored visits that they may join.
+def _split_by_session(visits: Table, dates: list[date], fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    stored = visits.read(dates)
+    return (stored, stored) if visits.is_new() else split_by_batch(stored, fragments, SESSION)
+
 
-    A merged visit ends when one of its parts does, so it always falls on one of these dates.
-    """
-    dates, earliest = fragments.agg(F.collect_set(F.to_date("visit_end")), F.min("visit_start")).first()
-    recent = [day for day in visits.partition_dates() if dates and day >= (earliest - pause).date()]
+def _dates_of_open_visits(visits: Table, fragments: DataFrame, since: datetime) -> list[date]:
+    """The dates of the stored visits that the fragments may join: those of their sessions that end late enough."""
+    recent = [day for day in visits.partition_dates() if day >= since.date()]
     if not recent:
-        return sorted(dates)
-    reach = fragments.groupBy(*SESSION).agg(
-        (F.min("visit_start") - interval(pause)).alias("since"), (F.max("visit_end") + interval(pause)).alias("until")
-    )
-    reached = visits.read(recent).join(reach, list(SESSION)).where("visit_end >= since AND visit_start <= until")
-    return sorted({*dates, *distinct_dates(reached, "visit_end")})
+        return []
+    touched, _ = _split_by_session(visits, recent, fragments)
+    return distinct_dates(touched, "visit_end")

@@ -70,6 +70,14 @@ def test_sql_and_named_queries_are_shown_or_stored(spark, run, sources_of, targe
         run(f"query ledger_bound_query {sources} --value day=2024-01-31")
 
 
+def test_tables_are_loaded_and_a_query_can_add_ledger_rows(run, sources_of, target):
+    run(f"load ledger_history ad_events --sources {sources_of(ledger_history=[ledger_row()]).root}")
+    select = "SELECT event_date + 1 AS event_date, event, organization_id FROM ledger_history"
+    run(f"sql --text '{select}' --save-as ledger_history --mode append")
+    assert [day.day for day in target.table(LEDGER).partition_dates()] == [15, 16]
+    assert values(target.read(LEDGER), "revenue", "event_count") == [(0, 0), (1, 1)]
+
+
 def test_the_gate_exits_with_one_when_a_date_fails(run, sources_of):
     sources = f"--sources {sources_of(ad_events=[gam_event(cpm=-1)]).root}"
     assert run(f"gate {sources} --date 2024-01-15") == 1

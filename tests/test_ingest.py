@@ -1,4 +1,4 @@
-"""Raw deliveries."""
+"""Raw deliveries, and the checks that keep bad input out of the ledger."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from adledger.plans import ingest
 from adledger.plans.hourly import Run
+from adledger.quality import queries as checks
 from adledger.quality.events import FAILING_EVENTS, run_gate
 from adledger.sources import landing
 from adledger.sources.schemas import AD_EVENTS, FACT_TABLES, LANDING_RECORDS, LEDGER, SOURCE_TABLES, SYNDICATION_REVENUE
@@ -103,6 +104,24 @@ def test_overlapping_and_interrupted_deliveries_load_each_record_once(spark, tar
     assert target.read(AD_EVENTS, [DAY]).count() == 2
 
 
+def test_the_constraint_check_counts_violations(spark, sources_of):
+    sources = sources_of(ad_events=[event(), event(cpm=None)], line_items_mapping=[mapped("L1", "a")] * 3)
+    results = checks.source_constraint_check(spark, sources.root)
+    assert values(results.where("NOT passed"), "column_name", "checked_rows", "violations") == [
+        ("cpm", 2, 1),
+        ("line_item_id", 3, 1),
+    ]
+
+
+def test_unknown_names_get_the_most_frequent_similar_name(spark, sources_of):
+    sources = sources_of(
+        ad_events=[event(organization_id=name) for name in ("north_1", "north_1", "North-1", "north_12")],
+        syndication_revenue=[payment(content_property=name) for name in ("North 1", "north_12", "South", "--")],
+    )
+    found = values(checks.feed_name_aliases(spark, sources.root), "name", "suggested_name")
+    assert found == [("--", None), ("North 1", "north_1"), ("South", None)]
+
+
 def test_the_quality_gate_stores_failing_events_and_replaces_a_rechecked_date(sources_of, target):
     spellings = [{"spelling": "xa", "country": "XA"}]
     events = [event(network="GAM")] * 99 + [event(cpm=-1, url="HTTP://a.example")]

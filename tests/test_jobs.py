@@ -7,6 +7,8 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from adledger.operators import joins
+from adledger.operators.rollup import hourly_rollup
 from adledger.plans import catch_up, corrections, hourly, housekeeping, rebuild
 from adledger.plans.commit import StepReport
 from adledger.plans.corrections import Delete, RenameReport, Update
@@ -95,12 +97,17 @@ def test_a_run_refuses_sources_that_break_a_constraint(sources_of, target, table
     assert not target.table(LEDGER).exists()
 
 
-def test_missed_hours_are_combined_up_to_each_reconciliation_and_midnight():
+def test_missed_hours_are_combined_up_to_each_reconciliation():
     missed = [datetime(2024, 1, 14, 16) + timedelta(hours=hours) for hours in range(21)]
-    stretches = [(stretch[0].hour, stretch[-1].hour) for stretch in catch_up.combine_runs(missed)]
-    assert stretches == [(16, 17), (18, 23), (0, 10), (11, 12)]
-    assert catch_up.steps_due(9) == ("events", "ssp", "syndication", "partner")
-    assert catch_up.steps_due(3, 4) == ("events",)
+    runs = [catch_up.as_one_run(stretch) for stretch in catch_up.combine_runs(missed)]
+    assert [(run.window.start.hour, run.hour, run.steps[1:]) for run in runs] == [
+        (15, 17, ("gam",)),
+        (17, 10, ("ssp", "syndication", "partner")),
+        (10, 12, ()),
+    ]
+    assert catch_up.as_one_run([datetime(2024, 1, 15, 0), datetime(2024, 1, 15, 1)]).dates == [DAY]
+    assert hourly.steps_due(9) == ("events", "ssp", "syndication", "partner")
+    assert hourly.steps_due(3, 4) == ("events",)
 
 
 def test_a_stopped_catch_up_resumes_to_the_ledger_of_the_single_runs(spark, sources_of, target):
@@ -120,7 +127,7 @@ def test_a_stopped_catch_up_resumes_to_the_ledger_of_the_single_runs(spark, sour
 
     one_by_one = Warehouse.for_output(spark)
     for hour in (9, 10, 11, 12):
-        hourly.run_steps(sources, one_by_one, Run(DAY, hour, catch_up.steps_due(hour)))
+        hourly.run_steps(sources, one_by_one, Run(DAY, hour, hourly.steps_due(hour)))
     assert bag(target.read(LEDGER)) == bag(one_by_one.read(LEDGER))
     # The last partner run shared the report among hours 8 to 10, and the next refresh then reset hour 10.
     revenue = [(hour, float(amount)) for hour, amount in values(target.read(LEDGER), "rounded_hour", "revenue")]
@@ -155,10 +162,13 @@ def test_a_correction_that_breaks_a_constraint_is_refused_and_blocks_nothing(spa
     assert values(target.open(LEDGER).read(), "organization_id") == ["org"]
 
 
-def test_a_late_batch_is_merged_once(spark, target):
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_a_late_batch_is_merged_once(spark, target, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
     target.store(LEDGER, frame(spark, LEDGER, [ledger_row(), *[ledger_row(rounded_hour=None)] * 2]))
-    late = frame(spark, AD_EVENTS, [event(cpm=1000), event(cpm=3000, adunit="new")])
-    reports = [corrections.merge_events(target, late, frame(spark, MAPPING, []), "batch") for _ in range(2)]
+    events = frame(spark, AD_EVENTS, [event(cpm=1000), event(cpm=3000, adunit="new")])
+    late = hourly_rollup(events, frame(spark, MAPPING, []))
+    reports = [corrections.merge_rollup(target, late, "batch") for _ in range(2)]
     assert reports == [StepReport("merge", 0, 1, 1, 4), StepReport("merge")]
     assert values(target.read(LEDGER), "revenue", "event_count") == [(1, 1), (1, 1), (2, 2), (3, 1)]
 

@@ -156,7 +156,7 @@ def test_robots_are_flagged_but_not_readers_or_shared_ids(spark, sources_of):
 
 def test_the_root_cause_names_planted_changes_and_adds_up(spark):
     week_end = date(2024, 1, 6)
-    losses = {("a", "GAM", "XA"): 90, ("a", "GAM", "XB"): 90, ("b", None, "XB"): 70}
+    losses = {("a", "GAM", "XA"): 90, ("a", "GAM", "XB"): 90, ("b", "HeaderBid", "XB"): 70}
     rows = [ledger_row(event_date=week_end - timedelta(days=14), revenue=9999)]
     for cell in product("abc", ("GAM", "HeaderBid", None), ("XA", "XB")):
         place = dict(zip(("organization_id", "network", "country"), cell))
@@ -166,7 +166,7 @@ def test_the_root_cause_names_planted_changes_and_adds_up(spark):
     found = root_cause.explain_change(frame(spark, LEDGER, rows), week_end)
     assert values(found, "segment_rank", "segment", "revenue_change") == [
         (1, "organization_id=a, network=GAM", -180),
-        (2, "organization_id=b, network=(none), country=XB", -70),
+        (2, "organization_id=b, network=HeaderBid, country=XB", -70),
         (3, root_cause.THE_REST, -15),
     ]
     assert sum(values(found, "share_of_change")) == pytest.approx(1)

@@ -45,6 +45,13 @@ def test_dates_select_the_same_rows_from_a_file_and_from_partitions(sources_of,
         assert warehouse.as_of(datetime(2024, 1, 15)).read(AD_EVENTS).count() == 1
 
 
+def test_a_delivered_file_is_never_changed(sources_of):
+    sources = sources_of(ledger_history=[ledger_row()])
+    with pytest.raises(ValueError, match="not stored by date"):
+        sources.empty(LEDGER)
+    assert sources.read(LEDGER).count() == 1
+
+
 def test_replacing_dates_empties_those_without_rows_and_leaves_other_files_alone(spark, ledger):
     untouched = {name for name in data_files(ledger.path) if str(EARLIER) in name}
     ledger.replace(frame(spark, LEDGER, [ledger_row(revenue=7)]), [DAY, LATER])
