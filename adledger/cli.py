@@ -117,7 +117,8 @@ def _compact(_: Warehouse, target: Warehouse, args: Namespace) -> None:
 
 def _stream(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Run a stream: until the files present are read, or for good with --every."""
-    STREAMS[args.name](sources, target, Pace(every=args.every)).awaitTermination()
+    options = {"match_days": args.match_days} if args.name == "gam-actuals" else {}
+    STREAMS[args.name](sources, target, Pace(every=args.every), **options).awaitTermination()
 
 
 def _sql(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
@@ -208,6 +209,7 @@ def build_parser() -> ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
+    stream.add_argument("--match-days", type=int, help="for gam-actuals: how far apart a match can be")
 
     sql, query = add("sql", _sql), add("query", _query)
     text = sql.add_mutually_exclusive_group(required=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions.times import moment
 from adledger.models import calibration, forecast, impressions, segments, traffic
+from adledger.models.store import save_model
 from adledger.operators.gam import price_gam_events
 from adledger.sources.frames import small_frame
 from adledger.sources.schemas import AD_EVENTS, GAM_TRANSFER, LEDGER, PARTNER_REPORTS
@@ -22,8 +23,8 @@ from adledger.sources.warehouse import Warehouse, read_tables
 TRAINED_UNTIL = datetime(2024, 1, 14)
 IMPRESSION = ("event_ts", "organization_id", "sessionid", "line_item")
 
-PRICE_MODEL = "models/actual_cpm"
-MISS_MODEL = "models/missing_actual"
+PRICE_MODEL = "actual_cpm"
+MISS_MODEL = "missing_actual"
 
 
 def actual_cpm_model(
@@ -34,7 +35,7 @@ def actual_cpm_model(
     priced = checkpointed(priced.select(*IMPRESSION, *impressions.PRICE_INPUTS, "actual_cpm"))
     is_past = F.col("event_ts") < moment(trained_until)
     model = impressions.fit_price_model(priced.where(is_past))
-    model.write().overwrite().save(Warehouse.for_output(spark, output).path(PRICE_MODEL))
+    save_model(Warehouse.for_output(spark, output), PRICE_MODEL, model)
     predicted = impressions.predict_prices(model, priced.where(~is_past))
     return predicted.select(*IMPRESSION, "cpm", "actual_cpm", "predicted_cpm")
 
@@ -49,7 +50,7 @@ def missing_actual_model(
     labelled = checkpointed(priced.select(*IMPRESSION, *impressions.MISS_INPUTS, unmatched))
     is_past = F.col("event_ts") < moment(trained_until)
     model = impressions.fit_miss_model(labelled.where(is_past))
-    model.write().overwrite().save(Warehouse.for_output(spark, output).path(MISS_MODEL))
+    save_model(Warehouse.for_output(spark, output), MISS_MODEL, model)
     predicted = impressions.predict_misses(model, labelled.where(~is_past))
     return predicted.select(*IMPRESSION, "unmatched", "miss_probability")
 

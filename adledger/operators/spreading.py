@@ -70,7 +70,8 @@ def ssp_revenue_by_hour(report: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("report_date", "publisher_id")
         .agg(money_sum("revenue_usd").alias("amount"))
     )
-    return lookup(totals, shape, ["report_date"]).select(
+    # The shape has at most 24 rows per date.
+    return totals.join(F.broadcast(shape), "report_date", "left").select(
         "report_date",
         "publisher_id",
         "rounded_hour",

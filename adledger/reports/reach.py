@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -17,6 +17,8 @@ from adledger.sources.schemas import COUNT, DATE, TableSpec, required
 THETA_BITS = 13
 # A HyperLogLog sketch of 2^13 registers is as precise in at most 8 KB, which suits stored summaries.
 HLL_BITS = 13
+# Page sketches are merged in this many groups first, so that no one task receives a sketch from every other.
+MERGE_GROUPS = 512
 
 DAILY_REACH = TableSpec(
     "advertiser_daily_reach",
@@ -43,17 +45,23 @@ def session_reach(events: DataFrame) -> DataFrame:
     )
 
 
-def _advertised_sessions(events: DataFrame, mapping: DataFrame) -> DataFrame:
-    impressions = in_sessions(events).where(is_served())
-    return lookup(impressions, mapping.where("advertiser != ''"), {"line_item_id": "line_item"}, "inner")
+def _daily_item_sketches(events: DataFrame, mapping: DataFrame, sketch: Column) -> DataFrame:
+    """A `sketch` of the sessions per line item and date, with its advertiser. Raw events are never shuffled."""
+    per_item = (
+        in_sessions(events)
+        .where(is_served())
+        .groupBy("line_item", event_date())
+        .agg(F.count("*").alias("impressions"), sketch.alias("sketch"))
+    )
+    return lookup(per_item, mapping.where("advertiser != ''"), {"line_item_id": "line_item"}, "inner")
 
 
 def daily_reach(events: DataFrame, mapping: DataFrame) -> DataFrame:
     """One `DAILY_REACH` summary per advertiser and date. Summaries can outlive the events they came from."""
     return (
-        _advertised_sessions(events, mapping)
-        .groupBy("advertiser", event_date())
-        .agg(F.count("*").alias("impressions"), F.hll_sketch_agg("session_key", HLL_BITS).alias("sessions"))
+        _daily_item_sketches(events, mapping, F.hll_sketch_agg("session_key", HLL_BITS))
+        .groupBy("advertiser", "event_date")
+        .agg(F.sum("impressions").alias("impressions"), F.hll_union_agg("sketch").alias("sessions"))
     )
 
 
@@ -76,9 +84,9 @@ def rolling_reach(summaries: DataFrame, days: int = 7) -> DataFrame:
 def advertiser_overlap(events: DataFrame, mapping: DataFrame, top: int = 20) -> DataFrame:
     """For each pair of the `top` advertisers by impressions, the sessions that saw either and both."""
     leaders = (
-        _advertised_sessions(events, mapping)
+        _daily_item_sketches(events, mapping, F.theta_sketch_agg("session_key", THETA_BITS))
         .groupBy("advertiser")
-        .agg(F.count("*").alias("impressions"), F.theta_sketch_agg("session_key", THETA_BITS).alias("sketch"))
+        .agg(F.sum("impressions").alias("impressions"), F.theta_union_agg("sketch", THETA_BITS).alias("sketch"))
         .orderBy(F.desc("impressions"), "advertiser")
         .limit(top)
     )
@@ -105,8 +113,16 @@ def heavy_pages(events: DataFrame, one_in: int = 1000) -> DataFrame:
     heavy page is found, and fewer than `2 * one_in` pages can pass.
     """
     pages = events.where(is_served()).select(url_page("url").alias("page")).where("page IS NOT NULL")
+    groups = (
+        pages.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(page, {20 * one_in}) AS sketch"))
+    )
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {20 * one_in}), {2 * one_in})"
+    # Without a grouping key Spark would also combine on empty partitions, which it cannot do.
     return (
-        pages.selectExpr("count(*) AS total", f"approx_top_k(page, {2 * one_in}, {20 * one_in}) AS frequent")
+        groups.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total"), F.expr(frequent).alias("frequent"))
         .selectExpr("total", "inline(frequent) AS (page, impressions)")
         .where(f"impressions * {one_in} >= total")
         .drop("total")

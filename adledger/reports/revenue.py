@@ -10,7 +10,6 @@ from adledger.functions.money import money_sum, ratio
 from adledger.functions.text import ad_format, blank_to_null, without_blanks
 from adledger.functions.times import month_start
 from adledger.operators.countries import with_standard_country
-from adledger.operators.joins import lookup
 from adledger.vocabulary import BANNER, DISPLAY, SERVED, SSP_EXTERNAL, SYNDICATION, VIDEO
 
 BUSINESS_LINES = ("display", "video", "ssp", "syndication", "other")
@@ -30,8 +29,8 @@ def by_business_line(ledger: DataFrame) -> DataFrame:
         *(money_sum("revenue", line == name).alias(f"{name}_revenue") for name in BUSINESS_LINES),
         money_sum("revenue").alias("total_revenue"),
     )
-    months = ledger.groupBy(month_start()).agg(F.sum("revenue").alias("month_total"))
-    shared = lookup(organizations, months, ["month_start"])
+    one_per_month = ledger.groupBy(month_start()).agg(F.sum("revenue").alias("month_total"))
+    shared = organizations.join(F.broadcast(one_per_month), "month_start")
     return shared.withColumn("month_share", ratio("total_revenue", "month_total")).drop("month_total")
 
 

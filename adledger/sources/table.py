@@ -82,10 +82,10 @@ class Table:
         if not self._is_partitioned():
             return self.read().where(self.on_dates(dates, undated=undated))
         names = [*map(str, sorted(set(dates))), *([NULL_PARTITION] if undated else [])]
-        wanted = self._partition("{" + ",".join(names) + "}")
-        if not self._files.first_match(wanted):
+        folders = list(self._files.matches(self._partition("{" + ",".join(names) + "}")))
+        if not folders:
             return empty_frame(self.spark, self.spec)
-        return self._declared_columns(reader.option("basePath", self.path).parquet(wanted))
+        return self._declared_columns(reader.option("basePath", self.path).parquet(*folders))
 
     def read_stream(self, **options: object) -> DataFrame:
         """The rows of each file as it appears. `options` go to Spark's file source."""

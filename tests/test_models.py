@@ -9,9 +9,9 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from adledger.models import calibration, forecast, impressions, queries, segments
+from adledger.models.store import load_model
 from adledger.reports import root_cause
 from adledger.sources.frames import small_frame
 from adledger.sources.schemas import AD_EVENTS, LEDGER
@@ -45,7 +45,7 @@ def test_the_price_model_learns_from_the_past_only_and_is_stored(spark, sources_
 
     predicted = values(queries.actual_cpm_model(spark, sources.root, output=target.root), "predicted_cpm")
     assert predicted == pytest.approx([2, 12], rel=0.01)
-    stored = PipelineModel.load(target.path(queries.PRICE_MODEL))
+    stored = load_model(target, queries.PRICE_MODEL)
     assert values(impressions.predict_prices(stored, frame(spark, AD_EVENTS, later)), "predicted_cpm") == predicted
 
 
@@ -55,7 +55,9 @@ def test_miss_probabilities_rank_and_are_calibrated_on_later_days(spark, data_di
     outscored = found.miss_probability.rank()[found.unmatched].sum() - misses * (misses + 1) / 2
     assert outscored / (misses * hits) > 0.62
     assert found.miss_probability.mean() == pytest.approx(found.unmatched.mean(), abs=0.03)
-    assert PipelineModel.load(target.path(queries.MISS_MODEL)).stages
+    assert load_model(target, queries.MISS_MODEL).stages
+    with pytest.raises(FileNotFoundError):
+        load_model(target, queries.PRICE_MODEL)
 
 
 @pytest.mark.parametrize("history", ["awkward", "none", "all matched"])

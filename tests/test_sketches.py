@@ -118,9 +118,11 @@ def test_quantiles_are_prices_near_the_right_rank(events, rows):
             assert abs(ordered.index(price) + 1 - share * impressions) <= 0.002 * impressions + 1
 
 
-def test_heavy_pages_among_more_rare_ones_than_the_sketch_holds(events, rows):
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_heavy_pages_among_more_rare_ones_than_the_sketch_holds(events, rows, settings, tasks):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     exact = Counter(row.url.split("?")[0].split("#")[0] for row in rows if row.event == "served")
-    found = dict(reach.heavy_pages(events.coalesce(1)).collect())
+    found = dict(reach.heavy_pages(events.coalesce(tasks)).collect())
     total = exact.total()
     assert len(exact) > 2**15
     assert {page for page, count in exact.items() if count >= total / 1000} <= set(found)
