@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adledger.functions.logic import is_not_true
 from adledger.functions.times import hour_start, interval
 from adledger.periods import HOUR, OPEN_HOURS
 from adledger.vocabulary import GAM, HOUSE_SSP, PAGE_VIEW, SERVED
@@ -59,8 +60,3 @@ def event_hour() -> Column:
 def session_key(session: str = "sessionid") -> Column:
     """The lower-cased session id. Pages send mixed case and the ad server lower case."""
     return F.expr(f"lower({session}) AS session_key")
-
-
-def is_not_true(condition: Column) -> Column:
-    """The rest of the rows: unlike `~condition`, this keeps those where the condition is unknown."""
-    return ~condition.eqNullSafe(True)

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from adledger.functions.events import is_page_view, is_served
 from adledger.functions.money import MONEY, revenue_at
 from adledger.functions.times import time_slot
-from adledger.operators.visits import SESSION
-from adledger.reports.audience import gam_outcomes, in_sessions
+from adledger.operators.sessions import SESSION, gam_outcomes, in_sessions
 
 # What trackers send when they have no session id. Many people share these, so they are not judged.
 PLACEHOLDER_IDS = ("undefined", "null", "none", "unknown", "0")
@@ -49,8 +48,7 @@ SIGNALS = {
 
 def session_behavior(events: DataFrame, transfer: DataFrame) -> DataFrame:
     """Each session's size, pace and revenue, and how many of its GAM impressions the ad server lacks."""
-    tracked = in_sessions(events)
-    activity = tracked.groupBy(*SESSION).agg(
+    activity = in_sessions(events).groupBy(*SESSION).agg(
         F.min("event_ts").alias("first_ts"),
         F.expr("bigint(max(event_ts) - min(event_ts)) AS duration_seconds"),
         F.count_distinct(time_slot(F.col("event_ts"), timedelta(minutes=1))).alias("active_minutes"),
@@ -59,7 +57,7 @@ def session_behavior(events: DataFrame, transfer: DataFrame) -> DataFrame:
         F.count_if(is_served()).alias("impressions"),
         revenue_at("cpm", is_served()).alias("estimate"),
     )
-    return activity.join(gam_outcomes(tracked, transfer), list(SESSION), "left").selectExpr(
+    return activity.join(gam_outcomes(events, transfer), list(SESSION), "left").selectExpr(
         *activity.drop("estimate").columns,
         "coalesce(gam_impressions, 0) AS gam_impressions",
         "coalesce(gam_impressions - confirmed_impressions, 0) AS unconfirmed_impressions",

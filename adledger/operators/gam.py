@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adledger.functions.events import is_gam, session_key
 from adledger.functions.money import mean_price, revenue_at
 from adledger.operators.joins import lookup
-from adledger.operators.rollup import hourly_rollup
+from adledger.operators.rollup import hourly_rollup, without_url_paths
 
 MATCH_KEY = ("session_key", "line_item")
 EVENT_MATCH_KEY = {"session_key": "lower(sessionid)", "line_item": "line_item"}
@@ -56,7 +56,7 @@ def gam_groups(
     An event without a match stays at its estimate. An actual price of 0 is a match like any other.
     """
     return hourly_rollup(
-        price_gam_events(events, transfer, pricing),
+        price_gam_events(without_url_paths(events), transfer, pricing),
         mapping,
         matched_events=F.count("actual_cpm"),
         actual_revenue=revenue_at(F.coalesce("actual_cpm", "cpm")),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adledger.sources.scratch import checkpointed
 
-# Hashes are eight bytes each, so this bounds a broadcast of them at 40 MB.
+# A broadcast table of this many hashes takes a few hundred MB of memory.
 MAX_BROADCAST_HASHES = 5_000_000
 
 

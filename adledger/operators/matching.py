@@ -82,9 +82,8 @@ def pair_in_order(events: DataFrame, transfer: DataFrame) -> DataFrame:
         ["event_ts", "received_at", "cpm", "organization_id"],
         {"position": Fold("sum", "1")},
     )
-    place = [*MATCH_KEY, "position"]
-    # A place holds at most one event and one transfer row, so grouping by it is the pairing.
-    pairs = numbered.groupBy(F.xxhash64(*place), *place).agg(
+    # A key has at most one event and one transfer row at a position, so grouping by it is the pairing.
+    pairs = numbered.groupBy(*MATCH_KEY, "position").agg(
         F.expr("max(if(is_event, struct(event_ts, organization_id, cpm), NULL)) AS impression"),
         F.expr("max(if(is_event, NULL, cpm)) AS actual_cpm"),
     )

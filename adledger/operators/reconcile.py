@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adledger.functions.events import is_gam, is_never_repriced, is_not_true, is_partner_impression
+from adledger.functions.events import is_gam, is_never_repriced, is_partner_impression
+from adledger.functions.logic import is_not_true
 from adledger.operators import edits
 from adledger.operators.gam import Pricing, gam_groups
 from adledger.operators.partners import payer_groups, share_reports

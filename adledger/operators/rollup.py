@@ -25,6 +25,11 @@ def with_grain(events: DataFrame) -> DataFrame:
     return derived.selectExpr(*(f"{cleaned.get(name, name)} AS {name}" for name in derived.columns))
 
 
+def without_url_paths(events: DataFrame) -> DataFrame:
+    """Events that roll up just the same but are far smaller, for when they must be shuffled first."""
+    return events.withColumn("url", url_domain("url"))
+
+
 def with_advertiser(rows: DataFrame, mapping: DataFrame, scatter: tuple[str, ...] = ()) -> DataFrame:
     """Add the `advertiser` that the mapping gives for `line_item`; null if it has none."""
     return lookup(rows, mapping, {"line_item_id": "line_item"}, scatter=scatter)
@@ -40,15 +45,14 @@ def hourly_rollup(events: DataFrame, mapping: DataFrame, **extra: Column) -> Dat
     keyed = with_grain(events.join(F.broadcast(named_blank), F.expr("line_item = line_item_id"), "left"))
     groups = (
         keyed.withColumn("line_item", F.coalesce("line_item", "line_item_id"))
-        # Aggregates of text make Spark sort. Led by a hash, the sort seldom has to compare the text keys.
-        .groupBy(F.expr(f"xxhash64({', '.join(EVENT_GRAIN)}) AS _hash"), *EVENT_GRAIN)
+        .groupBy(*EVENT_GRAIN)
         .agg(
             revenue_at("cpm").alias("revenue"),
             F.count("*").alias("event_count"),
             *(aggregate.alias(name) for name, aggregate in extra.items()),
         )
     )
-    named = with_advertiser(groups, mapping, scatter=("_hash",))
+    named = with_advertiser(groups, mapping, scatter=EVENT_GRAIN)
     cleaned = named.withColumns({name: blank_to_null(name) for name in ("line_item", "advertiser")})
     return cleaned.selectExpr(*GRAIN, "revenue", "event_count", *extra)
 

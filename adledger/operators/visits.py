@@ -10,12 +10,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adledger.functions.events import is_served, session_key
+from adledger.functions.events import is_served
 from adledger.functions.money import money_sum, revenue_at
-from adledger.functions.text import is_filled
 from adledger.functions.times import interval, time_slot
+from adledger.operators.sessions import SESSION, in_sessions
 
-SESSION = ("organization_id", "session_key")
 LONGEST_PAUSE = timedelta(minutes=30)
 
 
@@ -25,8 +24,8 @@ def visit_fragments(events: DataFrame, pause: timedelta = LONGEST_PAUSE) -> Data
     However many events a session has, this leaves it 48 rows a day at the usual pause.
     """
     return (
-        events.where(is_filled("sessionid"))
-        .groupBy("organization_id", session_key(), time_slot(F.col("event_ts"), pause).alias("slot"))
+        in_sessions(events)
+        .groupBy(*SESSION, time_slot(F.col("event_ts"), pause).alias("slot"))
         .agg(
             F.min("event_ts").alias("visit_start"),
             F.max("event_ts").alias("visit_end"),

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.functions.events import is_not_true
+from adledger.functions.logic import is_not_true
 from adledger.functions.money import MONEY, money_sum
 from adledger.plans.hourly import FINISHED_RUNS, Run, RunReport, hourly_run
 from adledger.session import concurrently

@@ -15,6 +15,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger.defaults import (
+    FIRST_CLOSED_DATE,
+    FIRST_OPEN_DATE,
+    LAST_CLOSED_DATE,
+    LAST_OPEN_DATE,
+    MORNING_DEADLINE,
+    RUN_DATE,
+    RUN_HOUR,
+)
 from adledger.functions.events import event_date, is_late
 from adledger.functions.money import money_sum, revenue_at, sum_where
 from adledger.operators.feeds import external_inventory
@@ -42,18 +51,13 @@ from adledger.sources.warehouse import Warehouse, read_tables
 
 SAVED_SQL = Path(__file__).parent / "saved"
 
-# What a dry run covers unless it is told otherwise.
-RUN_DATE = date(2024, 1, 15)
-RUN_HOUR = 8
-FIRST_OPEN_DATE = date(2024, 1, 7)
-LAST_OPEN_DATE = date(2024, 1, 16)
-MORNING_DEADLINE = datetime(2024, 1, 16, 10)
+# What the dry runs apply unless they are told otherwise.
 CORRECTIONS = (
     Delete("event_date BETWEEN DATE '2023-11-01' AND DATE '2023-11-30' AND network = 'ServerBid'"),
     Update("domain = 'https:'", {"domain": None}),
 )
 SUMMARY_PERIODS = (
-    ("closed", date(2023, 9, 1), FIRST_OPEN_DATE - DAY),
+    ("closed", FIRST_CLOSED_DATE, LAST_CLOSED_DATE),
     ("open", FIRST_OPEN_DATE, LAST_OPEN_DATE),
 )
 

@@ -52,7 +52,7 @@ def unallocated_revenue(events: DataFrame, reports: DataFrame) -> DataFrame:
     `payer_outranked` means that the partner has impressions, but all their rows are credited to another.
     """
     impressions = with_grain(events.where(is_partner_impression()))
-    groups = impressions.groupBy(F.xxhash64(*GROUP), *GROUP).agg(F.max("paying_entity").alias("payer"))
+    groups = impressions.groupBy(*GROUP).agg(F.max("paying_entity").alias("payer"))
     credited = with_cell(groups, "event_date", "payer").select(*CELL).distinct()
     served = with_cell(impressions, "event_date", "paying_entity").groupBy(*CELL).count()
     reason = (
@@ -95,7 +95,7 @@ def mixed_payers(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), F.sum("cpm").alias("cpm"))
     )
     named = F.isnotnull("paying_entity")
-    groups = by_payer.groupBy(F.xxhash64(*GROUP), *GROUP).agg(
+    groups = by_payer.groupBy(*GROUP).agg(
         F.count("paying_entity").alias("payers"),
         F.max(F.struct("paying_entity", "events", "cpm")).alias("credited"),
         F.sum("events").alias("event_count"),

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adledger.defaults import FIRST_OPEN_DATE, LAST_OPEN_DATE
 from adledger.periods import date_range
-from adledger.plans.queries import FIRST_OPEN_DATE, LAST_OPEN_DATE
 from adledger.plans.rebuild import build_dates
-from adledger.quality import events, feeds, gam, ledger, names, partners, ssp
+from adledger.quality import constraints, events, feeds, gam, ledger, names, partners, ssp
 from adledger.sources.schemas import (
     AD_EVENTS,
     COUNTRY_SPELLINGS,
@@ -108,7 +108,7 @@ def feed_name_aliases(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each required column and key of the source tables and the ledger, and how often it is violated."""
-    return feeds.constraint_results(_feeds(spark, folder, *SOURCE_TABLES, LEDGER))
+    return constraints.constraint_results(_feeds(spark, folder, *SOURCE_TABLES, LEDGER))
 
 
 def missing_report_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def missing_report_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that raw records really carry, against the declared schemas."""
-    return feeds.schema_drift(*read_tables(spark, folder, LANDING_RECORDS))
+    return constraints.schema_drift(*read_tables(spark, folder, LANDING_RECORDS))
 
 
 def event_quality_gate(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

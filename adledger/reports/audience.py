@@ -5,22 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.functions.events import event_date, is_page_view, is_served, session_key
+from adledger.functions.events import event_date, is_page_view, is_served
 from adledger.functions.money import MONEY, money_sum, ratio, revenue_at
 from adledger.functions.text import is_filled, url_host
 from adledger.operators.components import connected_components
-from adledger.operators.gam import price_gam_events
 from adledger.operators.joins import lookup
-from adledger.operators.visits import SESSION
+from adledger.operators.sessions import SESSION, gam_outcomes, in_sessions
 from adledger.sources.scratch import checkpointed
 from adledger.vocabulary import VIDEO, VIDEO_EMBED
 
 
-def in_sessions(events: DataFrame) -> DataFrame:
-    """The events that have a session, with its `session_key`."""
-    return events.where(is_filled("sessionid")).select("*", session_key())
-
-
 def page_rpm(events: DataFrame) -> DataFrame:
     """Per date, organization and site: ads per page and estimated revenue per thousand page views."""
     sites = events.groupBy(event_date(), "organization_id", url_host("url").alias("host")).agg(
@@ -33,25 +27,10 @@ def page_rpm(events: DataFrame) -> DataFrame:
     )
 
 
-def gam_outcomes(sessions: DataFrame, transfer: DataFrame) -> DataFrame:
-    """Per session with GAM impressions: how many have an actual, and the `adjustment` that makes."""
-    return (
-        price_gam_events(sessions.where(is_served()), transfer, "mean")
-        .groupBy(*SESSION)
-        .agg(
-            F.count("*").alias("gam_impressions"),
-            F.count("actual_cpm").alias("confirmed_impressions"),
-            revenue_at(F.expr("actual_cpm - cpm")).alias("adjustment"),
-        )
-    )
-
-
 def session_revenue(events: DataFrame, transfer: DataFrame) -> DataFrame:
     """Each session's span, entry page and revenue, with GAM impressions at their mean actual price."""
-    tracked = in_sessions(events)
     entry = F.min(F.when(is_page_view() & is_filled("url"), F.struct("event_ts", "url")))
-    # The session comes first because the aggregate sorts by these keys, and one organization has many.
-    sessions = tracked.groupBy(*reversed(SESSION)).agg(
+    sessions = in_sessions(events).groupBy(*SESSION).agg(
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
         F.count_if(is_page_view()).alias("page_views"),
@@ -59,10 +38,8 @@ def session_revenue(events: DataFrame, transfer: DataFrame) -> DataFrame:
         entry["url"].alias("entry_url"),
         revenue_at("cpm", is_served()).alias("estimated_revenue"),
     )
-    return sessions.join(gam_outcomes(tracked, transfer), list(reversed(SESSION)), "left").selectExpr(
-        *SESSION,
-        *sessions.columns[len(SESSION) :],
-        f"CAST(estimated_revenue + coalesce(adjustment, 0) AS {MONEY}) AS revenue",
+    return sessions.join(gam_outcomes(events, transfer), list(SESSION), "left").selectExpr(
+        *sessions.columns, f"CAST(estimated_revenue + coalesce(adjustment, 0) AS {MONEY}) AS revenue"
     )
 
 

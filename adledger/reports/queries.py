@@ -6,9 +6,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adledger.defaults import FIRST_OPEN_DATE, LAST_CLOSED_DATE, LAST_OPEN_DATE, MORNING_DEADLINE
 from adledger.operators import mapping, matching, spreading
 from adledger.periods import DAY, date_range
-from adledger.plans.queries import FIRST_OPEN_DATE, LAST_OPEN_DATE, MORNING_DEADLINE
 from adledger.reports import advertisers, audience, prices, reach, restatements, revenue, root_cause, series
 from adledger.sources.schemas import (
     AD_EVENTS,
@@ -22,8 +22,6 @@ from adledger.sources.schemas import (
 )
 from adledger.sources.warehouse import Warehouse, read_tables
 
-LAST_CLOSED_DATE = FIRST_OPEN_DATE - DAY
-
 
 def revenue_bridge(
     spark: SparkSession, folder: str, *, first: date = FIRST_OPEN_DATE, last: date = LAST_OPEN_DATE

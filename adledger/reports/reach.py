@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType
 from adledger.functions.events import event_date, is_served
 from adledger.functions.text import url_page
 from adledger.operators.joins import lookup
-from adledger.reports.audience import in_sessions
+from adledger.operators.sessions import in_sessions
 from adledger.sources.schemas import COUNT, DATE, TableSpec, required
 
 # A theta sketch keeps the 2^13 smallest hashes. It is exact up to that many sessions and about 1.1% off

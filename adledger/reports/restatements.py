@@ -15,7 +15,7 @@ from adledger.operators.feeds import DAILY_FEEDS
 from adledger.operators.gam import EVENT_MATCH_KEY, MATCH_KEY, keyed_transfer, price_gam_events
 from adledger.operators.joins import lookup
 from adledger.operators.partners import payer_groups, share_reports
-from adledger.operators.rollup import hourly_rollup
+from adledger.operators.rollup import hourly_rollup, without_url_paths
 from adledger.sources.frames import union_all
 from adledger.sources.schemas import AD_EVENTS, GAM_TRANSFER, GRAIN, MAPPING, PARTNER_REPORTS
 from adledger.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ def _hourly_versions(sources: Warehouse, dates: Collection[date], known: Column)
     prices = keyed_transfer(transfer).groupBy(*MATCH_KEY)
     prices = prices.agg(F.sum("cpm_usd").alias("new_cpm"), F.sum(F.when(known, F.col("cpm_usd"))).alias("old_cpm"))
     gam = hourly_rollup(
-        lookup(events.where(is_gam()), prices, EVENT_MATCH_KEY, scatter=("event_ts",)),
+        lookup(without_url_paths(events).where(is_gam()), prices, EVENT_MATCH_KEY, scatter=("event_ts",)),
         mapping,
         new_actual=revenue_at(F.coalesce("new_cpm", "cpm")),
         old_actual=revenue_at(F.coalesce("old_cpm", "cpm"), known),

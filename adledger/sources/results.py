@@ -42,11 +42,13 @@ def write_result(warehouse: Warehouse, name: str, rows: DataFrame, mode: WriteMo
         raise ValueError(f"{name!r} is not a table name")
     declared = {spec.name: spec for spec in ALL_TABLES}
     spec = declared.get(name, TableSpec(name, tuple(rows.schema.toNullable().fields)))
-    existed = warehouse.table(spec).exists()
+    table = warehouse.table(spec)
+    table.recover()
+    existed = table.exists()
     if existed and mode == "fail":
         raise TableExistsError(f"table {name} exists")
 
-    table = warehouse.open(spec)
+    table.create()
     if existed and mode == "replace":
         table.rewrite(table.gathered(rows), dates=None)
         return table

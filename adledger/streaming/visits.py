@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.operators.joins import split_by_batch
-from adledger.operators.visits import LONGEST_PAUSE, SESSION, merge_visits, visit_fragments
+from adledger.operators.sessions import SESSION
+from adledger.operators.visits import LONGEST_PAUSE, merge_visits, visit_fragments
 from adledger.sources.schemas import AD_EVENTS, COUNT, TIME, USD, TableSpec, required
 from adledger.sources.scratch import checkpointed
 from adledger.sources.table import Table, distinct_dates
@@ -56,6 +57,7 @@ def track_visits(
 
 
 def _split_by_session(visits: Table, dates: list[date], fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored visits that may be of the fragments' sessions, and the others. A new table has neither."""
     stored = visits.read(dates)
     return (stored, stored) if visits.is_new() else split_by_batch(stored, fragments, SESSION)
 

@@ -74,6 +74,18 @@ def test_an_hourly_run_rewrites_only_its_lookback_and_can_be_repeated(awkward, t
     assert catch_up.last_finished(target) == datetime(2024, 1, 15, 8)
 
 
+def test_the_two_reconciliations_commute_and_change_only_revenue(spark, awkward):
+    results = []
+    for order in (["gam", "partner"], ["partner", "gam"]):
+        target = Warehouse.for_output(spark)
+        target.store(LEDGER, awkward.read(LEDGER))
+        for step in order:
+            assert hourly.run_steps(awkward, target, Run(DAY, 8, [step]))[0].rows_updated > 0
+        results.append(target.read(LEDGER))
+    assert bag(results[0]) == bag(results[1])
+    assert bag(results[0].drop("revenue")) == bag(awkward.read(LEDGER).drop("revenue"))
+
+
 def test_a_withdrawn_report_takes_its_rows_off_the_disk(spark, sources_of, target):
     stale = frame(spark, LEDGER, [ledger_row(event="ssp_external", rounded_hour=None, revenue=5)])
     path = target.store(LEDGER, stale).path
