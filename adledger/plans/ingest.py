@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from adledger.functions.money import MONEY, money_sum
 from adledger.plans.hourly import FINISHED_RUNS, Run, RunReport, hourly_run
 from adledger.session import concurrently
 from adledger.sources import landing
-from adledger.sources.frames import require_valid, union_all
+from adledger.sources.frames import union_all
 from adledger.sources.schemas import (
     COUNT,
     FACT_TABLES,
@@ -24,7 +25,7 @@ from adledger.sources.schemas import (
     TableSpec,
     required,
 )
-from adledger.sources.scratch import checkpointed
+from adledger.sources.scratch import sorted_into_files
 from adledger.sources.table import Table
 from adledger.sources.warehouse import Warehouse
 
@@ -36,18 +37,35 @@ def with_record_id(spec: TableSpec) -> TableSpec:
     return spec.extended(spec.name, required("record_id", COUNT))
 
 
-def check_delivery(records: DataFrame) -> DataFrame:
-    """Judge every record against the six source tables. Payloads are parsed once, for all later readers."""
-    return landing.reject_repeated_keys(checkpointed(landing.check_records(records, SOURCE_TABLES)), MAPPING)
+@contextmanager
+def checked_delivery(records: DataFrame, specs: Sequence[TableSpec] = SOURCE_TABLES) -> Iterator[DataFrame]:
+    """Every record judged against the tables. Payloads are parsed once, for all readers within the block."""
+    keyed = [spec for spec in specs if spec.key]
+    may_be_rejected = F.isnotnull("reason") | landing.is_feed_of(keyed)
+    checked = landing.check_records(records, specs).withColumn("payload", F.when(may_be_rejected, F.col("payload")))
+    with sorted_into_files(checked, F.expr("if(reason IS NULL, feed, 'rejected')")) as stored:
+        yield reduce(landing.reject_repeated_keys, keyed, stored)
+
+
+def _loads(checked: DataFrame, specs: Sequence[TableSpec]) -> list[tuple[TableSpec, DataFrame]]:
+    accepted = [(with_record_id(spec), landing.accepted_rows(checked, spec)) for spec in specs]
+    return [*accepted, (QUARANTINE, landing.rejected_records(checked))]
 
 
 def reload_sources(records: DataFrame, target: Warehouse) -> None:
-    """Make a delivery the whole content of the six source tables and the quarantine."""
-    checked = check_delivery(records)
-    loads = [(with_record_id(spec), landing.accepted_rows(checked, spec)) for spec in SOURCE_TABLES]
-    require_valid(loads)
-    loads.append((QUARANTINE, landing.rejected_records(checked)))
-    concurrently(target.spark, [partial(target.store, spec, rows) for spec, rows in loads])
+    """Make a delivery the whole content of the six source tables and the quarantine.
+
+    Required columns, types and the mapping's key are checked for every record before any table is emptied.
+    """
+    with checked_delivery(records) as checked:
+        reloads = [partial(target.store, spec, rows) for spec, rows in _loads(checked, SOURCE_TABLES)]
+        concurrently(target.spark, reloads)
+
+
+def quarantine_records(records: DataFrame, target: Warehouse) -> Table:
+    """Make a delivery's rejected records the content of the quarantine, without loading the others."""
+    with checked_delivery(records) as checked:
+        return target.store(QUARANTINE, landing.rejected_records(checked))
 
 
 def fact_records(records: DataFrame) -> DataFrame:
@@ -60,10 +78,9 @@ def append_records(records: DataFrame, target: Warehouse, specs: Sequence[TableS
 
     That covers redeliveries and a load that stopped half-way alike, so it is always safe to load again.
     """
-    checked = checkpointed(landing.check_records(records, specs))
-    loads = [(with_record_id(spec), landing.accepted_rows(checked, spec)) for spec in specs]
-    loads.append((QUARANTINE, landing.rejected_records(checked)))
-    concurrently(target.spark, [partial(_append_unseen, target.open(spec), rows) for spec, rows in loads])
+    with checked_delivery(records, specs) as checked:
+        appends = [partial(_append_unseen, target.open(spec), rows) for spec, rows in _loads(checked, specs)]
+        concurrently(target.spark, appends)
 
 
 def _append_unseen(table: Table, rows: DataFrame) -> None:

@@ -239,8 +239,8 @@ def event_ingest(spark: SparkSession, folder: str, *, output: str | None = None)
 
 def ingest_quarantine(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Every raw record that breaks a schema or the mapping's key, with the reason."""
-    rejected = landing.rejected_records(ingest.check_delivery(Warehouse(spark, folder).read(LANDING_RECORDS)))
-    return _holding(ingest.QUARANTINE, rejected, output).read(ingest.QUARANTINE).drop("received_at")
+    records = Warehouse(spark, folder).read(LANDING_RECORDS)
+    return ingest.quarantine_records(records, Warehouse.for_output(spark, output)).read().drop("received_at")
 
 
 def ledger_row_corrections(

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from adledger.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,3 +39,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now into the shared folder, so that later steps read them instead of their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def sorted_into_files(rows: DataFrame, kind: Column) -> Iterator[DataFrame]:
+    """Compute the rows now into a Parquet table that lasts for the block, with each `kind` in files of its own.
+
+    Unlike a checkpoint, this lets each of many readers skip the kinds and the columns that it does not want.
+    """
+    spark, parent = rows.sparkSession, shared_folder(rows.sparkSession)
+    with Files(spark, parent).own_folder(parent) as folder:
+        rows.withColumn("kind", kind).write.partitionBy("kind").parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{folder}/rows")

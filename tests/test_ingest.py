@@ -55,8 +55,9 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
         ("line_items_mapping", mapped("L1", "second"), "duplicate_key"),
     ]
     records = [record(number, feed, payload) for number, (feed, payload, _) in enumerate(cases)]
-    checked = ingest.check_delivery(frame(spark, LANDING_RECORDS, records * 2))
-    assert [(*cases[number][:2], reason) for number, reason in values(checked, "record_id", "reason")] == cases
+    with ingest.checked_delivery(frame(spark, LANDING_RECORDS, records * 2)) as checked:
+        judged = values(checked, "record_id", "reason")
+    assert [(*cases[number][:2], reason) for number, reason in judged] == cases
 
 
 def test_values_arrive_exactly(spark):
@@ -65,7 +66,8 @@ def test_values_arrive_exactly(spark):
         ' "flat_fee": 1234567890123456789.123456789, "revenue_share": "-0.000000001", "article_count": 1e3}'
     )
     records = frame(spark, LANDING_RECORDS, [record(1, "syndication_revenue", payload)])
-    row = landing.accepted_rows(ingest.check_delivery(records), SYNDICATION_REVENUE).first()
+    with ingest.checked_delivery(records) as checked:
+        row = landing.accepted_rows(checked, SYNDICATION_REVENUE).first()
     assert (row.partner_name, row.content_property, row.article_count) == (' café "x" ', "", 1000)
     assert row.flat_fee == Decimal("1234567890123456789.123456789")
     assert (row.revenue_share, row.total_revenue) == (Decimal("-0.000000001"), 0)

@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from adledger.registry import all_queries
-from tests.compare import SQL_OF, assert_matches_sql
+from tests.compare import SQL_OF, assert_same_rows, run_sql
 
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", SQL_OF)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(awkward_dir)), SQL_OF[name], awkward_dir)
+@pytest.fixture(scope="module", params=["awkward_rows", "sample_tables"])
+def folder(request, awkward_dir, data_dir) -> str:
+    return str(awkward_dir if request.param == "awkward_rows" else data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The future result of each selected query. Small jobs mostly wait, so several run side by side."""
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL_OF)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), SQL_OF[name], folder)
+def test_query_matches_its_sql(results, folder, name):
+    assert_same_rows(results[name].result(), run_sql(SQL_OF[name], folder))
 
 
 def test_only_estimates_and_models_lack_sql():
     exact = {
-        name
-        for name, query in QUERIES.items()
-        if not name.startswith("approx_") and ".models." not in query.__module__
+        name for name, query in QUERIES.items() if not name.startswith("approx_") and ".models." not in query.__module__
     }
     assert exact - set(SQL_OF) == {"revenue_change_root_cause"}
