@@ -5,15 +5,13 @@ Nothing here passes through a zoned timestamp, so results do not depend on the s
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
-from functools import reduce
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adledger.periods import DAY, midnight
+from adledger.periods import midnight
 
 
 def moment(value: datetime) -> Column:
@@ -53,12 +51,14 @@ def during(timestamp: Column, start: datetime, end: datetime) -> Column:
 
 
 def on_dates(timestamp: Column, dates: Iterable[date]) -> Column:
-    """True on any of the dates, written as one time range for each stretch of consecutive dates."""
-    wanted = set(dates)
-    firsts = sorted(day for day in wanted if day - DAY not in wanted)
-    lasts = sorted(day for day in wanted if day + DAY not in wanted)
-    ranges = [during(timestamp, midnight(first), midnight(last + DAY)) for first, last in zip(firsts, lasts)]
-    return reduce(operator.or_, ranges) if ranges else F.lit(False)
+    """True on any of the dates. It includes their overall time range, which a Parquet scan can use."""
+    wanted = sorted(set(dates))
+    if not wanted:
+        return F.lit(False)
+    first, last = wanted[0], wanted[-1]
+    in_range = timestamp.between(moment(midnight(first)), moment(datetime.combine(last, time.max)))
+    has_gaps = (last - first).days >= len(wanted)
+    return in_range & F.to_date(timestamp).isin(list(map(date_literal, wanted))) if has_gaps else in_range
 
 
 def month_start(day: str = "event_date") -> Column:

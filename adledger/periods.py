@@ -36,7 +36,8 @@ def lookback(run_date: date, days: int = LOOKBACK_DAYS) -> list[date]:
 
 def dates_around(dates: Iterable[date], days: int) -> list[date]:
     """The dates themselves and all within `days` of one of them."""
-    return sorted({day + offset * DAY for day in dates for offset in range(-days, days + 1)})
+    numbers = {day.toordinal() + offset for day in dates for offset in range(-days, days + 1)}
+    return [date.fromordinal(number) for number in sorted(numbers) if 1 <= number <= date.max.toordinal()]
 
 
 def first_retained_date(run_date: date, days: int = RETENTION_DAYS) -> date:

@@ -52,9 +52,13 @@ def build_dates(
 def backfill(sources: Warehouse, target: Warehouse, first: date, last: date, pricing: Pricing = "sum") -> None:
     """Replace a range of ledger dates, which picks up late events and drops stale rows.
 
-    Nothing stored is read, so after a stop it is enough to run it again.
+    Nothing stored is read, so after a stop it is enough to run it again. Dates whose events have been purged
+    are refused, because the ledger is then their only record.
     """
     dates = date_range(first, last)
+    purged = list(filter(sources.table(AD_EVENTS).was_cleared, dates))
+    if purged:
+        raise ValueError(f"cannot rebuild {purged[0]} to {purged[-1]}: the events have been purged")
     require_valid_sources(sources, dict.fromkeys(SOURCE_TABLES, dates))
     target.store(LEDGER, build_dates(sources, dates, pricing=pricing), dates)
 

@@ -11,6 +11,8 @@ from adledger.sources.frames import union_all, violations
 from adledger.sources.schemas import SOURCE_TABLES, TableSpec
 from adledger.sources.scratch import checkpointed
 
+RULE = ("table_name", "rule_name", "column_name")
+
 
 def constraint_results(tables: Feeds) -> DataFrame:
     """Every declared constraint of the tables, with its violations. A run refuses to start on any."""
@@ -20,11 +22,10 @@ def constraint_results(tables: Feeds) -> DataFrame:
         rules += [("unique", ", ".join(spec.key))] if spec.key else []
         listed = ", ".join(f"struct('{spec.name}', '{rule}', '{name}')" for rule, name in rules)
         counted = rows.selectExpr("count(*) AS checked_rows")
-        return counted.selectExpr(f"inline(array({listed})) AS ({', '.join(rule_key)})", "checked_rows")
+        return counted.selectExpr(f"inline(array({listed})) AS ({', '.join(RULE)})", "checked_rows")
 
-    rule_key = ["table_name", "rule_name", "column_name"]
     declared = union_all(rules_of(spec, rows) for spec, rows in tables.items())
-    results = declared.join(violations(list(tables.items())), rule_key, "left").fillna(0, "violations")
+    results = declared.join(violations(list(tables.items())), list(RULE), "left").fillna(0, "violations")
     return results.withColumn("passed", F.col("violations") == 0)
 
 

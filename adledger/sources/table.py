@@ -108,6 +108,10 @@ class Table:
         """The dates that have a partition, found without reading any rows."""
         return sorted(map(_date_of, self._files.matches(self._partition("[0-9]*"))))
 
+    def was_cleared(self, day: date) -> bool:
+        """Whether the date once had rows and they have all been removed."""
+        return self._files.exists(self._partition(day)) and not self._first_file(day)
+
     # Writing rows that do not come from this table
 
     def create(self) -> None:

@@ -86,6 +86,7 @@ def test_periods():
     day = date(2024, 1, 15)
     assert lookback(day) == [date(2024, 1, number) for number in (12, 13, 14, 15)]
     assert dates_around([day], 1) == [date(2024, 1, number) for number in (14, 15, 16)]
+    assert dates_around([date.max], 1) == [date(9999, 12, 30), date.max]
     assert first_retained_date(day) == date(2023, 11, 17)
     assert HourWindow.ending_with(day, 8) == HourWindow(datetime(2024, 1, 15, 7), datetime(2024, 1, 15, 9))
     assert HourWindow.ending_with(day, 0).dates == HourWindow.ending_with(day, 23).dates == [day]

@@ -203,6 +203,8 @@ def test_a_purge_removes_expired_files_only_and_only_once(spark, target):
     assert housekeeping.purge_events(target, DAY) == {date(2023, 11, 16): 2}
     assert housekeeping.purge_events(target, DAY) == {}
     assert data_files(path) == kept
+    with pytest.raises(ValueError, match="2023-11-16: the events have been purged"):
+        rebuild.backfill(target, target, date(2023, 11, 10), date(2023, 11, 20))
 
 
 def test_applying_mapping_edits_again_leaves_the_same_mapping(awkward, target):
