@@ -10,12 +10,16 @@ from adledger.functions.events import is_served
 from adledger.functions.money import revenue_at
 from adledger.functions.text import without_blanks
 from adledger.operators.joins import lookup
+from adledger.session import with_setting
 from adledger.sources.schemas import AD_EVENTS, COUNT, TIME, USD, TableSpec, optional, required
 from adledger.sources.scratch import checkpointed
 from adledger.sources.table import distinct_dates
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming.runner import DRAIN, Pace, start
 
+# Each partition is a state store with files of its own, and the cluster's usual number would be far too many.
+STATE_PARTITIONS = 4
+
 NETWORK_WINDOWS = TableSpec(
     "network_windows",
     (
@@ -60,4 +64,5 @@ def monitor_networks(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN)
 
     target.open(NETWORK_WINDOWS)
     totals = network_windows(pace.read(sources, AD_EVENTS))
-    return start("network_windows", totals, on_batch, target, pace, output_mode="update")
+    with with_setting(sources.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        return start("network_windows", totals, on_batch, target, pace, output_mode="update")
