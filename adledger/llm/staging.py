@@ -9,7 +9,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.session import with_setting
 from adledger.sources.files import Files
 from adledger.sources.scratch import fresh_folder, shared_folder
 
@@ -18,6 +17,9 @@ Store = Callable[[DataFrame], DataFrame]
 # Rows of a few numbers each; so many make a broadcast table of under 100 MB.
 MAX_BROADCAST_ROWS = 500_000
 
+# Small row groups bound a writer's memory, and let many tasks read one file.
+ROW_GROUP_BYTES = 16 << 20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,8 +27,13 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows to a new table and read them back. The shuffle files that made them are released at once."""
     spark = rows.sparkSession
     path = path or fresh_folder(spark)
-    with with_setting(spark, _RELEASE_SHUFFLES, "true"):
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path)
+    # The setting only says when finished shuffles are deleted, so it cannot change another query's plan or result.
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

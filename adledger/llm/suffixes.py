@@ -123,7 +123,8 @@ def _stretches(rows: DataFrame, suspects: DataFrame) -> DataFrame:
         text = F.col("text").substr((span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
         return F.struct(span["start"].alias("start"), text.alias("text"))
 
-    return rows.join(suspects, "doc_key").select("doc", F.inline(F.transform("spans", cut)))
+    once_each = rows.join(suspects, "doc_key").dropDuplicates(["doc_key"])
+    return once_each.select("doc", F.inline(F.transform("spans", cut)))
 
 
 def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
