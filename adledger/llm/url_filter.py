@@ -40,7 +40,7 @@ class TreeSettings:
 
     Attributes:
         depth: the levels of the tree. Whatever lies deeper in a path is the one segment `**`.
-        min_urls: a segment with fewer urls is taken for a variable.
+        min_urls: a segment with fewer pages, and fewer labels, is taken for a variable.
         z_score: a branch this many standard errors from its siblings' share of bad labels stays apart.
         prior_good, prior_bad: labels that each template is credited with before its own are counted.
         max_bad_share: a template whose smoothed share of bad labels is higher is rejected.
@@ -119,7 +119,7 @@ def _grown(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), own) + F.try_divide(F.lit(1), others)))
     distinct = F.coalesce(F.abs(difference) > settings.z_score * error, F.lit(False))
     only_child = (F.col("n_urls") == F.col("all_n_urls")) & (others == 0)
-    named = compared.where((F.col("n_urls") >= settings.min_urls) & (distinct | only_child))
+    named = compared.where((F.greatest("n_urls", "n_labelled") >= settings.min_urls) & (distinct | only_child))
 
     joined = lookup(stepped, named.select(*branch, F.col("segment").alias("name")), branch, scatter=["host", "shape"])
     step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
