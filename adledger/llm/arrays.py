@@ -56,6 +56,12 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Stretches of some bytes, as a binary array."""
+    buffers = [offsets_of(lengths).astype(np.int32), data[ranges(starts, lengths)]]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, buffers)])
+
+
 def cuts(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of rows, each weighing under `limit` apart from its last row."""
     starts = run_starts(offsets_of(weights)[:-1] // limit).tolist()

@@ -154,7 +154,8 @@ class Tokenizer:
 
 def _chunks(rows: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """Each text as numbered chunks that run `overlap` characters into the next, spread over the cluster."""
-    cut = rows.select("doc_key", matches(F.col("text"), f"(?s).{{1,{chunk_chars}}}").alias("bodies"))
+    # Unless it is possessive, Java's matcher recurses at every emoji and overflows its stack.
+    cut = rows.select("doc_key", matches(F.col("text"), f"(?s).{{1,{chunk_chars}}}+").alias("bodies"))
     following = F.slice("bodies", 2, F.size("bodies"))
     chunks = F.zip_with("bodies", following, lambda body, ahead: F.concat_ws("", body, F.left(ahead, F.lit(overlap))))
     return cut.select("doc_key", F.posexplode(chunks).alias("index", "text")).dropDuplicates(["doc_key", "index"])

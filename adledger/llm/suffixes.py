@@ -135,12 +135,11 @@ def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
             data, offsets = arrays.bytes_of(batch["text"])
             runs = minimizer_runs(data, offsets, length)
             doc, start = arrays.numbers(batch, "doc", "start")
-            sizes = runs.counts + (length - 1)
-            pieces = data[arrays.ranges(offsets[runs.texts] + runs.starts, sizes)]
-            bounds = arrays.offsets_of(sizes).astype(np.int32)
-            text = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(pieces)])
-            columns = [runs.hashes, doc[runs.texts], start[runs.texts] + runs.starts, runs.counts, text]
-            yield pa.record_batch(columns, ["bucket", "doc", "start", "count", "text"])
+            for some in arrays.cuts(runs.counts, SUFFIXES_AT_ONCE):
+                texts, starts, counts, hashes = (column[some] for column in runs)
+                pieces = arrays.substrings(data, offsets[texts] + starts, counts + (length - 1))
+                columns = [hashes, doc[texts], start[texts] + starts, counts, pieces]
+                yield pa.record_batch(columns, ["bucket", "doc", "start", "count", "text"])
 
     def classes(batch: pa.RecordBatch) -> np.ndarray:
         data, offsets = arrays.bytes_of(batch["text"])

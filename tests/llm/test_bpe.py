@@ -32,7 +32,7 @@ def tricky_rows() -> list:
     atoms = [" ", " ", "  ", "\n", "\r\n", "'", "'s", "'ll", "l", "re", "the", "É", "😀", "12", "!", "\u00a0", "\u088f", "中"]
     texts = ["".join(rng.choices(atoms, k=rng.randrange(200))) for _ in range(150)]
     texts += ["a" * 500, " " * 300 + "x", "x " + "1234567" * 60 + " and so on" * 20, "'s" * 90, "<|endoftext|>", "\u088f's"]
-    texts += ["ab " * 100 + "z" * 100 + " cd" * 100, "x" * 16, "x y " * 8]
+    texts += ["ab " * 100 + "z" * 100 + " cd" * 100, "x" * 16, "x y " * 8, "a😀" * 20_000]
     return [*enumerate(texts), *odd_rows("It's a text that is long enough for several chunks, isn't it?")]
 
 

@@ -46,7 +46,7 @@ def repetitive_rows() -> list:
     return [*enumerate(texts), *odd_rows(passage)]
 
 
-@pytest.mark.parametrize(("length", "heavy"), [(100, 1_000_000), (100, 300), (7, 1_000_000), (300, 1_000_000)])
+@pytest.mark.parametrize(("length", "heavy"), [(100, 1_000_000), (100, 40), (7, 1_000_000), (300, 1_000_000)])
 def test_removals_equal_brute_force(spark, monkeypatch, settings, length, heavy):
     monkeypatch.setattr(suffixes, "HEAVY_BUCKET_SUFFIXES", heavy)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
