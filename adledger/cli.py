@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adledger.periods import LOOKBACK_DAYS, RETENTION_DAYS
 from adledger.plans import catch_up, corrections, hourly, housekeeping, ingest, rebuild
@@ -22,10 +21,11 @@ from adledger.sources.results import WRITE_MODES, write_result
 from adledger.sources.schemas import ALL_TABLES, LANDING_RECORDS, MAPPING_EDITS
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming import ingest as stream_ingest
-from adledger.streaming import matches, monitor, restatement, rollup, visits
+from adledger.streaming import ledger, matches, monitor, restatement, retention, rollup, visits
 from adledger.streaming.runner import Pace
 
 STREAMS = {
+    "reconciled-ledger": ledger.keep_ledger_reconciled,
     "hourly-rollup": rollup.roll_up_events,
     "open-hours": rollup.roll_up_open_hours,
     "gam-actuals": restatement.restate_gam_revenue,
@@ -47,8 +47,8 @@ def _first_build(sources: Warehouse, target: Warehouse, args: Namespace) -> None
 
 
 def _ingest(sources: Warehouse, target: Warehouse, _: Namespace) -> None:
-    """Add the raw delivery in --sources to the fact tables. Records already loaded are skipped."""
-    ingest.append_records(ingest.fact_records(sources.read(LANDING_RECORDS)), target)
+    """Add the raw delivery in --sources to the source tables or the quarantine, skipping records seen before."""
+    ingest.append_records(sources.read(LANDING_RECORDS), target)
 
 
 def _load(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
@@ -63,7 +63,7 @@ def _run(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Make the hourly run."""
     steps = hourly.steps_due(args.hour) if args.due else args.steps
     options = {"cross_midnight": args.cross_midnight, "lookback_days": args.lookback_days, "pricing": args.pricing}
-    report = hourly.hourly_run(sources, target, hourly.Run(args.date, args.hour, steps, **options))
+    report = hourly.hourly_run(sources, target, hourly.Run(args.date, args.hour, steps, **options), audited=True)
     hourly.store_audit(target, report)
     _print_totals(report)
 
@@ -91,9 +91,9 @@ def _gate(sources: Warehouse, target: Warehouse, args: Namespace) -> int:
 
 
 def _correct(_: Warehouse, target: Warehouse, args: Namespace) -> None:
-    """Delete or update the ledger rows that meet a SQL condition."""
-    values = {name: F.expr(value) for name, value in args.set or []}
-    change = corrections.Delete(args.where) if args.delete else corrections.Update(args.where, values)
+    """Delete or update the ledger rows that meet a SQL condition, with :name markers bound to values."""
+    values, bound = {name: corrections.Sql(text) for name, text in args.set or []}, dict(args.value)
+    change = corrections.Delete(args.where, bound) if args.delete else corrections.Update(args.where, values, bound)
     report = corrections.correct_rows(target, [change])
     print(f"{report.rows_deleted} rows deleted, {report.rows_updated} rows updated")
 
@@ -106,8 +106,14 @@ def _apply_edits(sources: Warehouse, target: Warehouse, _: Namespace) -> None:
 
 
 def _purge(_: Warehouse, target: Warehouse, args: Namespace) -> None:
-    """Remove the warehouse's raw events that are past retention."""
+    """Remove the warehouse's raw events, and the streams' state, that are past retention."""
     housekeeping.purge_events(target, args.date, args.days)
+    retention.purge_side_tables(target, args.date, args.days)
+
+
+def _seal(_: Warehouse, target: Warehouse, args: Namespace) -> None:
+    """Store the ledger's settled dates in fewer, larger files."""
+    housekeeping.seal_ledger(target, args.before)
 
 
 def _compact(_: Warehouse, target: Warehouse, args: Namespace) -> None:
@@ -117,16 +123,26 @@ def _compact(_: Warehouse, target: Warehouse, args: Namespace) -> None:
 
 def _stream(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Run a stream: until the files present are read, or for good with --every."""
-    options = {"match_days": args.match_days} if args.name == "gam-actuals" else {}
-    STREAMS[args.name](sources, target, Pace(every=args.every), **options).awaitTermination()
+    STREAMS[args.name](sources, target, Pace(every=args.every)).awaitTermination()
 
 
-def _sql(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
-    """Run a SQL query over the tables, with :name markers bound to values."""
+def _statement(sources: Warehouse, target: Warehouse, args: Namespace) -> str:
+    """The SQL of --text or --file, with the tables made available to it."""
     for warehouse in (sources, target):
         warehouse.register_views()
-    text = statements.read_sql(target.spark, args.file) if args.file else args.text
-    _deliver(statements.query(target.spark, text, dict(args.value)), target, args)
+    return statements.read_sql(target.spark, args.file) if args.file else args.text
+
+
+def _sql(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
+    """Run a SQL query over the tables, with :name markers bound to values."""
+    _deliver(statements.query(target.spark, _statement(sources, target, args), dict(args.value)), target, args)
+
+
+def _execute(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
+    """Run an INSERT into a warehouse table, or any statement on a catalog table, with :name markers bound."""
+    sql, declared = _statement(sources, target, args), {spec.name: spec for spec in ALL_TABLES}
+    table = target.open(declared[args.table]) if args.table in declared else args.table
+    print(f"{statements.execute(target.spark, sql, dict(args.value), table=table)} rows written")
 
 
 def _query(sources: Warehouse, target: Warehouse, args: Namespace) -> None:
@@ -194,6 +210,7 @@ def build_parser() -> ArgumentParser:
 
     add("catch-up", _catch_up).add_argument("--until", type=datetime.fromisoformat, default=now)
     add("close", _close).add_argument("--deadline", type=datetime.fromisoformat, required=True)
+    add("seal", _seal).add_argument("--before", type=date.fromisoformat, required=True, help="the first open date")
     add("ingest", _ingest)
     add("apply-edits", _apply_edits)
 
@@ -209,15 +226,17 @@ def build_parser() -> ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
-    stream.add_argument("--match-days", type=int, help="for gam-actuals: how far apart a match can be")
 
-    sql, query = add("sql", _sql), add("query", _query)
-    text = sql.add_mutually_exclusive_group(required=True)
-    text.add_argument("--text")
-    text.add_argument("--file")
+    sql, execute, query = add("sql", _sql), add("execute", _execute), add("query", _query)
+    for sub in (sql, execute):
+        text = sub.add_mutually_exclusive_group(required=True)
+        text.add_argument("--text")
+        text.add_argument("--file")
+    execute.add_argument("--table", required=True, help="the table that the statement writes")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
-    for sub in (sql, query):
+    for sub in (sql, execute, query, correct):
         sub.add_argument("--value", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
+    for sub in (sql, query):
         sub.add_argument("--save-as", metavar="TABLE", help="store the result in the warehouse")
         sub.add_argument("--rows", type=int, default=20, help="rows to show when the result is not stored")
     for sub in (load, sql, query):

@@ -16,6 +16,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -137,17 +138,18 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             splitter, encoder = vocabulary.Splitter(*split), vocabulary.PieceEncoder(ranks.value)
+
+            def packed_ids(text: str, start: int, end: int | None) -> bytes:
+                pieces = splitter.pieces(text, start)
+                if end is not None:
+                    del pieces[bisect_left([*accumulate(map(len, pieces), initial=start)], end) :]
+                return encoder.encode(pieces)
+
             for parts in batches:
-                ids, lengths = bytearray(), []
-                for part in parts:
-                    text, first, last = part.as_py().values()
-                    pieces = splitter.pieces(text, first)
-                    if last is not None:
-                        del pieces[bisect_left([*accumulate(map(len, pieces), initial=first)], last) :]
-                    packed = encoder.encode(pieces)
-                    ids += packed
-                    lengths.append(len(packed) // 4)
-                yield arrays.lists_of(np.frombuffer(ids, np.int32), np.array(lengths, np.int64))
+                for some in arrays.cuts(pc.binary_length(parts.field("text")).to_numpy(), arrays.SLICE_BYTES):
+                    packed = [packed_ids(**part) for part in parts[some].to_pylist()]
+                    lengths = np.fromiter(map(len, packed), np.int64) // 4
+                    yield arrays.lists_of(np.frombuffer(b"".join(packed), np.int32), lengths)
 
         return encoded(F.struct("text", start.alias("start"), end.alias("end")))
 

@@ -36,7 +36,7 @@ MIN_LENGTH = 100
 # None of these changes a result, only how the work is divided.
 SEED_LENGTH = 32
 RANK_BLOCK = 512
-HEAVY_BUCKET_SUFFIXES = 1_000_000
+HEAVY_BUCKET_SUFFIXES = 100_000
 SUFFIXES_AT_ONCE = 250_000
 
 _RUN = ["doc", "start", "count", "rank_doc", "rank_start"]
@@ -149,7 +149,7 @@ def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
 
     seeds = stretches.mapInArrow(cut, "bucket long, doc long, start long, count long, text binary")
     prefix = F.col("text").substr((F.col("step") + 1).cast("int"), F.lit(length))
-    return _reranked(seeds, [], classes, prefix, store)
+    return _reranked(seeds, [], classes, {"text": prefix}, store)
 
 
 def _paired(runs: DataFrame, offset: int) -> DataFrame:
@@ -196,18 +196,21 @@ def _pair_ranks(pairs: DataFrame, store: Store) -> DataFrame:
         keys = arrays.ranges(groups * RANK_BLOCK + rank_start % RANK_BLOCK, count)
         return pa.array(keys).dictionary_encode().indices.to_numpy()
 
-    pair = F.struct("rank_doc", (rank + F.col("step")).alias("rank_start"), "next_doc", "gap")
-    return _reranked(cut, group, classes, pair, store)
+    return _reranked(cut, group, classes, {"rank_start": rank + F.col("step")}, store)
 
 
 def _reranked(
-    runs: DataFrame, order: list[str], classes: Callable[[pa.RecordBatch], np.ndarray], key: Column, store: Store
+    runs: DataFrame,
+    order: list[str],
+    classes: Callable[[pa.RecordBatch], np.ndarray],
+    at_step: dict[str, Column],
+    store: Store,
 ) -> DataFrame:
     """Give each suffix of `runs` the earliest position of its class as rank, and drop classes of one.
 
     A class lies within one `bucket`. Buckets are sorted by `order` and position and ranked in one pass, for
-    which `classes` numbers the classes of a batch's suffixes. A bucket too heavy for one task is taken apart
-    into single suffixes instead, grouped by `key`, an expression for the class of the suffix `step` of a run.
+    which `classes` numbers the classes of a batch's suffixes. A bucket too heavy for one task is dealt into
+    parts, each of which also gets `_witnesses`; `at_step` narrows a run's columns to its suffix `step` for them.
     """
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,26 +222,35 @@ def _reranked(
                 buckets = batch[bounds[some.start] : bounds[some.stop]]
                 yield _earliest(buckets, classes(buckets))
 
-    def in_tasks(light: DataFrame) -> DataFrame:
-        ordered = light.repartition("bucket").sortWithinPartitions("bucket", *order, "doc", "start")
-        return ordered.mapInArrow(rank, _longs(_RUN))
+    loads = runs.groupBy("bucket").agg(F.ceil(F.sum("count") / HEAVY_BUCKET_SUFFIXES).alias("parts"))
+    heavy = store(loads.where("parts > 1"))
+    dealt = runs.withColumn("is_witness", F.lit(False))
+    if not heavy.isEmpty():
+        part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc", "start"), F.col("parts")))
+        salted = dealt.join(broadcast_if_small(heavy), "bucket", "left").withColumn("bucket", part)
+        witnesses = _witnesses(salted.where("parts > 1").select(runs.columns), at_step, store)
+        dealt = salted.drop("parts").unionByName(witnesses.withColumn("is_witness", F.lit(True)))
+    ordered = dealt.repartition("bucket").sortWithinPartitions("bucket", *order, "doc", "start")
+    return ordered.mapInArrow(rank, _longs(_RUN))
 
-    loads = runs.groupBy("bucket").agg(F.sum("count").alias("suffixes"))
-    heavy = store(loads.where(F.col("suffixes") > HEAVY_BUCKET_SUFFIXES).select("bucket"))
-    if heavy.isEmpty():
-        return in_tasks(runs)
-    heavy = broadcast_if_small(heavy)
-    one_by_one = _ranked_singly(runs.join(heavy, "bucket", "left_semi"), key)
-    return in_tasks(runs.join(heavy, "bucket", "left_anti")).union(one_by_one)
 
+def _witnesses(runs: DataFrame, at_step: dict[str, Column], store: Store) -> DataFrame:
+    """For each class that is spread over several buckets, a copy of its earliest suffix for each of them.
 
-def _ranked_singly(runs: DataFrame, key: Column) -> DataFrame:
-    """Rank by an aggregate and a join, which Spark spreads over many tasks even if all suffixes are of one class."""
-    steps = runs.withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)))
-    suffixes = steps.select("doc", (F.col("start") + F.col("step")).alias("start"), key.alias("class"))
-    found = suffixes.groupBy("class").agg(F.min(F.struct("doc", "start")).alias("rank"), F.count("*").alias("size"))
-    ranked = lookup(suffixes, found.where("size > 1"), ["class"], "inner")
-    return ranked.select("doc", "start", F.lit(1).cast("long"), "rank.doc", "rank.start").toDF(*_RUN)
+    Equal runs, and then equal suffixes, of a bucket are reduced to their first, so a passage that occurs a
+    billion times costs a row for each of its bytes in each bucket, and not for each occurrence.
+    """
+    content = [name for name in runs.columns if name not in ("bucket", "doc", "start")]
+    first = F.min(F.struct("doc", "start")).alias("first")
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket", *content).agg(first).select("bucket", *content, "first.*")
+
+    steps = firsts(runs).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    single = {"start": F.col("start") + F.col("step"), "count": F.lit(1).cast("long"), **at_step}
+    local = store(firsts(steps.withColumns(single)))
+    spread = local.groupBy(*content).agg(first, F.count("*").alias("buckets")).where("buckets > 1")
+    return lookup(local.drop("doc", "start"), spread, content, "inner").select("bucket", *content, "first.*")
 
 
 def _earliest(batch: pa.RecordBatch, classes: np.ndarray) -> pa.RecordBatch:
@@ -248,7 +260,8 @@ def _earliest(batch: pa.RecordBatch, classes: np.ndarray) -> pa.RecordBatch:
     sizes = np.bincount(classes)
     firsts = np.full(len(sizes), len(classes))
     np.minimum.at(firsts, classes, np.arange(len(classes)))
-    shared = np.flatnonzero(sizes[classes] > 1)
+    is_witness = np.repeat(batch["is_witness"].to_numpy(zero_copy_only=False), count)
+    shared = np.flatnonzero((sizes[classes] > 1) & ~is_witness)
     earliest = firsts[classes[shared]]
     singles = docs[shared], starts[shared], np.ones(len(shared), np.int64), docs[earliest], starts[earliest]
     return pa.record_batch(_coalesced(*singles), _RUN)

@@ -6,23 +6,17 @@ to its reported total, then each country's, and repeat until both hold at once.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.money import money_sum, revenue_at
-from adledger.operators.joins import lookup
 from adledger.operators.partners import CELL, impressions_in_cells, report_totals
-from adledger.sources.frames import small_frame
 from adledger.sources.scratch import checkpointed
 
 PAIR = ("partner_name", "geo")
 TOLERANCE = 1e-12
-MAX_SWEEPS = 1_000_000
-
-# Partners times countries is normally a few thousand pairs. Up to this many are fitted in memory, where a
-# sweep takes microseconds instead of several Spark jobs.
-MAX_PAIRS_IN_MEMORY = 200_000
+MAX_SWEEPS = 100_000
+SWEEPS_PER_CHECK = 5
 
 
 def matched_totals(events: DataFrame, reports: DataFrame) -> DataFrame:
@@ -36,37 +30,23 @@ def matched_totals(events: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def calibrate(totals: DataFrame, max_pairs_in_memory: int = MAX_PAIRS_IN_MEMORY) -> DataFrame:
-    """Add `factor`, the product of the partner's and the geo's correction, to rows of `matched_totals`."""
-    totals = checkpointed(totals)
-    fit = _fit_in_memory if totals.count() <= max_pairs_in_memory else _fit_distributed
-    figures = totals.selectExpr(*PAIR, "double(estimated_revenue) AS estimate", "double(reported_revenue) AS target")
-    return totals.join(fit(figures), list(PAIR))
-
-
-def _fit_in_memory(figures: DataFrame) -> DataFrame:
-    pairs = figures.toArrow().to_pandas()
-    estimate, target = pairs.estimate.to_numpy(), pairs.target.to_numpy()
-    sides = [pairs[name].factorize()[0] for name in PAIR]
-    factor = np.ones(len(pairs))
-    for _ in range(MAX_SWEEPS):
-        before = factor
-        for side in sides:
-            factor = factor * (np.bincount(side, target) / np.bincount(side, estimate * factor))[side]
-        if np.allclose(factor, before, rtol=TOLERANCE, atol=0):
-            rows = zip(pairs.partner_name, pairs.geo, factor.tolist())
-            return small_frame(figures.sparkSession, rows, "partner_name string, geo string, factor double")
-    raise ArithmeticError(f"the factors did not settle in {MAX_SWEEPS} sweeps")
-
-
-def _fit_distributed(figures: DataFrame) -> DataFrame:
-    fitted = figures.withColumn("factor", F.lit(1.0))
-    for _ in range(MAX_SWEEPS):
-        fitted = fitted.withColumn("before", F.col("factor"))
-        for side in PAIR:
-            scales = fitted.groupBy(side).agg(F.expr("sum(target) / sum(estimate * factor) AS scale"))
-            scaled = lookup(fitted, scales, [side]).withColumn("factor", F.expr("factor * scale"))
-            fitted = checkpointed(scaled.drop("scale"))
+def calibrate(totals: DataFrame) -> DataFrame:
+    """Add `factor`, the product of the partner's and the geo's correction, to rows of `matched_totals`.
+
+    A partner has one row for each country and a country one for each partner, so the windows stay small
+    however many events there are.
+    """
+    fitted = checkpointed(totals.withColumn("factor", F.lit(1.0)))
+    for _ in range(0, MAX_SWEEPS, SWEEPS_PER_CHECK):
+        for _ in range(SWEEPS_PER_CHECK):
+            fitted = fitted.withColumn("before", F.col("factor"))
+            for side in PAIR:
+                wanted, found = (
+                    f"sum({value}) OVER (PARTITION BY {side})"
+                    for value in ("double(reported_revenue)", "double(estimated_revenue) * factor")
+                )
+                fitted = fitted.withColumn("factor", F.expr(f"factor * {wanted} / {found}"))
+        fitted = checkpointed(fitted)
         if fitted.where(f"abs(factor / before - 1) > {TOLERANCE}").isEmpty():
-            return fitted.select(*PAIR, "factor")
+            return fitted.drop("before")
     raise ArithmeticError(f"the factors did not settle in {MAX_SWEEPS} sweeps")

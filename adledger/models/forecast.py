@@ -29,9 +29,15 @@ def _tracked_daily(ledger: DataFrame, first: date, last: date) -> DataFrame:
     return daily_revenue(ledger.where(in_range & F.isnotnull("rounded_hour")))
 
 
-def forecast(ledger: DataFrame, last_known: date, days: int = 14) -> DataFrame:
-    """`forecast_revenue` for each active organization and each of the `days` after `last_known`."""
-    known = _tracked_daily(ledger, last_known - (HISTORY_DAYS - 1) * DAY, last_known)
+def forecast(ledger: DataFrame, last_known: date, days: int = 14, history_days: int = HISTORY_DAYS) -> DataFrame:
+    """`forecast_revenue` for each active organization and each of the `days` after `last_known`.
+
+    It is fitted on the `history_days` up to `last_known`. More of them steady the weekday profile, and fewer
+    follow a change sooner.
+    """
+    if history_days < ACTIVE_DAYS:
+        raise ValueError(f"the history must cover at least {ACTIVE_DAYS} days")
+    known = _tracked_daily(ledger, last_known - (history_days - 1) * DAY, last_known)
     history = (
         fill_gaps(known, through=last_known)
         .selectExpr(
@@ -50,7 +56,7 @@ def forecast(ledger: DataFrame, last_known: date, days: int = 14) -> DataFrame:
         F.expr(f"coalesce(median(relative) FILTER (WHERE age < {LEVEL_DAYS}), 1) AS level"),
         F.expr(f"median(relative) FILTER (WHERE age >= {LEVEL_DAYS}) AS earlier_level"),
     )
-    slope = f"{TREND_DAMPING} * coalesce(level - earlier_level, 0) / {HISTORY_DAYS / 2}"
+    slope = f"{TREND_DAMPING} * coalesce(level - earlier_level, 0) / {history_days / 2}"
     level_then = f"greatest(level + {slope} * (ahead + {LEVEL_DAYS // 2}), 0)"
     expected = f"greatest(coalesce(profile[pmod(-ahead, 7)], any_weekday), 0) * {level_then}"
     return (
@@ -64,12 +70,12 @@ def forecast(ledger: DataFrame, last_known: date, days: int = 14) -> DataFrame:
     )
 
 
-def backtest(ledger: DataFrame, last_known: date, days: int = 14) -> DataFrame:
+def backtest(ledger: DataFrame, last_known: date, days: int = 14, history_days: int = HISTORY_DAYS) -> DataFrame:
     """The forecast beside the `actual_revenue` of the same days, which it has not seen."""
     keys = ["organization_id", "event_date"]
     actual = _tracked_daily(ledger, last_known + DAY, last_known + days * DAY)
     return (
-        forecast(ledger, last_known, days)
+        forecast(ledger, last_known, days, history_days)
         .join(actual, keys, "left")
         .selectExpr(*keys, f"CAST(coalesce(revenue, 0) AS {MONEY}) AS actual_revenue", "forecast_revenue")
     )

@@ -2,14 +2,16 @@
 
 Both describe an impression by a few `traits` such as "format=video/rtb". Training first reduces the events
 to one weighted row per combination of traits, so the fit itself is small however many events there are.
-A trait that was not seen in training simply has no effect.
+Traits are hashed to a fixed number of coefficients, so every one of them counts however many there are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,7 @@ from adledger.functions.text import is_filled
 from adledger.operators.joins import lookup
 from adledger.sources.scratch import checkpointed
 
-# The most frequent traits get a coefficient each.
-MAX_TRAITS = 1000
+COEFFICIENTS = 2**15
 
 # The columns that each model reads.
 PRICE_INPUTS = ("cpm", "media_type", "ad_deal_type", "country")
@@ -34,40 +35,60 @@ def _traits(**expressions: str) -> Column:
     return F.expr(f"array({listed}) AS traits")
 
 
-def _fit(cells: DataFrame, neutral_label: float, regression: Estimator) -> PipelineModel:
-    """Fit on `traits`, `label` and `weight`. One light neutral row keeps that possible without any data."""
-    prior = cells.sparkSession.sql(f"SELECT array('prior') AS traits, {neutral_label}D AS label, 0.01D AS weight")
-    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True)
-    return Pipeline(stages=[vocabulary, regression]).fit(checkpointed(cells.unionByName(prior)))
+def _hashing() -> HashingTF:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=COEFFICIENTS, binary=True)
+
+
+def _examples(cells: DataFrame, *neutral_labels: float) -> DataFrame:
+    """Features for rows of `traits`, `label` and `weight`. Light neutral rows keep a fit possible without data."""
+    labels = ", ".join(f"{label}D" for label in neutral_labels)
+    prior = cells.sparkSession.sql(f"SELECT array('prior') AS traits, explode(array({labels})) AS label, 0.01D AS weight")
+    return checkpointed(_hashing().transform(cells.unionByName(prior)))
+
+
+def _fit_chance(rows: DataFrame, outcome: str, shrinkage: float) -> Transformer:
+    """A logistic regression of a SQL condition on the `traits` of the rows. See `_chance`."""
+    cells = rows.groupBy("traits", F.expr(f"double({outcome}) AS label")).agg(F.expr("double(count(*)) AS weight"))
+    logistic = LogisticRegression(weightCol="weight", regParam=shrinkage, tol=1e-4, predictionCol="likelier")
+    return logistic.fit(_examples(cells, 0, 1))
+
+
+def _chance() -> Column:
+    return vector_to_array(F.col("probability"))[1]
 
 
 def _price_inputs(impressions: DataFrame) -> DataFrame:
     """The estimate that the model corrects, and the traits. A price of 0 or less says nothing, so it is 1."""
     band = "CASE WHEN cpm <= 0 THEN 'none' WHEN cpm < 100 THEN 'usual' ELSE 'extreme' END"
-    traits = _traits(band=band, format=FORMAT, banded_format=f"concat({band}, '/', {FORMAT})", country=COUNTRY)
+    banded_format = f"concat({band}, '/', {FORMAT})"
+    segment = f"concat_ws('/', {banded_format}, {COUNTRY})"
+    traits = _traits(band=band, format=FORMAT, banded_format=banded_format, country=COUNTRY, segment=segment)
     return impressions.select("*", F.expr("if(cpm > 0, double(cpm), 1D) AS base"), traits)
 
 
 def fit_price_model(impressions: DataFrame) -> PipelineModel:
-    """Learn `actual_cpm` as the estimate times one factor per trait.
+    """Learn `actual_cpm` in two stages: whether anything is paid, and if so the estimate times a factor per trait.
 
     Each combination contributes its median log ratio, which resists freak prices and suits absolute error.
     """
+    known = _price_inputs(impressions.where("actual_cpm IS NOT NULL"))
     cells = (
-        _price_inputs(impressions.where("actual_cpm > 0"))
+        known.where("actual_cpm > 0")
         .groupBy("traits")
         .agg(
             F.expr("percentile_approx(ln(actual_cpm / base), 0.5, 1000) AS label"),
             F.expr("double(count(*)) AS weight"),
         )
     )
-    return _fit(cells, 0.0, LinearRegression(weightCol="weight", solver="normal", regParam=1e-4))
+    factors = LinearRegression(weightCol="weight", solver="l-bfgs", regParam=1e-4, tol=1e-4)
+    stages = [_fit_chance(known, "actual_cpm <= 0", 1e-4), factors.fit(_examples(cells, -0.01, 0.01))]
+    return PipelineModel([_hashing(), *stages])
 
 
 def predict_prices(model: PipelineModel, impressions: DataFrame) -> DataFrame:
-    """Add `predicted_cpm`, which is always finite and positive."""
-    predicted = model.transform(_price_inputs(impressions))
-    return predicted.selectExpr(*impressions.columns, "base * exp(prediction) AS predicted_cpm")
+    """Add `predicted_cpm`, which is finite, and 0 where an impression more likely than not pays nothing."""
+    price = F.when(_chance() > 0.5, 0.0).otherwise(F.expr("base * exp(prediction)"))
+    return model.transform(_price_inputs(impressions)).select(*impressions.columns, price.alias("predicted_cpm"))
 
 
 def with_session_activity(events: DataFrame) -> DataFrame:
@@ -86,14 +107,10 @@ def _miss_traits() -> Column:
 
 def fit_miss_model(impressions: DataFrame) -> PipelineModel:
     """Learn by logistic regression which rows of `with_session_activity` are `unmatched`."""
-    cells = impressions.groupBy(_miss_traits()).agg(
-        F.expr("avg(int(unmatched)) AS label"), F.expr("double(count(*)) AS weight")
-    )
-    logistic = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-2, tol=1e-3)
-    return _fit(cells, 0.5, logistic)
+    return PipelineModel([_hashing(), _fit_chance(impressions.select("unmatched", _miss_traits()), "unmatched", 1e-3)])
 
 
 def predict_misses(model: PipelineModel, impressions: DataFrame) -> DataFrame:
     """Add `miss_probability` to rows of `with_session_activity`."""
     predicted = model.transform(impressions.select("*", _miss_traits()))
-    return predicted.selectExpr(*impressions.columns, "prediction AS miss_probability")
+    return predicted.select(*impressions.columns, _chance().alias("miss_probability"))

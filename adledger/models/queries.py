@@ -55,9 +55,15 @@ def missing_actual_model(
     return predicted.select(*IMPRESSION, "unmatched", "miss_probability")
 
 
-def revenue_forecast(spark: SparkSession, folder: str, *, last_known: date = date(2023, 12, 23)) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession,
+    folder: str,
+    *,
+    last_known: date = date(2023, 12, 23),
+    history_days: int = forecast.HISTORY_DAYS,
+) -> DataFrame:
     """Each organization's daily revenue forecast two weeks past `last_known`, beside what it then earned."""
-    return forecast.backtest(*read_tables(spark, folder, LEDGER), last_known)
+    return forecast.backtest(*read_tables(spark, folder, LEDGER), last_known, history_days=history_days)
 
 
 def publisher_segments(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

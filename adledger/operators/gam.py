@@ -6,15 +6,18 @@ reduced to one row per key before any join, so a key that repeats on both sides
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.events import is_gam, session_key
-from adledger.functions.money import mean_price, revenue_at
+from adledger.functions.money import PRICE_SUM, mean_price, revenue_at
 from adledger.operators.joins import lookup
 from adledger.operators.rollup import hourly_rollup, without_url_paths
+from adledger.periods import LOOKBACK_DAYS
 
 MATCH_KEY = ("session_key", "line_item")
 EVENT_MATCH_KEY = {"session_key": "lower(sessionid)", "line_item": "line_item"}
@@ -23,41 +26,79 @@ EVENT_MATCH_KEY = {"session_key": "lower(sessionid)", "line_item": "line_item"}
 Pricing = Literal["sum", "mean"]
 
 
+@dataclass(frozen=True)
+class MatchWindow:
+    """Lets an event match only transfer rows in the lookback of the last run to cover its date.
+
+    Once that run is past, those are the rows of the event's own date and the `days` after. Runs after `last_run`
+    have not been made yet, and a date beyond it is taken as its own first run will see it.
+    """
+
+    last_run: date = date.max
+    days: int = LOOKBACK_DAYS
+
+    def holds(self, transfer_date: str, event_date: str) -> str:
+        """SQL for whether a transfer row of one date may match an event of another."""
+        run_date = f"greatest({event_date}, least(date_add({event_date}, {self.days}), DATE '{self.last_run}'))"
+        return f"datediff({run_date}, {transfer_date}) BETWEEN 0 AND {self.days}"
+
+
 def keyed_transfer(transfer: DataFrame) -> DataFrame:
     """The transfer rows that can match an event, with the columns of `MATCH_KEY`."""
     matchable = transfer.where("line_item_id IS NOT NULL")
     return matchable.select("*", session_key("session_id"), F.expr("line_item_id AS line_item"))
 
 
-def actual_prices(transfer: DataFrame, pricing: Pricing) -> DataFrame:
-    """One `actual_cpm` for each key in the transfer."""
+def _totals(transfer: DataFrame, *by: Column) -> DataFrame:
+    groups = keyed_transfer(transfer).groupBy(*MATCH_KEY, *by)
+    return groups.agg(F.sum("cpm_usd").alias("total_cpm"), F.count("*").alias("transfer_rows"))
+
+
+def _actual_cpm(pricing: Pricing) -> Column:
     prices = {"sum": F.col("total_cpm"), "mean": mean_price("total_cpm", "transfer_rows")}
     if pricing not in prices:
         raise ValueError(f"pricing must be 'sum' or 'mean', not {pricing!r}")
-    return (
-        keyed_transfer(transfer)
-        .groupBy(*MATCH_KEY)
-        .agg(F.sum("cpm_usd").alias("total_cpm"), F.count("*").alias("transfer_rows"))
-        .select(*MATCH_KEY, prices[pricing].alias("actual_cpm"))
-    )
+    return prices[pricing].alias("actual_cpm")
+
+
+def price_gam_events(
+    events: DataFrame, transfer: DataFrame, pricing: Pricing, window: MatchWindow | None = None
+) -> DataFrame:
+    """Every GAM event once, with its `actual_cpm`, or null if no transfer row matches. No `window` allows any date."""
+    impressions, price = events.where(is_gam()), _actual_cpm(pricing)
+    if window is None:
+        return lookup(impressions, _totals(transfer).select(*MATCH_KEY, price), EVENT_MATCH_KEY, scatter=("event_ts",))
+
+    # A key still has one row, which lists its totals by date. The calendar bounds that list.
+    daily = _totals(transfer, F.to_date("event_ts").alias("day")).groupBy(*MATCH_KEY)
+    listed = daily.agg(F.collect_list(F.struct("day", "total_cpm", "transfer_rows")).alias("days"))
+    matching = f"filter(days, entry -> {window.holds('entry.day', 'to_date(event_ts)')})"
 
+    def added(name: str, kind: str) -> str:
+        step = f"(total, value) -> CAST(coalesce(total, 0) + value AS {kind})"
+        return f"aggregate({matching}.{name}, CAST(NULL AS {kind}), {step}) AS {name}"
 
-def price_gam_events(events: DataFrame, transfer: DataFrame, pricing: Pricing) -> DataFrame:
-    """Every GAM event once, with its `actual_cpm`, or null if no transfer row matches."""
-    prices = actual_prices(transfer, pricing)
-    return lookup(events.where(is_gam()), prices, EVENT_MATCH_KEY, scatter=("event_ts",))
+    joined = lookup(impressions, listed, EVENT_MATCH_KEY, scatter=("event_ts",))
+    summed = joined.selectExpr("*", added("total_cpm", PRICE_SUM), added("transfer_rows", "bigint"))
+    return summed.select(*events.columns, price)
 
 
 def gam_groups(
-    events: DataFrame, transfer: DataFrame, mapping: DataFrame, pricing: Pricing = "sum"
+    events: DataFrame,
+    transfer: DataFrame,
+    mapping: DataFrame,
+    pricing: Pricing = "sum",
+    window: MatchWindow | None = None,
+    **extra: Column,
 ) -> DataFrame:
-    """The hourly rollup of GAM events, with `matched_events` and `actual_revenue`.
+    """The hourly rollup of GAM events, with `matched_events`, `actual_revenue` and any `extra` aggregates.
 
     An event without a match stays at its estimate. An actual price of 0 is a match like any other.
     """
     return hourly_rollup(
-        price_gam_events(without_url_paths(events), transfer, pricing),
+        price_gam_events(without_url_paths(events), transfer, pricing, window),
         mapping,
         matched_events=F.count("actual_cpm"),
         actual_revenue=revenue_at(F.coalesce("actual_cpm", "cpm")),
+        **extra,
     )

@@ -60,6 +60,7 @@ def split_by_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
     The split needs no shuffle, so merging a small batch into a large table shuffles only about as much as the
     batch. That takes a broadcast of the batch's key hashes; if there are too many, all rows count as possible.
+    It is thus only a prefilter: what is then done to the first part must not change rows with other keys.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     hashes = checkpointed(batch.selectExpr(f"{key_hash} AS _hash").distinct())
@@ -67,3 +68,9 @@ def split_by_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
         return stored, stored.where("false")
     listed, is_listed = F.broadcast(hashes), F.expr(f"{key_hash} = _hash")
     return stored.join(listed, is_listed, "left_semi"), stored.join(listed, is_listed, "left_anti")
+
+
+def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the stored rows that share their keys, none of them null, with a row of the batch."""
+    possible, _ = split_by_batch(stored, batch, keys)
+    return lookup(possible, batch.select(*keys).distinct(), keys, "left_semi")

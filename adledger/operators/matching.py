@@ -20,6 +20,7 @@ from adledger.operators.joins import lookup
 from adledger.operators.ordered import Fold, running
 from adledger.periods import HOUR
 from adledger.sources.frames import union_all
+from adledger.sources.scratch import checkpointed
 
 
 def mean_price_rollup(events: DataFrame, transfer: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def nearest_actuals(events: DataFrame, transfer: DataFrame, tolerance: timedelta
     )
     neighbours = {"before": Fold("max", "if_before"), "after": Fold("min", "if_after", "after")}
     is_event = "cpm IS NOT NULL"
-    timeline = running(union_all([impressions, actuals]), MATCH_KEY, ["event_ts", is_event], neighbours)
+    both_sides = checkpointed(union_all([impressions, actuals]))
+    timeline = running(both_sides, MATCH_KEY, ["event_ts", is_event], neighbours)
 
     since, until = F.expr("event_ts - before.event_ts"), F.expr("after.event_ts - event_ts")
     earlier = F.expr(f"struct(before.event_ts AS actual_ts, CAST(-before.discount AS {PRICE}) AS actual_cpm)")
@@ -77,7 +79,7 @@ def pair_in_order(events: DataFrame, transfer: DataFrame) -> DataFrame:
         *MATCH_KEY, "false AS is_event", "event_ts", "received_at", "cpm_usd AS cpm"
     )
     numbered = running(
-        union_all([impressions, actuals]),
+        checkpointed(union_all([impressions, actuals])),
         [*MATCH_KEY, "is_event"],
         ["event_ts", "received_at", "cpm", "organization_id"],
         {"position": Fold("sum", "1")},

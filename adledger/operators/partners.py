@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adledger.functions.events import is_partner_impression
 from adledger.functions.money import money_sum
 from adledger.operators.allocation import allocate
-from adledger.operators.rollup import hourly_rollup
+from adledger.operators.joins import lookup
+from adledger.operators.rollup import EVENT_GRAIN, NORMAL_GRAIN, hourly_rollup, with_grain
 from adledger.sources.scratch import checkpointed
 
 CELL = ("report_date", "partner_name", "property_code", "geo")
@@ -54,6 +55,18 @@ def payer_groups(events: DataFrame, mapping: DataFrame, **extra: Column) -> Data
     return hourly_rollup(impressions, mapping, payer=F.max("paying_entity"), **extra)
 
 
+def event_payers(events: DataFrame) -> DataFrame:
+    """The `payer` and `event_count` of partner impressions at the grain without advertiser, so without the mapping."""
+    groups = with_grain(events.where(is_partner_impression())).groupBy(*EVENT_GRAIN)
+    return groups.agg(F.max("paying_entity").alias("payer"), F.count("*").alias("event_count"))
+
+
+def with_payer(ledger: DataFrame, payers: DataFrame) -> DataFrame:
+    """Add the `payer` from `event_payers` to stored rows. A row with an outdated advertiser still finds it."""
+    keys = {name: NORMAL_GRAIN[name] for name in EVENT_GRAIN}
+    return lookup(ledger, payers.select(*EVENT_GRAIN, "payer"), keys, nulls_match=True)
+
+
 def share_reports(
     candidates: DataFrame, reports: DataFrame, payer: str = "payer", weight: str = "event_count"
 ) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from adledger.functions.events import is_gam, is_never_repriced, is_partner_impression
 from adledger.functions.logic import is_not_true
 from adledger.operators import edits
-from adledger.operators.gam import Pricing, gam_groups
-from adledger.operators.partners import payer_groups, share_reports
+from adledger.operators.gam import MatchWindow, Pricing, gam_groups
+from adledger.operators.partners import payer_groups, share_reports, with_payer
 from adledger.operators.rollup import hourly_rollup, with_event_group
 from adledger.sources.frames import union_all
 from adledger.sources.schemas import GRAIN
@@ -24,19 +24,26 @@ from adledger.vocabulary import HOUSE_SSP
 
 
 def reconciled_rollup(
-    events: DataFrame, mapping: DataFrame, transfer: DataFrame, reports: DataFrame, pricing: Pricing = "sum"
+    events: DataFrame,
+    mapping: DataFrame,
+    transfer: DataFrame,
+    reports: DataFrame,
+    pricing: Pricing = "sum",
+    window: MatchWindow | None = None,
+    payers: DataFrame | None = None,
 ) -> DataFrame:
     """Hourly ledger rows built from events at the best known revenue.
 
     Each has a `revenue_status`: `actual`, `estimate`, or `partial` if only some of its events have a price.
+    Partner rows come from `payers` instead of the events if their `payer_groups` are at hand already.
     """
 
     def priced(groups: DataFrame, revenue: str, actual: str, partial: str = "false") -> DataFrame:
         status = f"CASE WHEN {actual} THEN 'actual' WHEN {partial} THEN 'partial' ELSE 'estimate' END"
         return groups.selectExpr(*GRAIN, f"{revenue} AS revenue", "event_count", f"{status} AS revenue_status")
 
-    gam = gam_groups(events, transfer, mapping, pricing)
-    partner = share_reports(payer_groups(events, mapping), reports)
+    gam = gam_groups(events, transfer, mapping, pricing, window)
+    partner = share_reports(payer_groups(events, mapping) if payers is None else payers, reports)
     other = hourly_rollup(events.where(is_never_repriced()), mapping)
     return union_all(
         [
@@ -64,12 +71,12 @@ def gam_restatement(
     return Restatement("gam", is_gam(), lambda rows: with_event_group(rows, groups, "actual_revenue"))
 
 
-def partner_restatement(events: DataFrame, mapping: DataFrame, reports: DataFrame) -> Restatement:
-    """Give each stored partner row its share of the report of the payer that its grain's events name."""
+def partner_restatement(payers: DataFrame, reports: DataFrame) -> Restatement:
+    """Give each stored partner row its share of the report of the payer that `event_payers` names for it."""
 
     def with_share(rows: DataFrame) -> DataFrame:
-        candidates = with_event_group(rows, payer_groups(events, mapping), "payer")
-        return share_reports(candidates, reports).withColumnRenamed("share", "actual_revenue").drop("payer")
+        shared = share_reports(with_payer(rows, payers), reports)
+        return shared.withColumnRenamed("share", "actual_revenue").drop("payer")
 
     return Restatement("partner", is_partner_impression(), with_share)
 

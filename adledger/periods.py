@@ -34,9 +34,10 @@ def lookback(run_date: date, days: int = LOOKBACK_DAYS) -> list[date]:
     return date_range(run_date - days * DAY, run_date)
 
 
-def dates_around(dates: Iterable[date], days: int) -> list[date]:
-    """The dates themselves and all within `days` of one of them."""
-    numbers = {day.toordinal() + offset for day in dates for offset in range(-days, days + 1)}
+def dates_around(dates: Iterable[date], before: int, after: int | None = None) -> list[date]:
+    """The dates themselves, and all up to so many days `before` or `after` one of them; by default as many after."""
+    offsets = range(-before, (before if after is None else after) + 1)
+    numbers = {day.toordinal() + offset for day in dates for offset in offsets}
     return [date.fromordinal(number) for number in sorted(numbers) if 1 <= number <= date.max.toordinal()]
 
 
@@ -70,3 +71,7 @@ class HourWindow:
     @property
     def dates(self) -> list[date]:
         return date_range(self.start.date(), (self.end - HOUR).date())
+
+    @property
+    def hours(self) -> list[datetime]:
+        return [self.start + step * HOUR for step in range((self.end - self.start) // HOUR)]

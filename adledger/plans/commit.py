@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from adledger.operators.edits import LIVE, MARKS
+from adledger.functions.money import money_sum
+from adledger.operators.edits import LIVE, MARKS, draft_of
+from adledger.operators.reconcile import Restatement, restate
+from adledger.sources.sections import Scope
 from adledger.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -34,20 +36,45 @@ def remember_revenue(draft: DataFrame) -> DataFrame:
 
 
 def commit(
-    ledger: Table, draft: DataFrame, dates: Collection[date], steps: Sequence[str], label: str | None = None
+    ledger: Table, draft: DataFrame, scope: Scope, steps: Sequence[str], label: str | None = None
 ) -> list[StepReport]:
-    """Make the draft's live rows the content of `dates`.
+    """Make the draft's live rows the content of a scope.
 
     The counts come from the staged copy, so they cost no second computation and survive task retries.
     """
-    with ledger.rewriting(draft, dates, keep=LIVE, label=label) as staged:
+    with ledger.rewriting(draft, scope, keep=LIVE, label=label) as staged:
         # One row per combination of step names.
         tally = (
             staged.groupBy(*MARKS)
             .agg(F.expr("count(*) AS rows"), F.expr("sum(prior_revenue) AS old"), F.expr("sum(revenue) AS new"))
             .collect()
         )
-    reports = [_report(step, tally) for step in steps]
+    return _logged([_report(step, tally) for step in steps])
+
+
+def commit_restatement(ledger: Table, restatement: Restatement, scope: Scope) -> StepReport:
+    """Apply new revenue to the stored rows of a scope."""
+    draft = restate(remember_revenue(draft_of(ledger.read(scope))), [restatement])
+    return commit(ledger, ledger.gathered(draft, scope), scope, [restatement.step])[0]
+
+
+def swap(ledger: Table, rows: DataFrame, scope: Scope, owners: Mapping[str, Column]) -> list[StepReport]:
+    """Replace all rows of a scope by `rows` that do not come from the ledger. `owners` tells each step's rows.
+
+    No stored row survives, so nothing is staged: the new rows are written once, and a rerun repairs a stop.
+    """
+
+    def totals() -> Row:
+        figures = (F.struct(F.count_if(own), money_sum("revenue", own)) for own in owners.values())
+        return ledger.read(scope).agg(*figures).first()
+
+    before = totals()
+    ledger.replace(ledger.gathered(rows, scope), scope)
+    changes = zip(owners, before, totals())
+    return _logged([StepReport(step, old[0], new[0], revenue_change=new[1] - old[1]) for step, old, new in changes])
+
+
+def _logged(reports: list[StepReport]) -> list[StepReport]:
     for report in reports:
         log.info(
             "%s: %d rows deleted, %d inserted, %d updated",

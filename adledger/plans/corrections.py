@@ -15,39 +15,55 @@ from adledger.operators.joins import lookup, split_by_batch
 from adledger.operators.mapping import deciding_edits
 from adledger.operators.rollup import sum_by_grain
 from adledger.plans.commit import StepReport, commit, remember_revenue
-from adledger.sources.frames import union_all
+from adledger.sources.frames import empty_frame, union_all
 from adledger.sources.schemas import GRAIN, LEDGER
 from adledger.sources.scratch import checkpointed
+from adledger.sources.statements import Values, with_expressions
 from adledger.sources.table import distinct_dates
 from adledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Sql:
+    """A new value that is a SQL expression, which may hold `:name` markers."""
+
+    text: str
+
+
 @dataclass(frozen=True)
 class Delete:
-    """Remove the rows where a SQL condition is true."""
+    """Remove the rows where a SQL condition is true. `bound` has the values of its `:name` markers."""
 
     where: str
+    bound: Values | None = None
 
     def apply(self, draft: DataFrame) -> DataFrame:
-        return edits.delete_where(draft, "corrections", F.expr(self.where))
+        judged = with_expressions(draft, {"_hit": self.where}, self.bound)
+        return edits.delete_where(judged, "corrections", F.col("_hit")).select(draft.columns)
 
 
 @dataclass(frozen=True)
 class Update:
-    """Set columns, to plain values or column expressions, on the rows where a SQL condition is true."""
+    """Set columns, to plain values, columns or `Sql`, where a SQL condition is true. `bound` is as for `Delete`."""
 
     where: str
     values: Mapping[str, object]
+    bound: Values | None = None
 
     def apply(self, draft: DataFrame) -> DataFrame:
-        values = {name: F.lit(value) for name, value in self.values.items()}
-        return edits.update_where(draft, "corrections", F.expr(self.where), values)
+        texts = {f"_new_{name}": value.text for name, value in self.values.items() if isinstance(value, Sql)}
+        judged = with_expressions(draft, {"_hit": self.where, **texts}, self.bound)
+        values = {
+            name: F.col(f"_new_{name}") if isinstance(value, Sql) else F.lit(value)
+            for name, value in self.values.items()
+        }
+        return edits.update_where(judged, "corrections", F.col("_hit"), values).select(draft.columns)
 
 
 def correct_rows(target: Warehouse, corrections: Sequence[Delete | Update]) -> StepReport:
-    """Apply deletes and updates in order, as one change to just the dates they affect.
+    """Apply deletes and updates in order, as one change to just the slots they affect.
 
     A row for which a condition is unknown, because of a null, is left as it is.
     """
@@ -58,41 +74,50 @@ def correct_rows(target: Warehouse, corrections: Sequence[Delete | Update]) -> S
             draft = correction.apply(draft)
         return draft
 
-    ledger = target.open(LEDGER)
-    touched = corrected(ledger.read().withColumn("prior_date", F.col("event_date"))).where(
+    ledger, place = target.open(LEDGER), "struct(event_date, rounded_hour, event)"
+    touched = corrected(ledger.read().withColumn("prior_place", F.expr(place))).where(
         "deleted_by IS NOT NULL OR updated_by IS NOT NULL"
     )
-    dates = distinct_dates(touched.selectExpr("explode(array(prior_date, event_date)) AS day"), "day")
-    if not dates:
+    slots = ledger.slots_of(touched.selectExpr(f"inline(array(prior_place, {place}))"))
+    if not slots:
         return StepReport("corrections")
-    return commit(ledger, corrected(ledger.read(dates)), dates, ["corrections"])[0]
+    return commit(ledger, corrected(ledger.read(slots)), slots, ["corrections"])[0]
 
 
 def merge_rollup(target: Warehouse, additions: DataFrame, batch: str) -> StepReport:
     """Add the hourly rollup of a batch of events to the ledger: existing grains grow and new ones are inserted.
 
-    `batch` names the batch, and a name that has been merged before is skipped. Stored rows that repeat a grain
-    may become one. This reads `additions` more than once, so checkpoint them.
+    Only the batch's hours are rewritten. Stored rows that repeat a grain of the batch become one, and all others
+    stay as they are. `batch` names the batch, and a name that has been merged before is skipped. This reads
+    `additions` more than once, so checkpoint them.
     """
     ledger, step = target.open(LEDGER), "merge"
-    dates = [] if ledger.has_applied(batch) else distinct_dates(additions, "event_date")
-    if not dates:
+    slots = [] if ledger.has_applied(batch) else ledger.slots_of(additions)
+    if not slots:
         log.info("batch %s is empty or already in the ledger", batch)
         return StepReport(step)
 
-    stored = edits.draft_of(ledger.read(dates))
-    if ledger.is_new():
-        draft = remember_revenue(edits.insert(stored, step, ledger.gathered(additions, dates)))
+    if ledger.has_rows(slots):
+        possible, untouched = split_by_batch(ledger.read(slots), additions, GRAIN)
+        merged = ledger.gathered(_merged(possible, additions, step), slots)
+        draft = union_all([remember_revenue(edits.draft_of(untouched)), merged])
     else:
-        touched, untouched = split_by_batch(remember_revenue(stored), additions, GRAIN)
-        merged = sum_by_grain(
-            union_all([touched.where("rounded_hour IS NOT NULL"), additions]),
-            prior_revenue=F.expr("coalesce(sum(prior_revenue), sum(revenue))"),
-            inserted_by=F.expr(f"if(count(prior_revenue) = 0, '{step}', NULL)"),
-            updated_by=F.expr(f"if(count(prior_revenue) BETWEEN 1 AND count(*) - 1, '{step}', NULL)"),
-        )
-        draft = union_all([untouched, touched.where("rounded_hour IS NULL"), ledger.gathered(merged, dates)])
-    return commit(ledger, draft, dates, [step], label=batch)[0]
+        nothing = edits.draft_of(empty_frame(target.spark, LEDGER))
+        draft = remember_revenue(edits.insert(nothing, step, ledger.gathered(additions, slots)))
+    return commit(ledger, draft, slots, [step], label=batch)[0]
+
+
+def _merged(stored: DataFrame, additions: DataFrame, step: str) -> DataFrame:
+    """The draft of the stored rows with the additions summed into those of exactly their grain."""
+    stored, grains = remember_revenue(stored), additions.select(*GRAIN)
+    touched, others = (lookup(stored, grains, GRAIN, how, nulls_match=True) for how in ("left_semi", "left_anti"))
+    summed = sum_by_grain(
+        union_all([touched, additions]),
+        prior_revenue=F.expr("coalesce(sum(prior_revenue), sum(revenue))"),
+        inserted_by=F.expr(f"if(count(prior_revenue) = 0, '{step}', NULL)"),
+        updated_by=F.expr(f"if(count(prior_revenue) > 0, '{step}', NULL)"),
+    )
+    return union_all([others, summed])
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ GRAIN = (
     "advertiser, ad_deal_type, demand_owner, country"
 )
 GRAIN_NAMES = GRAIN.split(", ")
+EVENT_GRAIN = GRAIN.replace(" advertiser,", "")
 BLANKS_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in GRAIN_NAMES[4:])
 PARTNER_IMPRESSION = "event = 'served' AND network NOT IN ('', 'GAM', 'HouseSSP')"
 EXTERNAL = "site_type IN ('external', 'ext_player')"
@@ -57,9 +58,10 @@ def rollup(condition: str = "true") -> str:
         FROM ({grained_events(condition)}) GROUP BY {GRAIN}"""
 
 
-def _same_grain(stored: str, group: str) -> str:
-    exact = [f"{stored}.{name} = {group}.{name}" for name in GRAIN_NAMES[:4]]
-    loose = [f"nullif({stored}.{name}, '') IS NOT DISTINCT FROM {group}.{name}" for name in GRAIN_NAMES[4:]]
+def _same_grain(stored: str, group: str, grain: str = GRAIN) -> str:
+    names = grain.split(", ")
+    exact = [f"{stored}.{name} = {group}.{name}" for name in names[:4]]
+    loose = [f"nullif({stored}.{name}, '') IS NOT DISTINCT FROM {group}.{name}" for name in names[4:]]
     return " AND ".join(exact + loose)
 
 
@@ -96,7 +98,8 @@ class Period:
                    partner_name AS advertiser, total_revenue AS revenue, article_count AS event_count
             FROM syndication_revenue WHERE transaction_date {self.dates} AND {self.known}"""
 
-    def gam(self, ledger: str) -> str:
+    def gam(self, ledger: str, near: str = "true") -> str:
+        """`near` is a further condition on the `day` of a transfer row and the event `e`."""
         return f"""
             SELECT l.* REPLACE (coalesce(g.revenue, l.revenue) AS revenue, coalesce(g.note, l.note) AS note)
             FROM {ledger} l LEFT JOIN (
@@ -104,12 +107,14 @@ class Period:
                        CASE count(paid) WHEN count(*) THEN 'gam_all' WHEN 0 THEN 'gam_none'
                             ELSE 'gam_some' END AS note
                 FROM (
-                    SELECT *, (SELECT sum(cpm_usd) FROM (SELECT * FROM gam_data_transfer WHERE {self.timed})
-                               WHERE lower(session_id) = lower(e.sessionid) AND line_item_id = e.item) AS paid
+                    SELECT *, (SELECT sum(cpm_usd)
+                               FROM (SELECT *, CAST(event_ts AS DATE) AS day FROM gam_data_transfer WHERE {self.timed})
+                               WHERE lower(session_id) = lower(e.sessionid) AND line_item_id = e.item
+                                 AND {near}) AS paid
                     FROM ({grained_events(f"network = 'GAM' AND {self.timed}")}) e)
                 GROUP BY {GRAIN}) g ON {_same_grain("l", "g")}"""
 
-    def partner(self, ledger: str) -> str:
+    def partner(self, ledger: str, grain: str = GRAIN, reports: str = "demand_partner_reports") -> str:
         total = "sum(l.event_count) OVER (PARTITION BY report_date, partner_name, property_code, geo)"
         return f"""
             SELECT * EXCLUDE (due)
@@ -117,19 +122,27 @@ class Period:
             FROM (
                 SELECT l.*, {share("r.amount", "l.event_count", total)} AS due
                 FROM {ledger} l
-                LEFT JOIN (SELECT {GRAIN}, max(paying_entity) AS payer
+                LEFT JOIN (SELECT {grain}, max(paying_entity) AS payer
                            FROM ({grained_events(f"{PARTNER_IMPRESSION} AND {self.timed}")})
-                           GROUP BY {GRAIN}) p ON {_same_grain("l", "p")}
+                           GROUP BY {grain}) p ON {_same_grain("l", "p", grain)}
                 LEFT JOIN (SELECT report_date, partner_name, property_code, lower(geo) AS geo,
                                   sum(revenue_usd) AS amount
-                           FROM demand_partner_reports WHERE geo != '' AND {self.known} GROUP BY ALL) r
+                           FROM {reports} WHERE geo != '' AND {self.known} GROUP BY ALL) r
                   ON report_date = l.event_date AND partner_name = payer
                  AND property_code = l.organization_id AND geo = lower(l.country))"""
 
+    def stored_partner(self, ledger: str, reports: str = "demand_partner_reports") -> str:
+        """`partner` for a stored ledger, whose advertisers may be out of date."""
+        return self.partner(ledger, EVENT_GRAIN, reports)
+
     @property
     def steps(self) -> list[Step]:
         return [self.ssp, self.syndication, self.gam, self.partner]
 
+    @property
+    def run_steps(self) -> list[Step]:
+        return [self.ssp, self.syndication, self.gam, self.stored_partner]
+
 
 def stages(start: str, *steps: Step) -> str:
     """A WITH clause naming the ledger `stage0`, `stage1`, ... and at last `result`. `note` marks repricing."""
@@ -149,13 +162,14 @@ def _scheduled_steps(first_run: datetime, runs: int) -> list[Step]:
         steps.append(refresh(now - timedelta(hours=min(now.hour, 1)), now))
         steps += [period.ssp, period.syndication] if now.hour in (8, 9) else []
         steps += [period.gam] if now.hour in (16, 17) else []
-        steps += [period.partner] if now.hour in (9, 10) else []
+        steps += [period.stored_partner] if now.hour in (9, 10) else []
     return steps
 
 
 HISTORY = "SELECT * FROM ledger_history"
 LOOKBACK = Period("2024-01-12", "2024-01-15")
 OPEN_DATES = Period("2024-01-07", "2024-01-16")
+ALWAYS = Period("-infinity", "infinity")
 _REFRESH = refresh(datetime(2024, 1, 15, 7), datetime(2024, 1, 15, 8))
 _BY_MIDNIGHT = rollup("received_at < TIMESTAMP '2024-01-16'")
 _AT_EIGHT = HISTORY + " UNION ALL " + rollup("received_at < TIMESTAMP '2024-01-15 08:00:00'")
@@ -166,9 +180,9 @@ EVENTS_MIDNIGHT_REFRESH = ledger_after(HISTORY, refresh(datetime(2024, 1, 14, 23
 SSP_EXTERNAL_LOAD = ledger_after(HISTORY, LOOKBACK.ssp)
 SYNDICATION_LOAD = ledger_after(HISTORY, LOOKBACK.syndication)
 GAM_RECONCILIATION = ledger_after(_BY_MIDNIGHT, LOOKBACK.gam)
-PARTNER_RECONCILIATION = ledger_after(_BY_MIDNIGHT, LOOKBACK.partner)
+PARTNER_RECONCILIATION = ledger_after(_BY_MIDNIGHT, LOOKBACK.stored_partner)
 LEDGER_BUILD = ledger_after(rollup(LOOKBACK.timed), *LOOKBACK.steps)
-LEDGER_HOURLY_RUN = ledger_after(_AT_EIGHT, _REFRESH, *LOOKBACK.steps)
+LEDGER_HOURLY_RUN = ledger_after(_AT_EIGHT, _REFRESH, *LOOKBACK.run_steps)
 LEDGER_CATCH_UP = ledger_after(
     rollup("received_at < TIMESTAMP '2024-01-14 16:00:00'"), *_scheduled_steps(datetime(2024, 1, 14, 16), 19)
 )
@@ -192,7 +206,7 @@ _AUDITED = [
     ("gam", "false", "note LIKE 'gam%'"),
     ("partner", "false", "note = 'shared'"),
 ]
-LEDGER_RUN_AUDIT = stages(_AT_EIGHT, _REFRESH, *LOOKBACK.steps) + " UNION ALL ".join(
+LEDGER_RUN_AUDIT = stages(_AT_EIGHT, _REFRESH, *LOOKBACK.run_steps) + " UNION ALL ".join(
     f"""
     SELECT {number} AS step_no, '{step}' AS step,
            (SELECT count(*) FROM stage{max(number - 1, 0)} WHERE {replaced}) AS rows_deleted,
@@ -291,7 +305,7 @@ INGEST_QUARANTINE = f"""
     WITH {JUDGED_RECORDS} SELECT record_id, feed, payload, reason FROM judged WHERE reason IS NOT NULL"""
 LEDGER_FIRST_BUILD = f"""
     WITH {JUDGED_RECORDS}, {", ".join(f"{feed} AS MATERIALIZED ({_loaded(feed)})" for feed in PAYLOADS)}
-    SELECT * FROM ({ledger_after(rollup("false"), _REFRESH, *LOOKBACK.steps)})"""
+    SELECT * FROM ({ledger_after(rollup("false"), _REFRESH, *LOOKBACK.run_steps)})"""
 
 TOTALS = f"{money('sum(revenue)')} AS revenue, CAST(sum(event_count) AS BIGINT) AS event_count"
 
@@ -347,6 +361,56 @@ MAPPING_UPSERT = f"""
                 WHEN m.advertiser IS NULL THEN 'inserted' ELSE 'updated' END
     FROM edits e LEFT JOIN line_items_mapping m USING (line_item_id) WHERE e.advertiser IS NOT NULL"""
 
+MAPPING_APPEND = f"""
+    WITH {JUDGED_RECORDS}, live AS ({MAPPING_UPSERT}),
+    outcomes AS (
+        SELECT record_id, doc ->> 'line_item_id' AS line_item_id, doc ->> 'advertiser' AS advertiser,
+               coalesce(reason, if(live.advertiser IS NULL, 'loaded', 'duplicate_key')) AS outcome
+        FROM judged LEFT JOIN live ON live.line_item_id = (doc ->> 'line_item_id')
+        WHERE feed = 'line_items_mapping')
+    SELECT record_id, line_item_id, outcome, stored_advertiser
+    FROM outcomes LEFT JOIN (
+        SELECT line_item_id, advertiser AS stored_advertiser FROM live
+        UNION ALL SELECT line_item_id, advertiser FROM outcomes WHERE outcome = 'loaded') USING (line_item_id)"""
+
+
+def _resolved(name: str, known: str) -> str:
+    form = r"regexp_replace(lower({}), '[^\p{{L}}\p{{Nd}}]', '', 'g')".format
+    return f"""coalesce((
+        SELECT {known} FROM (SELECT {known}, count(*) AS events FROM ad_events GROUP BY 1)
+        WHERE {form(known)} = {form(name)} AND {form(name)} != ''
+        ORDER BY {known} = {name} DESC, events DESC, {known} LIMIT 1), {name})"""
+
+
+PARTNER_ALIAS_RECONCILIATION = f"""
+    {stages(rollup())},
+    named AS MATERIALIZED (
+        SELECT *, {_resolved("partner_name", "paying_entity")} AS partner,
+               {_resolved("property_code", "organization_id")} AS property
+        FROM demand_partner_reports),
+    resolved AS (
+        SELECT * REPLACE (partner AS partner_name, property AS property_code),
+               partner != named.partner_name OR property != named.property_code AS changed
+        FROM named),
+    renamed AS (SELECT * FROM resolved WHERE changed)
+    SELECT a.* EXCLUDE (note), b.revenue AS revenue_without_aliases,
+           {money("if(c.note = 'shared', c.revenue, 0)")} AS recovered_revenue
+    FROM ({ALWAYS.stored_partner("result", "resolved")}) a
+    JOIN ({ALWAYS.stored_partner("result")}) b ON {_same_grain("a", "b")}
+    JOIN ({ALWAYS.stored_partner("result", "renamed")}) c ON {_same_grain("a", "c")}"""
+
+_NEW_NAME = """'Lumbrix''s; --:portal "2"'"""
+LEDGER_BOUND_WRITES = f"""
+    SELECT * FROM (
+        SELECT * REPLACE (
+            if(event = 'syndication' AND advertiser = 'Lumbrix, Daily', {_NEW_NAME}, advertiser) AS advertiser)
+        FROM ledger_history)
+    WHERE (event = 'syndication' AND advertiser = {_NEW_NAME} AND event_date {OPEN_DATES.dates}) IS NOT TRUE
+    UNION ALL BY NAME
+    SELECT transaction_date AS event_date, 'syndication' AS event, content_property AS organization_id,
+           {_NEW_NAME} AS advertiser, total_revenue AS revenue, article_count AS event_count
+    FROM syndication_revenue WHERE partner_name = 'Lumbrix, Daily' AND transaction_date {OPEN_DATES.dates}"""
+
 MAPPING_HISTORY = """
     WITH states AS (
         SELECT line_item_id, advertiser, CAST(NULL AS TIMESTAMP) AS valid_from FROM line_items_mapping

@@ -13,7 +13,6 @@ from adledger.operators.copies import first_arrivals
 from adledger.operators.mapping import merge_edits, validity_periods
 from adledger.operators.rollup import normalize_grain, sum_by_grain
 from adledger.periods import RETENTION_DAYS, first_retained_date
-from adledger.sources.frames import require_valid
 from adledger.sources.schemas import (
     AD_EVENTS,
     COUNT,
@@ -26,6 +25,7 @@ from adledger.sources.schemas import (
     required,
 )
 from adledger.sources.scratch import checkpointed
+from adledger.sources.sections import WHOLE, slots_on
 from adledger.sources.table import Table, distinct_dates
 from adledger.sources.warehouse import Warehouse
 
@@ -58,7 +58,7 @@ def purge_events(target: Warehouse, run_date: date, days: int = RETENTION_DAYS)
 def compact_ledger(target: Warehouse, run_date: date, days: int = RETENTION_DAYS) -> list[date]:
     """Fold hourly rows into daily ones on dates whose events are past retention, and return those dates.
 
-    Nothing can restate such dates any more, so their hours are no longer needed. Totals do not change.
+    Nothing can restate such dates any more, so they lose their hours and are sealed. Totals do not change.
     """
     ledger = target.open(LEDGER)
     is_hourly = F.col("rounded_hour").isNotNull()
@@ -68,11 +68,22 @@ def compact_ledger(target: Warehouse, run_date: date, days: int = RETENTION_DAYS
         stored = old.where(ledger.on_dates(dates))
         hourless = normalize_grain(stored.where(is_hourly)).withColumn("rounded_hour", F.lit(None).cast(INT))
         rows = stored.where(~is_hourly).unionByName(sum_by_grain(hourless))
-        ledger.rewrite(ledger.gathered(rows, dates), dates)
+        sealed = slots_on(dates, WHOLE)
+        ledger.rewrite(ledger.gathered(rows, sealed), sealed)
     log.info("compacted %d dates", len(dates))
     return dates
 
 
+def seal_ledger(target: Warehouse, before: date) -> list[date]:
+    """Store each earlier date as one section, in fewer and larger files, and return the dates. No row changes."""
+    ledger = target.open(LEDGER)
+    dates = sorted({day for day in ledger.partition_dates() if day < before} - ledger.sealed_dates())
+    if sealed := slots_on(dates, WHOLE):
+        ledger.rewrite(ledger.gathered(ledger.read(dates), sealed), sealed)
+    log.info("sealed %d dates", len(dates))
+    return dates
+
+
 def store_distinct_events(events: DataFrame, target: Warehouse) -> Table:
     """Store each event once, as it first arrived, with its number of `copies`."""
     return target.store(DISTINCT_EVENTS, first_arrivals(events))
@@ -82,8 +93,7 @@ def upsert_mapping(target: Warehouse, mapping_edits: DataFrame) -> DataFrame:
     """Merge edits into the stored mapping, and return the new mapping with each row's `merge_action`."""
     mapping = target.open(MAPPING)
     merged = checkpointed(merge_edits(mapping.read(), mapping_edits))
-    with mapping.rewriting(merged, dates=None) as staged:
-        require_valid([(MAPPING, staged)])
+    mapping.rewrite(merged, scope=None)
     return merged
 
 

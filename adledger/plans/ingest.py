@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.logic import is_not_true
 from adledger.functions.money import MONEY, money_sum
+from adledger.operators.joins import lookup
 from adledger.plans.hourly import FINISHED_RUNS, Run, RunReport, hourly_run
 from adledger.session import concurrently
 from adledger.sources import landing
 from adledger.sources.frames import union_all
 from adledger.sources.schemas import (
     COUNT,
-    FACT_TABLES,
     LANDING_RECORDS,
     LEDGER,
     MAPPING,
@@ -38,13 +38,21 @@ def with_record_id(spec: TableSpec) -> TableSpec:
 
 
 @contextmanager
-def checked_delivery(records: DataFrame, specs: Sequence[TableSpec] = SOURCE_TABLES) -> Iterator[DataFrame]:
-    """Every record judged against the tables. Payloads are parsed once, for all readers within the block."""
+def checked_delivery(
+    records: DataFrame, specs: Sequence[TableSpec] = SOURCE_TABLES, adding_to: Warehouse | None = None
+) -> Iterator[DataFrame]:
+    """Every record judged against the tables, and against the keys of the warehouse it is for `adding_to`.
+
+    Payloads are parsed once, for all readers within the block.
+    """
     keyed = [spec for spec in specs if spec.key]
     may_be_rejected = F.isnotnull("reason") | landing.is_feed_of(keyed)
     checked = landing.check_records(records, specs).withColumn("payload", F.when(may_be_rejected, F.col("payload")))
-    with sorted_into_files(checked, F.expr("if(reason IS NULL, feed, 'rejected')")) as stored:
-        yield reduce(landing.reject_repeated_keys, keyed, stored)
+    with sorted_into_files(checked, F.expr("if(reason IS NULL, feed, 'rejected')")) as judged:
+        for spec in keyed:
+            stored = adding_to and adding_to.open(with_record_id(spec)).read()
+            judged = landing.reject_repeated_keys(judged, spec, stored)
+        yield judged
 
 
 def _loads(checked: DataFrame, specs: Sequence[TableSpec]) -> list[tuple[TableSpec, DataFrame]]:
@@ -73,12 +81,13 @@ def fact_records(records: DataFrame) -> DataFrame:
     return records.where(is_not_true(landing.is_feed_of([MAPPING])))
 
 
-def append_records(records: DataFrame, target: Warehouse, specs: Sequence[TableSpec] = FACT_TABLES) -> None:
-    """Add a delivery to the fact tables and the quarantine. Records that are already stored are skipped.
+def append_records(records: DataFrame, target: Warehouse, specs: Sequence[TableSpec] = SOURCE_TABLES) -> None:
+    """Add a delivery to the source tables and the quarantine. Records that are already stored are skipped.
 
     That covers redeliveries and a load that stopped half-way alike, so it is always safe to load again.
+    Stored mapping rows never change: a record for a line item that is there already is quarantined.
     """
-    with checked_delivery(records, specs) as checked:
+    with checked_delivery(records, specs, adding_to=target) as checked:
         appends = [partial(_append_unseen, target.open(spec), rows) for spec, rows in _loads(checked, specs)]
         concurrently(target.spark, appends)
 
@@ -86,9 +95,8 @@ def append_records(records: DataFrame, target: Warehouse, specs: Sequence[TableS
 def _append_unseen(table: Table, rows: DataFrame) -> None:
     """A copy of a record falls on the same date as the record, so only those dates and ids are read."""
     if not table.is_new():
-        dates, lowest, highest = rows.agg(
-            F.collect_set(F.to_date(table.spec.dated_by)), F.min("record_id"), F.max("record_id")
-        ).first()
+        day = F.to_date(table.spec.dated_by or "received_at")
+        dates, lowest, highest = rows.agg(F.collect_set(day), F.min("record_id"), F.max("record_id")).first()
         if not dates:
             return
         seen = table.read(dates).select("record_id").where(F.col("record_id").between(lowest, highest))
@@ -117,9 +125,19 @@ def load_summary(target: Warehouse, specs: Sequence[TableSpec], by_received_date
     )
 
 
+def mapping_outcomes(target: Warehouse) -> DataFrame:
+    """Each delivered mapping record, as loaded or why not, with the advertiser now stored for its line item."""
+    mapping = target.read(with_record_id(MAPPING))
+    loaded = mapping.where("record_id IS NOT NULL").selectExpr("record_id", "line_item_id", "'loaded' AS outcome")
+    rejected = landing.parse_payloads(target.read(QUARANTINE).where(landing.is_feed_of([MAPPING])))
+    outcomes = loaded.union(rejected.selectExpr("record_id", "fields.line_item_id", "reason"))
+    stored = mapping.selectExpr("line_item_id", "advertiser AS stored_advertiser")
+    return lookup(outcomes, stored, MAPPING.key, scatter=["record_id"])
+
+
 def first_build(records: DataFrame, target: Warehouse, run: Run) -> RunReport:
     """Start a warehouse afresh from a raw delivery: load its sources, empty its ledger and make one run."""
     reload_sources(records, target)
     for spec in (LEDGER, FINISHED_RUNS):
         target.empty(spec)
-    return hourly_run(target, target, run)
+    return hourly_run(target, target, run, audited=True)

@@ -29,9 +29,9 @@ from adledger.functions.money import money_sum, revenue_at, sum_where
 from adledger.operators.feeds import external_inventory
 from adledger.operators.rollup import hourly_rollup, with_event_group
 from adledger.periods import DAY, HOUR, lookback, midnight
-from adledger.plans import corrections, export, hourly, housekeeping, ingest, rebuild
+from adledger.plans import aliases, corrections, export, hourly, housekeeping, ingest, rebuild
 from adledger.plans.catch_up import catch_up
-from adledger.plans.corrections import Delete, Update
+from adledger.plans.corrections import Delete, Sql, Update
 from adledger.plans.hourly import STEPS, Run
 from adledger.sources import landing, statements
 from adledger.sources.frames import small_frame, union_all
@@ -44,6 +44,7 @@ from adledger.sources.schemas import (
     MAPPING_EDITS,
     SOURCE_TABLES,
     SSP_REPORT,
+    SYNDICATION_REVENUE,
     TableSpec,
 )
 from adledger.sources.scratch import checkpointed
@@ -67,10 +68,10 @@ def _estimates(sources: Warehouse) -> DataFrame:
     return hourly_rollup(sources.read(AD_EVENTS), sources.read(MAPPING))
 
 
-def _holding(spec: TableSpec, rows: DataFrame, output: str | None) -> Warehouse:
-    """The output warehouse, with `rows` stored as the table's starting state."""
+def _holding(spec: TableSpec, rows: DataFrame, output: str | None, run_date: date = RUN_DATE) -> Warehouse:
+    """The output warehouse, with `rows` as the table's starting state. Dates before the lookback are sealed."""
     target = Warehouse.for_output(rows.sparkSession, output)
-    target.store(spec, rows)
+    target.open(spec).load(rows, sealed_before=lookback(run_date)[0])
     return target
 
 
@@ -79,22 +80,24 @@ def _with_copy(spark: SparkSession, folder: str, spec: TableSpec, output: str |
 
 
 def _run_on_history(spark: SparkSession, folder: str, run: Run, output: str | None) -> DataFrame:
-    target = _with_copy(spark, folder, LEDGER, output)
-    hourly.run_steps(Warehouse(spark, folder), target, run)
+    sources = Warehouse(spark, folder)
+    target = _holding(LEDGER, sources.read(LEDGER), output, run.run_date)
+    hourly.run_steps(sources, target, run)
     return target.read(LEDGER)
 
 
 def _run_on_estimates(spark: SparkSession, folder: str, run: Run, output: str | None) -> DataFrame:
     """Start from the estimates for the events received by the end of the run date."""
     sources = Warehouse(spark, folder)
-    target = _holding(LEDGER, _estimates(sources.as_of(midnight(run.run_date + DAY))), output)
+    target = _holding(LEDGER, _estimates(sources.as_of(midnight(run.run_date + DAY))), output, run.run_date)
     hourly.run_steps(sources, target, run)
     return target.read(LEDGER)
 
 
 def _as_run_finds_it(sources: Warehouse, run: Run, output: str | None) -> Warehouse:
     """Start from the stored history plus the estimates for the events received before the run."""
-    return _holding(LEDGER, sources.read(LEDGER).unionByName(_estimates(sources.as_of(run.started))), output)
+    rows = sources.read(LEDGER).unionByName(_estimates(sources.as_of(run.started)))
+    return _holding(LEDGER, rows, output, run.run_date)
 
 
 def events_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +132,7 @@ def ledger_run_audit(
     """Rows deleted, inserted and updated by each step of `ledger_hourly_run`, with control totals."""
     sources, run = Warehouse(spark, folder), Run(run_date, hour)
     target = _as_run_finds_it(sources, run, output)
-    audit = hourly.store_audit(target, hourly.hourly_run(sources, target, run))
+    audit = hourly.store_audit(target, hourly.hourly_run(sources, target, run, audited=True))
     return audit.drop("run_date", "run_hour", "run_id")
 
 
@@ -175,6 +178,14 @@ def partner_reconciliation(
     return _run_on_estimates(spark, folder, Run(run_date, RUN_HOUR, ["partner"]), output)
 
 
+def partner_alias_reconciliation(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """A ledger of estimates with all partner reports spread under their resolved names, and what that recovers."""
+    sources = Warehouse(spark, folder)
+    target = _holding(LEDGER, _estimates(sources), output)
+    aliases.reconcile_with_aliases(sources, target)
+    return aliases.with_recovery(sources, target)
+
+
 def ledger_catch_up(
     spark: SparkSession,
     folder: str,
@@ -185,7 +196,7 @@ def ledger_catch_up(
 ) -> DataFrame:
     """The ledger after an outage that began with the estimates known at the end of `last_run`'s hour."""
     sources = Warehouse(spark, folder)
-    target = _holding(LEDGER, _estimates(sources.as_of(last_run + HOUR)), output)
+    target = _holding(LEDGER, _estimates(sources.as_of(last_run + HOUR)), output, last_run.date())
     target.empty(hourly.FINISHED_RUNS)
     hourly.record_finished(target, [last_run])
     catch_up(sources, target, until)
@@ -315,6 +326,14 @@ def mapping_upsert(spark: SparkSession, folder: str, *, output: str | None = Non
     return housekeeping.upsert_mapping(target, Warehouse(spark, folder).read(MAPPING_EDITS))
 
 
+def mapping_append(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Each delivered line item as loaded into the edited mapping, or else with the reason for its quarantine."""
+    sources, target = Warehouse(spark, folder), _with_copy(spark, folder, MAPPING, output)
+    housekeeping.upsert_mapping(target, sources.read(MAPPING_EDITS))
+    ingest.append_records(sources.read(LANDING_RECORDS).where(landing.is_feed_of([MAPPING])), target, [MAPPING])
+    return ingest.mapping_outcomes(target)
+
+
 def mapping_history(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """The periods in which each line item belonged to each of its advertisers."""
     mapping, edits = read_tables(spark, folder, MAPPING, MAPPING_EDITS)
@@ -363,6 +382,28 @@ def ledger_bound_statements(
         statements.query(spark, "DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
+def ledger_bound_writes(
+    spark: SparkSession,
+    folder: str,
+    *,
+    portal: str = "Lumbrix, Daily",
+    new_name: str = 'Lumbrix\'s; --:portal "2"',
+    from_date: date = FIRST_OPEN_DATE,
+    to_date: date = LAST_OPEN_DATE,
+    output: str | None = None,
+) -> DataFrame:
+    """The stored ledger after an update, a delete and an insert rename a portal and reload its payments."""
+    target = _with_copy(spark, folder, LEDGER, output)
+    bound = {"portal": portal, "new_name": new_name, "from_date": from_date, "to_date": to_date}
+    renamed = Update("event = 'syndication' AND advertiser = :portal", {"advertiser": Sql(":new_name")}, bound)
+    stale = "event = 'syndication' AND advertiser = :new_name AND event_date BETWEEN :from_date AND :to_date"
+    for correction in (renamed, Delete(stale, bound)):
+        corrections.correct_rows(target, [correction])
+    Warehouse(spark, folder).register_views([SYNDICATION_REVENUE])
+    statements.execute_file(spark, SAVED_SQL / "insert_portal_payments.sql", bound, table=target.open(LEDGER))
+    return target.read(LEDGER)
+
+
 def table_write_modes(
     spark: SparkSession, folder: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.feeds import DAILY_FEEDS
-from adledger.operators.gam import Pricing
+from adledger.operators.gam import MatchWindow, Pricing
 from adledger.operators.reconcile import reconciled_rollup
-from adledger.periods import DAY, date_range, lookback
+from adledger.periods import DAY, date_range, dates_around, lookback
 from adledger.plans.hourly import require_valid_sources
 from adledger.sources.frames import union_all
 from adledger.sources.schemas import (
@@ -33,10 +33,11 @@ def build_dates(
     dates: Collection[date],
     transfer_dates: Collection[date] | None = None,
     pricing: Pricing = "sum",
+    window: MatchWindow | None = None,
 ) -> DataFrame:
     """All ledger rows of these dates, reconciled, each with its `revenue_status`.
 
-    Events match transfer rows of `transfer_dates`, by default the same dates.
+    Events match transfer rows of `transfer_dates`, by default the same dates, as far as a `window` allows.
     """
     hourly = reconciled_rollup(
         sources.read(AD_EVENTS, dates),
@@ -44,11 +45,18 @@ def build_dates(
         sources.read(GAM_TRANSFER, transfer_dates or dates),
         sources.read(PARTNER_REPORTS, dates),
         pricing,
+        window,
     )
     daily = union_all(feed.ledger_rows(sources.read(feed.source, dates)) for feed in DAILY_FEEDS)
     return hourly.unionByName(daily.withColumn("revenue_status", F.lit("actual")))
 
 
+def build_as_of_run(sources: Warehouse, dates: Collection[date], run_date: date) -> DataFrame:
+    """`build_dates` with each date matched as the runs up to `run_date` match it, whichever others are built."""
+    window = MatchWindow(last_run=run_date)
+    return build_dates(sources, dates, dates_around(dates, window.days), window=window)
+
+
 def backfill(sources: Warehouse, target: Warehouse, first: date, last: date, pricing: Pricing = "sum") -> None:
     """Replace a range of ledger dates, which picks up late events and drops stale rows.
 

@@ -41,7 +41,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
         transform(map_entries(fields), entry -> (entry.key AS field_name, true AS seen, entry.value AS value)),
         transform(map({declared_names})[feed], name -> (name AS field_name, false AS seen, '' AS value))))"""
     known = landing.first_deliveries(records.where(landing.is_feed_of(SOURCE_TABLES)))
-    parsed = landing.parse_payloads(known, "map<string,string>")
+    parsed = landing.parse_payloads(known)
     counts = checkpointed(
         parsed.selectExpr("feed", sightings)
         .groupBy("feed", "field_name")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from adledger.plans.duckdb_sql import (
+    ALWAYS,
     BLANKS_AS_NULL,
     DOCUMENTS,
     EXTERNAL,
@@ -271,6 +272,17 @@ LEDGER_REPEATED_GRAIN = f"""
           FROM (SELECT *, row({GRAIN}) AS stored_form FROM ledger_history WHERE rounded_hour IS NOT NULL))
     GROUP BY {GRAIN} HAVING count(*) > 1"""
 
+_IN_LAST_LOOKBACK = """
+    CASE WHEN e.event_date < DATE '2024-01-12' THEN day BETWEEN e.event_date AND e.event_date + 3
+         WHEN e.event_date > DATE '2024-01-15' THEN day BETWEEN e.event_date - 3 AND e.event_date
+         ELSE day BETWEEN DATE '2024-01-12' AND DATE '2024-01-15' END"""
+_REBUILT = ledger_after(
+    rollup(OPEN_DATES.timed),
+    OPEN_DATES.ssp,
+    OPEN_DATES.syndication,
+    lambda ledger: ALWAYS.gam(ledger, near=_IN_LAST_LOOKBACK),
+    OPEN_DATES.partner,
+)
 LEDGER_SOURCE_TIE_OUT = f"""
     SELECT event_date,
            CASE WHEN event = 'ssp_external' THEN 'ssp' WHEN event = 'syndication' THEN event
@@ -282,7 +294,7 @@ LEDGER_SOURCE_TIE_OUT = f"""
            {money("rebuilt_revenue - stored_revenue")} AS missing_revenue,
            stored_count = rebuilt_count AND stored_revenue = rebuilt_revenue AS ties_out
     FROM (SELECT *, true AS kept FROM ledger_history WHERE event_date {OPEN_DATES.dates}
-          UNION ALL SELECT *, false FROM ({ledger_after(rollup(OPEN_DATES.timed), *OPEN_DATES.steps)}))
+          UNION ALL SELECT *, false FROM ({_REBUILT}))
     GROUP BY 1, 2"""
 
 CELL = "report_date, partner_name, property_code, geo"

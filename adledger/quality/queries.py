@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.defaults import FIRST_OPEN_DATE, LAST_OPEN_DATE
+from adledger.defaults import FIRST_OPEN_DATE, LAST_OPEN_DATE, RUN_DATE
 from adledger.periods import date_range
-from adledger.plans.rebuild import build_dates
+from adledger.plans.rebuild import build_as_of_run
 from adledger.quality import constraints, events, feeds, gam, ledger, names, partners, ssp
 from adledger.sources.schemas import (
     AD_EVENTS,
@@ -147,8 +147,16 @@ def ledger_repeated_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_source_tie_out(
-    spark: SparkSession, folder: str, *, first: date = FIRST_OPEN_DATE, last: date = LAST_OPEN_DATE
+    spark: SparkSession,
+    folder: str,
+    *,
+    first: date = FIRST_OPEN_DATE,
+    last: date = LAST_OPEN_DATE,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """The stored ledger's totals against what the sources give now, showing which dates need a backfill."""
+    """The stored ledger's totals against what the sources give now, showing which dates need a backfill.
+
+    `run_date` is that of the latest run. It alone decides which transfer dates a date's GAM events may match.
+    """
     tables, dates = Warehouse(spark, folder), date_range(first, last)
-    return ledger.tie_out(tables.read(LEDGER, dates), build_dates(tables, dates))
+    return ledger.tie_out(tables.read(LEDGER, dates), build_as_of_run(tables, dates, run_date))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from adledger.plans.duckdb_sql import (
+    ALWAYS,
+    EVENT_GRAIN,
     EXTERNAL,
     GRAIN,
     GRAIN_NAMES,
@@ -12,6 +14,7 @@ from adledger.plans.duckdb_sql import (
     Period,
     dollars,
     earned,
+    grained_events,
     ledger_after,
     money,
     nanos,
@@ -284,3 +287,42 @@ CPM_PERCENTILES = f"""
            count(*) AS impressions,
            {", ".join(f"list(cpm ORDER BY cpm)[(count(*) * {p} + 99) // 100] AS p{p}" for p in (10, 50, 90, 99))}
     FROM ad_events WHERE event = 'served' GROUP BY 1, 2, 3"""
+
+_UNMATCHED = """NOT EXISTS (
+    SELECT 1 FROM gam_data_transfer WHERE lower(session_id) = lower(e.sessionid) AND line_item_id = e.item)"""
+PAYER_RECEIVABLES = f"""
+    {stages(rollup(), *ALWAYS.steps)},
+    debts AS (
+        SELECT l.event_date, revenue,
+               CASE WHEN l.rounded_hour IS NOT NULL THEN payer
+                    WHEN l.event = 'syndication' THEN l.advertiser ELSE 'HouseSSP' END AS debtor,
+               CASE WHEN l.rounded_hour IS NULL OR l.network = 'HouseSSP' OR note = 'shared' THEN 0
+                    WHEN l.network = 'GAM' THEN unmatched ELSE revenue END AS estimated
+        FROM result l LEFT JOIN (
+            SELECT {GRAIN}, max(paying_entity) AS payer, {earned("cpm", "lacks_actual")} AS unmatched
+            FROM (SELECT *, {_UNMATCHED} AS lacks_actual FROM ({grained_events()}) e) GROUP BY {GRAIN}) g
+        ON {" AND ".join(f"l.{name} IS NOT DISTINCT FROM g.{name}" for name in GRAIN_NAMES)})
+    SELECT {MONTH} AS month_start, nullif(debtor, '') AS payer, {money("sum(revenue)")} AS amount_due,
+           {money("sum(revenue - estimated)")} AS confirmed_amount, {money("sum(estimated)")} AS estimated_amount
+    FROM debts GROUP BY 1, 2"""
+
+EVENT_REVENUE_ATTRIBUTION = f"""
+    WITH sent AS (SELECT * FROM ad_events),
+    credited AS (
+        WITH ad_events AS (SELECT *, sent AS as_sent FROM sent)
+        SELECT *, if({PARTNER_IMPRESSION}, max(paying_entity) OVER (PARTITION BY {EVENT_GRAIN}), NULL) AS payer
+        FROM ({grained_events()})),
+    priced AS (
+        SELECT as_sent, count(*) OVER (PARTITION BY event_date, payer, organization_id, lower(country)) AS sharing,
+               (SELECT sum(revenue_usd) FROM demand_partner_reports
+                WHERE report_date = event_date AND partner_name = payer AND property_code = organization_id
+                  AND lower(geo) = lower(country)) AS reported,
+               (SELECT sum(cpm_usd) FROM gam_data_transfer t
+                WHERE network = 'GAM' AND lower(session_id) = lower(sessionid) AND line_item_id = item
+                  AND CAST(t.event_ts AS DATE) BETWEEN event_date AND event_date + 3) AS paid
+        FROM credited)
+    SELECT * EXCLUDE (received_at, sharing, reported, paid),
+           coalesce({share("reported", "1", "sharing")}, {money("coalesce(paid, cpm) * 0.001")}) AS revenue,
+           CASE WHEN paid IS NOT NULL THEN 'gam_actual' WHEN reported IS NOT NULL THEN 'partner_report'
+                WHEN network = 'HouseSSP' THEN 'ssp_actual' ELSE 'estimate' END AS revenue_source
+    FROM (SELECT unnest(as_sent), sharing, reported, paid FROM priced)"""

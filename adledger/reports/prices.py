@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.events import event_date, is_served
+from adledger.functions.money import PRICE
 from adledger.functions.text import without_blanks
 from adledger.operators.ordered import Fold, running
 from adledger.sources.scratch import checkpointed
 
-# An approximate quantile is off by at most one part in this many of the group's impressions.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size is off by under 0.04% of the group's impressions in 99 cases of 100.
+SKETCH_SIZE = 8192
 
 
 def exact_percentiles(events: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
@@ -33,13 +34,14 @@ def exact_percentiles(events: DataFrame, percents: Sequence[int] = (10, 50, 90,
 
 
 def approximate_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Daily price quantiles per network and format in one pass, shuffling only sketches."""
-    quantiles = F.percentile_approx("cpm", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
-        events.where(is_served())
-        .groupBy(event_date(), *without_blanks("network", "media_type"))
-        .agg(
-            F.count("*").alias("impressions"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-        )
+    """Daily price quantiles per network and format in one pass, shuffling only sketches.
+
+    The sketch holds prices as whole millionths, so each quantile is exactly a price that occurs.
+    """
+    sketch = F.expr(f"kll_sketch_agg_bigint(bigint(cpm * 1000000), {SKETCH_SIZE}) AS sketch")
+    groups = events.where(is_served()).groupBy(event_date(), *without_blanks("network", "media_type"))
+    quantiles = (
+        f"CAST(kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) * 0.000001BD AS {PRICE}) AS p{percent}"
+        for percent in percents
     )
+    return groups.agg(F.count("*").alias("impressions"), sketch).selectExpr("* EXCEPT (sketch)", *quantiles)

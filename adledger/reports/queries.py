@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from adledger.defaults import FIRST_OPEN_DATE, LAST_CLOSED_DATE, LAST_OPEN_DATE, MORNING_DEADLINE
 from adledger.operators import mapping, matching, spreading
 from adledger.periods import DAY, date_range
-from adledger.reports import advertisers, audience, prices, reach, restatements, revenue, root_cause, series
+from adledger.reports import (
+    advertisers,
+    attribution,
+    audience,
+    prices,
+    reach,
+    restatements,
+    revenue,
+    root_cause,
+    series,
+)
 from adledger.sources.schemas import (
     AD_EVENTS,
     COUNTRY_SPELLINGS,
@@ -38,6 +48,17 @@ def ledger_restatement_diff(
     return restatements.late_changes(Warehouse(spark, folder), dates, deadline - DAY, deadline)
 
 
+def payer_receivables(spark: SparkSession, folder: str) -> DataFrame:
+    """What each paying entity owes per month, and how much of that still rests on estimates."""
+    return attribution.receivables(Warehouse(spark, folder))
+
+
+def event_revenue_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every single event with its reconciled revenue, to trace a ledger figure or cut it by page or session."""
+    events, transfer, reports = read_tables(spark, folder, AD_EVENTS, GAM_TRANSFER, PARTNER_REPORTS)
+    return attribution.attribute_to_events(events.drop("received_at"), transfer, reports)
+
+
 def gam_mean_price_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """GAM revenue with each impression at the mean actual of its key, so that repeats cannot multiply it."""
     return matching.mean_price_rollup(*read_tables(spark, folder, AD_EVENTS, GAM_TRANSFER))

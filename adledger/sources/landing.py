@@ -7,7 +7,7 @@ A bad record never raises an error. It gets the first `reason` that applies:
     missing_required  a required column is null, or absent and without a default
     bad_time          a date or time is not a real one in the expected form
     bad_number        a count, price or amount is not a number that fits its type
-    duplicate_key     a valid record with a lower id has the same key
+    duplicate_key     the stored table, or a valid record with a lower id, has the same key
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ NUMBER_FORM = "[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]{1,3})?"
 FAULT_BY_TYPE = {DATE: "bad_time", TIME: "bad_time", COUNT: "bad_number", CPM: "bad_number", USD: "bad_number"}
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "end_of_record"
+TEXT_MAP = "map<string,string>"
+
+# In valid JSON: a number with an exponent or more digits than a double keeps, and all up to the next bare number.
+LONG_NUMBER = r":\s*-?([0-9.]+[eE]|[0-9.]{16})"
+UP_TO_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def payload_fields(spec: TableSpec) -> list[StructField]:
@@ -42,33 +47,43 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"])
 
 
-def parse_payloads(records: DataFrame, shape: str) -> DataFrame:
-    """Add `fields`: the payload as the SQL type `shape`, or null unless it is exactly one JSON object.
+def parse_payloads(records: DataFrame) -> DataFrame:
+    """Add `fields`: the payload as a map of texts, or null unless it is exactly one JSON object.
 
-    `shape` is a map of strings, or a struct with a string `END_MARK`. Spark's parser stops after one value,
-    so the payload is put in an array, whose last element then shows that nothing else followed it.
+    Of a key that repeats, the last value counts. Spark's parser stops after one value, so the payload is put in
+    an array, whose last element then shows that nothing else followed it. That parser also passes over a value
+    that it cannot read, which the listing of the keys does not.
     """
     wrapped = F.expr(f"""concat('[', payload, ',{{"{END_MARK}":', record_id, '}}]')""")
-    parsed = records.withColumn("parts", F.from_json(wrapped, f"array<{shape}>", STRICT_JSON))
-    whole = f"size(parts) = 2 AND get(parts, 1).{END_MARK} = string(record_id)"
-    return parsed.selectExpr(*records.columns, f"if({whole}, get(parts, 0), NULL) AS fields")
+    parts = F.from_json(wrapped, f"array<{TEXT_MAP}>", STRICT_JSON)
+    parsed = records.withColumns({"parts": parts, "keys": F.json_object_keys("payload")})
+    whole = F.expr(f"keys IS NOT NULL AND size(parts) = 2 AND get(parts, 1).{END_MARK} = string(record_id)")
+
+    # A bare number passes through a double. Where that could lose digits, it is read again in quotes.
+    first = F.get("parts", 0)
+    requoted = F.from_json(F.regexp_replace("payload", UP_TO_BARE_NUMBER, '$1"$2"'), TEXT_MAP)
+    exact = F.zip_with(
+        F.map_entries(first),
+        F.map_values(requoted),
+        lambda entry, digits: F.when(entry["value"].rlike(r"^[\[{]"), entry).otherwise(entry.withField("value", digits)),
+    )
+    entries = F.when(F.col("payload").rlike(LONG_NUMBER), exact).otherwise(F.map_entries(first))
+    listed = parsed.select(*records.columns, "keys", F.when(whole, entries).alias("entries"))
+    last_of_each = "filter(entries, (entry, index) -> NOT array_contains(slice(keys, index + 2, size(keys)), entry.key))"
+    distinct = f"if(size(array_distinct(keys)) = size(keys), entries, {last_of_each})"
+    return listed.selectExpr(*records.columns, f"map_from_entries({distinct}) AS fields")
 
 
 def _with_declared_fields(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Parse numbers as variants, which keep every digit and tell a JSON null from an absent field."""
-    kinds = {
-        field.name: "variant" if defaults_to_zero(field) else "string"
-        for spec in specs
-        for field in payload_fields(spec)
-    }
-    members = ", ".join(f"{name}: {kind}" for name, kind in {**kinds, END_MARK: "string"}.items())
-    as_text = {
-        "string": "fields.{0} AS {0}",
-        "variant": "if(fields.{0} IS NULL, '0', try_variant_get(fields.{0}, '$', 'string')) AS {0}",
-    }
-    texts = ", ".join(as_text[kind].format(name) for name, kind in kinds.items())
-    parsed = parse_payloads(records, f"struct<{members}>")
-    return parsed.withColumn("fields", F.expr(f"if(fields IS NULL, NULL, struct({texts}))"))
+    """`fields` as a struct of texts. A number is '0' only if the payload lacks its key."""
+
+    def text(field: StructField) -> str:
+        value = f"fields['{field.name}']"
+        return f"if(map_contains_key(fields, '{field.name}'), {value}, '0')" if defaults_to_zero(field) else value
+
+    texts = {field.name: text(field) for spec in specs for field in payload_fields(spec)}
+    members = ", ".join(f"{value} AS {name}" for name, value in texts.items())
+    return parse_payloads(records).withColumn("fields", F.expr(f"if(fields IS NULL, NULL, struct({members}))"))
 
 
 def _typed(text: str, kind: DataType) -> str:
@@ -105,18 +120,23 @@ def check_records(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     return parsed.withColumn("reason", F.expr(f"CASE feed {cases} ELSE 'unknown_feed' END"))
 
 
-def reject_repeated_keys(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """Of the valid records of a table that share a key, reject all but the one with the lowest id."""
+def reject_repeated_keys(checked: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
+    """Of the valid records of a table that share a key, reject all but the one that holds it.
+
+    A row of the `stored` table, with the `record_id` that it came from if any, holds its key. Otherwise the
+    record with the lowest id does.
+    """
     contends = f"feed <=> '{spec.name}' AND reason IS NULL"
     key = {name: f"fields.{name}" for name in spec.key}
     contenders = checked.where(contends)
-    firsts = contenders.groupBy(*(F.expr(f"{value} AS {name}") for name, value in key.items())).agg(
-        F.min("record_id").alias("first_id")
-    )
-    judged = lookup(contenders, firsts, key).withColumn(
-        "reason", F.expr("if(record_id > first_id, 'duplicate_key', NULL)")
+    claims = contenders.selectExpr(*(f"{value} AS {name}" for name, value in key.items()), "1 AS turn", "record_id")
+    if stored is not None:
+        claims = claims.unionByName(stored.selectExpr(*spec.key, "0 AS turn", "record_id"))
+    holders = claims.groupBy(*spec.key).agg(F.expr("min(struct(turn, record_id)).record_id AS holder"))
+    judged = lookup(contenders, holders, key).withColumn(
+        "reason", F.expr("if(record_id <=> holder, NULL, 'duplicate_key')")
     )
-    return checked.where(f"NOT ({contends})").unionByName(judged.drop("first_id"))
+    return checked.where(f"NOT ({contends})").unionByName(judged.drop("holder"))
 
 
 def accepted_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:

@@ -35,6 +35,7 @@ def write_result(warehouse: Warehouse, name: str, rows: DataFrame, mode: WriteMo
 
     A source table or the ledger keeps its declared schema and layout; any other table takes the frame's.
     On an existing table `append` adds the rows, `replace` leaves only them and `fail` raises an error.
+    A write that would repeat a key is refused, and changes nothing.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
@@ -50,7 +51,7 @@ def write_result(warehouse: Warehouse, name: str, rows: DataFrame, mode: WriteMo
 
     table.create()
     if existed and mode == "replace":
-        table.rewrite(table.gathered(rows), dates=None)
+        table.rewrite(table.gathered(rows), scope=None)
         return table
     if not (name in declared or table.is_new()):
         stored = warehouse.spark.read.option("recursiveFileLookup", True).parquet(table.path)

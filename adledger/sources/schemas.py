@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from adledger.sources.sections import LEDGER_SECTION, SECTION
+
 TEXT = StringType()
 DATE = DateType()
 TIME = TimestampNTZType()
@@ -41,6 +43,7 @@ class TableSpec:
 
     Attributes:
         dated_by: the date or time column whose date partitions the stored table.
+        section: SQL for the section of its date in which a row is stored, if dates are cut up.
         key: columns whose values must not repeat.
         amount: the price or money column that control totals add up.
         sorted_by: the order of rows in a file, which lets scans skip data on these columns.
@@ -49,6 +52,7 @@ class TableSpec:
     name: str
     fields: tuple[StructField, ...]
     dated_by: str | None = None
+    section: str | None = None
     key: tuple[str, ...] = ()
     amount: str | None = None
     sorted_by: tuple[str, ...] = ()
@@ -75,12 +79,12 @@ class TableSpec:
     @property
     def partitions(self) -> list[str]:
         by_date = [self.date_partition] if self.dated_by else []
-        return by_date + ([BATCH_ID] if BATCH_ID in self.columns else [])
+        return by_date + ([SECTION] if self.section else []) + ([BATCH_ID] if BATCH_ID in self.columns else [])
 
     @property
     def stored_schema(self) -> StructType:
         """The schema as Spark finds it on disk, partition columns last. A stream must be told it up front."""
-        by_name = {field.name: field for field in self.fields}
+        by_name = {field.name: field for field in (*self.fields, optional(SECTION))}
         in_files = [field for field in self.fields if field.name not in self.partitions]
         return StructType(in_files + [by_name.get(name, optional(name, DATE)) for name in self.partitions])
 
@@ -229,6 +233,7 @@ LEDGER = TableSpec(
         required("event_count", COUNT),
     ),
     dated_by="event_date",
+    section=LEDGER_SECTION,
     amount="revenue",
 )
 

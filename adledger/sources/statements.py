@@ -6,17 +6,30 @@ Spark binds the values itself, so a value is only ever data. `Warehouse.register
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
 from os import PathLike
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adledger.sources.files import Files
+from adledger.sources.frames import conform, quoted, require_valid
+from adledger.sources.scratch import checkpointed
+from adledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 Values = Mapping[str, object]
 
+# What comes before the query in an insert, after any comments.
+INSERT_HEAD = re.compile(
+    r"(?:\s|--[^\n]*|/\*.*?\*/)*+INSERT\s+INTO\s+(?:TABLE\s+)?`?(?P<table>\w+)`?\s*"
+    r"(?:\((?P<columns>\s*`?\w+`?\s*(?:,\s*`?\w+`?\s*)*)\))?",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 def read_sql(spark: SparkSession, path: str | PathLike) -> str:
     """The text of a SQL file, local or at a URI. A missing file raises `FileNotFoundError`."""
@@ -35,22 +48,57 @@ def query_file(spark: SparkSession, path: str | PathLike, values: Values | None
     return query(spark, read_sql(spark, path), values)
 
 
-def execute(spark: SparkSession, sql: str, values: Values | None = None, *, table: str) -> int:
-    """Run a CREATE, INSERT or other statement, and return the number of rows that `table` gained.
+def with_expressions(rows: DataFrame, expressions: Mapping[str, str], values: Values | None = None) -> DataFrame:
+    """Add a column for each SQL expression, with its markers bound. Spark binds values only in whole statements."""
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    added = ", ".join(f"({text}\n) AS {quoted(name)}" for name, text in expressions.items())
+    rows.createTempView(view)
+    try:
+        return query(spark, f"SELECT *, {added} FROM {view}", values)
+    finally:
+        spark.catalog.dropTempView(view)
 
-    Spark does not report what a statement wrote, so the table is counted before and after, which on
-    Parquet reads no column data.
-    """
 
-    def row_count() -> int:
-        return spark.table(table).count() if spark.catalog.tableExists(table) else 0
+def execute(spark: SparkSession, sql: str, values: Values | None = None, *, table: str | Table) -> int:
+    """Run a CREATE, INSERT or other statement, and return the number of rows that it wrote to `table`.
 
-    before = row_count()
-    query(spark, sql, values)
-    gained = row_count() - before
-    log.info("statement on %s: %d rows affected", table, gained)
-    return gained
+    That is the name of a table in Spark's catalog, or an open table of a warehouse. The latter takes
+    `INSERT INTO name [(columns)] query`, keeps its layout, and stays as it was if a row breaks a constraint.
+    """
+    if isinstance(table, Table):
+        name, written = table.spec.name, _insert(table, sql, values)
+    else:
+        name, written = table, _run_in_catalog(spark, sql, values, table)
+    log.info("statement on %s: %d rows affected", name, written)
+    return written
 
 
-def execute_file(spark: SparkSession, path: str | PathLike, values: Values | None = None, *, table: str) -> int:
+def execute_file(spark: SparkSession, path: str | PathLike, values: Values | None = None, *, table: str | Table) -> int:
     return execute(spark, read_sql(spark, path), values, table=table)
+
+
+def _run_in_catalog(spark: SparkSession, sql: str, values: Values | None, table: str) -> int:
+    """Spark does not report what a statement wrote, so the rows of the table's new files are counted."""
+
+    def file_names() -> set[str]:
+        paths = spark.table(table).inputFiles() if spark.catalog.tableExists(table) else []
+        return {path.rsplit("/", 1)[1] for path in paths}
+
+    before = file_names()
+    query(spark, sql, values)
+    new = file_names() - before
+    return spark.table(table).where(F.col("_metadata.file_name").isin(new)).count() if new else 0
+
+
+def _insert(table: Table, sql: str, values: Values | None) -> int:
+    """Spark knows the table only as a view, so it runs the statement's query and the table appends the rows."""
+    spec, head = table.spec, INSERT_HEAD.match(sql)
+    if not head or head["table"].lower() != spec.name:
+        raise ValueError(f"expected INSERT INTO {spec.name} [(columns)] followed by a query")
+    names = re.findall(r"\w+", head["columns"].lower()) if head["columns"] else spec.columns
+    if unknown := sorted(set(names) - set(spec.columns)):
+        raise ValueError(f"cannot insert into unknown columns: {', '.join(unknown)}")
+    rows = checkpointed(conform(query(table.spark, sql[head.end() :], values).toDF(*names), spec))
+    require_valid([(spec, rows)])
+    table.append(rows)
+    return rows.count()

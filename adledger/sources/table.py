@@ -1,6 +1,6 @@
-"""A typed Parquet table, partitioned by date.
+"""A typed Parquet table, partitioned by date and, where changes are finer, by section (see `sections`).
 
-Parquet has no UPDATE or DELETE, so a change overwrites the dates it touches and no others. When the new
+Parquet has no UPDATE or DELETE, so a change overwrites the partitions it touches and no others. When the new
 rows are computed from the old ones they follow write-audit-publish: they are first written beside the
 table, so that a run that stops half-way through the overwrite can be finished by the next one. A table
 has one writer at a time.
@@ -8,10 +8,14 @@ has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
-from collections.abc import Collection, Iterator
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from urllib.parse import quote
@@ -23,8 +27,9 @@ from pyspark.sql import functions as F
 from adledger.functions.times import on_dates
 from adledger.session import concurrently
 from adledger.sources.files import Files
-from adledger.sources.frames import conform, empty_frame, quoted, refusing_nulls
+from adledger.sources.frames import conform, empty_frame, quoted, refusing_nulls, require_valid
 from adledger.sources.schemas import BATCH_ID, TableSpec
+from adledger.sources.sections import SECTION, WHOLE, Scope, Slot, closed_dates, dates_of, slots_on
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +37,13 @@ log = logging.getLogger(__name__)
 VISIBLE = "[^_.]*"
 STAGED = "_staged"
 APPLIED = "_applied"
+PURGED = "_purged_before"
 APPROVED = "approved.json"
 PUBLISHED = "published.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Each task writes a file for each date it holds. Up to this many dates, those files are still large enough.
-FEW_DATES = 4
+# Each task writes a file for each partition it holds. Up to this many partitions, those files are still large enough.
+FEW_PARTITIONS = 4
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
@@ -45,8 +51,13 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     return sorted(day for (day,) in rows.select(F.to_date(column)).dropna().distinct().collect())
 
 
-def _date_of(partition_folder: str) -> date:
-    return date.fromisoformat(partition_folder.rsplit("=", 1)[1])
+def _any_of(names: Iterable[object]) -> str:
+    return "{" + ",".join(map(str, names)) + "}"
+
+
+def _is_in(value: str, choices: Iterable[object]) -> str:
+    listed = ", ".join(f"'{choice}'" for choice in choices)
+    return f"string({value}) IN ({listed})" if listed else "false"
 
 
 class Table:
@@ -70,19 +81,18 @@ class Table:
         """Whether no row has been stored since the table was created or emptied."""
         return not self._files.first_match(f"{self.path}/{VISIBLE}")
 
-    def read(self, dates: Collection[date] | None = None, *, undated: bool = False) -> DataFrame:
-        """The rows of the given dates, or all rows. Partitions of other dates are not even listed.
+    def read(self, scope: Scope | None = None, *, undated: bool = False) -> DataFrame:
+        """The rows of the given dates and slots, or all rows. Other partitions are not even listed.
 
         With `undated`, rows that lack a date come too, so that a check can find them. A table that is not
-        kept by date is always read whole.
+        kept by date is always read whole, and so is a date that is not kept by section.
         """
         reader = self.spark.read.schema(self.spec.schema)
-        if dates is None or self.spec.dated_by is None:
+        if scope is None or self.spec.dated_by is None:
             return self._declared_columns(reader.parquet(self.path))
-        if not self._is_partitioned():
-            return self.read().where(self.on_dates(dates, undated=undated))
-        names = [*map(str, sorted(set(dates))), *([NULL_PARTITION] if undated else [])]
-        folders = list(self._files.matches(self._partition("{" + ",".join(names) + "}")))
+        if not self._is_laid_out():
+            return self.read().where(self.on_dates(dates_of(scope), undated=undated))
+        folders = [*self._folders(scope), *(self._files.matches(self._partition(NULL_PARTITION)) if undated else [])]
         if not folders:
             return empty_frame(self.spark, self.spec)
         return self._declared_columns(reader.option("basePath", self.path).parquet(*folders))
@@ -104,103 +114,157 @@ class Table:
             condition = on_dates(F.col(name), dates)
         return condition | F.isnull(name) if undated else condition
 
+    def within(self, scope: Scope) -> Column:
+        """The condition that a row of this table's shape belongs to what `read` gives for the scope."""
+        whole_dates, slots = self._resolved(scope)
+        slot = f"concat(to_date({self.spec.dated_by}), {self.spec.section})"
+        return self.on_dates(whole_dates) | F.expr(_is_in(slot, (f"{day}{section}" for day, section in slots)))
+
+    def slots_of(self, rows: DataFrame) -> list[Slot]:
+        """The slots that rows of this table's shape go to. A date that is new but already closed will be sealed."""
+        counted = rows.groupBy(F.to_date(self.spec.dated_by), F.expr(self.spec.section)).count().collect()
+        sizes = {Slot(day, section): size for day, section, size in counted if day is not None}
+        sealed = self.sealed_dates(sizes) | (closed_dates(sizes) - set(self.partition_dates()))
+        return sorted({Slot(day, WHOLE if day in sealed else section) for day, section in sizes})
+
+    def has_rows(self, scope: Scope) -> bool:
+        """Whether the scope has any file."""
+        return any(map(self._first_file, self._folders(scope)))
+
     def partition_dates(self) -> list[date]:
         """The dates that have a partition, found without reading any rows."""
-        return sorted(map(_date_of, self._files.matches(self._partition("[0-9]*"))))
+        return sorted(map(self._date_of, self._files.matches(self._partition("[0-9]*"))))
+
+    def sealed_dates(self, scope: Scope | None = None) -> set[date]:
+        """The dates, of the scope or the table, that are stored as one section."""
+        pattern = self._partition("[0-9]*" if scope is None else _any_of(dates_of(scope)))
+        return set(map(self._date_of, self._files.matches(f"{pattern}/{SECTION}={WHOLE}")))
 
     def was_cleared(self, day: date) -> bool:
         """Whether the date once had rows and they have all been removed."""
-        return self._files.exists(self._partition(day)) and not self._first_file(day)
+        return self._files.exists(self._partition(day)) and not self._first_file(self._partition(day))
+
+    def versions(self) -> dict[date | None, str]:
+        """For each date with files, a digest that changes whenever they do. Files of no date come under None."""
+        files = defaultdict(list)
+        for path in self.read().inputFiles():
+            files[self._date_of(path)].append(path)
+        return {day: hashlib.sha256(" ".join(sorted(paths)).encode()).hexdigest() for day, paths in files.items()}
 
     # Writing rows that do not come from this table
 
     def create(self) -> None:
         """Create the table unless it exists. An empty folder reads as no rows of the declared types."""
         self._files.make_folder(self.path)
-        is_flat = self._files.is_file(self.path) or not (self.is_new() or self._is_partitioned())
-        if self.spec.dated_by and is_flat:
-            raise ValueError(f"{self.path} is not stored by date; load it into a warehouse to change it")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be."""
+        if self.spec.dated_by and (self._files.is_file(self.path) or not (self.is_new() or self._is_laid_out())):
+            layout = "date and section" if self.spec.section else "date"
+            raise ValueError(f"{self.path} is not stored by {layout}; load it into a warehouse to change it")
+
+    def load(self, rows: DataFrame, sealed_before: date | None = None) -> None:
+        """Make `rows` the content of the whole table, with the dates before `sealed_before` sealed."""
+        self._require_unique_keys(rows)
+        section = self._section(f"to_date({self.spec.dated_by}) < DATE '{sealed_before or date.min}'")
+        self._overwrite(self._rebalanced(rows, section), section, "static")
+
+    def append(self, rows: DataFrame, slots: Scope | None = None) -> None:
+        """Add rows, whose `slots_of` may be given, creating the table if need be. A stored key is refused."""
+        if self.spec.key:
+            self._require_unique_keys(rows if self.is_new() else self.read().unionByName(conform(rows, self.spec)))
         # Under an attempt number of its own, the commit cannot adopt tasks that a stopped append left.
         attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
-        self._writer(self.gathered(rows)).options(**attempt).mode("append").parquet(self.path)
+        writer = self._writer(self.gathered(rows, slots), self._section_in(slots))
+        writer.options(**attempt).mode("append").parquet(self.path)
 
-    def put_batch(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Store a stream batch in a `by_batch` table and return its dates. A replay replaces the first copy."""
-        self._overwrite(self.gathered(rows).withColumn(BATCH_ID, F.lit(batch_id)), "dynamic")
-        folders = self._files.matches(f"{self._partition('*')}/{BATCH_ID}={batch_id}")
-        return sorted(_date_of(folder.rsplit("/", 1)[0]) for folder in folders)
+    def put_batch(self, rows: DataFrame, batch_id: int) -> list[date] | list[Slot]:
+        """Store a stream batch in a `by_batch` table. A replay replaces the first copy.
 
-    def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
-        """Make `rows` the content of the whole table or of `dates`. A date without new rows ends up empty.
-
-        `rows` must all fall on those dates. They are written without a shuffle; see `gathered`.
+        Returns the batch's slots, or its dates if the table has no sections. Purged dates are left out, because
+        nothing can be worked out again from the few rows that have come since.
+        """
+        slots = self.slots_of(rows) if self.spec.section else None
+        numbered = self.gathered(rows, slots).withColumn(BATCH_ID, F.lit(batch_id))
+        self._overwrite(numbered, self._section_in(slots), "dynamic")
+        if slots is None:
+            slots = sorted(map(self._date_of, self._files.matches(f"{self._partition('*')}/{BATCH_ID}={batch_id}")))
+        markers = self._files.matches(f"{self.path}/{PURGED}/*")
+        first_kept = max((date.fromisoformat(marker.rsplit("/", 1)[1]) for marker in markers), default=date.min)
+        return [item for item in slots if dates_of([item])[0] >= first_kept]
+
+    def replace(self, rows: DataFrame, scope: Scope | None = None) -> None:
+        """Make `rows` the content of the whole table or of a scope. A partition without new rows ends up empty.
+
+        `rows` must all fall within the scope. They are written without a shuffle; see `gathered`.
         """
-        if dates is None:
-            self._overwrite(rows, "static")
+        section = self._section_in(scope)
+        if scope is None:
+            self._overwrite(rows, section, "static")
             return
-        old_files = {day: self._first_file(day) for day in dates}
-        self._overwrite(rows, "dynamic")
-        # A dynamic overwrite passes over dates without new rows, whose old files are then still there.
-        self.clear_dates([day for day, file in old_files.items() if file and self._files.exists(file)])
+        if to_seal := _named_whole(scope):
+            self.clear_dates(to_seal - self.sealed_dates(to_seal))
+        old_files = {folder: self._first_file(folder) for folder in self._folders(scope)}
+        self._overwrite(rows, section, "dynamic")
+        # A dynamic overwrite passes over partitions without new rows, whose old files are then still there.
+        self._clear([folder for folder, file in old_files.items() if file and self._files.exists(file)])
 
     def clear_dates(self, dates: Collection[date]) -> None:
         """Overwrite the partitions of these dates with no rows."""
+        self._clear(list(filter(self._first_file, self._files.matches(self._partition(_any_of(dates))))))
 
-        def clear(day: date) -> None:
-            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("unused").parquet(self._partition(day))
+    def purge(self, before: date) -> list[date]:
+        """Clear the earlier dates for good, and return them."""
+        expired = [day for day in self.partition_dates() if day < before and not self.was_cleared(day)]
+        self._files.touch(f"{self.path}/{PURGED}/{before}")
+        self.clear_dates(expired)
+        return expired
 
-        if dates:
-            # A partitioned write of no rows leaves no data file behind.
-            nothing = self.spark.sql("SELECT 0 AS value, 0 AS unused WHERE false")
-            concurrently(self.spark, [partial(clear, day) for day in dates if self._first_file(day)])
-
-    def gathered(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
-        """Rows laid out for writing: a small date in one task, and a large one spread over many.
+    def gathered(self, rows: DataFrame, scope: Scope | None = None) -> DataFrame:
+        """Rows laid out for writing: a small partition in one task, and a large one spread over many.
 
-        Rows straight from a scan of the table are laid out well already, and so are those of only a few dates.
+        Rows straight from a scan of the table are laid out well already, and so are those of only a few partitions.
         """
-        if self.spec.dated_by is None or (dates is not None and len(dates) <= FEW_DATES):
+        is_few = scope is not None and len(scope) <= FEW_PARTITIONS
+        if is_few and (not self.spec.section or all(isinstance(item, Slot) for item in scope)):
             return rows
-        return rows.withColumn("_date", F.to_date(self.spec.dated_by)).hint("rebalance", "_date").drop("_date")
+        return self._rebalanced(rows, self._section_in(scope))
 
     # Writing rows that do come from this table
 
     @contextmanager
     def rewriting(
-        self, rows: DataFrame, dates: Collection[date] | None, *, keep: str = "true", label: str | None = None
+        self, rows: DataFrame, scope: Scope | None, *, keep: str = "true", label: str | None = None
     ) -> Iterator[DataFrame]:
         """Stage `rows`, hand the staged copy to the block to audit, and then `replace` with it.
 
         Args:
             rows: the new content, which may have extra columns.
-            dates: the dates to replace, or None for the whole table.
+            scope: the dates and slots to replace, or None for the whole table.
             keep: a SQL condition that picks the staged rows to publish.
             label: names a change that must happen only once; see `has_applied`.
 
-        If the block raises, the table stays as it was. Once the block has ended the change is certain:
-        should publishing stop, `recover` completes it.
+        If the rows break a constraint or the block raises, the table stays as it was. Once the block has ended
+        the change is certain: should publishing stop, `recover` completes it.
         """
         with self._files.own_folder(self._staging) as folder:
             refusing_nulls(rows, self.spec, keep).write.parquet(f"{folder}/rows")
             staged = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+            self._require_unique_keys(staged.where(keep))
             yield staged
-            change = {"dates": None if dates is None else list(map(str, dates)), "keep": keep, "label": label}
+            change = {"scope": None if scope is None else self._written_out(scope), "keep": keep, "label": label}
             self._files.write_text(f"{folder}/{APPROVED}", json.dumps(change))
             self._publish(folder, staged, **change)
 
-    def rewrite(self, rows: DataFrame, dates: Collection[date] | None, *, label: str | None = None) -> None:
+    def rewrite(self, rows: DataFrame, scope: Scope | None, *, label: str | None = None) -> None:
         """`rewriting` without an audit."""
-        with self.rewriting(rows, dates, label=label):
+        with self.rewriting(rows, scope, label=label):
             log.debug("staged a change to %s", self.spec.name)
 
     def has_applied(self, label: str) -> bool:
         """Whether the change with this label is in the table, so that a replay can be skipped."""
         return self._files.exists(self._marker(label))
 
+    def mark_applied(self, label: str) -> None:
+        self._files.touch(self._marker(label))
+
     def recover(self) -> None:
         """Publish a change that an earlier run approved and did not finish. Its staged copy is left."""
         for approval in self._files.matches(f"{self._staging}/*/{APPROVED}"):
@@ -209,35 +273,99 @@ class Table:
             change = json.loads(self._files.read_text(approval))
             self._publish(folder, self.spark.read.parquet(f"{folder}/rows"), **change)
 
-    def _publish(self, folder: str, staged: DataFrame, dates: list[str] | None, keep: str, label: str | None) -> None:
-        self.replace(staged.where(keep), None if dates is None else list(map(date.fromisoformat, dates)))
+    def _publish(self, folder: str, staged: DataFrame, scope: list[list] | None, keep: str, label: str | None) -> None:
+        self.replace(staged.where(keep), None if scope is None else [_read_back(*item) for item in scope])
         if label is not None:
-            self._files.touch(self._marker(label))
+            self.mark_applied(label)
         self._files.rename(f"{folder}/{APPROVED}", f"{folder}/{PUBLISHED}")
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+    def _written_out(self, scope: Scope) -> list[list[str]]:
+        """A scope as JSON values. It names its sealed dates, which a stop half-way might leave unrecognisable."""
+        sealed = slots_on(self.sealed_dates(scope), WHOLE) if self.spec.section else []
+        return [list(map(str, item)) if isinstance(item, Slot) else [str(item)] for item in (*scope, *sealed)]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _require_unique_keys(self, rows: DataFrame) -> None:
+        if self.spec.key:
+            keys = replace(self.spec, fields=tuple(field for field in self.spec.fields if field.name in self.spec.key))
+            require_valid([(keys, conform(rows, keys))])
+
+    def _overwrite(self, rows: DataFrame, section: str | None, mode: str) -> None:
+        self._writer(rows, section).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+
+    def _clear(self, folders: list[str]) -> None:
+        def clear(folder: str) -> None:
+            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("unused").parquet(folder)
+
+        if folders:
+            # A partitioned write of no rows leaves no data file behind.
+            nothing = self.spark.sql("SELECT 0 AS value, 0 AS unused WHERE false")
+            concurrently(self.spark, [partial(clear, folder) for folder in folders])
+
+    def _writer(self, rows: DataFrame, section: str | None) -> DataFrameWriter:
         spec = self.spec
         rows = refusing_nulls(conform(rows, spec), spec)
         if spec.dated_by is None:
             return rows.write
         if spec.date_partition != spec.dated_by:
             rows = rows.withColumn(spec.date_partition, F.to_date(spec.dated_by))
+        if section:
+            rows = rows.withColumn(SECTION, F.expr(section))
         return rows.sortWithinPartitions(*spec.partitions, *spec.sorted_by).write.partitionBy(spec.partitions)
 
+    def _rebalanced(self, rows: DataFrame, section: str | None) -> DataFrame:
+        if self.spec.dated_by is None:
+            return rows
+        if not set(self.spec.columns) <= {*rows.columns, BATCH_ID}:
+            rows = conform(rows, self.spec)
+        keyed = rows.withColumn("_partition", F.expr(f"xxhash64(to_date({self.spec.dated_by}), {section or 0})"))
+        return keyed.hint("rebalance", "_partition").drop("_partition")
+
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.spec.columns))
 
+    # Layout
+
+    def _section(self, is_sealed: str) -> str | None:
+        """SQL for the section in which a row is stored; None if the table has no sections."""
+        return self.spec.section and f"if({is_sealed}, '{WHOLE}', {self.spec.section})"
+
+    def _section_in(self, scope: Scope | None) -> str | None:
+        if not self.spec.section:
+            return None
+        sealed = self.sealed_dates(scope) | _named_whole(scope or ())
+        return self._section(_is_in(f"to_date({self.spec.dated_by})", sorted(sealed)))
+
+    def _resolved(self, scope: Scope) -> tuple[list[date], list[Slot]]:
+        """The dates that a scope covers entirely, and its slots on other dates."""
+        slots = {item for item in scope if isinstance(item, Slot)}
+        if not (slots and self.spec.section):
+            return dates_of(scope), []
+        whole = (set(scope) - slots) | _named_whole(slots) | self.sealed_dates(slots)
+        return sorted(whole), sorted(slot for slot in slots if slot.day not in whole)
+
+    def _folders(self, scope: Scope) -> list[str]:
+        """The existing folders of a scope's slots, or of its dates if the table has no sections."""
+        whole_dates, slots = self._resolved(scope)
+        patterns = [self._partition(_any_of(whole_dates)) + (f"/{SECTION}=*" if self.spec.section else "")]
+        for day in dates_of(slots):
+            patterns.append(f"{self._partition(day)}/{SECTION}={_any_of(own for on, own in slots if on == day)}")
+        return [folder for pattern in patterns for folder in self._files.matches(pattern)]
+
     def _partition(self, day: date | str) -> str:
         return f"{self.path}/{self.spec.date_partition}={day}"
 
-    def _is_partitioned(self) -> bool:
-        return bool(self._files.first_match(self._partition("*")))
+    def _date_of(self, path: str) -> date | None:
+        found = re.search(rf"/{self.spec.name}\.parquet/{self.spec.date_partition}=([0-9-]{{10}})", path)
+        return found and date.fromisoformat(found[1])
 
-    def _first_file(self, day: date) -> str | None:
-        return self._files.first_match(f"{self._partition(day)}/{VISIBLE}")
+    def _is_laid_out(self) -> bool:
+        """Whether the table has date folders, without files where there should be sections."""
+        first = self._files.first_match(self._partition("*"))
+        return bool(first) and not (self.spec.section and self._files.first_match(f"{first}/*.parquet"))
+
+    def _first_file(self, folder: str) -> str | None:
+        return self._files.first_match(f"{folder}/{VISIBLE}")
 
     @property
     def _staging(self) -> str:
@@ -246,3 +374,11 @@ class Table:
 
     def _marker(self, label: str) -> str:
         return f"{self.path}/{APPLIED}/{quote(label, safe='')}.done"
+
+
+def _named_whole(scope: Iterable[date | Slot]) -> set[date]:
+    return {item.day for item in scope if isinstance(item, Slot) and item.section == WHOLE}
+
+
+def _read_back(day: str, section: str | None = None) -> date | Slot:
+    return date.fromisoformat(day) if section is None else Slot(date.fromisoformat(day), section)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions.times import moment
 from adledger.sources.files import Files
-from adledger.sources.frames import empty_frame
+from adledger.sources.frames import empty_frame, require_valid
 from adledger.sources.schemas import ALL_TABLES, TableSpec
 from adledger.sources.scratch import fresh_folder
 from adledger.sources.table import Table
@@ -58,10 +58,19 @@ class Warehouse:
             return rows
         return rows.where(F.col("received_at") < moment(self.received_before))
 
+    def read_valid(self, spec: TableSpec) -> DataFrame:
+        """A whole table, after checking that it keeps its constraints."""
+        rows = self.read(spec)
+        require_valid([(spec, rows)])
+        return rows
+
     def store(self, spec: TableSpec, rows: DataFrame, dates: Collection[date] | None = None) -> Table:
         """Make `rows` the whole content of a table, or of the given dates, whatever was there."""
         table = self.open(spec)
-        table.replace(table.gathered(rows, dates), dates)
+        if dates is None:
+            table.load(rows)
+        else:
+            table.replace(table.gathered(rows, dates), dates)
         return table
 
     def empty(self, spec: TableSpec) -> Table:

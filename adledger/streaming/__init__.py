@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Revenue may not be dropped for being late, so no job here has a watermark. Without one, Spark's state store
-would grow with every event ever seen. The jobs therefore keep their state in the date-partitioned tables
-they maintain: a batch reads and rewrites only the dates it touches, and memory use does not grow with time.
+would grow with every event ever seen. The jobs therefore keep their state in the partitioned tables that
+they maintain: a batch rewrites only the hours it touches, and memory use does not grow with time.
 The network monitor is the exception, as its state is a few rows per hour.
 """

@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 from adledger.plans.duckdb_sql import (
+    ALWAYS,
     HISTORY,
     JUDGED_RECORDS,
     LOAD_FIGURES,
     ON_TIME,
-    Period,
     earned,
     ledger_after,
     money,
     rollup,
 )
 
-_ALWAYS = Period("-infinity", "infinity")
-
 STREAM_HOURLY_ROLLUP = rollup()
 STREAM_LATE_EVENTS = rollup(ON_TIME)
-STREAM_LATE_ACTUALS = ledger_after(rollup("network = 'GAM'"), _ALWAYS.gam)
-STREAM_PARTNER_REPORTS = ledger_after(rollup(), _ALWAYS.partner)
+STREAM_LATE_ACTUALS = ledger_after(rollup("network = 'GAM'"), ALWAYS.gam)
+STREAM_PARTNER_REPORTS = ledger_after(rollup(), ALWAYS.partner)
 STREAM_DAILY_FEEDS = ledger_after(
     HISTORY,
-    lambda ledger: _ALWAYS.ssp(ledger, stale="IN (SELECT report_date FROM ssp_report)"),
-    lambda ledger: _ALWAYS.syndication(ledger, stale="IN (SELECT transaction_date FROM syndication_revenue)"),
+    lambda ledger: ALWAYS.ssp(ledger, stale="IN (SELECT report_date FROM ssp_report)"),
+    lambda ledger: ALWAYS.syndication(ledger, stale="IN (SELECT transaction_date FROM syndication_revenue)"),
+)
+STREAM_RECONCILED_LEDGER = ledger_after(
+    rollup(),
+    ALWAYS.ssp,
+    ALWAYS.syndication,
+    lambda ledger: ALWAYS.gam(ledger, near="day BETWEEN e.event_date AND e.event_date + 3"),
+    ALWAYS.partner,
 )
 
 STREAM_SOURCE_INGEST = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,11 +11,11 @@ from adledger.operators.copies import first_arrivals, identity_columns
 from adledger.operators.joins import lookup, split_by_batch
 from adledger.plans.ingest import QUARANTINE, append_records, fact_records, with_record_id
 from adledger.sources.schemas import AD_EVENTS, FACT_TABLES, LANDING_RECORDS
-from adledger.sources.table import distinct_dates
+from adledger.sources.sections import EVENT_SECTION
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming.runner import DRAIN, Pace, start
 
-CLEAN_EVENTS = AD_EVENTS.extended("ad_events_clean")
+CLEAN_EVENTS = replace(AD_EVENTS, name="ad_events_clean", section=EVENT_SECTION)
 
 
 def ingest_records(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
@@ -21,21 +23,21 @@ def ingest_records(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN) ->
     for spec in (*map(with_record_id, FACT_TABLES), QUARANTINE):
         target.open(spec)
     records = fact_records(pace.read(sources, LANDING_RECORDS))
-    return start("source_ingest", records, lambda batch, _: append_records(batch, target), target, pace)
+    return start("source_ingest", records, lambda batch, _: append_records(batch, target, FACT_TABLES), target, pace)
 
 
 def drop_resent_events(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     """Append one of each set of copies to `CLEAN_EVENTS`, however far apart the copies arrive.
 
-    Copies share their event time, so a batch is compared with the stored events of its own dates only.
+    Copies share their event time, so a batch is compared with the stored events of its own hours only.
     """
 
     def on_batch(events: DataFrame, _batch_id: int) -> None:
-        identity, unseen = identity_columns(events), first_arrivals(events)
-        if not clean.is_new():
-            seen, _ = split_by_batch(clean.read(distinct_dates(events, "event_ts")), events, identity)
+        identity, unseen, slots = identity_columns(events), first_arrivals(events), clean.slots_of(events)
+        if clean.has_rows(slots):
+            seen, _ = split_by_batch(clean.read(slots), events, identity)
             unseen = lookup(unseen, seen.select(identity), identity, "left_anti", nulls_match=True)
-        clean.append(unseen)
+        clean.append(unseen, slots)
 
     clean = target.open(CLEAN_EVENTS)
     return start("event_dedup", pace.read(sources, AD_EVENTS), on_batch, target, pace)

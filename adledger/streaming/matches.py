@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.functions.events import is_gam, session_key
+from adledger.functions.times import interval
 from adledger.operators.gam import MATCH_KEY, keyed_transfer
 from adledger.operators.joins import split_by_batch
 from adledger.operators.matching import pairs_within
-from adledger.periods import DAY, dates_around
+from adledger.periods import HOUR
 from adledger.sources.frames import union_all
 from adledger.sources.schemas import (
     AD_EVENTS,
@@ -27,6 +29,7 @@ from adledger.sources.schemas import (
     optional,
     required,
 )
+from adledger.sources.sections import hour_section
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming.runner import DRAIN, Pace, start
 
@@ -44,8 +47,9 @@ MATCH_INPUTS = TableSpec(
         required(BATCH_ID, COUNT),
     ),
     dated_by="event_ts",
+    section=hour_section("hour(event_ts)"),
 )
-MATCHES = MATCH_INPUTS.extended(
+MATCHES = replace(MATCH_INPUTS, section=None).extended(
     "gam_matches", required("actual_ts", TIME), required("actual_cpm", CPM), required("adjustment", USD)
 )
 
@@ -56,6 +60,7 @@ def match_actuals(
     """Append to `MATCHES` each GAM event with each transfer row of its key within `tolerance` of its time.
 
     A pair is written by the batch that brings its later half, so it appears once whichever side was first.
+    Of the earlier rows, only the hours within `tolerance` of a row of the batch are read.
     """
 
     def pair(impressions_of: DataFrame, actuals_of: DataFrame) -> DataFrame:
@@ -63,15 +68,17 @@ def match_actuals(
         return pairs_within(impressions_of.where(~is_actual), actuals_of.where(is_actual), tolerance)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        dates = inputs.put_batch(rows, batch_id)
-        nearby = inputs.read(dates_around(dates, math.ceil(tolerance / DAY)))
-        new = nearby.where(f"{BATCH_ID} = {batch_id}")
+        new = inputs.read(inputs.put_batch(rows, batch_id)).where(f"{BATCH_ID} = {batch_id}")
         pairs = [pair(new, new)]
         if batch_id > 0:
+            nearby = inputs.read(inputs.slots_of(new.select(F.explode(in_reach).alias("event_ts"))))
             old, _ = split_by_batch(nearby.where(f"{BATCH_ID} < {batch_id}"), new, MATCH_KEY)
             pairs += [pair(new, old), pair(old, new)]
         matches.put_batch(union_all(pairs), batch_id)
 
+    # Moments at most an hour apart that span a row's reach.
+    shifts = [min(step * HOUR - tolerance, tolerance) for step in range(math.ceil(2 * tolerance / HOUR) + 1)]
+    in_reach = F.array(*(F.col("event_ts") + interval(shift) for shift in shifts))
     inputs, matches = target.open(MATCH_INPUTS), target.open(MATCHES)
     events = pace.read(sources, AD_EVENTS).where(is_gam()).dropna(subset=["sessionid", "line_item"])
     sides = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from adledger.functions.events import is_served
 from adledger.functions.money import revenue_at
 from adledger.functions.text import without_blanks
 from adledger.operators.joins import lookup
-from adledger.session import with_setting
+from adledger.session import own_session
 from adledger.sources.schemas import AD_EVENTS, COUNT, TIME, USD, TableSpec, optional, required
 from adledger.sources.scratch import checkpointed
 from adledger.sources.table import distinct_dates
@@ -63,6 +65,6 @@ def monitor_networks(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN)
             windows.rewrite(kept.unionByName(changed), dates)
 
     target.open(NETWORK_WINDOWS)
-    totals = network_windows(pace.read(sources, AD_EVENTS))
-    with with_setting(sources.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        return start("network_windows", totals, on_batch, target, pace, output_mode="update")
+    session = own_session(sources.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
+    totals = network_windows(pace.read(replace(sources, spark=session), AD_EVENTS))
+    return start("network_windows", totals, on_batch, target, pace, output_mode="update")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adledger.defaults import FIRST_OPEN_DATE
 from adledger.functions.events import event_date, event_hour, is_gam
 from adledger.functions.money import revenue_at
 from adledger.operators.rollup import hourly_rollup
@@ -19,6 +20,7 @@ from adledger.plans.ingest import load_summary
 from adledger.sources.schemas import AD_EVENTS, BATCH_ID, FACT_TABLES, LEDGER, MAPPING
 from adledger.sources.warehouse import Warehouse, read_tables
 from adledger.streaming import ingest, matches, monitor, restatement, rollup, visits
+from adledger.streaming.ledger import keep_ledger_reconciled
 from adledger.streaming.runner import DRAIN, Pace
 
 Stream = Callable[[Warehouse, Warehouse, Pace], StreamingQuery]
@@ -30,7 +32,7 @@ def _drained(
     """Run a stream to its end. An output without a ledger first gets the one given."""
     target = Warehouse.for_output(sources.spark, output)
     if ledger is not None and not target.table(LEDGER).exists():
-        target.store(LEDGER, ledger)
+        target.open(LEDGER).load(ledger, sealed_before=FIRST_OPEN_DATE)
     stream(sources, target, pace).awaitTermination()
     return target
 
@@ -74,6 +76,13 @@ def stream_daily_feeds(
     return _drained(restatement.load_daily_feeds, sources, output, pace, sources.read(LEDGER)).read(LEDGER)
 
 
+def stream_reconciled_ledger(
+    spark: SparkSession, folder: str, *, output: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
+    """One reconciled ledger, kept current while the events and all four outside feeds arrive in any order."""
+    return _drained(keep_ledger_reconciled, Warehouse(spark, folder), output, pace).read(LEDGER)
+
+
 def stream_source_ingest(
     spark: SparkSession, folder: str, *, output: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:

@@ -1,31 +1,80 @@
 """The ledger restated whenever an outside feed delivers.
 
-Each job stores the batch and then applies the batch step to the dates it touches, using everything that
-has arrived so far. Nothing is added to a running figure, so order and replays cannot matter.
+Each job stores the batch and then works out again the ledger rows that it bears on, from everything that has
+arrived so far. Nothing is added to a running figure, so order and replays cannot matter. What the jobs need of
+the raw events they keep in narrow tables of their own, so a date's events are read again only if they change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType
 
-from adledger.functions.events import is_gam, session_key
+from adledger.functions.events import is_gam
 from adledger.operators import edits
 from adledger.operators.feeds import DAILY_FEEDS
-from adledger.operators.gam import MATCH_KEY, keyed_transfer
-from adledger.operators.joins import lookup, split_by_batch
-from adledger.operators.reconcile import Restatement, gam_restatement, partner_restatement, restate
-from adledger.periods import dates_around
-from adledger.plans.commit import commit, remember_revenue
-from adledger.sources.frames import union_all
-from adledger.sources.schemas import AD_EVENTS, GAM_TRANSFER, LEDGER, MAPPING, PARTNER_REPORTS, TableSpec
-from adledger.sources.table import distinct_dates
+from adledger.operators.gam import EVENT_MATCH_KEY, MATCH_KEY, keyed_transfer
+from adledger.operators.joins import sharing_keys
+from adledger.operators.partners import CELL, event_payers, report_slices, with_cell
+from adledger.operators.reconcile import gam_restatement, partner_restatement
+from adledger.operators.rollup import EVENT_GRAIN, with_grain, without_url_paths
+from adledger.plans.commit import commit, commit_restatement, remember_revenue
+from adledger.sources.schemas import (
+    AD_EVENTS,
+    BATCH_ID,
+    COUNT,
+    GAM_TRANSFER,
+    LEDGER,
+    MAPPING,
+    PARTNER_REPORTS,
+    TIME,
+    TableSpec,
+    optional,
+    required,
+)
+from adledger.sources.scratch import checkpointed
+from adledger.sources.sections import EVENT_SECTION, OTHER, slots_on
+from adledger.sources.table import Table
 from adledger.sources.warehouse import Warehouse
-from adledger.streaming.runner import DRAIN, Pace, start
+from adledger.streaming.runner import DRAIN, Pace, rows_of, start
+
+# The GAM events without what pricing does not need. Finding a batch's events scans only the two hashes.
+GAM_INDEX = TableSpec(
+    "gam_event_index",
+    (
+        required("key_hash", COUNT),
+        required("grain_hash", COUNT),
+        *(field for field in AD_EVENTS.fields if field.name not in ("paying_entity", "received_at")),
+    ),
+    dated_by="event_ts",
+    section=EVENT_SECTION,
+)
+
+# What each batch of the transfer added to the price of each key, dated by the key's latest row.
+GAM_PRICE_TOTALS = TableSpec(
+    "gam_price_totals",
+    (
+        required("key_hash", COUNT),
+        required("session_id"),
+        required("line_item_id"),
+        required("event_ts", TIME),
+        required("cpm_usd", DecimalType(28, 6)),
+        required(BATCH_ID, COUNT),
+    ),
+    dated_by="event_ts",
+)
+
+EVENT_PAYERS = replace(
+    LEDGER,
+    name="event_payers",
+    fields=(*(field for field in LEDGER.fields if field.name in EVENT_GRAIN), optional("payer")),
+    section=None,
+)
 
 
 def arrivals_of(spec: TableSpec) -> TableSpec:
@@ -33,46 +82,80 @@ def arrivals_of(spec: TableSpec) -> TableSpec:
     return spec.by_batch(f"{spec.name}_arrivals")
 
 
-def _restate_dates(target: Warehouse, restatement: Restatement, dates: Collection[date]) -> None:
-    ledger = target.open(LEDGER)
-    draft = restate(remember_revenue(edits.draft_of(ledger.read(dates))), [restatement])
-    commit(ledger, ledger.gathered(draft, dates), dates, [restatement.step])
-
-
-def restate_gam_revenue(
-    sources: Warehouse, target: Warehouse, pace: Pace = DRAIN, match_days: int | None = None
-) -> StreamingQuery:
-    """Reprice the dates of the GAM events that each batch of transfer rows matches.
-
-    By default an event and a transfer row match whatever their dates, so every batch scans the keys of all
-    retained events. If a key's rows never lie more than `match_days` apart, say so to read only nearby dates.
+def _derived_from_events(
+    sources: Warehouse, target: Warehouse, spec: TableSpec, derive: Callable[[DataFrame], DataFrame]
+) -> Table:
+    """A table made from the raw events date by date, with the dates whose event files have changed made anew."""
+    events, derived = sources.table(AD_EVENTS), target.open(spec)
+    stale = {day: version for day, version in events.versions().items() if not derived.has_applied(version)}
+    if stale:
+        dates = None if None in stale else list(stale)
+        rows = derive(events.read(dates))
+        if spec.section:
+            dates = [*(dates or derived.partition_dates()), *derived.slots_of(rows)]
+        derived.replace(derived.gathered(rows, dates), dates)
+        for version in stale.values():
+            derived.mark_applied(version)
+    return derived
+
+
+def _indexed(events: DataFrame) -> DataFrame:
+    trimmed = without_url_paths(events.where(is_gam()))
+    key_hash = F.xxhash64(*map(F.expr, EVENT_MATCH_KEY.values())).alias("key_hash")
+    grained = with_grain(trimmed.select("*", key_hash, F.struct("*").alias("as_sent")))
+    return grained.select("key_hash", F.xxhash64(*EVENT_GRAIN).alias("grain_hash"), "as_sent.*")
+
+
+def _price_totals(transfer: DataFrame) -> DataFrame:
+    totals = keyed_transfer(transfer).groupBy(*MATCH_KEY)
+    return totals.agg(F.max("event_ts").alias("event_ts"), F.sum("cpm_usd").alias("cpm_usd")).selectExpr(
+        f"xxhash64({', '.join(MATCH_KEY)}) AS key_hash",
+        "session_key AS session_id",
+        "line_item AS line_item_id",
+        "event_ts",
+        "cpm_usd",
+    )
+
+
+def restate_gam_revenue(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
+    """Reprice the ledger rows of the GAM events that each batch of transfer rows matches, whatever their dates.
+
+    Only those rows' events and prices are shuffled, and only their hours rewritten. Hashes pick them out, so a
+    collision merely reprices a further row at what its own events earn.
     """
 
-    def near(dates: Collection[date]) -> list[date] | None:
-        return None if match_days is None else dates_around(dates, match_days)
-
     def on_batch(transfer: DataFrame, batch_id: int) -> None:
-        delivered = arrived.put_batch(transfer, batch_id)
-        impressions = sources.read(AD_EVENTS, near(delivered)).where(is_gam()).select("*", session_key())
-        keys = keyed_transfer(transfer).select(*MATCH_KEY).distinct()
-        possible, _ = split_by_batch(impressions, keys, MATCH_KEY)
-        dates = distinct_dates(lookup(possible, keys, MATCH_KEY, "left_semi"), "event_ts")
-        if dates:
-            events, mapping = sources.read(AD_EVENTS, dates), sources.read(MAPPING)
-            _restate_dates(target, gam_restatement(events, mapping, arrived.read(near(dates))), dates)
-
-    arrived = target.open(arrivals_of(GAM_TRANSFER))
+        dates = prices.put_batch(_price_totals(transfer), batch_id)
+        if not dates:
+            return
+        index = _derived_from_events(sources, target, GAM_INDEX, _indexed)
+        delivered = prices.read(dates).where(F.col(BATCH_ID) == batch_id)
+        places = index.read().select("key_hash", "grain_hash", "event_ts", "event")
+        matched = checkpointed(sharing_keys(places, delivered, ["key_hash"]))
+        if slots := index.slots_of(matched):
+            events = checkpointed(sharing_keys(index.read(slots), matched, ["grain_hash"]))
+            actuals = sharing_keys(prices.read(), events, ["key_hash"])
+            restatement = gam_restatement(events, sources.read_valid(MAPPING), actuals)
+            ledger = target.open(LEDGER)
+            commit_restatement(ledger, restatement, ledger.slots_of(with_grain(events)))
+
+    prices = target.open(GAM_PRICE_TOTALS)
     return start("gam_actuals", pace.read(sources, GAM_TRANSFER), on_batch, target, pace)
 
 
 def restate_partner_revenue(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
-    """Share out the reports of a date again whenever a report, slice or credit for it arrives."""
+    """Share out a cell's reports again whenever a report, slice or credit for it arrives, in the hours it served."""
 
     def on_batch(reports: DataFrame, batch_id: int) -> None:
         dates = arrived.put_batch(reports, batch_id)
-        if dates:
-            events, mapping = sources.read(AD_EVENTS, dates), sources.read(MAPPING)
-            _restate_dates(target, partner_restatement(events, mapping, arrived.read(dates)), dates)
+        if not dates:
+            return
+        cells, ledger = report_slices(reports), target.open(LEDGER)
+        groups = _derived_from_events(sources, target, EVENT_PAYERS, event_payers).read(dates)
+        payers = checkpointed(sharing_keys(with_cell(groups, "event_date", "payer"), cells, CELL))
+        if slots := ledger.slots_of(payers):
+            totals = sharing_keys(report_slices(arrived.read(dates)), cells, CELL)
+            commit_restatement(ledger, partner_restatement(payers, totals), slots)
 
     arrived = target.open(arrivals_of(PARTNER_REPORTS))
     return start("partner_reports", pace.read(sources, PARTNER_REPORTS), on_batch, target, pace)
@@ -85,19 +168,15 @@ def load_daily_feeds(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN)
     """
 
     def on_batch(deliveries: DataFrame, batch_id: int) -> None:
-        touched = {
-            feed: table.put_batch(deliveries.where(F.isnotnull(feed.step)).select(f"{feed.step}.*"), batch_id)
-            for feed, table in arrived.items()
-        }
-        all_dates = sorted(set().union(*touched.values()))
-        if all_dates:
+        touched = {feed: table.put_batch(rows_of(deliveries, feed.source), batch_id) for feed, table in arrived.items()}
+        if slots := [slot for feed, dates in touched.items() for slot in slots_on(dates, feed.event, OTHER)]:
             ledger = target.open(LEDGER)
-            draft = edits.draft_of(ledger.read(all_dates))
+            draft = edits.draft_of(ledger.read(slots))
             for feed, dates in touched.items():
                 stale = (F.col("event") == feed.event) & ledger.on_dates(dates)
                 draft = edits.replace_where(draft, feed.step, stale, feed.ledger_rows(arrived[feed].read(dates)))
-            commit(ledger, remember_revenue(draft), all_dates, [feed.step for feed in touched])
+            commit(ledger, remember_revenue(draft), slots, [feed.step for feed in touched])
 
     arrived = {feed: target.open(arrivals_of(feed.source)) for feed in DAILY_FEEDS}
-    streams = [pace.read(sources, feed.source).select(F.struct("*").alias(feed.step)) for feed in DAILY_FEEDS]
-    return start("daily_feeds", union_all(streams), on_batch, target, pace)
+    feeds = pace.read_together(sources, [feed.source for feed in DAILY_FEEDS])
+    return start("daily_feeds", feeds, on_batch, target, pace)

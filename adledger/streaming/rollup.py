@@ -18,11 +18,11 @@ LATE_EVENTS = AD_EVENTS.by_batch("late_events")
 
 
 def _merge(events: DataFrame, sources: Warehouse, target: Warehouse, batch: str) -> None:
-    merge_rollup(target, checkpointed(hourly_rollup(events, sources.read(MAPPING))), batch)
+    merge_rollup(target, checkpointed(hourly_rollup(events, sources.read_valid(MAPPING))), batch)
 
 
 def roll_up_events(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
-    """Merge every event into the ledger, however late. Each batch uses the mapping as it is then."""
+    """Merge every event into the ledger, however late. Each batch checks and uses the mapping as it is then."""
 
     def on_batch(events: DataFrame, batch_id: int) -> None:
         _merge(events, sources, target, f"hourly_rollup-{batch_id}")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adledger.sources.frames import union_all
 from adledger.sources.schemas import TableSpec
 from adledger.sources.warehouse import Warehouse
 
@@ -35,10 +37,19 @@ class Pace:
         limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
         return sources.table(spec).read_stream(maxFileAge=ANY_FILE_AGE, **limit)
 
+    def read_together(self, sources: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
+        """Several tables as one stream, so that what they update has a single writer. See `rows_of`."""
+        return union_all(self.read(sources, spec).select(F.struct("*").alias(spec.name)) for spec in specs)
+
 
 DRAIN = Pace()
 
 
+def rows_of(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """One table's rows in a batch of `Pace.read_together`."""
+    return batch.where(F.isnotnull(spec.name)).select(f"{spec.name}.*")
+
+
 def start(
     name: str,
     rows: DataFrame,

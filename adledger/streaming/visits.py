@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adledger.operators.joins import split_by_batch
+from adledger.operators.joins import sharing_keys, split_by_batch
 from adledger.operators.sessions import SESSION
 from adledger.operators.visits import LONGEST_PAUSE, merge_visits, visit_fragments
 from adledger.sources.schemas import AD_EVENTS, COUNT, TIME, USD, TableSpec, required
 from adledger.sources.scratch import checkpointed
-from adledger.sources.table import Table, distinct_dates
+from adledger.sources.sections import Slot, hour_section
+from adledger.sources.table import Table
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming.runner import DRAIN, Pace, start
 
@@ -29,6 +30,7 @@ VISITS = TableSpec(
         required("revenue", USD),
     ),
     dated_by="visit_end",
+    section=hour_section("hour(visit_end)"),
 )
 
 
@@ -42,30 +44,31 @@ def track_visits(
         if visits.has_applied(label):
             return
         fragments = checkpointed(visit_fragments(events, pause))
-        dates, earliest = fragments.agg(F.collect_set(F.to_date("visit_end")), F.min("visit_start")).first()
-        if not dates:
+        slots = visits.slots_of(fragments)
+        if not slots:
             return
-        # A merged visit ends when one of its parts does, so it falls on a date that is being rewritten.
-        dates = sorted({*dates, *_dates_of_open_visits(visits, fragments, earliest - pause)})
-        touched, untouched = _split_by_session(visits, dates, fragments)
-        merged = visits.gathered(merge_visits(touched.unionByName(fragments), pause), dates)
-        visits.rewrite(untouched.unionByName(merged), dates, label=label)
+        if visits.is_new():
+            rows = visits.gathered(merge_visits(fragments, pause), slots)
+        else:
+            # A merged visit ends when one of its parts does, so it falls in a slot that is being rewritten.
+            slots = sorted({*slots, *_slots_of_open_visits(visits, fragments, pause)})
+            touched, untouched = split_by_batch(visits.read(slots), fragments, SESSION)
+            rows = untouched.unionByName(visits.gathered(merge_visits(touched.unionByName(fragments), pause), slots))
+        visits.rewrite(rows, slots, label=label)
 
     target.open(VISITS)
     events = pace.read(sources, AD_EVENTS).select("organization_id", "sessionid", "event_ts", "event", "cpm")
     return start("visits", events, on_batch, target, pace)
 
 
-def _split_by_session(visits: Table, dates: list[date], fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored visits that may be of the fragments' sessions, and the others. A new table has neither."""
-    stored = visits.read(dates)
-    return (stored, stored) if visits.is_new() else split_by_batch(stored, fragments, SESSION)
+def _slots_of_open_visits(visits: Table, fragments: DataFrame, pause: timedelta) -> list[Slot]:
+    """The slots of the stored visits that the fragments may join: those of their sessions that are near in time.
 
-
-def _dates_of_open_visits(visits: Table, fragments: DataFrame, since: datetime) -> list[date]:
-    """The dates of the stored visits that the fragments may join: those of their sessions that end late enough."""
-    recent = [day for day in visits.partition_dates() if day >= since.date()]
-    if not recent:
-        return []
-    touched, _ = _split_by_session(visits, recent, fragments)
-    return distinct_dates(touched, "visit_end")
+    A visit may have begun long before the hour it is stored under, so later files are opened too. Their
+    statistics let the scan skip all in which no visit began early enough.
+    """
+    reach = fragments.groupBy(F.to_date("visit_end")).agg(F.min("visit_start"), F.max("visit_end")).collect()
+    spans = [(first - pause, last + pause) for _, first, last in reach]
+    later = visits.read([day for day in visits.partition_dates() if day >= min(spans)[0].date()])
+    overlaps = (f"visit_end >= TIMESTAMP_NTZ '{first}' AND visit_start <= TIMESTAMP_NTZ '{last}'" for first, last in spans)
+    return visits.slots_of(sharing_keys(later.where(" OR ".join(overlaps)), fragments, SESSION))

@@ -6,14 +6,15 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from adledger.registry import all_queries
 from adledger.session import build_session
 from adledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.by_hand", "tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +56,12 @@ def sources_of(spark: SparkSession, tmp_path: Path) -> Callable[..., Warehouse]:
     return lambda **tables: Warehouse(spark, str(write_tables(tmp_path / f"sources{next(numbers)}", **tables)))
 
 
+@pytest.fixture
+def answer(spark: SparkSession, sources_of: Callable[..., Warehouse]) -> Callable[..., DataFrame]:
+    """Runs a named query on source tables made from lists of rows."""
+    return lambda name, **tables: all_queries()[name](spark, sources_of(**tables).root)
+
+
 @pytest.fixture
 def target(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "target"))

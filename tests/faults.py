@@ -31,10 +31,10 @@ def stopping_mid_overwrite(spec: TableSpec) -> AbstractContextManager:
     """Stop at the worst moment: a table's old partitions are gone and the new ones are not there yet."""
     original = Table.replace
 
-    def stop(table, rows, dates=None):
-        if table.spec != spec or dates is None:
-            return original(table, rows, dates)
-        table.clear_dates(dates)
+    def stop(table, rows, scope=None):
+        if table.spec != spec or scope is None:
+            return original(table, rows, scope)
+        original(table, rows.where("false"), scope)
         raise RuntimeError(STOPPED)
 
     return _failing_with(Table, "replace", stop)

@@ -109,3 +109,17 @@ def values(rows: DataFrame, *columns: str) -> list:
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files under a folder. Their names are unique to the write that made them."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
+
+
+def sections_of(files: set[str]) -> set[str]:
+    """The sections that some `data_files` of a table lie in."""
+    return {name.split("/")[1].removeprefix("section=") for name in files}
+
+
+def spoil(folder: str | Path, pattern: str) -> dict[Path, bytes]:
+    """Fill the matching files with zeros, so that any job that reads them fails. Returns what they held."""
+    originals = {file: file.read_bytes() for file in Path(folder).glob(pattern)}
+    assert originals
+    for file, content in originals.items():
+        file.write_bytes(bytes(len(content)))
+    return originals

@@ -8,7 +8,7 @@ from adledger.cli import main
 from adledger.plans.hourly import RUN_AUDIT
 from adledger.plans.rebuild import PUBLISHED_LEDGER
 from adledger.registry import all_queries
-from adledger.sources.schemas import AD_EVENTS, LEDGER
+from adledger.sources.schemas import AD_EVENTS, LEDGER, MAPPING
 from adledger.streaming.visits import VISITS
 from tests.rows import actual, edit, gam_event, ledger_row, mapped, record, values
 
@@ -31,13 +31,17 @@ def test_the_life_of_a_warehouse(run, sources_of, target, capsys):
     first = [("ad_events", gam_event()), ("gam_data_transfer", actual()), ("line_items_mapping", mapped("L1", "A"))]
     delivery = sources_of(landing_records=[record(number, *entry) for number, entry in enumerate(first)])
     later = sources_of(
-        landing_records=[record(9, "ad_events", gam_event(event_ts="2024-01-15 11:00:00"))],
+        landing_records=[
+            record(9, "ad_events", gam_event(event_ts="2024-01-15 11:00:00")),
+            record(10, "line_items_mapping", mapped("L2", "C")),
+        ],
         line_item_updates=[edit(1, "L1", "B")],
     )
 
     run(f"first-build --sources {delivery.root} --date 2024-01-15 --hour 8")
     assert ledger() == [(8, "A", 0.004)]
     run(f"ingest --sources {later.root}")
+    assert values(target.read(MAPPING), "line_item_id") == ["L1", "L2"]
     run("run --date 2024-01-15 --hour 11 --due")
     run("catch-up --until 2024-01-15T12:00")
     assert ledger() == [(8, "A", 0.004), (11, "A", 0.001)]
@@ -45,7 +49,7 @@ def test_the_life_of_a_warehouse(run, sources_of, target, capsys):
 
     run("backfill --first 2024-01-15 --last 2024-01-15")
     run(f"apply-edits --sources {later.root}")
-    run("correct --where 'rounded_hour = 11' --set 'revenue=revenue * 2'")
+    run("correct --where 'rounded_hour = :at' --set 'revenue=revenue * int(:times)' --value at=11 --value times=2")
     assert ledger() == [(8, "B", 0.004), (11, "B", 0.008)]
     assert "0 rows deleted, 1 rows updated" in capsys.readouterr().out
 
@@ -53,6 +57,7 @@ def test_the_life_of_a_warehouse(run, sources_of, target, capsys):
     run("stream visits")
     assert target.read(PUBLISHED_LEDGER).count() == target.read(VISITS).count() == 2
 
+    run("seal --before 2024-02-01")
     run("purge --date 2024-06-01")
     run("compact --date 2024-06-01")
     assert target.read(AD_EVENTS).count() == 0
@@ -78,6 +83,14 @@ def test_tables_are_loaded_and_a_query_can_add_ledger_rows(run, sources_of, targ
     assert values(target.read(LEDGER), "revenue", "event_count") == [(0, 0), (1, 1)]
 
 
+def test_a_statement_file_writes_to_the_ledger(run, target, tmp_path, capsys):
+    file = tmp_path / "insert.sql"
+    file.write_text("INSERT INTO ledger_history (event_date, event, organization_id) SELECT :day, 'e', id FROM range(2)")
+    run(f"execute --file {file} --table ledger_history --value day=2024-01-15")
+    assert "2 rows written" in capsys.readouterr().out
+    assert values(target.read(LEDGER), "organization_id") == ["0", "1"]
+
+
 def test_the_gate_exits_with_one_when_a_date_fails(run, sources_of):
     sources = f"--sources {sources_of(ad_events=[gam_event(cpm=-1)]).root}"
     assert run(f"gate {sources} --date 2024-01-15") == 1

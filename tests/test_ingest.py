@@ -4,15 +4,28 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from adledger.plans import ingest
+import pytest
+
+from adledger.plans import ingest, queries
 from adledger.plans.hourly import Run
 from adledger.quality import queries as checks
 from adledger.quality.events import FAILING_EVENTS, run_gate
 from adledger.sources import landing
-from adledger.sources.schemas import AD_EVENTS, FACT_TABLES, LANDING_RECORDS, LEDGER, SOURCE_TABLES, SYNDICATION_REVENUE
+from adledger.sources.frames import ConstraintError
+from adledger.sources.results import write_result
+from adledger.sources.schemas import (
+    AD_EVENTS,
+    FACT_TABLES,
+    LANDING_RECORDS,
+    LEDGER,
+    MAPPING,
+    SOURCE_TABLES,
+    SYNDICATION_REVENUE,
+)
 from adledger.sources.table import Table
+from adledger.streaming.queries import stream_source_ingest
 from tests.faults import stopping_in
-from tests.rows import DAY, event, frame, mapped, payment, record, ssp_row, values
+from tests.rows import DAY, data_files, edit, event, frame, mapped, payment, record, ssp_row, values
 
 GOOD = '{"event_ts": "2024-01-15 08:00:00", "event": "served", "organization_id": "org"}'
 
@@ -73,6 +86,64 @@ def test_values_arrive_exactly(spark):
     assert (row.revenue_share, row.total_revenue) == (Decimal("-0.000000001"), 0)
 
 
+@pytest.mark.parametrize("load", [queries.event_ingest, queries.source_tables_load, stream_source_ingest])
+def test_batch_and_stream_loads_never_take_an_unreadable_field_for_an_absent_one(spark, sources_of, target, load):
+    # The corrupted payloads are made up for this test.
+    cases = {
+        '"cpm":{"a":1,"a":2}': "bad_number",
+        '"url":"a\\u12"': "malformed",
+        '"unknown":"a\\u12", "cpm": 1': "malformed",
+        '"cpm":1e400': "bad_number",
+        '"cpm":1,"cpm":null': "missing_required",
+        '"cpm":null,"cpm":2': Decimal(2),
+        '"cpm":123456789012.345678e0': Decimal("123456789012.345678"),
+        '"url":"\\\\\\": 1e5","x":[1e5,{"y":-2}],"c\\u0070m" : -999999999999.999999': Decimal("-999999999999.999999"),
+        f'"url":"{"a" * 50_000}","x":[{"1," * 20_000}1],"cpm":25E-1': Decimal("2.5"),
+    }
+    records = [record(number, "ad_events", good_with(fields)) for number, fields in enumerate(cases)]
+    load(spark, sources_of(landing_records=records).root, output=target.root)
+    loaded = target.read(ingest.with_record_id(AD_EVENTS))
+    outcomes = values(loaded, "record_id", "cpm") + values(target.read(ingest.QUARANTINE), "record_id", "reason")
+    assert sorted(outcomes) == list(enumerate(cases.values()))
+    assert values(loaded.where("cpm < 0"), "url") == ['\\": 1e5']
+
+
+def test_schema_drift_counts_a_record_once_for_a_repeated_key(spark, sources_of):
+    sources = sources_of(landing_records=[record(1, "ad_events", good_with('"url": "a", "url": null'))])
+    drift = checks.payload_schema_drift(spark, sources.root).where("field_name = 'url'")
+    assert values(drift, "present_records", "null_records", "absent_records") == [(1, 1, 0)]
+
+
+def test_every_mapping_record_is_loaded_or_quarantined_and_only_once(spark, sources_of, target):
+    payloads = [mapped("new", "N"), mapped("new", "N"), mapped("kept", "X"), mapped("withdrawn", "W"), mapped("kept", None), "{"]
+    sources = sources_of(
+        line_items_mapping=[mapped("kept", "K"), mapped("withdrawn", "Old")],
+        line_item_updates=[edit(1, "withdrawn", None)],
+        landing_records=[record(number, "line_items_mapping", payload) for number, payload in enumerate(payloads)] * 2,
+    )
+    expected = [
+        (0, "new", "loaded", "N"),
+        (1, "new", "duplicate_key", "N"),
+        (2, "kept", "duplicate_key", "K"),
+        (3, "withdrawn", "loaded", "W"),
+        (4, "kept", "missing_required", "K"),
+        (5, None, "malformed", None),
+    ]
+    outcomes = queries.mapping_append(spark, sources.root, output=target.root)
+    assert values(outcomes, *outcomes.columns) == expected
+    ingest.append_records(sources.read(LANDING_RECORDS), target)
+    assert values(ingest.mapping_outcomes(target), *outcomes.columns) == expected
+
+
+@pytest.mark.parametrize(("mode", "keys"), [("append", "ba"), ("append", "bb"), ("replace", "bb")])
+def test_a_write_that_repeats_a_mapping_key_is_refused_and_changes_nothing(spark, target, mode, keys):
+    path = target.store(MAPPING, frame(spark, MAPPING, [mapped("a", "A")])).path
+    before = data_files(path)
+    with pytest.raises(ConstraintError, match="line_item_id breaks unique"):
+        write_result(target, MAPPING.name, frame(spark, MAPPING, [mapped(key, "New") for key in keys]), mode)
+    assert data_files(path) == before
+
+
 def delivery(spark, ids=range(5)):
     made = [
         ("ad_events", event()),

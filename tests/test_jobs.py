@@ -64,9 +64,9 @@ def test_an_hourly_run_rewrites_only_its_lookback_and_can_be_repeated(awkward, t
     run = Run(DAY, 8)
     outside = {name for name in data_files(path) if not any(str(day) in name for day in run.dates)}
 
-    first = hourly.hourly_run(awkward, target, run)
+    first = hourly.hourly_run(awkward, target, run, audited=True)
     once = bag(target.read(LEDGER))
-    second = hourly.hourly_run(awkward, target, run)
+    second = hourly.hourly_run(awkward, target, run, audited=True)
 
     assert bag(target.read(LEDGER)) == once
     assert outside and outside < data_files(path)
@@ -175,14 +175,15 @@ def test_a_correction_that_breaks_a_constraint_is_refused_and_blocks_nothing(spa
 
 
 @pytest.mark.parametrize("broadcast_limit", [100, 0])
-def test_a_late_batch_is_merged_once(spark, target, monkeypatch, broadcast_limit):
+def test_a_late_batch_is_merged_once_and_leaves_other_repeats(spark, target, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
-    target.store(LEDGER, frame(spark, LEDGER, [ledger_row(), *[ledger_row(rounded_hour=None)] * 2]))
+    repeated = [ledger_row(rounded_hour=None), ledger_row(adunit="not in the batch")] * 2
+    target.store(LEDGER, frame(spark, LEDGER, [ledger_row(), *repeated]))
     events = frame(spark, AD_EVENTS, [event(cpm=1000), event(cpm=3000, adunit="new")])
     late = hourly_rollup(events, frame(spark, MAPPING, []))
     reports = [corrections.merge_rollup(target, late, "batch") for _ in range(2)]
     assert reports == [StepReport("merge", 0, 1, 1, 4), StepReport("merge")]
-    assert values(target.read(LEDGER), "revenue", "event_count") == [(1, 1), (1, 1), (2, 2), (3, 1)]
+    assert values(target.read(LEDGER), "revenue", "event_count") == [*[(1, 1)] * 4, (2, 2), (3, 1)]
 
 
 def test_renames_are_counted_and_a_second_pass_writes_nothing(spark, target):

@@ -49,6 +49,25 @@ def test_the_price_model_learns_from_the_past_only_and_is_stored(spark, sources_
     assert values(impressions.predict_prices(stored, frame(spark, AD_EVENTS, later)), "predicted_cpm") == predicted
 
 
+def predicted_for(spark, priced: list[tuple[str, int, int]], *countries: str) -> list[float]:
+    """Predictions at an estimate of 2, after training on so many events of each country and actual price."""
+    rows = small_frame(spark, priced, "country string, actual_cpm int, events int").selectExpr(
+        "*", "explode(sequence(1, events))", "2 AS cpm", "'banner' AS media_type", "'rtb' AS ad_deal_type"
+    )
+    found = dict(values(impressions.predict_prices(impressions.fit_price_model(rows), rows), "country", "predicted_cpm"))
+    return [found[country] for country in countries]
+
+
+def test_the_dominant_country_counts_among_many_rare_ones(spark):
+    priced = [("main", 10, 2500), *((f"rare{number}", 2, 1) for number in range(1100))]
+    assert predicted_for(spark, priced, "main", "rare7") == pytest.approx([10, 2], rel=0.02)
+
+
+def test_a_segment_that_mostly_pays_nothing_is_predicted_at_zero(spark):
+    priced = [("free", 0, 990), ("free", 6, 10), ("paid", 0, 100), ("paid", 6, 900)]
+    assert predicted_for(spark, priced, "free", "paid") == pytest.approx([0, 6], rel=0.01)
+
+
 def test_miss_probabilities_rank_and_are_calibrated_on_later_days(spark, data_dir, target):
     found = table(queries.missing_actual_model(spark, str(data_dir / "sf0.1"), output=target.root))
     misses, hits = found.unmatched.sum(), (~found.unmatched).sum()
@@ -126,13 +145,12 @@ def test_calibrated_estimates_match_every_partner_and_country_total(spark, data_
         assert np.allclose(totals.corrected, totals.reported_revenue, rtol=1e-9, atol=0)
 
 
-@pytest.mark.parametrize("max_pairs_in_memory", [100, 0])
-def test_calibration_recovers_planted_factors(spark, max_pairs_in_memory):
+def test_calibration_recovers_planted_factors(spark):
     planted = {("p", "x"): 2, ("p", "y"): 6, ("q", "x"): 1, ("q", "y"): 3, ("alone", "z"): 7}
     estimates = [Decimal(amount) for amount in (10, 20, 31, 60, 5)]
     rows = [(*pair, estimate, estimate * planted[pair]) for pair, estimate in zip(planted, estimates)]
     schema = "partner_name string, geo string, estimated_revenue decimal(28,9), reported_revenue decimal(28,9)"
-    fitted = calibration.calibrate(small_frame(spark, rows, schema), max_pairs_in_memory)
+    fitted = calibration.calibrate(small_frame(spark, rows, schema))
     assert {(row.partner_name, row.geo): row.factor for row in fitted.collect()} == pytest.approx(planted, rel=1e-9)
 
 

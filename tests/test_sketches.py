@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -136,3 +137,9 @@ def test_sketches_of_nothing_are_empty(spark, mapping, lone):
     events = frame(spark, AD_EVENTS, lone)
     results = [reach.session_reach(events), reach.advertiser_overlap(events, mapping), reach.heavy_pages(events)]
     assert [result.collect() for result in results] == [[], [], []]
+
+
+def test_quantiles_of_eighteen_digit_prices_are_exact(spark):
+    low, high = Decimal("123456789012.345678"), Decimal("999999999999.999999")
+    found = prices.approximate_quantiles(frame(spark, AD_EVENTS, [event(cpm=cpm) for cpm in (-high, low, high)]))
+    assert list(bag(found.select("p50", "p99"))) == [(low, high)]

@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from adledger.plans import export, queries
+from adledger.plans.corrections import Delete, Sql, Update, correct_rows
 from adledger.sources import statements
+from adledger.sources.frames import ConstraintError
 from adledger.sources.results import TableExistsError, write_result
 from adledger.sources.schemas import LEDGER
 from tests.compare import bag
-from tests.rows import DAY, frame, ledger_row, values
+from tests.rows import DAY, frame, ledger_row, payment, values
 
 # Names made up for these tests, which try to break out of a SQL string or a CSV field.
 HOSTILE = ["x' OR '1'='1", "x\\", "x\\' OR 1=1 --", "a'; SELECT 1; /*", ":from_date", "${spark.app.name}"]
@@ -44,11 +46,39 @@ def test_missing_files_and_unbound_names_raise(spark, tmp_path):
         statements.query(spark, "SELECT :given, :missing", {"given": 1})
 
 
-def test_statements_report_the_rows_they_add(spark):
+def test_statements_report_the_rows_they_write(spark):
     create = "CREATE TABLE IF NOT EXISTS counted (n BIGINT) USING parquet"
     insert = "INSERT INTO counted SELECT id FROM range(10) WHERE id < :n"
     script = [(create, {}), (insert, {"n": 3}), (create, {}), (insert, {"n": 2})]
-    assert [statements.execute(spark, sql, bound, table="counted") for sql, bound in script] == [0, 3, 0, 2]
+    script += [(insert.replace("INTO", "OVERWRITE"), {"n": rows}) for rows in (5, 2)]
+    assert [statements.execute(spark, sql, bound, table="counted") for sql, bound in script] == [0, 3, 0, 2, 5, 2]
+
+
+@pytest.mark.parametrize("name", [" ".join(HOSTILE), "x\\"])
+def test_bound_writes_rename_and_reload_one_portal(spark, sources_of, name):
+    def paid(day: str, portal: str | None) -> dict:
+        return ledger_row(event_date=day, rounded_hour=None, event="syndication", advertiser=portal)
+
+    sources = sources_of(
+        ledger_history=[paid("2023-12-01", "portal"), paid("2024-01-15", "portal"), paid("2024-01-15", None)],
+        syndication_revenue=[payment(), payment(), payment(partner_name="other"), payment(transaction_date="2024-01-17")],
+    )
+    ledger = queries.ledger_bound_writes(spark, sources.root, portal="portal", new_name=name)
+    assert values(ledger, "advertiser", "revenue") == [(None, 1), (name, 1), (name, 3), (name, 3)]
+
+
+def test_a_faulty_write_to_the_ledger_changes_nothing(spark, target):
+    ledger = target.store(LEDGER, frame(spark, LEDGER, [ledger_row()]))
+    insert = "/* note */ insert into Ledger_History (event_date, event, organization_id) VALUES (:day, 'e', :owner)"
+    with pytest.raises(ConstraintError, match="organization_id"):
+        statements.execute(spark, insert, {"day": DAY, "owner": None}, table=ledger)
+    with pytest.raises(ValueError, match="expected INSERT INTO ledger_history"):
+        statements.execute(spark, "INSERT INTO other SELECT 1", table=ledger)
+    for correction in (Delete("event = :missing", {"given": 1}), Update("true", {"event": Sql(":missing")})):
+        with pytest.raises(AnalysisException, match="UNBOUND_SQL_PARAMETER"):
+            correct_rows(target, [correction])
+    assert statements.execute(spark, insert, {"day": DAY, "owner": "new"}, table=ledger) == 1
+    assert values(ledger.read(), "organization_id", "revenue") == [("new", 0), ("org", 1)]
 
 
 def test_results_of_any_shape_are_written_in_three_modes(spark, target):

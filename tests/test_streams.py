@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+from itertools import permutations
 from pathlib import Path
 from random import Random
 
@@ -9,9 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from adledger.operators.rollup import hourly_rollup
+from adledger.sources.frames import ConstraintError
 from adledger.sources.schemas import (
     AD_EVENTS,
     ALL_TABLES,
+    FACT_TABLES,
     GAM_TRANSFER,
     LANDING_RECORDS,
     LEDGER,
@@ -22,12 +27,26 @@ from adledger.sources.schemas import (
     TableSpec,
 )
 from adledger.sources.warehouse import Warehouse
-from adledger.streaming import queries, restatement, rollup
+from adledger.streaming import monitor, queries, restatement, retention, rollup
 from adledger.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.compare import SQL_OF, assert_matches_sql, bag
 from tests.faults import stopping_after_batch, stopping_mid_overwrite
-from tests.rows import actual, data_files, event, frame, gam_event, to_arrow, values
+from tests.rows import (
+    actual,
+    data_files,
+    event,
+    frame,
+    gam_event,
+    mapped,
+    partner_event,
+    partner_report,
+    payment,
+    sections_of,
+    spoil,
+    to_arrow,
+    values,
+)
 
 STREAMED_TABLES = {
     "stream_hourly_rollup": [AD_EVENTS],
@@ -35,6 +54,7 @@ STREAMED_TABLES = {
     "stream_late_actuals": [GAM_TRANSFER],
     "stream_partner_reports": [PARTNER_REPORTS],
     "stream_daily_feeds": [SSP_REPORT, SYNDICATION_REVENUE],
+    "stream_reconciled_ledger": list(FACT_TABLES),
     "stream_source_ingest": [LANDING_RECORDS],
     "stream_event_dedup": [AD_EVENTS],
     "stream_gam_match": [AD_EVENTS, GAM_TRANSFER],
@@ -97,14 +117,101 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path):
     assert values(queries.stream_visit_revenue(spark, str(folder), output=output), "event_count") == [3]
 
 
-@pytest.mark.parametrize(("match_days", "repriced"), [(None, 2), (1, 1)])
-def test_actuals_restate_only_the_dates_of_their_events(sources_of, target, match_days, repriced):
+def test_actuals_restate_only_the_dates_of_their_events_however_far_back(sources_of, target):
     events = [gam_event(), gam_event(event_ts="2024-01-06"), gam_event(event_ts="2024-01-14", sessionid="x")]
     sources = sources_of(ad_events=events, gam_data_transfer=[actual()])
     path = target.store(LEDGER, hourly_rollup(sources.read(AD_EVENTS), sources.read(MAPPING))).path
     before = data_files(path)
-    restatement.restate_gam_revenue(sources, target, match_days=match_days).awaitTermination()
-    assert len(before - data_files(path)) == target.read(LEDGER).where("revenue = 0.004").count() == repriced
+    restatement.restate_gam_revenue(sources, target).awaitTermination()
+    assert len(before - data_files(path)) == target.read(LEDGER).where("revenue = 0.004").count() == 2
+
+
+@pytest.fixture
+def live(spark, tmp_path, target):
+    """Delivers a file to each table given, every table the first time, and runs a stream until they are read."""
+
+    def drain(name: str, **tables: list[dict]):
+        folder = tmp_path / "live"
+        for spec in [spec for spec in ALL_TABLES if spec.name in tables or not folder.exists()]:
+            deliver(folder, spec, tables.get(spec.name, []))
+        return getattr(queries, name)(spark, str(folder), output=target.root)
+
+    return drain
+
+
+MORNING_AND_AFTERNOON = {
+    "ad_events": [
+        gam_event(),
+        partner_event(),
+        gam_event(event_ts="2024-01-15 15:30", sessionid="later"),
+        partner_event(event_ts="2024-01-15 15:30", country="XB"),
+    ],
+    "gam_data_transfer": [actual(), actual(event_ts="2024-01-15 15:30", session_id="later")],
+    "demand_partner_reports": [partner_report(), partner_report(geo="xb")],
+    "syndication_revenue": [payment()],
+}
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "batch", "section"),
+    [
+        ("stream_hourly_rollup", "ledger_history", {"ad_events": [gam_event()]}, "h08"),
+        ("stream_late_actuals", "ledger_history", {"gam_data_transfer": [actual()]}, "h08"),
+        ("stream_partner_reports", "ledger_history", {"demand_partner_reports": [partner_report()]}, "h08"),
+        ("stream_daily_feeds", "ledger_history", {"syndication_revenue": [payment()]}, "syndication"),
+        ("stream_visit_revenue", "visits", {"ad_events": [gam_event()]}, "h08"),
+        ("stream_reconciled_ledger", "ledger_history", {"ad_events": [partner_event()]}, "h08"),
+        ("stream_reconciled_ledger", "ledger_history", {"gam_data_transfer": [actual()]}, "h08"),
+    ],
+)
+def test_a_small_batch_rewrites_only_its_own_section(live, tmp_path, target, name, table, batch, section):
+    live(name, **MORNING_AND_AFTERNOON)
+    path = target.path(f"{table}.parquet")
+    before = data_files(path)
+    spoil(tmp_path / "live", "ad_events.parquet/0.parquet")
+    live(name, **batch)
+    assert sections_of(before - data_files(path)) == sections_of(data_files(path) - before) == {section}
+
+
+@pytest.mark.parametrize(("name", "rows"), [("stream_event_dedup", 2), ("stream_gam_match", 3)])
+def test_a_small_batch_does_not_read_the_stored_rows_of_other_hours(live, target, name, rows):
+    live(name, **MORNING_AND_AFTERNOON)
+    originals = spoil(target.root, "**/section=h15/**/part-*.parquet")
+    result = live(name, ad_events=[gam_event()])
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert result.count() == rows
+
+
+@pytest.mark.parametrize("order", list(permutations(range(3)))[1::2])
+def test_a_late_event_changes_its_payer_and_the_shares_of_other_hours(live, order):
+    batches = [
+        {"ad_events": [partner_event(), partner_event(event_ts="2024-01-15 15:30"), gam_event()]},
+        {"demand_partner_reports": [partner_report()], "gam_data_transfer": [actual(event_ts="2024-01-18 23:59")]},
+        {"ad_events": [partner_event(paying_entity="rival")], "gam_data_transfer": [actual(event_ts="2024-01-19")]},
+    ]
+    for number in order:
+        ledger = live("stream_reconciled_ledger", **batches[number])
+    assert values(ledger, "rounded_hour", "revenue") == [(8, Decimal("0.002")), (8, Decimal("0.004")), (15, 100)]
+
+
+@pytest.mark.parametrize("name", ["stream_hourly_rollup", "stream_late_actuals", "stream_reconciled_ledger"])
+def test_a_repeated_mapping_key_stops_a_stream(live, name):
+    with pytest.raises(Exception, match=ConstraintError.__name__):
+        live(name, **MORNING_AND_AFTERNOON, line_items_mapping=[mapped("L1", "a")] * 2)
+
+
+def test_purged_dates_leave_the_side_tables_and_are_not_restated_from_what_comes_later(live, target):
+    before = bag(live("stream_reconciled_ledger", **MORNING_AND_AFTERNOON))
+    assert retention.purge_side_tables(target, date(2024, 6, 1))["ad_events_received"] == [date(2024, 1, 15)]
+    assert {name.split("/")[0] for name in data_files(target.root)} == {"ledger_history.parquet"}
+    assert bag(live("stream_reconciled_ledger", ad_events=[event()], syndication_revenue=[payment()])) == before
+
+
+def test_the_monitor_never_changes_the_callers_session(spark, sources_of, target, monkeypatch):
+    key = "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(monitor, "start", lambda _, rows, *__, **___: (rows.sparkSession.conf.get(key), spark.conf.get(key)))
+    assert monitor.monitor_networks(sources_of(), target) == (str(monitor.STATE_PARTITIONS), "8")
 
 
 def test_a_running_stream_follows_a_stored_table_as_it_grows(spark, tmp_path, target):
