@@ -59,7 +59,7 @@ def test_a_whole_run_adds_up_step_by_step(sources_of, target):
         ledger_history=[ledger_row(revenue=9), ledger_row(event_date="2023-12-01", revenue=50000)],
     )
     target.store(LEDGER, sources.read(LEDGER))
-    assert hourly_run(sources, target, Run(DAY, 8)).control_totals() == [
+    assert hourly_run(sources, target, Run(DAY, 8), audited=True).control_totals() == [
         (0, "start", 0, 0, 0, 2, Decimal("50009")),
         (1, "events", 1, 5, 0, 6, Decimal("50000.0195")),
         (2, "ssp", 0, 1, 0, 7, Decimal("50300.0195")),
