@@ -38,7 +38,9 @@ SEED_LENGTH = 32
 RANK_BLOCK = 512
 HEAVY_BUCKET_SUFFIXES = 100_000
 SUFFIXES_AT_ONCE = 250_000
+WEIGH_EVERY = 256
 
+_DOC_GAP = 1 << 33
 _RUN = ["doc", "start", "count", "rank_doc", "rank_start"]
 _PAIR = [*_RUN, "next_doc", "next_start"]
 
@@ -130,6 +132,13 @@ def _stretches(rows: DataFrame, suspects: DataFrame) -> DataFrame:
 def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
     """Rank suffixes by their first `length` bytes. Those go to the bucket of their minimizer, and so travel in runs."""
 
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches):
+            runs = minimizer_runs(*arrays.bytes_of(batch["text"]), length)
+            # Carrying small counts over to the next run leaves few rows, which still show where the load is.
+            weights = np.diff(arrays.offsets_of(runs.counts) // WEIGH_EVERY) * WEIGH_EVERY
+            yield pa.record_batch([runs.hashes[weights > 0], weights[weights > 0]], ["bucket", "count"])
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
             data, offsets = arrays.bytes_of(batch["text"])
@@ -149,7 +158,8 @@ def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
 
     seeds = stretches.mapInArrow(cut, "bucket long, doc long, start long, count long, text binary")
     prefix = F.col("text").substr((F.col("step") + 1).cast("int"), F.lit(length))
-    return _reranked(seeds, [], classes, {"text": prefix}, store)
+    heavy = store(_heavy_buckets(stretches.select("text").mapInArrow(weigh, "bucket long, count long")))
+    return _reranked(seeds, heavy, [], classes, {"text": prefix}, store)
 
 
 def _paired(runs: DataFrame, offset: int) -> DataFrame:
@@ -157,9 +167,9 @@ def _paired(runs: DataFrame, offset: int) -> DataFrame:
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, "doc"):
-            doc, start, count, rank_doc, rank_start = _coalesced(*arrays.numbers(batch, *_RUN))
-            # One axis for all documents of the batch, with a wide gap between them.
-            first = (np.unique(doc, return_inverse=True)[1] << 33) + start
+            in_order = batch.take(_positions(*arrays.numbers(batch, "doc", "start")).argsort())
+            doc, start, count, rank_doc, rank_start = _coalesced(*arrays.numbers(in_order, *_RUN))
+            first = _positions(doc, start)
             end = first + count
             lowest = np.searchsorted(end, first + offset, "right")
             meetings = np.searchsorted(first, end + offset) - lowest
@@ -170,7 +180,8 @@ def _paired(runs: DataFrame, offset: int) -> DataFrame:
             ranks = [rank_doc[own], rank_start[own] + skipped, rank_doc[ahead], rank_start[ahead] + skipped_ahead]
             yield pa.record_batch([doc[own], start[own] + skipped, sizes, *ranks], _PAIR)
 
-    return runs.repartition("doc").sortWithinPartitions("doc", "start").mapInArrow(pair, _longs(_PAIR))
+    # By a single integer Spark sorts with a radix sort, which is several times cheaper than comparing rows.
+    return runs.repartition("doc").sortWithinPartitions("doc").mapInArrow(pair, _longs(_PAIR))
 
 
 def _pair_ranks(pairs: DataFrame, store: Store) -> DataFrame:
@@ -196,11 +207,18 @@ def _pair_ranks(pairs: DataFrame, store: Store) -> DataFrame:
         keys = arrays.ranges(groups * RANK_BLOCK + rank_start % RANK_BLOCK, count)
         return pa.array(keys).dictionary_encode().indices.to_numpy()
 
-    return _reranked(cut, group, classes, {"rank_start": rank + F.col("step")}, store)
+    return _reranked(cut, store(_heavy_buckets(cut)), group, classes, {"rank_start": rank + F.col("step")}, store)
+
+
+def _heavy_buckets(loads: DataFrame) -> DataFrame:
+    """The buckets whose `count` of suffixes is too much for one task, with the number of `parts` that each needs."""
+    parts = F.ceil(F.sum("count") / HEAVY_BUCKET_SUFFIXES)
+    return loads.groupBy("bucket").agg(parts.alias("parts")).where("parts > 1")
 
 
 def _reranked(
     runs: DataFrame,
+    heavy: DataFrame,
     order: list[str],
     classes: Callable[[pa.RecordBatch], np.ndarray],
     at_step: dict[str, Column],
@@ -208,9 +226,10 @@ def _reranked(
 ) -> DataFrame:
     """Give each suffix of `runs` the earliest position of its class as rank, and drop classes of one.
 
-    A class lies within one `bucket`. Buckets are sorted by `order` and position and ranked in one pass, for
-    which `classes` numbers the classes of a batch's suffixes. A bucket too heavy for one task is dealt into
-    parts, each of which also gets `_witnesses`; `at_step` narrows a run's columns to its suffix `step` for them.
+    A class lies within one `bucket`. Buckets are sorted by `order` and ranked in one pass, for which `classes`
+    numbers the classes of a batch's suffixes. A `heavy` bucket is dealt into parts, each of which also gets
+    `_witnesses`; `at_step` narrows a run's columns to its suffix `step` for them. Ranks are the same whichever
+    buckets are called heavy.
     """
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,15 +241,13 @@ def _reranked(
                 buckets = batch[bounds[some.start] : bounds[some.stop]]
                 yield _earliest(buckets, classes(buckets))
 
-    loads = runs.groupBy("bucket").agg(F.ceil(F.sum("count") / HEAVY_BUCKET_SUFFIXES).alias("parts"))
-    heavy = store(loads.where("parts > 1"))
     dealt = runs.withColumn("is_witness", F.lit(False))
     if not heavy.isEmpty():
         part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc", "start"), F.col("parts")))
         salted = dealt.join(broadcast_if_small(heavy), "bucket", "left").withColumn("bucket", part)
         witnesses = _witnesses(salted.where("parts > 1").select(runs.columns), at_step, store)
         dealt = salted.drop("parts").unionByName(witnesses.withColumn("is_witness", F.lit(True)))
-    ordered = dealt.repartition("bucket").sortWithinPartitions("bucket", *order, "doc", "start")
+    ordered = dealt.repartition("bucket").sortWithinPartitions("bucket", *order)
     return ordered.mapInArrow(rank, _longs(_RUN))
 
 
@@ -254,17 +271,23 @@ def _witnesses(runs: DataFrame, at_step: dict[str, Column], store: Store) -> Dat
 
 
 def _earliest(batch: pa.RecordBatch, classes: np.ndarray) -> pa.RecordBatch:
-    """The runs of ranks for a batch whose suffixes come in order of position within each class."""
+    """The runs of ranks for those suffixes of a batch that share their class."""
     doc, start, count = arrays.numbers(batch, "doc", "start", "count")
-    docs, starts = np.repeat(doc, count), arrays.ranges(start, count)
+    positions = arrays.ranges(_positions(doc, start), count)
     sizes = np.bincount(classes)
-    firsts = np.full(len(sizes), len(classes))
-    np.minimum.at(firsts, classes, np.arange(len(classes)))
-    is_witness = np.repeat(batch["is_witness"].to_numpy(zero_copy_only=False), count)
-    shared = np.flatnonzero((sizes[classes] > 1) & ~is_witness)
-    earliest = firsts[classes[shared]]
-    singles = docs[shared], starts[shared], np.ones(len(shared), np.int64), docs[earliest], starts[earliest]
-    return pa.record_batch(_coalesced(*singles), _RUN)
+    earliest = np.full(len(sizes), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, classes, positions)
+    shared = (sizes > 1)[classes] & ~np.repeat(batch["is_witness"].to_numpy(zero_copy_only=False), count)
+    positions, ranks = positions[shared], earliest[classes[shared]]
+    firsts = arrays.run_starts(positions - np.arange(len(positions)), ranks - positions)
+    (own, starts), (earlier, rank_starts) = (np.divmod(places[firsts], _DOC_GAP) for places in (positions, ranks))
+    docs, counts = np.sort(batch["doc"].unique().to_numpy()), np.diff(firsts, append=len(positions))
+    return pa.record_batch([docs[own], starts, counts, docs[earlier], rank_starts], _RUN)
+
+
+def _positions(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Places on one axis for all documents of a batch, in their order and with a wide gap between them."""
+    return np.unique(doc, return_inverse=True)[1] * _DOC_GAP + start
 
 
 def _coalesced(

@@ -49,6 +49,7 @@ def repetitive_rows() -> list:
 @pytest.mark.parametrize(("length", "heavy"), [(100, 1_000_000), (100, 40), (7, 1_000_000), (300, 1_000_000)])
 def test_removals_equal_brute_force(spark, monkeypatch, settings, length, heavy):
     monkeypatch.setattr(suffixes, "HEAVY_BUCKET_SUFFIXES", heavy)
+    monkeypatch.setattr(suffixes, "WEIGH_EVERY", 4)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     rows = repetitive_rows()
     found = suffixes.remove_repeats(corpus(spark, rows), length)
