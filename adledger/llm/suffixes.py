@@ -5,13 +5,14 @@ suffix's rank with that of the suffix up to h bytes further on, has Spark sort t
 A suffix that is alone in its class is finished and leaves, and the steps end at the threshold length. See
 Dementiev, Kärkkäinen, Mehnert and Sanders, "Better External Memory Suffix Array Construction", JEA 2008.
 
-A row for each byte would be dozens of times the corpus in every step. Three exact savings avoid that:
+A row for each byte would be dozens of times the corpus in every step. Four exact savings avoid that:
 
 - Only the first of several equal documents takes part.
 - A string that repeats also repeats its minimizer, so only stretches around repeated minimizers take part.
 - The rank of a class is its earliest position. Along a copied passage the ranks then rise in step with the
   positions, and one row `(doc, start, count, rank_doc, rank_start)` stands for a whole *run* of suffixes.
   It also makes the answer plain: a string has occurred before if its rank is not its own position.
+- Equal runs that meet in a task, as in periodic or much copied text, travel and are ranked as one row.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ SUFFIXES_AT_ONCE = 250_000
 WEIGH_EVERY = 256
 
 _DOC_GAP = 1 << 33
+_COPY_BYTES = 16
 _RUN = ["doc", "start", "count", "rank_doc", "rank_start"]
 _PAIR = [*_RUN, "next_doc", "next_start"]
 
@@ -148,15 +150,14 @@ def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
                 texts, starts, counts, hashes = (column[some] for column in runs)
                 pieces = arrays.substrings(data, offsets[texts] + starts, counts + (length - 1))
                 columns = [hashes, doc[texts], start[texts] + starts, counts, pieces]
-                yield pa.record_batch(columns, ["bucket", "doc", "start", "count", "text"])
+                yield _combined(pa.record_batch(columns, ["bucket", "doc", "start", "count", "text"]), pieces)
 
     def classes(batch: pa.RecordBatch) -> np.ndarray:
         data, offsets = arrays.bytes_of(batch["text"])
         prefixes = sliding_window_view(data, length)[arrays.ranges(offsets[:-1], batch["count"].to_numpy())]
-        strings = pa.Array.from_buffers(pa.binary(length), len(prefixes), [None, pa.py_buffer(prefixes)])
-        return strings.dictionary_encode().indices.to_numpy()
+        return _as_strings(prefixes).dictionary_encode().indices.to_numpy()
 
-    seeds = stretches.mapInArrow(cut, "bucket long, doc long, start long, count long, text binary")
+    seeds = stretches.mapInArrow(cut, "bucket long, doc long, start long, count long, text binary, copies binary")
     prefix = F.col("text").substr((F.col("step") + 1).cast("int"), F.lit(length))
     heavy = store(_heavy_buckets(stretches.select("text").mapInArrow(weigh, "bucket long, count long")))
     return _reranked(seeds, heavy, [], classes, {"text": prefix}, store)
@@ -178,10 +179,34 @@ def _paired(runs: DataFrame, offset: int) -> DataFrame:
             sizes = np.minimum(end[own], end[ahead] - offset) - begin
             skipped, skipped_ahead = begin - first[own], begin + offset - first[ahead]
             ranks = [rank_doc[own], rank_start[own] + skipped, rank_doc[ahead], rank_start[ahead] + skipped_ahead]
-            yield pa.record_batch([doc[own], start[own] + skipped, sizes, *ranks], _PAIR)
+            pairs = pa.record_batch([doc[own], start[own] + skipped, sizes, *ranks], _PAIR)
+            yield _combined(pairs, _as_strings(np.column_stack([sizes, *ranks])))
 
     # By a single integer Spark sorts with a radix sort, which is several times cheaper than comparing rows.
-    return runs.repartition("doc").sortWithinPartitions("doc").mapInArrow(pair, _longs(_PAIR))
+    return runs.repartition("doc").sortWithinPartitions("doc").mapInArrow(pair, f"{_longs(_PAIR)}, copies binary")
+
+
+def _combined(runs: pa.RecordBatch, content: pa.Array) -> pa.RecordBatch:
+    """The earliest run of each `content`. Its `copies` packs each later one's `doc`, and `start` relative to its own."""
+    kinds, (doc, start) = content.dictionary_encode().indices.to_numpy(), arrays.numbers(runs, "doc", "start")
+    order = np.lexsort((start, doc, kinds))
+    firsts = arrays.run_starts(kinds[order])
+    earliest, later, n_copies = order[firsts], np.delete(order, firsts), np.diff(firsts, append=len(order)) - 1
+    places = np.column_stack([doc[later], start[later] - np.repeat(start[earliest], n_copies)])
+    lengths = n_copies * _COPY_BYTES
+    copies = arrays.substrings(places.ravel().view(np.uint8), arrays.offsets_of(lengths)[:-1], lengths)
+    return runs.take(earliest).append_column("copies", copies)
+
+
+def _copies(runs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The `doc` and relative `start` of the copies of one run after another, and how many each run has."""
+    packed, offsets = arrays.bytes_of(runs["copies"])
+    return packed.view(np.int64).reshape(-1, 2), np.diff(offsets) // _COPY_BYTES
+
+
+def _as_strings(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix."""
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1] * matrix.itemsize), len(matrix), [None, pa.py_buffer(matrix)])
 
 
 def _pair_ranks(pairs: DataFrame, store: Store) -> DataFrame:
@@ -198,6 +223,7 @@ def _pair_ranks(pairs: DataFrame, store: Store) -> DataFrame:
         (F.col("start") + begin - rank).alias("start"),
         (end - begin).alias("count"),
         begin.alias("rank_start"),
+        "copies",
     )
 
     def classes(batch: pa.RecordBatch) -> np.ndarray:
@@ -207,7 +233,8 @@ def _pair_ranks(pairs: DataFrame, store: Store) -> DataFrame:
         keys = arrays.ranges(groups * RANK_BLOCK + rank_start % RANK_BLOCK, count)
         return pa.array(keys).dictionary_encode().indices.to_numpy()
 
-    return _reranked(cut, store(_heavy_buckets(cut)), group, classes, {"rank_start": rank + F.col("step")}, store)
+    loads = cut.selectExpr("bucket", f"count * (1 + length(copies) div {_COPY_BYTES}) AS count")
+    return _reranked(cut, store(_heavy_buckets(loads)), group, classes, {"rank_start": rank + F.col("step")}, store)
 
 
 def _heavy_buckets(loads: DataFrame) -> DataFrame:
@@ -237,7 +264,8 @@ def _reranked(
             bucket, count = arrays.numbers(batch, "bucket", "count")
             firsts = arrays.run_starts(bucket)
             bounds = [*firsts.tolist(), len(batch)]
-            for some in arrays.cuts(np.add.reduceat(count, firsts), SUFFIXES_AT_ONCE):
+            _, n_copies = _copies(batch)
+            for some in arrays.cuts(np.add.reduceat(count * (1 + n_copies), firsts), SUFFIXES_AT_ONCE):
                 buckets = batch[bounds[some.start] : bounds[some.stop]]
                 yield _earliest(buckets, classes(buckets))
 
@@ -245,8 +273,8 @@ def _reranked(
     if not heavy.isEmpty():
         part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc", "start"), F.col("parts")))
         salted = dealt.join(broadcast_if_small(heavy), "bucket", "left").withColumn("bucket", part)
-        witnesses = _witnesses(salted.where("parts > 1").select(runs.columns), at_step, store)
-        dealt = salted.drop("parts").unionByName(witnesses.withColumn("is_witness", F.lit(True)))
+        witnesses = _witnesses(salted.where("parts > 1").select(runs.columns).drop("copies"), at_step, store)
+        dealt = salted.drop("parts").unionByName(witnesses.selectExpr("*", "X'' AS copies", "true AS is_witness"))
     ordered = dealt.repartition("bucket").sortWithinPartitions("bucket", *order)
     return ordered.mapInArrow(rank, _longs(_RUN))
 
@@ -271,18 +299,24 @@ def _witnesses(runs: DataFrame, at_step: dict[str, Column], store: Store) -> Dat
 
 
 def _earliest(batch: pa.RecordBatch, classes: np.ndarray) -> pa.RecordBatch:
-    """The runs of ranks for those suffixes of a batch that share their class."""
+    """The runs of ranks for those suffixes of a batch that share their class, and for their copies."""
     doc, start, count = arrays.numbers(batch, "doc", "start", "count")
-    positions = arrays.ranges(_positions(doc, start), count)
-    sizes = np.bincount(classes)
+    copies, n_copies = _copies(batch)
+    rows, positions = np.repeat(np.arange(len(batch)), count), arrays.ranges(_positions(doc, start), count)
+    sizes = np.bincount(classes, (1.0 + n_copies)[rows])
     earliest = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(earliest, classes, positions)
-    shared = (sizes > 1)[classes] & ~np.repeat(batch["is_witness"].to_numpy(zero_copy_only=False), count)
-    positions, ranks = positions[shared], earliest[classes[shared]]
-    firsts = arrays.run_starts(positions - np.arange(len(positions)), ranks - positions)
+    shared = (sizes > 1)[classes] & ~batch["is_witness"].to_numpy(zero_copy_only=False)[rows]
+    rows, positions, ranks = rows[shared], positions[shared], earliest[classes[shared]]
+    firsts = arrays.run_starts(rows, positions - np.arange(len(positions)), ranks - positions)
     (own, starts), (earlier, rank_starts) = (np.divmod(places[firsts], _DOC_GAP) for places in (positions, ranks))
-    docs, counts = np.sort(batch["doc"].unique().to_numpy()), np.diff(firsts, append=len(positions))
-    return pa.record_batch([docs[own], starts, counts, docs[earlier], rank_starts], _RUN)
+    docs = np.sort(batch["doc"].unique().to_numpy())
+    ranked = [docs[own], starts, np.diff(firsts, append=len(positions)), docs[earlier], rank_starts]
+
+    times = n_copies[rows[firsts]]
+    copy_docs, shifts = copies[arrays.ranges(arrays.offsets_of(n_copies)[rows[firsts]], times)].T
+    copied = [copy_docs, np.repeat(starts, times) + shifts, *(np.repeat(column, times) for column in ranked[2:])]
+    return pa.record_batch([np.concatenate(both) for both in zip(ranked, copied)], _RUN)
 
 
 def _positions(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
