@@ -28,17 +28,19 @@ class Runs(NamedTuple):
     hashes: np.ndarray
 
 
-def minimizer_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
+def minimizer_runs(data: np.ndarray, offsets: np.ndarray, window: int, size: int | None = None) -> Runs:
     """Divide all windows of `window` bytes, of the texts that `offsets` marks in `data`, into runs.
 
-    Substrings are as long as the largest power of two within half a window, and the leftmost wins a tie.
-    Two equal windows are therefore never in the same run, and their runs have the same hash.
+    Substrings have `size` bytes, by default the largest power of two within half a window. Longer ones make more
+    runs, but are less often equal by chance. The leftmost wins a tie, so two equal windows are never in the same
+    run, and their runs have the same hash.
     """
+    size = size or 1 << max(window.bit_length() - 2, 0)
     total = len(data) - window + 1
     if total <= 0:
         return Runs(*[np.zeros(0, np.int64)] * 4)
     firsts = range(0, total, WINDOWS_AT_ONCE)
-    chunks = [_changes(data[first : first + WINDOWS_AT_ONCE + window - 1], window) for first in firsts]
+    chunks = [_changes(data[first : first + WINDOWS_AT_ONCE + window - 1], window, size) for first in firsts]
     changes = np.concatenate([first + places for first, (places, _) in zip(firsts, chunks)])
     hashes = np.concatenate([values for _, values in chunks])
 
@@ -51,12 +53,12 @@ def minimizer_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     return Runs(texts, starts - offsets[texts], counts, arrays.mix(own_hashes).view(np.int64))
 
 
-def _changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _changes(data: np.ndarray, window: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose minimizer lies elsewhere than that of the window before, and their minimizers' hashes."""
     hashes, length = _BYTE_HASHES.take(data), 1
-    while 4 * length <= window:
-        hashes = hashes[:-length] * _MULTIPLIERS[length.bit_length()] + hashes[length:]
-        length *= 2
+    while (step := min(length, size - length)) > 0:
+        hashes = hashes[:-step] * _MULTIPLIERS[length.bit_length()] + hashes[step:]
+        length += step
     # With its place in the low bits, the least hash also tells where it is.
     place_mask = np.uint64((1 << len(data).bit_length()) - 1)
     least, reach = (hashes & ~place_mask) | np.arange(len(hashes), dtype=np.uint64), 1

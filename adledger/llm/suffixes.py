@@ -9,6 +9,7 @@ A row for each byte would be dozens of times the corpus in every step. Four exac
 
 - Only the first of several equal documents takes part.
 - A string that repeats also repeats its minimizer, so only stretches around repeated minimizers take part.
+  Short minimizers sift the corpus cheaply, and long ones then clear out what only matched by chance.
 - The rank of a class is its earliest position. Along a copied passage the ranks then rise in step with the
   positions, and one row `(doc, start, count, rank_doc, rank_start)` stands for a whole *run* of suffixes.
   It also makes the answer plain: a string has occurred before if its rank is not its own position.
@@ -39,6 +40,8 @@ SEED_LENGTH = 32
 RANK_BLOCK = 512
 HEAVY_BUCKET_SUFFIXES = 100_000
 SUFFIXES_AT_ONCE = 250_000
+RUNS_AT_ONCE = 200_000
+RUNS_IN_A_ROW = 2048
 WEIGH_EVERY = 256
 
 _DOC_GAP = 1 << 33
@@ -76,8 +79,7 @@ def repeated_spans(rows: DataFrame, min_length: int) -> DataFrame:
     with workspace(rows.sparkSession) as store:
         documents = store(_numbered(rows, store))
         originals = documents.where("is_original").select("doc_key", "doc")
-        suspects = store(_suspect_spans(rows, min_length, store).join(originals, "doc_key"))
-        stretches = store(_stretches(rows, suspects))
+        stretches = _sifted(rows, originals, min_length, store)
 
         length = min(SEED_LENGTH, min_length)
         runs = _seed_ranks(stretches, length, store)
@@ -105,29 +107,41 @@ def _numbered(rows: DataFrame, store: Store) -> DataFrame:
     return placed.select("doc_key", "doc", "n_bytes", (F.col("doc") == F.col("first")).alias("is_original"))
 
 
-def _suspect_spans(rows: DataFrame, min_length: int, store: Store) -> DataFrame:
-    """Each document's spans that are covered by strings whose minimizer also occurs somewhere else."""
+def _sifted(rows: DataFrame, originals: DataFrame, min_length: int, store: Store) -> DataFrame:
+    """The stretches `(doc, start, text)` of the original documents outside of which no string repeats among them.
+
+    The larger the corpus, the greater the share of its short substrings that recur by chance, and each would be
+    ranked only to turn out unique. The second pass removes those, and texts that only their own copies repeat.
+    """
+    texts = rows.selectExpr("doc_key AS piece", "0L AS start", "text")
+    suspects = _suspect_spans(texts, min_length, store).join(originals.withColumnRenamed("doc_key", "piece"), "piece")
+    pieces = store(_stretches(texts, store(suspects))).withColumn("piece", F.xxhash64("doc", "start"))
+    return store(_stretches(pieces, store(_suspect_spans(pieces, min_length, store, size=2 * min_length // 3))))
+
+
+def _suspect_spans(pieces: DataFrame, min_length: int, store: Store, size: int | None = None) -> DataFrame:
+    """The spans of each `piece` that are covered by strings whose minimizer also occurs somewhere else."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
-            runs = minimizer_runs(*arrays.bytes_of(batch["text"]), min_length)
+            runs = minimizer_runs(*arrays.bytes_of(batch["text"]), min_length, size)
             ends = runs.starts + runs.counts + (min_length - 1)
-            columns = [runs.hashes, batch["doc_key"].take(runs.texts), runs.starts, ends]
-            yield pa.record_batch(columns, ["minimizer", "doc_key", "start", "end"])
+            columns = [runs.hashes, batch["piece"].take(runs.texts), runs.starts, ends]
+            yield pa.record_batch(columns, ["minimizer", "piece", "start", "end"])
 
-    anchors = rows.select("doc_key", "text").mapInArrow(find, "minimizer long, doc_key long, start long, end long")
+    anchors = pieces.select("piece", "text").mapInArrow(find, "minimizer long, piece long, start long, end long")
     repeated = store(anchors.groupBy("minimizer").count().where("count > 1").select("minimizer"))
-    return merged_spans(anchors.join(repeated, "minimizer", "left_semi"), "doc_key")
+    return merged_spans(anchors.join(repeated, "minimizer", "left_semi"), "piece")
 
 
-def _stretches(rows: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The bytes of each suspect span, as `(doc, start, text)`."""
+def _stretches(pieces: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The bytes of each suspect span as `(doc, start, text)`, with `start` counted in the whole document."""
 
     def cut(span: Column) -> Column:
         text = F.col("text").substr((span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
-        return F.struct(span["start"].alias("start"), text.alias("text"))
+        return F.struct((F.col("start") + span["start"]).alias("start"), text.alias("text"))
 
-    once_each = rows.join(suspects, "doc_key").dropDuplicates(["doc_key"])
+    once_each = pieces.join(suspects, "piece").dropDuplicates(["piece"])
     return once_each.select("doc", F.inline(F.transform("spans", cut)))
 
 
@@ -166,31 +180,50 @@ def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
 def _paired(runs: DataFrame, offset: int) -> DataFrame:
     """Give each suffix the rank of the one `offset` bytes on. If that one has left, this one is unique too."""
 
+    def pairs_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        in_order = batch.take(_positions(*arrays.numbers(batch, "doc", "start")).argsort())
+        doc, start, count, rank_doc, rank_start = _coalesced(*arrays.numbers(in_order, *_RUN))
+        first = _positions(doc, start)
+        end = first + count
+        lowest = np.searchsorted(end, first + offset, "right")
+        meetings = np.searchsorted(first, end + offset) - lowest
+        own, ahead = np.repeat(np.arange(len(doc)), meetings), arrays.ranges(lowest, meetings)
+        begin = np.maximum(first[own], first[ahead] - offset)
+        sizes = np.minimum(end[own], end[ahead] - offset) - begin
+        skipped, skipped_ahead = begin - first[own], begin + offset - first[ahead]
+        ranks = [rank_doc[own], rank_start[own] + skipped, rank_doc[ahead], rank_start[ahead] + skipped_ahead]
+        return _cut_at_blocks(pa.record_batch([doc[own], start[own] + skipped, sizes, *ranks], _PAIR))
+
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.whole_groups(batches, "doc"):
-            in_order = batch.take(_positions(*arrays.numbers(batch, "doc", "start")).argsort())
-            doc, start, count, rank_doc, rank_start = _coalesced(*arrays.numbers(in_order, *_RUN))
-            first = _positions(doc, start)
-            end = first + count
-            lowest = np.searchsorted(end, first + offset, "right")
-            meetings = np.searchsorted(first, end + offset) - lowest
-            own, ahead = np.repeat(np.arange(len(doc)), meetings), arrays.ranges(lowest, meetings)
-            begin = np.maximum(first[own], first[ahead] - offset)
-            sizes = np.minimum(end[own], end[ahead] - offset) - begin
-            skipped, skipped_ahead = begin - first[own], begin + offset - first[ahead]
-            ranks = [rank_doc[own], rank_start[own] + skipped, rank_doc[ahead], rank_start[ahead] + skipped_ahead]
-            pairs = pa.record_batch([doc[own], start[own] + skipped, sizes, *ranks], _PAIR)
-            yield _combined(pairs, _as_strings(np.column_stack([sizes, *ranks])))
+        # One batch holds only a few documents, too few for the copies of a passage to meet.
+        for pairs in arrays.gathered(map(pairs_of, arrays.whole_groups(batches, "doc")), RUNS_AT_ONCE):
+            yield _combined(pairs, _as_strings(np.column_stack(arrays.numbers(pairs, *_PAIR[2:]))))
 
     # By a single integer Spark sorts with a radix sort, which is several times cheaper than comparing rows.
     return runs.repartition("doc").sortWithinPartitions("doc").mapInArrow(pair, f"{_longs(_PAIR)}, copies binary")
 
 
+def _cut_at_blocks(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """The same suffixes, in runs whose own ranks stay within one block."""
+    doc, start, count, rank_doc, rank_start, next_doc, next_start = arrays.numbers(pairs, *_PAIR)
+    lowest = rank_start // RANK_BLOCK
+    n_blocks = (rank_start + count - 1) // RANK_BLOCK - lowest + 1
+    own = np.repeat(np.arange(len(pairs)), n_blocks)
+    opens = arrays.ranges(lowest, n_blocks) * RANK_BLOCK - rank_start[own]
+    skipped = np.maximum(opens, 0)
+    sizes = np.minimum(count[own], opens + RANK_BLOCK) - skipped
+    ranks = [rank_doc[own], rank_start[own] + skipped, next_doc[own], next_start[own] + skipped]
+    return pa.record_batch([doc[own], start[own] + skipped, sizes, *ranks], _PAIR)
+
+
 def _combined(runs: pa.RecordBatch, content: pa.Array) -> pa.RecordBatch:
-    """The earliest run of each `content`. Its `copies` packs each later one's `doc`, and `start` relative to its own."""
+    """Runs of equal `content` as one row, or as several if there are more than `RUNS_IN_A_ROW`.
+
+    A row is the earliest of its runs. Its `copies` packs each later one's `doc`, and `start` relative to its own.
+    """
     kinds, (doc, start) = content.dictionary_encode().indices.to_numpy(), arrays.numbers(runs, "doc", "start")
     order = np.lexsort((start, doc, kinds))
-    firsts = arrays.run_starts(kinds[order])
+    firsts = arrays.run_starts(kinds[order], np.arange(len(order)) // RUNS_IN_A_ROW)
     earliest, later, n_copies = order[firsts], np.delete(order, firsts), np.diff(firsts, append=len(order)) - 1
     places = np.column_stack([doc[later], start[later] - np.repeat(start[earliest], n_copies)])
     lengths = n_copies * _COPY_BYTES
@@ -210,21 +243,10 @@ def _as_strings(matrix: np.ndarray) -> pa.Array:
 
 
 def _pair_ranks(pairs: DataFrame, store: Store) -> DataFrame:
-    """Rank suffixes by their pairs of ranks. Runs are cut at blocks of ranks, so that equal pairs share a bucket."""
-    last = f"(rank_start + count - 1) div {RANK_BLOCK}"
-    blocks = pairs.selectExpr("*", f"explode(sequence(rank_start div {RANK_BLOCK}, {last})) AS block")
-    rank, block = F.col("rank_start"), F.col("block")
-    begin, end = F.greatest(rank, block * RANK_BLOCK), F.least(rank + F.col("count"), (block + 1) * RANK_BLOCK)
-    group = ["rank_doc", "block", "next_doc", "gap"]
-    cut = blocks.withColumn("gap", F.col("next_start") - rank).select(
-        F.xxhash64(*group).alias("bucket"),
-        *group,
-        "doc",
-        (F.col("start") + begin - rank).alias("start"),
-        (end - begin).alias("count"),
-        begin.alias("rank_start"),
-        "copies",
-    )
+    """Rank suffixes by their pairs of ranks. No run crosses a block of ranks, so equal pairs share a bucket."""
+    rank, group = F.col("rank_start"), ["rank_doc", "block", "next_doc", "gap"]
+    placed = pairs.selectExpr("*", f"rank_start div {RANK_BLOCK} AS block", "next_start - rank_start AS gap")
+    cut = placed.select(F.xxhash64(*group).alias("bucket"), *group, "doc", "start", "count", rank, "copies")
 
     def classes(batch: pa.RecordBatch) -> np.ndarray:
         firsts = arrays.run_starts(*arrays.numbers(batch, *group))

@@ -56,6 +56,15 @@ def test_removals_equal_brute_force(spark, monkeypatch, settings, length, heavy)
     assert rows_of(found, "doc_id", "n_bytes", "spans", "kept") == Counter(brute_force(rows, length))
 
 
+def test_removals_do_not_depend_on_how_runs_are_cut_and_merged(spark, monkeypatch, settings):
+    for name, value in {"RANK_BLOCK": 19, "RUNS_AT_ONCE": 300, "RUNS_IN_A_ROW": 3, "HEAVY_BUCKET_SUFFIXES": 200}.items():
+        monkeypatch.setattr(suffixes, name, value)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    rows = repetitive_rows()
+    found = suffixes.remove_repeats(corpus(spark, rows))
+    assert rows_of(found, "doc_id", "n_bytes", "spans", "kept") == Counter(brute_force(rows, 100))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 100)), (2, None)]])
 def test_without_repeats(spark, rows):
     found = suffixes.remove_repeats(corpus(spark, rows))
@@ -63,9 +72,9 @@ def test_without_repeats(spark, rows):
 
 
 @hypothesis.settings(deadline=None, database=None)
-@hypothesis.given(st.lists(st.text("ab", max_size=60), max_size=6), st.integers(1, 20))
-def test_equal_windows_lie_in_different_runs_of_one_hash(texts, window):
-    runs = minimizer_runs(*arrays.bytes_of(pa.array(texts, pa.string())), window)
+@hypothesis.given(st.lists(st.text("ab", max_size=60), max_size=6), st.integers(1, 20), st.none() | st.integers(1, 20))
+def test_equal_windows_lie_in_different_runs_of_one_hash(texts, window, size):
+    runs = minimizer_runs(*arrays.bytes_of(pa.array(texts, pa.string())), window, size and min(size, window))
     hash_of, places = {}, []
     for text, start, count, value in zip(*runs):
         windows = [texts[text][place : place + window] for place in range(start, start + count)]
