@@ -7,6 +7,7 @@ each target permutes what it receives. See Gustedt, "Efficient sampling of rando
 
 There are about as many blocks as rows in a block, so neither a task nor the driver holds more than about the
 square root of the table. The matrix is never held whole: each source derives its own row from the seed.
+A hash of a row picks its source, so a large group of equal rows is first numbered and spread over all sources.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from adledger.llm import arrays
 
+# A source of more than so many times the usual size is spread out. The shuffle is uniform either way.
+CROWDED = 4
+
 
 def draw(rng: np.random.Generator, urn: np.ndarray, size: int) -> np.ndarray:
     """How many balls of each colour are among `size` drawn without replacement. NumPy's own sampler ends at 10^9.
@@ -58,8 +62,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """All `rows`, of any schema, with a `shard` from 0 and a `slot` that runs from 0 without gaps in each shard.
 
     Shard sizes are at most one apart, the larger ones first. The result depends on the rows and the seed, but
-    not on how the input is partitioned. Every row counts, also one that is repeated or all nulls. Columns named
-    `shard` or `slot` are replaced.
+    not on how the input is partitioned. Every row counts, also one that is repeated or all nulls, and equal
+    rows are placed as independently as any others. Columns named `shard` or `slot` are replaced.
     """
     if shards < 1 or seed < 0:
         raise ValueError("shards must be positive and seed must not be negative")
@@ -70,10 +74,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     blocks = np.stack([_even_split(size, per_shard) for size in _even_split(total, shards)])
     demands, first_slots = blocks.ravel(), (blocks.cumsum(axis=1) - blocks).ravel()
 
-    placed = _fingerprinted(rows, seed).withColumn("source", F.pmod("fingerprint", F.lit(sources)))
-    counted, counts = arrays.numbers(placed.groupBy("source").count().toArrow(), "source", "count")
-    supplies = np.zeros(sources, np.int64)
-    supplies[counted] = counts
+    placed, supplies = source_blocks(rows, sources, seed)
     plan = rows.sparkSession.sparkContext.broadcast((supplies, demands, first_slots))
 
     @F.arrow_udf("target long, first_slot long")
@@ -83,17 +84,51 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
             source, place = source.to_numpy(), place.to_numpy()
             targets = np.empty(len(source), np.int64)
             for one in np.unique(source).tolist():
-                dealt = matrix_row(one, supplies, demands, seed).cumsum()
-                targets[source == one] = np.searchsorted(dealt, place[source == one])
+                dealt = np.repeat(np.arange(len(demands)), matrix_row(one, supplies, demands, seed))
+                np.random.default_rng([seed, one, one]).shuffle(dealt)
+                targets[source == one] = dealt[place[source == one]]
             yield pa.StructArray.from_arrays([targets, first_slots[targets]], ["target", "first_slot"])
 
-    def permuted(block: str) -> Column:
-        return F.row_number().over(Window.partitionBy(block).orderBy(F.xxhash64(F.lit(block), "fingerprint")))
-
-    numbered = placed.withColumn("place", permuted("source"))
-    sent = numbered.withColumn("to", destination("source", "place")).select("row", "fingerprint", "to.*")
+    numbered = placed.withColumn("place", F.row_number().over(Window.partitionBy("source").orderBy("fingerprint")) - 1)
+    ticket = F.xxhash64(F.lit(seed), "source", "place").alias("ticket")
+    sent = numbered.withColumn("to", destination("source", "place")).select("row", ticket, "to.*")
     shard = F.expr(f"target div {per_shard}").cast("int")
-    return sent.select("row.*", shard.alias("shard"), (F.col("first_slot") + permuted("target") - 1).alias("slot"))
+    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("target").orderBy("ticket")) - 1
+    return sent.select("row.*", shard.alias("shard"), slot.alias("slot"))
+
+
+def source_blocks(rows: DataFrame, sources: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """Each `row` with its `fingerprint` and `source`, and the size of each source, for about `sources` squared rows."""
+    source = F.pmod("fingerprint", F.lit(sources)).alias("source")
+
+    def sizes(marked: DataFrame) -> np.ndarray:
+        counted, counts = arrays.numbers(marked.groupBy(source).count().toArrow(), "source", "count")
+        supplies = np.zeros(sources, np.int64)
+        supplies[counted] = counts
+        return supplies
+
+    marked = _fingerprinted(rows, seed)
+    supplies = sizes(marked)
+    if crowded := np.flatnonzero(supplies > CROWDED * sources).tolist():
+        is_crowded = source.isin(crowded)
+        marked = marked.where(~is_crowded).unionByName(_told_apart(marked.where(is_crowded), sources))
+        supplies = sizes(marked)
+    return marked.select("*", source), supplies
+
+
+def _told_apart(marked: DataFrame, run: int) -> DataFrame:
+    """The same rows, with another fingerprint for each copy.
+
+    Equal rows are counted where they are read, and then made again by many tasks, `run` copies at a time.
+    """
+    content = F.sha2(F.col("row").cast("string"), 256).alias("content")
+    counted = marked.groupBy("fingerprint", content).agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+    runs = counted.withColumn("start", F.expr(f"explode(sequence(0L, copies - 1, {run}L))"))
+    # Runs are tiny until they are expanded, so the partitions are not left to be coalesced by size.
+    partitions = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = runs.repartition(partitions, "fingerprint", "start")
+    numbered = spread.withColumn("copy", F.expr(f"explode(sequence(start, least(start + {run}, copies) - 1))"))
+    return numbered.select("row", F.xxhash64("fingerprint", "copy").alias("fingerprint"))
 
 
 def _fingerprinted(rows: DataFrame, seed: int) -> DataFrame:

@@ -28,6 +28,26 @@ def test_every_row_gets_one_place_and_shards_are_even(spark, copies, shards):
     assert Counter(row[2:] for row in found) == all_places(len(rows), shards)
 
 
+def test_equal_rows_share_a_shard_only_by_chance(spark):
+    twice = corpus(spark, [(number // 2, "text") for number in range(1600)])
+    sharded = sharding.shuffle_into_shards(twice, shards=8)
+    together = sum(count == 2 for count in rows_of(sharded, "doc_id", "shard").values())
+    assert 60 < together < 140
+
+
+def test_a_third_of_equal_rows_fills_no_source_and_forms_no_runs(spark):
+    docs = corpus(spark, [(None, "copy")] * 1200 + [(number, "other") for number in range(2400)])
+    _, supplies = sharding.source_blocks(docs, sources=61, seed=0)
+    assert supplies.sum() == 3600 and supplies.max() < 2 * 61
+
+    sharded = sharding.shuffle_into_shards(docs, shards=8)
+    placed = sorted(rows_of(sharded, "shard", "slot", "text").elements())
+    assert [place[:2] for place in placed] == [(shard, slot) for shard in range(8) for slot in range(450)]
+    assert rows_of(sharded, *docs.columns) == rows_of(docs, *docs.columns)
+    is_copy = np.array([text == "copy" for *_, text in placed])
+    assert 340 < (is_copy[1:] & is_copy[:-1]).sum() < 460
+
+
 def test_an_empty_table(spark):
     assert sharding.shuffle_into_shards(corpus(spark, []), 8).collect() == []
 
