@@ -48,6 +48,7 @@ _DOC_GAP = 1 << 33
 _COPY_BYTES = 16
 _RUN = ["doc", "start", "count", "rank_doc", "rank_start"]
 _PAIR = [*_RUN, "next_doc", "next_start"]
+_BLOCK = ["rank_doc", "block", "next_doc", "gap"]
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -172,9 +173,8 @@ def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
         return _as_strings(prefixes).dictionary_encode().indices.to_numpy()
 
     seeds = stretches.mapInArrow(cut, "bucket long, doc long, start long, count long, text binary, copies binary")
-    prefix = F.col("text").substr((F.col("step") + 1).cast("int"), F.lit(length))
     heavy = store(_heavy_buckets(stretches.select("text").mapInArrow(weigh, "bucket long, count long")))
-    return _reranked(seeds, heavy, [], classes, {"text": prefix}, store)
+    return _reranked(seeds, heavy, [], classes, lambda crowded: _seed_witnesses(crowded, length, store))
 
 
 def _paired(runs: DataFrame, offset: int) -> DataFrame:
@@ -244,19 +244,19 @@ def _as_strings(matrix: np.ndarray) -> pa.Array:
 
 def _pair_ranks(pairs: DataFrame, store: Store) -> DataFrame:
     """Rank suffixes by their pairs of ranks. No run crosses a block of ranks, so equal pairs share a bucket."""
-    rank, group = F.col("rank_start"), ["rank_doc", "block", "next_doc", "gap"]
     placed = pairs.selectExpr("*", f"rank_start div {RANK_BLOCK} AS block", "next_start - rank_start AS gap")
-    cut = placed.select(F.xxhash64(*group).alias("bucket"), *group, "doc", "start", "count", rank, "copies")
+    cut = placed.select(F.xxhash64(*_BLOCK).alias("bucket"), *_BLOCK, "doc", "start", "count", "rank_start", "copies")
 
     def classes(batch: pa.RecordBatch) -> np.ndarray:
-        firsts = arrays.run_starts(*arrays.numbers(batch, *group))
+        firsts = arrays.run_starts(*arrays.numbers(batch, *_BLOCK))
         groups = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(batch)))
         rank_start, count = arrays.numbers(batch, "rank_start", "count")
         keys = arrays.ranges(groups * RANK_BLOCK + rank_start % RANK_BLOCK, count)
         return pa.array(keys).dictionary_encode().indices.to_numpy()
 
     loads = cut.selectExpr("bucket", f"count * (1 + length(copies) div {_COPY_BYTES}) AS count")
-    return _reranked(cut, store(_heavy_buckets(loads)), group, classes, {"rank_start": rank + F.col("step")}, store)
+    heavy = store(_heavy_buckets(loads))
+    return _reranked(cut, heavy, _BLOCK, classes, lambda crowded: _pair_witnesses(crowded, classes))
 
 
 def _heavy_buckets(loads: DataFrame) -> DataFrame:
@@ -270,15 +270,14 @@ def _reranked(
     heavy: DataFrame,
     order: list[str],
     classes: Callable[[pa.RecordBatch], np.ndarray],
-    at_step: dict[str, Column],
-    store: Store,
+    witnesses_of: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Give each suffix of `runs` the earliest position of its class as rank, and drop classes of one.
 
     A class lies within one `bucket`. Buckets are sorted by `order` and ranked in one pass, for which `classes`
     numbers the classes of a batch's suffixes. A `heavy` bucket is dealt into parts, each of which also gets
-    `_witnesses`; `at_step` narrows a run's columns to its suffix `step` for them. Ranks are the same whichever
-    buckets are called heavy.
+    *witnesses*: copies of the earliest suffixes of its classes, which `witnesses_of` finds among the runs of the
+    heavy buckets. Ranks are the same whichever buckets are called heavy.
     """
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,28 +292,76 @@ def _reranked(
 
     dealt = runs.withColumn("is_witness", F.lit(False))
     if not heavy.isEmpty():
-        part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc", "start"), F.col("parts")))
-        salted = dealt.join(broadcast_if_small(heavy), "bucket", "left").withColumn("bucket", part)
-        witnesses = _witnesses(salted.where("parts > 1").select(runs.columns).drop("copies"), at_step, store)
-        dealt = salted.drop("parts").unionByName(witnesses.selectExpr("*", "X'' AS copies", "true AS is_witness"))
+        sized = dealt.join(broadcast_if_small(heavy), "bucket", "left")
+        witnesses = witnesses_of(sized.where("parts > 1").drop("copies", "is_witness"))
+        dealt = _in_parts(sized).unionByName(witnesses.selectExpr("*", "X'' AS copies", "true AS is_witness"))
     ordered = dealt.repartition("bucket").sortWithinPartitions("bucket", *order)
     return ordered.mapInArrow(rank, _longs(_RUN))
 
 
-def _witnesses(runs: DataFrame, at_step: dict[str, Column], store: Store) -> DataFrame:
-    """For each class that is spread over several buckets, a copy of its earliest suffix for each of them.
+def _in_parts(runs: DataFrame) -> DataFrame:
+    """The runs with each of their bucket's `parts` as a bucket of its own."""
+    part = F.pmod(F.xxhash64("doc", "start"), F.col("parts"))
+    return runs.withColumn("bucket", F.xxhash64("bucket", part)).drop("parts")
+
+
+def _pair_witnesses(runs: DataFrame, classes: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The runs of each bucket's earliest suffixes, once for each of its `parts`.
+
+    A bucket of pairs has at most `RANK_BLOCK` classes, however many runs overlap in it. So a task hands on no more
+    rows for it than that, and mostly a single one. A class of one meets its own witness, and so stays for another
+    step with its own position as rank, which marks nothing as a repeat.
+    """
+
+    def lead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            for some in arrays.cuts(batch["count"].to_numpy(), SUFFIXES_AT_ONCE):
+                rivals = pa.concat_batches([*unfinished, batch[some]])
+                leaders = _leaders(rivals, classes(rivals))
+                last_block = int(arrays.run_starts(*arrays.numbers(leaders, *_BLOCK))[-1])
+                unfinished = [leaders[last_block:]]
+                yield leaders[:last_block]
+        yield from unfinished
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("bucket", *_BLOCK).mapInArrow(lead, _longs(runs.columns))
+
+    earliest = reduced(reduced(runs).repartition("bucket"))
+    for_each_part = earliest.withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    return for_each_part.withColumn("bucket", F.xxhash64("bucket", "part")).drop("part", "parts")
+
+
+def _leaders(runs: pa.RecordBatch, classes: np.ndarray) -> pa.RecordBatch:
+    """Runs of pairs, in the same order, cut down to the suffixes that are the earliest of their classes."""
+    doc, start, count, rank_start = arrays.numbers(runs, "doc", "start", "count", "rank_start")
+    rows, positions = np.repeat(np.arange(len(runs)), count), arrays.ranges(_positions(doc, start), count)
+    earliest = np.full(classes.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, classes, positions)
+    leading = np.flatnonzero(positions == earliest[classes])
+    firsts = arrays.run_starts(rows[leading], leading - np.arange(len(leading)))
+    own = rows[leading[firsts]]
+    skipped, sizes = leading[firsts] - arrays.offsets_of(count)[own], np.diff(firsts, append=len(leading))
+    cut, kept = {"start": start[own] + skipped, "rank_start": rank_start[own] + skipped, "count": sizes}, runs.take(own)
+    return pa.record_batch([cut.get(name, kept[name]) for name in runs.schema.names], schema=runs.schema)
+
 
-    Equal runs, and then equal suffixes, of a bucket are reduced to their first, so a passage that occurs a
-    billion times costs a row for each of its bytes in each bucket, and not for each occurrence.
+def _seed_witnesses(runs: DataFrame, length: int, store: Store) -> DataFrame:
+    """For each class that is spread over several parts, a copy of its earliest suffix for each of them.
+
+    A bucket of seeds may have any number of classes, but a run has no more than `length` suffixes. Equal runs,
+    and then equal suffixes, of a part are reduced to their first, so a passage that occurs a billion times costs
+    a row for each of its bytes in each part, and not for each occurrence.
     """
-    content = [name for name in runs.columns if name not in ("bucket", "doc", "start")]
+    content = ["count", "text"]
     first = F.min(F.struct("doc", "start")).alias("first")
 
     def firsts(rows: DataFrame) -> DataFrame:
         return rows.groupBy("bucket", *content).agg(first).select("bucket", *content, "first.*")
 
-    steps = firsts(runs).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    single = {"start": F.col("start") + F.col("step"), "count": F.lit(1).cast("long"), **at_step}
+    steps = firsts(_in_parts(runs)).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    prefix = F.col("text").substr((F.col("step") + 1).cast("int"), F.lit(length))
+    single = {"start": F.col("start") + F.col("step"), "count": F.lit(1).cast("long"), "text": prefix}
     local = store(firsts(steps.withColumns(single)))
     spread = local.groupBy(*content).agg(first, F.count("*").alias("buckets")).where("buckets > 1")
     return lookup(local.drop("doc", "start"), spread, content, "inner").select("bucket", *content, "first.*")

@@ -65,6 +65,24 @@ def test_removals_do_not_depend_on_how_runs_are_cut_and_merged(spark, monkeypatc
     assert rows_of(found, "doc_id", "n_bytes", "spans", "kept") == Counter(brute_force(rows, 100))
 
 
+def test_overlapping_excerpts_of_a_passage_need_few_witnesses(spark, monkeypatch):
+    find, witnesses = suffixes._pair_witnesses, []
+
+    def counted(*args):
+        found = find(*args)
+        witnesses.append(found.count())
+        return found
+
+    for name, value in {"_pair_witnesses": counted, "HEAVY_BUCKET_SUFFIXES": 5000, "SUFFIXES_AT_ONCE": 700}.items():
+        monkeypatch.setattr(suffixes, name, value)
+    passage = prose(5, 200)[:500]
+    excerpts = [passage[start : 500 - start * 7 % 90] for start in range(1, 90)]
+    rows = list(enumerate([passage[150:350], passage, *excerpts]))
+    found = suffixes.remove_repeats(corpus(spark, rows))
+    assert rows_of(found, "doc_id", "n_bytes", "spans", "kept") == Counter(brute_force(rows, 100))
+    assert len(witnesses) == 2 and 0 < min(witnesses) <= max(witnesses) < len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 100)), (2, None)]])
 def test_without_repeats(spark, rows):
     found = suffixes.remove_repeats(corpus(spark, rows))
