@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adledger.functions.events import is_partner_impression
+from adledger.functions.logic import is_not_true
 from adledger.functions.money import MONEY
 from adledger.operators.aliases import report_aliases, resolve_names
-from adledger.operators.partners import event_payers, share_reports, with_payer
+from adledger.operators.joins import split_by_batch
+from adledger.operators.partners import CELL, event_payers, report_slices, share_reports, with_cell, with_payer
 from adledger.operators.reconcile import partner_restatement
 from adledger.operators.rollup import hourly_rollup, with_event_group
 from adledger.plans.commit import StepReport, commit_restatement
+from adledger.sources.frames import union_all
 from adledger.sources.schemas import AD_EVENTS, COUNT, LEDGER, MAPPING, PARTNER_REPORTS, USD, TableSpec, required
 from adledger.sources.sections import HOURS, slots_on
 from adledger.sources.table import distinct_dates
@@ -38,13 +41,25 @@ def reconcile_with_aliases(sources: Warehouse, target: Warehouse) -> StepReport:
 
 
 def with_recovery(sources: Warehouse, target: Warehouse) -> DataFrame:
-    """The reconciled ledger with each row's `revenue_without_aliases`, and its share of the renamed reports."""
-    events, reports = sources.read(AD_EVENTS), sources.read(PARTNER_REPORTS)
+    """The reconciled ledger with each row's `revenue_without_aliases`, and its share of the renamed reports.
+
+    Aliases change only partner rows with the date, property and geo of a renamed report. Only those are worked
+    out again and shuffled; any other row earns the same without aliases.
+    """
+    events, reports, ledger = sources.read(AD_EVENTS), sources.read(PARTNER_REPORTS), target.read(LEDGER)
     renamed = resolve_names(reports, target.read(PARTNER_ALIASES)).where("renamed")
-    impressions = events.where(is_partner_impression())
+    market = [name for name in CELL if name != "partner_name"]
+
+    def split(rows: DataFrame, day: str) -> list[DataFrame]:
+        placed = with_cell(rows.where(is_partner_impression()), day, "NULL")
+        return [part.drop(*CELL) for part in split_by_batch(placed, report_slices(renamed), market)]
+
+    impressions, _ = split(events, "to_date(event_ts)")
+    at_stake, unaffected = split(ledger, "event_date")
     estimates = with_payer(hourly_rollup(impressions, sources.read(MAPPING)), event_payers(impressions))
     unresolved = share_reports(estimates, reports).selectExpr("* EXCEPT (share)", "coalesce(share, revenue) AS plain")
-    return with_event_group(target.read(LEDGER), share_reports(unresolved, renamed), "plain", "share").selectExpr(
+    compared = with_event_group(at_stake, share_reports(unresolved, renamed), "plain", "share")
+    return union_all([compared, unaffected, ledger.where(is_not_true(is_partner_impression()))]).selectExpr(
         *LEDGER.columns,
         "coalesce(plain, revenue) AS revenue_without_aliases",
         f"CAST(coalesce(share, 0) AS {MONEY}) AS recovered_revenue",
