@@ -19,7 +19,7 @@ from adledger.functions.events import is_gam
 from adledger.operators import edits
 from adledger.operators.feeds import DAILY_FEEDS
 from adledger.operators.gam import EVENT_MATCH_KEY, MATCH_KEY, keyed_transfer
-from adledger.operators.joins import sharing_keys
+from adledger.operators.joins import sharing_keys, split_by_batch
 from adledger.operators.partners import CELL, event_payers, report_slices, with_cell
 from adledger.operators.reconcile import gam_restatement, partner_restatement
 from adledger.operators.rollup import EVENT_GRAIN, with_grain, without_url_paths
@@ -121,7 +121,8 @@ def restate_gam_revenue(sources: Warehouse, target: Warehouse, pace: Pace = DRAI
     """Reprice the ledger rows of the GAM events that each batch of transfer rows matches, whatever their dates.
 
     Only those rows' events and prices are shuffled, and only their hours rewritten. Hashes pick them out, so a
-    collision merely reprices a further row at what its own events earn.
+    collision merely reprices a further row at what its own events earn. A batch with too many hashes to broadcast
+    reprices every row that has an actual: picking out its own would mean shuffling all events once more.
     """
 
     def on_batch(transfer: DataFrame, batch_id: int) -> None:
@@ -131,11 +132,11 @@ def restate_gam_revenue(sources: Warehouse, target: Warehouse, pace: Pace = DRAI
         index = _derived_from_events(sources, target, GAM_INDEX, _indexed)
         delivered = prices.read(dates).where(F.col(BATCH_ID) == batch_id)
         places = index.read().select("key_hash", "grain_hash", "event_ts", "event")
-        matched = checkpointed(sharing_keys(places, delivered, ["key_hash"]))
+        matched, _ = split_by_batch(places, delivered, ["key_hash"])
         if slots := index.slots_of(matched):
-            events = checkpointed(sharing_keys(index.read(slots), matched, ["grain_hash"]))
-            actuals = sharing_keys(prices.read(), events, ["key_hash"])
-            restatement = gam_restatement(events, sources.read_valid(MAPPING), actuals)
+            events, _ = split_by_batch(index.read(slots), matched, ["grain_hash"])
+            actuals, _ = split_by_batch(prices.read(), events, ["key_hash"])
+            restatement = gam_restatement(events, sources.read_valid(MAPPING), actuals, matched_only=True)
             ledger = target.open(LEDGER)
             commit_restatement(ledger, restatement, ledger.slots_of(with_grain(events)))
 
