@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Neither changes a result, only how the work is divided.
+MAX_ROWS_PER_TASK = 200_000
+MIN_ROWS_PER_TASK = 10_000
+
 
 def identity_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name != "received_at"]
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row with its earliest `received_at` and its number of `copies`.
+    """Each distinct row with its earliest `received_at` and its number of `copies`, in ranges of `event_ts`.
 
-    This is an aggregate, so a row sent a billion times is reduced before the shuffle.
+    Nearly all rows are distinct, so an aggregate holds whatever its task is given. The rows are therefore counted
+    now, and dealt into as many ranges as keep that bounded. Only the rows of a minute that alone would fill a
+    range are aggregated beforehand too, so that a row sent a billion times is reduced before any shuffle.
     """
-    return rows.groupBy(*identity_columns(rows)).agg(
-        F.min("received_at").alias("received_at"), F.count("*").alias("copies")
-    )
+    identity = identity_columns(rows)
+
+    def merged(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*identity).agg(F.min("received_at").alias("received_at"), F.sum("copies").alias("copies"))
+
+    minute = F.expr("xxhash64(to_date(event_ts), hour(event_ts), minute(event_ts))")
+    sizes = rows.groupBy(minute.alias("minute")).count()
+    overfull = F.when(F.col("count") > MAX_ROWS_PER_TASK, F.col("minute"))
+    total, crowded = sizes.agg(F.expr("coalesce(sum(count), 0)"), F.collect_list(overfull)).first()
+    counted = rows.withColumn("copies", F.lit(1).cast("long"))
+    if crowded:
+        counted = counted.where(~minute.isin(crowded)).unionByName(merged(counted.where(minute.isin(crowded))))
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(ceil(total / MAX_ROWS_PER_TASK), min(total // MIN_ROWS_PER_TASK, cores), 1)
+    return merged(counted.repartitionByRange(ranges, "event_ts", *(name for name in identity if name != "event_ts")))

@@ -37,7 +37,8 @@ def drop_resent_events(sources: Warehouse, target: Warehouse, pace: Pace = DRAIN
         if clean.has_rows(slots):
             seen, _ = split_by_batch(clean.read(slots), events, identity)
             unseen = lookup(unseen, seen.select(identity), identity, "left_anti", nulls_match=True)
-        clean.append(unseen, slots)
+            unseen = clean.gathered(unseen, slots)
+        clean.append(unseen, slots, gather=False)
 
     clean = target.open(CLEAN_EVENTS)
     return start("event_dedup", pace.read(sources, AD_EVENTS), on_batch, target, pace)
