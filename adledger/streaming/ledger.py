@@ -22,6 +22,7 @@ from adledger.operators.gam import MATCH_KEY, MatchWindow, keyed_transfer
 from adledger.operators.joins import sharing_keys, split_by_batch
 from adledger.operators.partners import payer_groups, report_slices, with_cell
 from adledger.operators.reconcile import reconciled_rollup
+from adledger.operators.rollup import without_url_paths
 from adledger.periods import LOOKBACK_DAYS, dates_around
 from adledger.session import concurrently
 from adledger.sources.frames import union_all
@@ -36,14 +37,16 @@ from adledger.sources.schemas import (
     TableSpec,
     optional,
 )
+from adledger.sources.scratch import sorted_into_files
 from adledger.sources.sections import EVENT_SECTION, Scope, Slot, dates_of, slots_on
 from adledger.sources.table import Table
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming.runner import DRAIN, Pace, rows_of, start
 
+# Stored events are read by slot and network, never by time, so sorting them by time would be wasted.
+_STORED_EVENTS = replace(AD_EVENTS, section=EVENT_SECTION, sorted_by=("network",))
 RECEIVED = {
-    spec: replace(spec, section=EVENT_SECTION if spec is AD_EVENTS else None).by_batch(f"{spec.name}_received")
-    for spec in FACT_TABLES
+    spec: (_STORED_EVENTS if spec is AD_EVENTS else spec).by_batch(f"{spec.name}_received") for spec in FACT_TABLES
 }
 # The rollup of the partner impressions at their estimates, from which a date's shares are worked out.
 PAYER_GROUPS = LEDGER.extended("payer_groups", optional("payer"))
@@ -57,8 +60,7 @@ def keep_ledger_reconciled(sources: Warehouse, target: Warehouse, pace: Pace = D
 
     def on_batch(deliveries: DataFrame, batch_id: int) -> None:
         mapping = sources.read_valid(MAPPING)
-        stores = [partial(table.put_batch, rows_of(deliveries, spec), batch_id) for spec, table in received.items()]
-        batch = _Batch(batch_id, received, dict(zip(received, concurrently(target.spark, stores))))
+        batch = _Batch(batch_id, received, _store(deliveries, batch_id, received))
         ledger, payers, event_slots = target.open(LEDGER), target.open(PAYER_GROUPS), batch.scopes[AD_EVENTS]
         if event_slots:
             regrouped = payer_groups(received[AD_EVENTS].read(event_slots), mapping)
@@ -66,7 +68,7 @@ def keep_ledger_reconciled(sources: Warehouse, target: Warehouse, pace: Pace = D
 
         feed_slots = [slot for feed in DAILY_FEEDS for slot in slots_on(batch.scopes[feed.source], feed.event)]
         if slots := sorted({*event_slots, *batch.repriced_slots(), *batch.reshared_slots(payers), *feed_slots}):
-            rows = _ledger_rows(received, payers, mapping, slots).where(ledger.within(slots))
+            rows = _ledger_rows(batch, payers, mapping, slots).where(ledger.within(slots))
             ledger.replace(ledger.gathered(rows, slots), slots)
 
     target.open(LEDGER)
@@ -74,6 +76,28 @@ def keep_ledger_reconciled(sources: Warehouse, target: Warehouse, pace: Pace = D
     return start("reconciled_ledger", pace.read_together(sources, FACT_TABLES), on_batch, target, pace)
 
 
+def _store(deliveries: DataFrame, batch_id: int, received: Mapping[TableSpec, Table]) -> dict[TableSpec, Scope]:
+    """Add a batch to each feed's arrivals, the events without their url paths, and return where it added rows.
+
+    Every pass over a stream's batch decodes all columns of all feeds, whatever it selects. So the outside feeds,
+    which are small beside the events, are set apart in one pass and stored from there.
+    """
+    spark, outside = deliveries.sparkSession, [spec for spec in received if spec is not AD_EVENTS]
+
+    def store_events() -> list[Scope]:
+        return [received[AD_EVENTS].put_batch(without_url_paths(rows_of(deliveries, AD_EVENTS)), batch_id)]
+
+    def store_outside() -> list[Scope]:
+        rows = deliveries.where(F.isnull(AD_EVENTS.name)).drop(AD_EVENTS.name)
+        feed = F.coalesce(*(F.when(F.isnotnull(spec.name), number) for number, spec in enumerate(outside)))
+        with sorted_into_files(rows, feed) as apart:
+            stores = [partial(received[spec].put_batch, rows_of(apart, spec), batch_id) for spec in outside]
+            return concurrently(spark, stores)
+
+    of_events, of_outside = concurrently(spark, [store_events, store_outside])
+    return dict(zip([AD_EVENTS, *outside], of_events + of_outside))
+
+
 @dataclass(frozen=True)
 class _Batch:
     """A stored batch: for each feed, the table of its arrivals and the slots or dates that the batch added to."""
@@ -110,11 +134,14 @@ def _reported(reports: Table, scope: Scope) -> list[date]:
     return sorted(set(dates_of(scope)) & set(reports.partition_dates()))
 
 
-def _ledger_rows(received: Mapping[TableSpec, Table], payers: Table, mapping: DataFrame, slots: Scope) -> DataFrame:
+def _ledger_rows(batch: _Batch, payers: Table, mapping: DataFrame, slots: Scope) -> DataFrame:
     """The reconciled rows of the slots, and some more of their dates."""
+    received = batch.received
     dates, events = dates_of(slots), received[AD_EVENTS].read(slots)
-    transfer = keyed_transfer(received[GAM_TRANSFER].read(dates_around(dates, before=0, after=LOOKBACK_DAYS)))
-    actuals, _ = split_by_batch(transfer, events.where(is_gam()).select(session_key(), "line_item"), MATCH_KEY)
+    actuals = keyed_transfer(received[GAM_TRANSFER].read(dates_around(dates, before=0, after=LOOKBACK_DAYS)))
+    # The first batch builds every slot, so there are no actuals of other slots to leave out.
+    if batch.number:
+        actuals, _ = split_by_batch(actuals, events.where(is_gam()).select(session_key(), "line_item"), MATCH_KEY)
     hourly = reconciled_rollup(
         events,
         mapping,

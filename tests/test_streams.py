@@ -27,6 +27,7 @@ from adledger.sources.schemas import (
     TableSpec,
 )
 from adledger.sources.warehouse import Warehouse
+from adledger.streaming import ledger as ledger_stream
 from adledger.streaming import monitor, queries, restatement, retention, rollup
 from adledger.streaming.runner import Pace
 from tests.awkward import awkward_tables
@@ -201,6 +202,22 @@ def test_a_repeated_mapping_key_stops_a_stream(live, name):
         live(name, **MORNING_AND_AFTERNOON, line_items_mapping=[mapped("L1", "a")] * 2)
 
 
+def test_the_outside_feeds_share_one_pass_over_a_batch(spark, live, monkeypatch):
+    start, rows_read = ledger_stream.start, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(name, rows, on_batch, *args):
+        return start(name, rows, lambda batch, number: on_batch(batch.mapInArrow(count, batch.schema), number), *args)
+
+    monkeypatch.setattr(ledger_stream, "start", counting)
+    assert live("stream_reconciled_ledger", **MORNING_AND_AFTERNOON).count() == 5
+    assert rows_read.value == 3 * sum(map(len, MORNING_AND_AFTERNOON.values()))
+
+
 def test_purged_dates_leave_the_side_tables_and_are_not_restated_from_what_comes_later(live, target):
     before = bag(live("stream_reconciled_ledger", **MORNING_AND_AFTERNOON))
     assert retention.purge_side_tables(target, date(2024, 6, 1))["ad_events_received"] == [date(2024, 1, 15)]
