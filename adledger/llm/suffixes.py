@@ -19,6 +19,7 @@ A row for each byte would be dozens of times the corpus in every step. Four exac
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ MIN_LENGTH = 100
 SEED_LENGTH = 32
 RANK_BLOCK = 512
 HEAVY_BUCKET_SUFFIXES = 100_000
+BUCKET_SLOTS = 1 << 16
 SUFFIXES_AT_ONCE = 250_000
 RUNS_AT_ONCE = 200_000
 RUNS_IN_A_ROW = 2048
@@ -156,13 +158,14 @@ def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
             weights = np.diff(arrays.offsets_of(runs.counts) // WEIGH_EVERY) * WEIGH_EVERY
             yield pa.record_batch([runs.hashes[weights > 0], weights[weights > 0]], ["bucket", "count"])
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(slots: list[int], inside: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
             data, offsets = arrays.bytes_of(batch["text"])
             runs = minimizer_runs(data, offsets, length)
             doc, start = arrays.numbers(batch, "doc", "start")
-            for some in arrays.cuts(runs.counts, SUFFIXES_AT_ONCE):
-                texts, starts, counts, hashes = (column[some] for column in runs)
+            wanted = np.flatnonzero(np.isin(runs.hashes % BUCKET_SLOTS, slots) == inside)
+            for some in arrays.cuts(runs.counts[wanted], SUFFIXES_AT_ONCE):
+                texts, starts, counts, hashes = (column[wanted[some]] for column in runs)
                 pieces = arrays.substrings(data, offsets[texts] + starts, counts + (length - 1))
                 columns = [hashes, doc[texts], start[texts] + starts, counts, pieces]
                 yield _combined(pa.record_batch(columns, ["bucket", "doc", "start", "count", "text"]), pieces)
@@ -172,9 +175,12 @@ def _seed_ranks(stretches: DataFrame, length: int, store: Store) -> DataFrame:
         prefixes = sliding_window_view(data, length)[arrays.ranges(offsets[:-1], batch["count"].to_numpy())]
         return _as_strings(prefixes).dictionary_encode().indices.to_numpy()
 
-    seeds = stretches.mapInArrow(cut, "bucket long, doc long, start long, count long, text binary, copies binary")
+    def seeds(slots: list[int], inside: bool) -> DataFrame:
+        columns = "bucket long, doc long, start long, count long, text binary, copies binary"
+        return stretches.mapInArrow(partial(cut, slots, inside), columns)
+
     heavy = store(_heavy_buckets(stretches.select("text").mapInArrow(weigh, "bucket long, count long")))
-    return _reranked(seeds, heavy, [], classes, lambda crowded: _seed_witnesses(crowded, length, store))
+    return _reranked(seeds, heavy, [], classes, lambda crowded: _seed_witnesses(crowded, length, store), store)
 
 
 def _paired(runs: DataFrame, offset: int) -> DataFrame:
@@ -254,9 +260,14 @@ def _pair_ranks(pairs: DataFrame, store: Store) -> DataFrame:
         keys = arrays.ranges(groups * RANK_BLOCK + rank_start % RANK_BLOCK, count)
         return pa.array(keys).dictionary_encode().indices.to_numpy()
 
+    def runs_of(slots: list[int], inside: bool) -> DataFrame:
+        # As one string, a long list does not cost a call to the JVM for each of its values.
+        in_slots = f"pmod(bucket, {BUCKET_SLOTS}) IN ({', '.join(map(str, slots))})" if slots else "false"
+        return cut.where(F.expr(in_slots) == inside)
+
     loads = cut.selectExpr("bucket", f"count * (1 + length(copies) div {_COPY_BYTES}) AS count")
     heavy = store(_heavy_buckets(loads))
-    return _reranked(cut, heavy, _BLOCK, classes, lambda crowded: _pair_witnesses(crowded, classes))
+    return _reranked(runs_of, heavy, _BLOCK, classes, lambda crowded: _pair_witnesses(crowded, classes), store)
 
 
 def _heavy_buckets(loads: DataFrame) -> DataFrame:
@@ -266,18 +277,23 @@ def _heavy_buckets(loads: DataFrame) -> DataFrame:
 
 
 def _reranked(
-    runs: DataFrame,
+    runs_of: Callable[[list[int], bool], DataFrame],
     heavy: DataFrame,
     order: list[str],
     classes: Callable[[pa.RecordBatch], np.ndarray],
     witnesses_of: Callable[[DataFrame], DataFrame],
+    store: Store,
 ) -> DataFrame:
-    """Give each suffix of `runs` the earliest position of its class as rank, and drop classes of one.
+    """Give each suffix the earliest position of its class as rank, and drop classes of one.
 
     A class lies within one `bucket`. Buckets are sorted by `order` and ranked in one pass, for which `classes`
     numbers the classes of a batch's suffixes. A `heavy` bucket is dealt into parts, each of which also gets
     *witnesses*: copies of the earliest suffixes of its classes, which `witnesses_of` finds among the runs of the
     heavy buckets. Ranks are the same whichever buckets are called heavy.
+
+    Most runs are in no heavy bucket and need not be joined with them. A bucket's *slot* is its remainder by
+    `BUCKET_SLOTS`, so the list of slots that hold heavy buckets is bounded whatever the corpus. `runs_of` gives
+    the runs inside, or else outside, such a list, and only those inside are joined.
     """
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,11 +306,13 @@ def _reranked(
                 buckets = batch[bounds[some.start] : bounds[some.stop]]
                 yield _earliest(buckets, classes(buckets))
 
-    dealt = runs.withColumn("is_witness", F.lit(False))
-    if not heavy.isEmpty():
-        sized = dealt.join(broadcast_if_small(heavy), "bucket", "left")
-        witnesses = witnesses_of(sized.where("parts > 1").drop("copies", "is_witness"))
-        dealt = _in_parts(sized).unionByName(witnesses.selectExpr("*", "X'' AS copies", "true AS is_witness"))
+    (slots,) = heavy.agg(F.collect_set(F.pmod("bucket", BUCKET_SLOTS))).first()
+    dealt = runs_of(slots, False).withColumn("is_witness", F.lit(False))
+    if slots:
+        sized = store(runs_of(slots, True).join(broadcast_if_small(heavy), "bucket", "left"))
+        witnesses = witnesses_of(sized.where("parts > 1").drop("copies"))
+        dealt = dealt.unionByName(_in_parts(sized).withColumn("is_witness", F.lit(False)))
+        dealt = dealt.unionByName(witnesses.selectExpr("*", "X'' AS copies", "true AS is_witness"))
     ordered = dealt.repartition("bucket").sortWithinPartitions("bucket", *order)
     return ordered.mapInArrow(rank, _longs(_RUN))
 

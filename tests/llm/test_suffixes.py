@@ -83,6 +83,41 @@ def test_overlapping_excerpts_of_a_passage_need_few_witnesses(spark, monkeypatch
     assert len(witnesses) == 2 and 0 < min(witnesses) <= max(witnesses) < len(rows)
 
 
+def one_much_copied_passage() -> list:
+    """A passage in 300 documents, beside a hundred passages that occur twice each."""
+    copied = [f"{number} {prose(2, 40)} {number}" for number in range(300)]
+    return list(enumerate([*copied, *(f"{mark}{prose(seed, 60)}" for seed in range(10, 110) for mark in "<>")]))
+
+
+@pytest.fixture
+def joined_parts(monkeypatch) -> list:
+    """The `parts` of every run that was joined with the heavy buckets: None where its bucket is not one of them."""
+    deal, parts = suffixes._in_parts, []
+
+    def recorded(runs):
+        parts.extend(row.parts for row in runs.select("parts").collect())
+        return deal(runs)
+
+    for name, value in {"_in_parts": recorded, "HEAVY_BUCKET_SUFFIXES": 2000, "WEIGH_EVERY": 4}.items():
+        monkeypatch.setattr(suffixes, name, value)
+    return parts
+
+
+def test_a_much_copied_passage_does_not_send_all_other_runs_through_a_join(spark, joined_parts):
+    rows = one_much_copied_passage()
+    found = suffixes.remove_repeats(corpus(spark, rows))
+    assert rows_of(found, "doc_id", "n_bytes", "spans", "kept") == Counter(brute_force(rows, 100))
+    assert joined_parts.count(None) < len(joined_parts) / 10
+
+
+def test_light_buckets_that_share_a_slot_with_a_heavy_one_are_ranked_too(spark, monkeypatch, joined_parts):
+    monkeypatch.setattr(suffixes, "BUCKET_SLOTS", 7)
+    rows = one_much_copied_passage()
+    found = suffixes.remove_repeats(corpus(spark, rows))
+    assert rows_of(found, "doc_id", "n_bytes", "spans", "kept") == Counter(brute_force(rows, 100))
+    assert 0 < joined_parts.count(None) < len(joined_parts)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 100)), (2, None)]])
 def test_without_repeats(spark, rows):
     found = suffixes.remove_repeats(corpus(spark, rows))
